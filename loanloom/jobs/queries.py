@@ -20,7 +20,6 @@ from loanloom.sources.exports import EXPORT_DATE, read_export
 from loanloom.sources.warehouse import Warehouse
 
 REBUILD_DATES = (date(2025, 3, 31), date(2025, 8, 31), date(2026, 4, 1))
-MERGE_BATCHES = 2
 
 
 def ingest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def upsert_fact_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts, merge the loan feed into them batch by batch, and return them with the winning update's id."""
     book, warehouse = Book(spark, data_dir), Warehouse.scratch(spark)
     warehouse.replace(FACT_TABLE, book.facts.selectExpr("*", "CAST(NULL AS BIGINT) AS update_id"))
-    for batch in arrival_batches(book.export("loan_updates"), MERGE_BATCHES):
+    for batch in arrival_batches(book.export("loan_updates")):
         merge.merge_loan_updates(warehouse, batch)
     return project_rename(warehouse.read(FACT_TABLE), [*FACT_COLUMNS, "update_id"])
 

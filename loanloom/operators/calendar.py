@@ -10,13 +10,21 @@ from loanloom.functions.expressions import named
 def number_periods(rows: DataFrame, period: str) -> DataFrame:
     """The distinct non-null values of the column `period`, each with its `period_no` counted from 1 without gaps.
 
+    Each also names the `next_period`, the `first_period` and the `last_period`.
+
     This is the lookup for a dense rank over a whole table, which as a window would move every row to one task. Each
     task here sends only the periods that it saw, and the calendar bounds their number, so the result can be broadcast.
     """
     return (
         rows.selectExpr(f"sort_array(collect_set({period})) AS periods")
-        .selectExpr(f"posexplode(periods) AS (position, {period})")
-        .selectExpr(period, "position + 1 AS period_no")
+        .selectExpr("periods", f"posexplode(periods) AS (position, {period})")
+        .selectExpr(
+            period,
+            "position + 1 AS period_no",
+            "get(periods, position + 1) AS next_period",
+            "element_at(periods, 1) AS first_period",
+            "element_at(periods, -1) AS last_period",
+        )
     )
 
 

@@ -34,6 +34,8 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if estimated_bytes(lookup) <= _broadcast_limit(rows):
         return rows.join(lookup, keys, how)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
     return salted_join(rows, lookup, keys, how, spread_by)
 
 

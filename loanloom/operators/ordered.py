@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import named
 from loanloom.operators.lineage import checkpoint
+from loanloom.operators.relational import union_by_name
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -109,3 +110,14 @@ class OrderedGroups:
 
 def _struct(columns: Sequence[str]) -> str:
     return f"struct({', '.join(columns)})"
+
+
+def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, event_id: str) -> DataFrame:
+    """Give each event the `state` that its key had at its `time`, or null if it had none yet.
+
+    `states` has the columns `key`, `time` and `state`. A state holds from its own instant on, or from the beginning if
+    its time is null. Both sides are sorted into one timeline, so no event is paired with more than one state.
+    """
+    timeline = union_by_name([events, states])
+    ordered = OrderedGroups.of(timeline, [key], [time, event_id]).look(current=last_before("state"))
+    return ordered.rows().where(f"{event_id} IS NOT NULL").selectExpr(*events.columns, "current AS state")

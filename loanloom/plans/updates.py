@@ -39,7 +39,7 @@ def newest_per_key(updates: DataFrame, *keys: str) -> DataFrame:
     return newest.selectExpr(*(column if column in keys else f"newest.{column}" for column in updates.columns))
 
 
-def arrival_batches(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
+def arrival_batches(feed: DataFrame, batches: int = 2) -> Iterator[DataFrame]:
     """Cut a recorded feed into `batches` spans of equal length by `received_at`, oldest first."""
     first, last = feed.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
     if first is None:
