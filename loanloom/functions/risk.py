@@ -43,4 +43,4 @@ def bucket_name(days: str = "days_late") -> str:
 def at_risk_measures(balance: str) -> dict[str, str]:
     """Aggregates of portfolio at risk: loans, their balance, and the part of it at least 1, 30 and 60 days late."""
     late = {f"late_{days}": total(balance, where=f"days_late >= {days}") for days in BUCKET_EDGES}
-    return {"loans": "count(*)", "balance": total(balance), **late}
+    return {"loans": f"count({balance})", "balance": total(balance), **late}

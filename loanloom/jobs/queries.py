@@ -12,7 +12,7 @@ from loanloom.operators.relational import project_rename, union_by_name
 from loanloom.plans.book import Book
 from loanloom.plans.mart import MART_TABLE
 from loanloom.plans.star import FACT_COLUMNS, FACT_TABLE
-from loanloom.plans.updates import arrival_batches
+from loanloom.plans.updates import arrival_batches, unversioned
 from loanloom.sources.archive import restore_landing
 from loanloom.sources.database import SETTING_PREFIX, Database
 from loanloom.sources.deliveries import newest_delivery
@@ -85,7 +85,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fact_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts, merge the loan feed into them batch by batch, and return them with the winning update's id."""
     book, warehouse = Book(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.replace(FACT_TABLE, book.facts.selectExpr("*", "CAST(NULL AS BIGINT) AS update_id"))
+    warehouse.replace(FACT_TABLE, unversioned(book.facts))
     for batch in arrival_batches(book.export("loan_updates")):
         merge.merge_loan_updates(warehouse, batch)
     return project_rename(warehouse.read(FACT_TABLE), [*FACT_COLUMNS, "update_id"])

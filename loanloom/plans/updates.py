@@ -32,6 +32,11 @@ def unusable_updates(feed: DataFrame, key: str) -> DataFrame:
     return feed.select("*", *named(reason=reason)).where("reason IS NOT NULL")
 
 
+def unversioned(rows: DataFrame) -> DataFrame:
+    """Rows of a full export in the shape of updates that are older than any real one."""
+    return rows.drop(*VERSION).selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id")
+
+
 def newest_per_key(updates: DataFrame, *keys: str) -> DataFrame:
     """The newest row of each key. Each task keeps only its own newest, so a busy key sends few rows to the shuffle."""
     others = ", ".join(column for column in updates.columns if column not in keys)

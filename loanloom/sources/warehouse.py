@@ -113,6 +113,11 @@ class Warehouse:
         self._declare(table, TableInfo(_columns(rows.schema), partition_by, shards))
         return self.read(table)
 
+    def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Create an empty table, unless the table is stored already."""
+        if not self.exists(table):
+            self._declare(table, TableInfo(_columns(schema), partition_by))
+
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Let the Parquet data at `path` serve as a table that is not stored yet, without copying or changing it."""
         if self.exists(table):
