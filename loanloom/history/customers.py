@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions.expressions import named
-from loanloom.jobs.merge import append_new_messages
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.ordered import OrderedGroups, as_of_join, first_after, last_before, sum_before
 from loanloom.plans.updates import VERSION, newest_per_key, usable_customer_updates, usable_loan_updates
-from loanloom.sources.keyed_table import KeyedTable
+from loanloom.sources.keyed_table import KeyedTable, append_new
 from loanloom.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "history.customer_versions"
@@ -62,7 +61,7 @@ def merge_into_history(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     update and leaves them as they were after a repeated one.
     """
     updates = usable_customer_updates(batch).select("customer_id", *VERSION, *TRACKED)
-    append_new_messages(warehouse, UPDATE_LOG, updates)
+    append_new(warehouse, UPDATE_LOG, updates, "update_id")
     concerned = updates.select("customer_id")
     their_updates = lookup_join(warehouse.read(UPDATE_LOG), concerned, "customer_id", "left_semi", "update_id")
     history = KeyedTable(warehouse, HISTORY_TABLE, "customer_id")

@@ -14,7 +14,7 @@ from loanloom.plans.mart import MART_TABLE, MONTH_RANK, month_rank, month_ranks,
 from loanloom.plans.star import CUSTOMER_TABLE, FACT_TABLE, LOCATION_TABLE
 from loanloom.plans.updates import newest_per_key, unusable_updates, usable_customer_updates, usable_loan_updates
 from loanloom.session import run_together
-from loanloom.sources.keyed_table import KeyedTable
+from loanloom.sources.keyed_table import KeyedTable, append_new
 from loanloom.sources.warehouse import Warehouse
 
 UNUSABLE_LOAN_UPDATES = "quarantine.unusable_loan_updates"
@@ -26,23 +26,16 @@ def merge_loan_updates(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
     A loan's newest update replaces all its rows, or is inserted. Unusable messages are set aside.
     """
-    append_new_messages(warehouse, UNUSABLE_LOAN_UPDATES, unusable_updates(batch, "loan_id"))
+    append_new(warehouse, UNUSABLE_LOAN_UPDATES, unusable_updates(batch, "loan_id"), "update_id")
     return _merge_newest(KeyedTable(warehouse, FACT_TABLE, "loan_id"), usable_loan_updates(batch))
 
 
 def merge_customer_updates(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge a batch of the customer feed into the stored dimension in the same way, and return the customer ids."""
-    append_new_messages(warehouse, UNUSABLE_CUSTOMER_UPDATES, unusable_updates(batch, "customer_id"))
+    append_new(warehouse, UNUSABLE_CUSTOMER_UPDATES, unusable_updates(batch, "customer_id"), "update_id")
     return _merge_newest(KeyedTable(warehouse, CUSTOMER_TABLE, "customer_id"), usable_customer_updates(batch))
 
 
-def append_new_messages(warehouse: Warehouse, table: str, messages: DataFrame) -> None:
-    """Append each message whose `update_id` the table does not hold yet, once."""
-    if warehouse.exists(table):
-        messages = lookup_join(messages, warehouse.read(table).select("update_id"), "update_id", "left_anti")
-    warehouse.append(table, messages.distinct())
-
-
 def _merge_newest(table: KeyedTable, updates: DataFrame) -> DataFrame:
     newest = materialize(newest_per_key(updates.drop("received_at"), table.key))
     # Rows from the full export have no version and so lose to any update.

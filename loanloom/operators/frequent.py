@@ -25,8 +25,9 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
         .selectExpr("value", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate(value, {counters})", total="count(*)"))
+        # Without a grouping key, a task that has no rows would emit an empty sketch, which Spark cannot serialise.
+        .groupBy(*named(everything="true"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total="sum(total)"))
-        .where("total > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {places})) AS (value, estimate)", "total")
         .where(f"estimate > {0.75 * share} * total")
     )

@@ -2,7 +2,8 @@
 SELECT
     upper(trim(COLUMNS('^(customer_id|gender)$$'), ' ')) AS "\1",
     array_to_string(list_transform(
-        regexp_extract_all(trim(COLUMNS('^(customer_name|marital_status|employment_status|region)$$'), ' '), '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
+        regexp_extract_all(trim(COLUMNS('^(customer_name|marital_status|employment_status|region)$$'), ' '),
+            '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
         lambda piece: if(regexp_matches(piece, '^[\p{L}\p{Nd}]'), upper(piece[1]) || lower(piece[2:]), piece)
     ), '') AS "\1",
     TRY_CAST(regexp_extract(regexp_replace(COLUMNS('^(dob)$$'), '^0000', 'x'),

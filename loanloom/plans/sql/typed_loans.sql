@@ -5,7 +5,8 @@ SELECT
         regexp_extract_all(trim(COLUMNS('^(loan_product)$$'), ' '), '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
         lambda piece: if(regexp_matches(piece, '^[\p{L}\p{Nd}]'), upper(piece[1]) || lower(piece[2:]), piece)
     ), '') AS "\1",
-    TRY_CAST(regexp_extract(regexp_replace(COLUMNS('^(disbursement_date|maturity_date|delinquency_start_date)$$'), '^0000', 'x'),
+    TRY_CAST(regexp_extract(
+        regexp_replace(COLUMNS('^(disbursement_date|maturity_date|delinquency_start_date)$$'), '^0000', 'x'),
         '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS "\1",
     TRY_CAST(regexp_extract(COLUMNS('^(loan_amount|installment_amount|outstanding_balance|amount_overdue)$$'),
         '^[\s\v]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\v]*$$', 1) AS DECIMAL(12, 2)) AS "\1",

@@ -42,12 +42,12 @@ def duplicate_keys(raw_loans: DataFrame, raw_customers: DataFrame, raw_branches:
 def _repeated_ids(label: str, raw: DataFrame, entity: Entity, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Find the repeated ids from the id column alone, then compare whole rows only for those."""
     key = entity.key
-    rows = model(clean(raw.selectExpr("*", f"{key} AS spelling"), entity, keep=["spelling"]))
-    spellings = rows.groupBy(key, "spelling").count()
+    rows = model(clean(raw.selectExpr("*", f"{key} AS _spelling"), entity, keep=["_spelling"]))
+    spellings = rows.groupBy(key, "_spelling").count()
     repeated = materialize(
         spellings.groupBy(key).agg(*named(row_count="sum(count)", spellings="count(*)")).where("row_count > 1")
     )
-    their_rows = lookup_join(rows.drop("spelling"), repeated.select(key), key, "left_semi")
+    their_rows = lookup_join(rows.drop("_spelling"), repeated.select(key), key, "left_semi")
     return repeated.join(their_rows.distinct().groupBy(key).count(), key).selectExpr(
         f"'{label}' AS entity", f"{key} AS key_value", "row_count", "count AS versions", "spellings"
     )

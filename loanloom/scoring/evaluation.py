@@ -11,7 +11,7 @@ from loanloom.operators.ordered import OrderedGroups, sum_before
 from loanloom.operators.relational import union_by_name
 from loanloom.plans.datasets import OBSERVATION_MONTHS
 from loanloom.scoring.features import tag_datasets
-from loanloom.scoring.scorecard import Scorecard, fit_scorecards
+from loanloom.scoring.scorecard import Scorecard, fit_scorecard, fit_scorecards
 
 BACKTEST_PERIODS = (date(2023, 1, 1), date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1), date(2025, 1, 1))
 PERIOD_MONTHS = 6
@@ -39,8 +39,11 @@ def score_metrics(scored: DataFrame, dataset: str = "dataset") -> DataFrame:
     return running.join(F.broadcast(totals), dataset).groupBy(dataset).agg(*metrics)
 
 
-def evaluate_scorecard(scorecard: Scorecard, training: DataFrame, testing: DataFrame) -> DataFrame:
-    """The scorecard's metrics on the training set and on the out-of-time test set."""
+def default_scorecard_evaluation(
+    training: DataFrame, testing: DataFrame, scorecard: Scorecard | None = None
+) -> DataFrame:
+    """The metrics of a scorecard, by default one fitted on `training`, on that set and on the out-of-time test set."""
+    scorecard = scorecard or fit_scorecard(training)
     return score_metrics(scorecard.score(tag_datasets(training=training, testing=testing)))
 
 

@@ -29,13 +29,13 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_scorecard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the scorecard, and return its terms with their odds ratios."""
     training, _, _ = _data_sets(spark, data_dir)
-    return scorecard.fit_scorecard(training).save(Warehouse.scratch(spark)).select("term", "odds_ratio", "support")
+    return scorecard.default_scorecard_fit(Warehouse.scratch(spark), training)
 
 
 def default_scorecard_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's ranking power and calibration on the training and test sets."""
     training, testing, _ = _data_sets(spark, data_dir)
-    return evaluation.evaluate_scorecard(scorecard.fit_scorecard(training), training, testing)
+    return evaluation.default_scorecard_evaluation(training, testing)
 
 
 def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

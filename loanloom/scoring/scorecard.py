@@ -103,6 +103,11 @@ def fit_scorecards(training_sets: Sequence[DataFrame]) -> list[Scorecard]:
     return [Scorecard([replace(term, coefficient=next(fitted)) for term in terms]) for terms in term_lists]
 
 
+def default_scorecard_fit(warehouse: Warehouse, training: DataFrame) -> DataFrame:
+    """Fit and store the scorecard, and return each term's odds ratio and the training rows behind it."""
+    return fit_scorecard(training).save(warehouse).select("term", "odds_ratio", "support")
+
+
 def score_new_loans(warehouse: Warehouse, inference: DataFrame) -> DataFrame:
     """Score loans with the stored scorecard, replace the table of scores and return it."""
     columns = ("loan_id", "fact_customer_id", "fact_branch_id", "disbursed_amt", "default_probability", "main_reason")

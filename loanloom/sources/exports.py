@@ -13,18 +13,23 @@ from loanloom.sources import hadoop
 EXPORT_DATE = date(2025, 11, 30)
 
 # Cleaning this much compressed text keeps a core busy for longer than a shuffle takes.
-_BYTES_WORTH_A_TASK = 256 * 1024
-# Spark does not cut a table into scan tasks smaller than this.
+_BYTES_WORTH_A_TASK = 512 * 1024
+# Spark does not cut a file into scan tasks smaller than this.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An exported table. One too small for Spark to split is dealt out, so that several cores clean it."""
+    """An exported table."""
     path = export_path(data_dir, name)
-    rows = spark.read.schema(export_schema(spark, path)).parquet(path)
-    size = estimated_bytes(rows)
-    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size < _LEAST_SPLIT_BYTES else rows
+    return spread_small_scan(spark.read.schema(export_schema(spark, path)).parquet(path))
+
+
+def spread_small_scan(scan: DataFrame) -> DataFrame:
+    """Deal out a Parquet file too small for Spark to split, so that several cores clean it. Larger scans pass as is."""
+    size = estimated_bytes(scan)
+    if 2 * _BYTES_WORTH_A_TASK <= size < _LEAST_SPLIT_BYTES and len(scan.inputFiles()) == 1:
+        return scan.repartition(size // _BYTES_WORTH_A_TASK, "_metadata.row_index")
+    return scan
 
 
 def export_path(data_dir: str, name: str) -> str:

@@ -75,3 +75,11 @@ class KeyedTable:
         written = hadoop.find(self._spark, self._pending, f"{SHARD_COLUMN}=*")
         for emptied in set(touched) - {int(folder.rpartition("=")[2]) for folder in written}:
             self.warehouse.replace_partition(self.name, rows.limit(0), SHARD_COLUMN, emptied)
+
+
+def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
+    """Append, once each, the rows whose `key` the table does not hold yet. Doing so again adds nothing."""
+    rows = rows.distinct()
+    if warehouse.exists(table):
+        rows = project_rename(rows.join(warehouse.read(table), key, "left_anti"), rows.columns)
+    warehouse.append(table, rows)

@@ -85,9 +85,10 @@ class Warehouse:
         return f"{self.root}/{self.catalog_name(table).replace('.', '/')}"
 
     def tables(self) -> list[str]:
-        """The catalog names of all stored tables."""
-        files = hadoop.find(self.spark, self.root, "*/*/_table.json")
-        return sorted(".".join(file.split("/")[-3:-1]) for file in files)
+        """The names of all stored tables."""
+        usual = {schema: usual for usual, schema in self._schemas.items()}
+        found = (file.split("/")[-3:-1] for file in hadoop.find(self.spark, self.root, "*/*/_table.json"))
+        return sorted(f"{usual.get(schema, schema)}.{name}" for schema, name in found)
 
     def exists(self, table: str) -> bool:
         return hadoop.exists(self.spark, self._info_path(table))
@@ -153,6 +154,11 @@ class Warehouse:
             if info.partition_by:
                 self.spark.catalog.recoverPartitions(name)
 
+    def register_all(self) -> None:
+        """Register every stored table, as a new session without a metastore must before it can use them in SQL."""
+        for table in self.tables():
+            self.register(table)
+
     def _info_path(self, table: str) -> str:
         return f"{self.folder(table)}/_table.json"
 

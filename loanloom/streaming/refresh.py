@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.entities import ENTITIES
 from loanloom.functions.expressions import named
 from loanloom.jobs.build import build_warehouse
+from loanloom.jobs.load import stream_load_log
 from loanloom.operators.lineage import checkpoint
 from loanloom.plans.mart import MART_TABLE
 from loanloom.sources.keyed_table import KeyedTable
@@ -18,14 +19,16 @@ SERVED_LOADS = "live.served_loads"
 
 
 def refresh_on_load(
-    warehouse: Warehouse, load_log: DataFrame, run_date: date | None = None, every: str | None = None
+    warehouse: Warehouse, load_log: DataFrame | None = None, run_date: date | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Watch a stream of `load_id`, `table_name`, `status` and `event_at`, and keep the table of served loads.
+    """Watch the warehouse's load log, rebuild as loads become ready, and keep the table of served loads.
+
+    Another loader's `load_log` can be watched instead: a stream of `load_id`, `table_name`, `status` and `event_at`.
 
     Loads that become ready together share one rebuild. A load is recorded only after its rebuild, so one that a stop
     interrupted is served on restart. Late entries of a served load can correct its `ready_at` but cause no rebuild.
     """
-    ready = ready_loads(load_log)
+    ready = ready_loads(stream_load_log(warehouse) if load_log is None else load_log)
     served = KeyedTable(warehouse, SERVED_LOADS, "load_id")
     warehouse.create(SERVED_LOADS, ready.selectExpr("*", "0L AS mart_rows").schema)
 
