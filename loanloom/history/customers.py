@@ -65,7 +65,8 @@ def merge_into_history(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     concerned = updates.select("customer_id")
     their_updates = lookup_join(warehouse.read(UPDATE_LOG), concerned, "customer_id", "left_semi", "update_id")
     history = KeyedTable(warehouse, HISTORY_TABLE, "customer_id")
-    history.rewrite(concerned, lambda stored: customer_versions(stored.where("valid_from IS NULL"), their_updates))
+    opening = history.rows_of(concerned).where("valid_from IS NULL")
+    history.replace_keys(concerned, customer_versions(opening, their_updates))
     return history.read()
 
 

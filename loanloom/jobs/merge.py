@@ -39,7 +39,8 @@ def merge_customer_updates(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 def _merge_newest(table: KeyedTable, updates: DataFrame) -> DataFrame:
     newest = materialize(newest_per_key(updates.drop("received_at"), table.key))
     # Rows from the full export have no version and so lose to any update.
-    table.rewrite(newest, lambda stored: newest_per_key(union_by_name([stored, newest]), table.key))
+    candidates = union_by_name([table.rows_of(newest), newest]).where("update_id IS NOT NULL")
+    table.replace_keys(newest, newest_per_key(candidates, table.key))
     return newest.select(table.key)
 
 
@@ -60,12 +61,10 @@ def refresh_mart(warehouse: Warehouse, loan_batch: DataFrame, customer_batch: Da
     fresh = materialize(unranked_mart(lookup_join(facts, stale, "loan_id", "left_semi"), customers, branches))
 
     mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
-    unchanged = partial(lookup_join, lookup=stale, on="loan_id", how="left_anti")
-    kept = unchanged(mart.read()).withColumnRenamed(MONTH_RANK, "stored_rank")
+    kept = lookup_join(mart.read(), stale, "loan_id", "left_anti").withColumnRenamed(MONTH_RANK, "stored_rank")
     ranks = materialize(month_ranks(union_by_name([kept, fresh])))
-    renumbered = month_rank(kept, ranks=ranks).where(f"stored_rank != {MONTH_RANK}").select("loan_id")
-    mart.rewrite(
-        materialize(stale.union(renumbered.distinct())),
-        lambda stored: month_rank(unchanged(stored).drop(MONTH_RANK).unionByName(fresh), ranks=ranks),
-    )
+    kept = month_rank(kept, ranks=ranks)
+    renumbered = materialize(kept.where(f"stored_rank != {MONTH_RANK}").select("loan_id").distinct())
+    renumbered_rows = lookup_join(kept.drop("stored_rank"), renumbered, "loan_id", "left_semi")
+    mart.replace_keys(stale.union(renumbered), month_rank(fresh, ranks=ranks).unionByName(renumbered_rows))
     return mart.read()

@@ -13,9 +13,8 @@ from loanloom.plans.book import Book
 from loanloom.plans.mart import MART_TABLE
 from loanloom.plans.star import FACT_COLUMNS, FACT_TABLE
 from loanloom.plans.updates import arrival_batches, unversioned
-from loanloom.sources.archive import restore_landing
+from loanloom.sources.archive import restore_landing, restore_newest_delivery
 from loanloom.sources.database import SETTING_PREFIX, Database
-from loanloom.sources.deliveries import newest_delivery
 from loanloom.sources.exports import EXPORT_DATE, read_export
 from loanloom.sources.warehouse import Warehouse
 
@@ -38,14 +37,13 @@ def ingest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_newest(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    delivery = newest_delivery(spark, restore_landing(spark, data_dir))
+    delivery = restore_newest_delivery(spark, data_dir, entity.folder)
     return project_rename(load.ingest(Warehouse.scratch(spark), delivery, entity), [*entity.columns, "filename"])
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the newest delivery with inferred types, and return the type of every column of every file."""
-    delivery = newest_delivery(spark, restore_landing(spark, data_dir))
-    return typed_load.infer_csv_types(Warehouse.scratch(spark), delivery)
+    return typed_load.infer_csv_types(Warehouse.scratch(spark), restore_newest_delivery(spark, data_dir))
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:

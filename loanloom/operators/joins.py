@@ -19,8 +19,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are within the size up to which the session broadcasts a side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_join(
@@ -32,7 +33,7 @@ def lookup_join(
     `salted_join`. `how` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if estimated_bytes(lookup) <= _broadcast_limit(rows):
+    if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()

@@ -34,7 +34,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return (
         lookup_join(halves, shared, "half", "left_semi", spread_by="text")
         .selectExpr("*", "explode(IF(head_intact, sequence(middle + 1, width), sequence(1, middle))) AS gap")
-        .selectExpr("node", "block", "gap", "unhex(sha2(left(text, gap - 1) || right(text, width - gap), 256)) AS rest")
-        .selectExpr("min(node) OVER (PARTITION BY block, gap, rest) AS a", "node AS b")
+        .selectExpr("node", "block", "gap", "left(text, gap - 1) || right(text, width - gap) AS rest")
+        # Two hashes stand for a pattern in the shuffle, with 128 bits however long its text is.
+        .selectExpr("node", "xxhash64(block, gap, rest) AS high", "xxhash64(rest, gap, block) AS low")
+        .selectExpr("min(node) OVER (PARTITION BY high, low) AS a", "node AS b")
         .where("a != b")
     )

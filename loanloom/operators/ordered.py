@@ -75,7 +75,7 @@ class OrderedGroups:
 
     def look(self, **looks: Look) -> "OrderedGroups":
         """Add one column for each look."""
-        in_block = f"PARTITION BY _block, {', '.join(self.keys)} ORDER BY {', '.join(self.order)}"
+        in_block = f"PARTITION BY {', '.join(self.keys)}, _block ORDER BY {', '.join(self.order)}"
         near = {name: look.window.format(value=look.value, order=in_block) for name, look in looks.items()}
         rows = self.blocked.select("*", *named(**near))
         if self.spanning_hashes:

@@ -6,7 +6,7 @@ commonest one, and a loan's score adds up its surprises. So it takes one countin
 every score comes with a reason that an auditor can check.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from loanloom.functions.dates import completed_years, month_number
 from loanloom.functions.expressions import named
@@ -23,7 +23,7 @@ def _band(value: str, width: float) -> str:
 
 
 def _doubling_band(value: str) -> str:
-    return f"IF({value} <= 0, 0, pow(2, floor(log2({value}))))"
+    return f"IF({value} <= 0, -1, bigint(pow(2, floor(log2({value})))))"
 
 
 # The installment that repays the amount over the term at the stated rate.
@@ -44,28 +44,31 @@ TRAITS = {
     "before_branch_opened": ("branch_type", "disbursement_date < opened_date"),
 }
 
+_TRAIT_NAMES = f"array{tuple(TRAITS)}"
 _TERMS = ("loan_amount", "interest_rate", "installment_amount", "outstanding_balance")
 _SHOWN = ("loan_id", "customer_id", "branch_id", "loan_product", "loan_amount")
 
 
 def unusual_loans(warehouse: Warehouse, facts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
-    """One row per loan id with its `score`, its `unusual_rank` from 1, and its most surprising trait and bin.
+    """One row per loan id with its `score`, its `unusual_rank` from 1, and its most surprising trait.
 
     The histograms are stored. A missing value is no surprise, so loans without a known borrower are ranked too.
     """
-    profiles = checkpoint(_profiles(facts, customers, branches))
-    usual = warehouse.replace(USUAL_LOANS_TABLE, _histograms(_traits(profiles)))
-    top = "max(IF(surprise > 0, struct(surprise, trait, bin), NULL))"
+    profiles = checkpoint(_profiles(facts, customers, branches).select(*_SHOWN, *_trait_columns()))
+    cells = ", ".join(f"{number}, {name}.peers, {name}.bin" for number, name in enumerate(TRAITS))
+    traits = profiles.selectExpr(*_SHOWN, f"stack({len(TRAITS)}, {cells}) AS (trait_no, peers, bin)")
+    usual = warehouse.replace(USUAL_LOANS_TABLE, _histograms(traits))
+    # Whole millionths add up to the same score in any order, and can carry the trait's number in a maximum.
+    points = "bigint(surprise * 1e6)"
     scored = (
-        lookup_join(_traits(profiles), usual, ["trait", "peers", "bin"], "left", spread_by="loan_id")
+        lookup_join(traits, usual, ["trait_no", "peers", "bin"], "left", spread_by="loan_id")
         .groupBy(*_SHOWN)
-        .agg(*named(score="coalesce(sum(surprise), 0)", top=top))
-        .selectExpr("*", "0 AS whole_book", "-score AS usualness")
+        .agg(*named(usualness=f"-coalesce(sum({points}), 0)", top=f"max({points} * {len(TRAITS)} + trait_no)"))
+        .selectExpr("*", "0 AS whole_book")
     )
     ranked = OrderedGroups.of(scored, ["whole_book"], ["usualness", "loan_id"]).look(ahead=sum_before("1")).rows()
-    return ranked.select(
-        *_SHOWN, *named(score="double(score)", unusual_rank="ahead + 1", main_reason="top.trait", reason_bin="top.bin")
-    )
+    reason = f"IF(usualness < 0, {_TRAIT_NAMES}[int(top % {len(TRAITS)})], NULL)"
+    return ranked.select(*_SHOWN, *named(score="abs(usualness) / 1e6", unusual_rank="ahead + 1", main_reason=reason))
 
 
 def _profiles(facts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
@@ -84,13 +87,12 @@ def _profiles(facts: DataFrame, customers: DataFrame, branches: DataFrame) -> Da
     return loans.select("*", *named(term_months=term, age=completed_years("dob", "disbursement_date")))
 
 
-def _traits(profiles: DataFrame) -> DataFrame:
-    cells = (f"'{name}', lower(coalesce({peers}, '')), string({band})" for name, (peers, band) in TRAITS.items())
-    return profiles.selectExpr(*_SHOWN, f"stack({len(TRAITS)}, {', '.join(cells)}) AS (trait, peers, bin)")
+def _trait_columns() -> list[Column]:
+    trait = "struct(lower(coalesce({}, '')) AS peers, string({}) AS bin)"
+    return named(**{name: trait.format(peers, band) for name, (peers, band) in TRAITS.items()})
 
 
 def _histograms(traits: DataFrame) -> DataFrame:
-    # As a decimal, surprises add up to the same score in any order, so ranks do not change from run to run.
-    surprise = "CAST(ln(max(loans) OVER (PARTITION BY trait, peers) / loans) AS DECIMAL(8, 6))"
-    counted = traits.where("bin IS NOT NULL").groupBy("trait", "peers", "bin").agg(*named(loans="count(*)"))
-    return counted.select("*", *named(surprise=surprise))
+    counted = traits.where("bin IS NOT NULL").groupBy("trait_no", "peers", "bin").agg(*named(loans="count(*)"))
+    surprise = "ln(max(loans) OVER (PARTITION BY trait_no, peers) / loans)"
+    return counted.select("*", *named(trait=f"{_TRAIT_NAMES}[trait_no]", surprise=surprise))

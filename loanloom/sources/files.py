@@ -50,6 +50,13 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False, prefix
     return [StoredFile(prefix + name, f"{folder}/{name}", size) for name, size in sorted(sizes.items())]
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly in `folder`."""
+    file_system, path = _resolve(qualify(spark, folder))
+    entries = file_system.get_file_info(fs.FileSelector(path))
+    return [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+
+
 def open_file(location: str) -> pa.NativeFile:
     file_system, path = _resolve(location)
     return file_system.open_input_file(path)

@@ -1,80 +1,60 @@
-"""Changing the rows of some keys in a stored table without rewriting all of it."""
-
-import json
-import math
-from collections.abc import Callable
+"""Changing the rows of some keys in a stored table, at a cost that follows the size of the change."""
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.joins import estimated_bytes, lookup_join
-from loanloom.operators.relational import project_rename, union_by_name
+from loanloom.operators.joins import fits_broadcast, lookup_join
+from loanloom.operators.relational import project_rename
 from loanloom.sources import hadoop
-from loanloom.sources.warehouse import SHARD_COLUMN, Warehouse
+from loanloom.sources.warehouse import Warehouse
 
-SHARD_BYTES = 512 * 1024 * 1024
-LEAST_SHARDS = 8
+MOST_PATCHES = 100
 
 
 class KeyedTable:
-    """A warehouse table partitioned by a hash of its key, of which a change rewrites only the shards that it touches.
+    """A warehouse table that takes merges.
 
-    Any stored table can be opened; its first change shards it according to its size. Parquet cannot swap several
-    partitions at once, so the new shards are first written in full beside the table and only then copied over it.
-    Opening the table finishes a copy that was interrupted.
+    Changed keys are spread over all of a table's files, so rewriting the files concerned would rewrite the table. A
+    change is therefore written beside the table as a patch, which takes effect all at once and which readers apply as
+    they scan. When the patched keys become too many to broadcast, or the patches too many, they are folded in.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str):
         self.warehouse, self.name, self.key = warehouse, name, key
-        self._spark = warehouse.spark
-        self._pending = f"{warehouse.folder(name)}__pending"
-        self._apply_pending()
+        self._folded = f"{warehouse.folder(name)}__folded"
+        self._finish_folding()
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
 
-    def rewrite(self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace all stored rows of `keys` by what `new_rows` makes of them, which may be nothing.
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        return lookup_join(self.read(), keys.select(self.key), self.key, "left_semi")
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the only rows of `keys`, which removes those keys that have none.
 
-        The new rows must belong to these keys; they may bring new columns. `keys` is read several times.
+        The rows must all belong to these keys. They may bring new columns, which are null in the other rows.
         """
-        keys = keys.select(self.key)
-        stored = self.warehouse.read(self.name, with_shard=True)
-        info = self.warehouse.info(self.name)
-        shards = info.shards or max(LEAST_SHARDS, math.ceil(estimated_bytes(stored) / SHARD_BYTES))
-        shard = f"CAST(pmod(xxhash64({self.key}), {shards}) AS INT) AS {SHARD_COLUMN}"
-        touched = [row[0] for row in keys.selectExpr(shard).distinct().collect()]
-        if not touched:
+        if keys.isEmpty():
             return
-        if info.shards:
-            stored = stored.where(f"{SHARD_COLUMN} IN ({', '.join(map(str, touched))})").drop(SHARD_COLUMN)
-        kept = project_rename(lookup_join(stored, keys, self.key, "left_anti"), stored.columns)
-        changed = new_rows(lookup_join(stored, keys, self.key, "left_semi"))
-        rows = union_by_name([kept, changed]).selectExpr("*", shard).hint("rebalance", SHARD_COLUMN)
-        rows.write.option("partitionOverwriteMode", "static").parquet(self._pending, "overwrite", SHARD_COLUMN)
-        change = {"edition": info.edition, "columns": rows.schema.toDDL(), "shards": shards, "touched": touched}
-        hadoop.create_text(self._spark, f"{self._pending}/_change.json", json.dumps(change))
-        self._apply_pending()
+        self.warehouse.patch(self.name, self.key, keys, rows)
+        patches = self.warehouse.info(self.name).patches
+        if patches >= MOST_PATCHES or not fits_broadcast(self.warehouse.patched_keys(self.name)):
+            self.fold_patches()
 
-    def _apply_pending(self) -> None:
-        text = hadoop.read_text(self._spark, f"{self._pending}/_change.json")
-        if text is None or hadoop.exists(self._spark, f"{self._pending}/_applied"):
-            return
-        self._copy_over(**json.loads(text))
-        hadoop.create_text(self._spark, f"{self._pending}/_applied", "")
+    def fold_patches(self) -> None:
+        """Rewrite the table as plain Parquet, by way of a full copy from which the next opening can recover it."""
+        self.read().write.parquet(self._folded, mode="overwrite")
+        hadoop.create_text(self.warehouse.spark, f"{self._folded}/_whole", "")
+        self._finish_folding()
 
-    def _copy_over(self, edition: str, columns: str, shards: int, touched: list[int]) -> None:
-        info = self.warehouse.info(self.name) if self.warehouse.exists(self.name) else None
-        if info and info.edition != edition:
-            # The table has been replaced in full since, by this change or by a later build.
-            return
-        rows = self._spark.read.schema(columns).parquet(self._pending)
-        if not (info and info.shards):
-            self.warehouse.replace(self.name, rows, SHARD_COLUMN, shards)
+    def _finish_folding(self) -> None:
+        spark = self.warehouse.spark
+        if not hadoop.exists(spark, f"{self._folded}/_whole"):
             return
-        self.warehouse.replace_partitions(self.name, rows, SHARD_COLUMN)
-        written = hadoop.find(self._spark, self._pending, f"{SHARD_COLUMN}=*")
-        for emptied in set(touched) - {int(folder.rpartition("=")[2]) for folder in written}:
-            self.warehouse.replace_partition(self.name, rows.limit(0), SHARD_COLUMN, emptied)
+        # A table without patches has been replaced in full since the copy was made, from it or by a later build.
+        if not self.warehouse.exists(self.name) or self.warehouse.info(self.name).patches:
+            self.warehouse.replace(self.name, spark.read.parquet(self._folded))
+        spark.range(0).write.parquet(self._folded, mode="overwrite")
 
 
 def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:

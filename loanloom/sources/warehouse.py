@@ -1,22 +1,27 @@
-"""Named tables, stored as plain Parquet under one root folder and registered in the session's catalog."""
+"""Named tables, stored as Parquet under one root folder and registered in the session's catalog."""
 
 import json
 import re
-import threading
-import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.operators.lineage import scratch_folder
-from loanloom.sources import hadoop
+from loanloom.operators.relational import union_by_name
+from loanloom.sources import catalog, hadoop
 
-# The partition column of tables that take merges. It says where a row lies and is no part of the data.
-SHARD_COLUMN = "key_shard"
-
-_CATALOG_LOCK = threading.Lock()
+# A patched table: its rows as last written in full and the rows of its patches, less those that a later patch replaces.
+_PATCHED_ROWS = """
+    SELECT {columns}
+    FROM (
+        SELECT {columns}, 0 AS patch FROM {base}
+        UNION ALL
+        SELECT {columns}, patch FROM {patches} WHERE replaced_key IS NULL
+    ) AS stored
+    LEFT ANTI JOIN {patches} AS later ON later.replaced_key = stored.{key} AND later.patch > stored.patch
+"""
 
 
 class MissingTableError(LookupError):
@@ -25,16 +30,23 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class TableInfo:
-    """What a table's `_table.json` says. That file is written last, so it also marks the table as whole.
-
-    `edition` changes whenever the table is replaced in full.
-    """
+    """A table's description. It is written after the data that it describes, and so also marks that data as whole."""
 
-    columns: str
+    columns: dict[str, str]
     partition_by: str | None = None
-    shards: int | None = None
     attached_path: str | None = None
-    edition: str = field(default_factory=lambda: uuid.uuid4().hex)
+    key: str | None = None
+    patches: int = 0
+
+    @property
+    def patch_columns(self) -> dict[str, str]:
+        return self.columns | {"replaced_key": self.columns[self.key], "patch": "int"}
+
+    def patched_rows(self, base: str, patches: str) -> str:
+        """The SQL for the table's rows, given the relations that hold its base and its patches."""
+        columns = ", ".join(f"`{name}`" for name in self.columns)
+        finished = f"(SELECT * FROM {patches} WHERE patch <= {self.patches})"
+        return _PATCHED_ROWS.format(columns=columns, key=self.key, base=base, patches=finished)
 
 
 def route_schema(custom: str | None, default: str) -> str:
@@ -94,30 +106,29 @@ class Warehouse:
         return hadoop.exists(self.spark, self._info_path(table))
 
     def info(self, table: str) -> TableInfo:
-        text = hadoop.read_text(self.spark, self._info_path(table))
+        patches = hadoop.find(self.spark, self.folder(table), "_patches/*.json")
+        text = hadoop.read_text(self.spark, max(patches, default=self._info_path(table)))
         if text is None:
             raise MissingTableError(f"{self.catalog_name(table)} is not stored under {self.root}")
         return TableInfo(**json.loads(text))
 
-    def read(self, table: str, with_shard: bool = False) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """The table as it is stored now. Read it again after it has been written to."""
         info = self.info(table)
-        rows = self.spark.read.schema(info.columns).parquet(info.attached_path or self.folder(table))
-        return rows.drop(SHARD_COLUMN) if info.shards and not with_shard else rows
+        base = self._scan(info.columns, info.attached_path or self.folder(table))
+        if not info.patches:
+            return base
+        patches = self._scan(info.patch_columns, self._patch_folder(table))
+        return self.spark.sql(info.patched_rows("{base}", "{patches}"), base=base, patches=patches)
 
-    def replace(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, shards: int | None = None
-    ) -> DataFrame:
-        """Make `rows` the whole content of the table, and return the stored table."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder(table), mode="overwrite", partitionBy=partition_by)
-        self._declare(table, TableInfo(_columns(rows.schema), partition_by, shards))
-        return self.read(table)
+    def patched_keys(self, table: str) -> DataFrame:
+        """The keys that a patched table's readers have to look out for."""
+        return self._scan(self.info(table).patch_columns, self._patch_folder(table)).select("replaced_key", "patch")
 
-    def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+    def create(self, table: str, schema: StructType) -> None:
         """Create an empty table, unless the table is stored already."""
         if not self.exists(table):
-            self._declare(table, TableInfo(_columns(schema), partition_by))
+            self._declare(table, TableInfo(_columns(schema)))
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Let the Parquet data at `path` serve as a table that is not stored yet, without copying or changing it."""
@@ -125,6 +136,13 @@ class Warehouse:
             raise FileExistsError(f"{self.catalog_name(table)} is already stored under {self.root}")
         self._declare(table, TableInfo(_columns(schema), attached_path=hadoop.qualify(self.spark, path)))
 
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of the table, and return the stored table."""
+        rows.write.parquet(self.folder(table), mode="overwrite")
+        info = TableInfo(_columns(rows.schema))
+        self._declare(table, info)
+        return self._scan(info.columns, self.folder(table))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to a table without partitions, creating it if need be."""
         rows.write.parquet(self.folder(table), mode="append")
@@ -141,29 +159,42 @@ class Warehouse:
         rows.drop(column).write.parquet(f"{self.folder(table)}/{column}={value}", mode="overwrite")
         self._changed(table, TableInfo(_columns(rows.schema), column))
 
+    def patch(self, table: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Let `rows` take the place of all rows of `keys`, writing only the change; see `KeyedTable`."""
+        info = self.info(table)
+        info = replace(info, columns=info.columns | _columns(rows.schema), key=key, patches=info.patches + 1)
+        change = union_by_name([rows, keys.selectExpr(f"{key} AS replaced_key").distinct()])
+        change.write.parquet(f"{self._patch_folder(table)}/patch={info.patches}", mode="overwrite")
+        self._declare(table, info)
+
     def register(self, table: str) -> None:
-        """Point the table's name in the session's catalog at the stored table."""
+        """Point the table's name in the session's catalog at the stored table; at a view, while it has patches."""
         info, name = self.info(table), self.catalog_name(table)
-        schema = name.partition(".")[0]
-        partitioning = f"PARTITIONED BY ({info.partition_by})" if info.partition_by else ""
-        location = _quoted(info.attached_path or self.folder(table))
-        with _CATALOG_LOCK:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{self.root}/{schema}')}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({info.columns}) USING parquet {partitioning} LOCATION {location}")
-            if info.partition_by:
-                self.spark.catalog.recoverPartitions(name)
+        location = info.attached_path or self.folder(table)
+        catalog.create_schema(self.spark, name.partition(".")[0], self.folder(table).rpartition("/")[0])
+        if not info.patches:
+            catalog.register_table(self.spark, name, info.columns, location, info.partition_by)
+            return
+        catalog.register_table(self.spark, f"{name}__base", info.columns, location, info.partition_by)
+        catalog.register_table(self.spark, f"{name}__patches", info.patch_columns, self._patch_folder(table), "patch")
+        catalog.register_view(self.spark, name, info.patched_rows(f"{name}__base", f"{name}__patches"))
 
     def register_all(self) -> None:
         """Register every stored table, as a new session without a metastore must before it can use them in SQL."""
         for table in self.tables():
             self.register(table)
 
-    def _info_path(self, table: str) -> str:
-        return f"{self.folder(table)}/_table.json"
+    def _scan(self, columns: Mapping[str, str], path: str) -> DataFrame:
+        return self.spark.read.schema(catalog.ddl(columns)).parquet(path)
+
+    def _patch_folder(self, table: str) -> str:
+        return f"{self.folder(table)}/_patches/rows"
+
+    def _info_path(self, table: str, patch: int = 0) -> str:
+        return f"{self.folder(table)}/" + (f"_patches/{patch:06}.json" if patch else "_table.json")
 
     def _declare(self, table: str, info: TableInfo) -> None:
-        hadoop.create_text(self.spark, self._info_path(table), json.dumps(asdict(info)))
+        hadoop.create_text(self.spark, self._info_path(table, info.patches), json.dumps(asdict(info)))
         if self._publish:
             self.register(table)
 
@@ -174,9 +205,5 @@ class Warehouse:
             self.register(table)
 
 
-def _columns(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _columns(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

@@ -36,7 +36,7 @@ def refresh_on_load(
         loads = checkpoint(batch.join(served.read().select("load_id", "mart_rows"), "load_id", "left"))
         if not loads.where("mart_rows IS NULL").isEmpty():
             loads = loads.fillna({"mart_rows": build_warehouse(warehouse, run_date)[MART_TABLE].count()})
-        served.rewrite(loads, lambda stored: loads)
+        served.replace_keys(loads, loads)
 
     return start_stream(ready, warehouse, "refresh_on_load", serve, every, mode="update")
 

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from loanloom.operators.lineage import shared_folder
@@ -16,12 +14,12 @@ def numbers(spark, *ids, value=0):
 
 def set_value(table: KeyedTable, *ids: int, value: int) -> None:
     rows = numbers(table.warehouse.spark, *ids, value=value)
-    table.rewrite(rows, lambda stored: rows)
+    table.replace_keys(rows, rows)
 
 
 @pytest.fixture
 def table(spark, warehouse):
-    warehouse.replace(TABLE, numbers(spark, *range(40)))
+    warehouse.replace(TABLE, numbers(spark, *range(4)))
     return KeyedTable(warehouse, TABLE, "id")
 
 
@@ -34,7 +32,7 @@ def test_a_schema_name_is_trimmed_unprefixed_and_falls_back_to_the_default():
 def test_tables_are_found_by_sql_and_by_a_new_warehouse_object(spark, tmp_path):
     root = str(tmp_path / "it's here")
     first = Warehouse(spark, root, schemas={"tests": " renamed "})
-    first.replace(TABLE, numbers(spark, 1, 2), partition_by="id")
+    first.replace_partitions(TABLE, numbers(spark, 1, 2), "id")
     first.replace_partitions(TABLE, numbers(spark, 2, 3, value=9), "id")
     second = Warehouse(spark, root, schemas={"tests": "renamed"})
     expected = {(1, 0): 1, (2, 9): 1, (3, 9): 1}
@@ -55,37 +53,57 @@ def test_scratch_warehouses_lie_in_the_shared_folder(spark):
     assert Warehouse.scratch(spark).root.startswith(shared_folder(spark))
 
 
-def test_a_change_rewrites_only_its_own_shard(table):
-    def files() -> set[Path]:
-        return set(Path(table.warehouse.folder(TABLE).removeprefix("file:")).glob("*/*.parquet"))
+def test_a_small_change_leaves_the_stored_files_alone_and_shows_in_sql(spark, warehouse, table):
+    files = set(table.read().inputFiles())
+    set_value(table, 1, 2, 99, value=5)
+    table.replace_keys(numbers(spark, 2, 3), numbers(spark, 2, 2, value=6))
+    warehouse.register(TABLE)
+    expected = {(0, 0): 1, (1, 5): 1, (2, 6): 2, (99, 5): 1}
+    assert bag(table.read()) == bag(spark.table(TABLE)) == expected
+    assert files < set(table.read().inputFiles())
+    table.fold_patches()
+    warehouse.register(TABLE)
+    assert bag(spark.read.parquet(warehouse.folder(TABLE))) == bag(spark.table(TABLE)) == expected
+
 
-    set_value(table, 1, 99, value=5)
-    before = files()
-    set_value(table, 2, value=6)
-    assert len(before) > 1 and len(before - files()) == 1
-    assert dict(table.read().collect()) == dict.fromkeys(range(40), 0) | {1: 5, 99: 5, 2: 6}
+def test_keys_too_many_to_broadcast_are_folded_in_at_once(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path), publish=False)
+    warehouse.replace(TABLE, numbers(cluster_like, 0, 1))
+    set_value(KeyedTable(warehouse, TABLE, "id"), 1, value=5)
+    assert bag(cluster_like.read.parquet(warehouse.folder(TABLE))) == {(0, 0): 1, (1, 5): 1}
 
 
-def test_a_change_can_empty_shards(spark, table):
+def test_an_interrupted_change_has_no_effect(warehouse, table):
     set_value(table, 1, value=5)
-    table.rewrite(numbers(spark, *range(40)), lambda stored: stored.where("id = 1"))
-    assert bag(table.read()) == {(1, 5): 1}
+    with stop_before(warehouse, "_declare", TABLE):
+        set_value(table, 2, value=6)
+    assert dict(table.read().collect()) == {0: 0, 1: 5, 2: 0, 3: 0}
+    set_value(table, 3, value=7)
+    assert dict(table.read().collect()) == {0: 0, 1: 5, 2: 0, 3: 7}
 
 
-def test_opening_a_table_finishes_an_interrupted_change(warehouse, table):
-    for method, value in (("replace", 5), ("replace_partitions", 6)):
-        with stop_before(warehouse, method, TABLE):
-            set_value(table, 1, value=value)
-        assert dict(KeyedTable(warehouse, TABLE, "id").read().collect()) == dict.fromkeys(range(40), 0) | {1: value}
+def test_opening_a_table_finishes_an_interrupted_fold(warehouse, table):
+    set_value(table, 1, value=5)
+    with stop_before(warehouse, "_declare", TABLE):
+        table.fold_patches()
+    assert not warehouse.exists(TABLE)
+    assert dict(KeyedTable(warehouse, TABLE, "id").read().collect()) == {0: 0, 1: 5, 2: 0, 3: 0}
 
 
-def test_an_interrupted_change_is_not_applied_to_a_rebuilt_table(spark, warehouse, table):
+def test_an_interrupted_fold_is_not_applied_to_a_rebuilt_table(spark, warehouse, table):
+    set_value(table, 1, value=5)
     with stop_before(warehouse, "replace", TABLE):
-        set_value(table, 1, value=5)
+        table.fold_patches()
     warehouse.replace(TABLE, numbers(spark, 7))
     assert bag(KeyedTable(warehouse, TABLE, "id").read()) == {(7, 0): 1}
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    numbers(spark, 1).write.saveAsTable("default.somebody_elses")
+    Warehouse(spark, str(tmp_path)).replace("default.somebody_elses", numbers(spark, 2))
+    assert bag(spark.table("default.somebody_elses")) == {(1, 0): 1}
+
+
 def test_rows_are_appended_only_once(spark, warehouse):
     for ids in ((1, 1, 2), (2, 3)):
         append_new(warehouse, TABLE, numbers(spark, *ids), "id")
