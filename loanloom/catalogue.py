@@ -57,12 +57,14 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         estimates.approx_loan_size_quantiles,
         estimates.approx_frequent_borrowers,
         positions.loan_positions,
+        positions.extract_mismatches,
         movements.extract_diff,
         movements.balance_movement,
         movements.roll_rates,
         movements.delinquency_spells,
         defaults.vintage_curves,
         defaults.time_to_default,
+        defaults.fixed_horizon_labels,
         defaults.default_probability_by_bucket,
         coverage.split_coverage,
         features.feature_information_value,
@@ -70,6 +72,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         scorecard.default_scorecard_fit,
         scorecard.score_new_loans,
         evaluation.default_scorecard_evaluation,
+        evaluation.scorecard_gains,
+        evaluation.label_leakage,
         evaluation.default_model_backtest,
         challenger.default_challenger_model,
         segments.borrower_segments,

@@ -13,6 +13,7 @@ from loanloom.history import customers, positions
 from loanloom.jobs import build, database_load, load, merge, nightly, typed_load
 from loanloom.plans.mart import MART_TABLE
 from loanloom.plans.star import CUSTOMER_TABLE, FACT_TABLE, LOCATION_TABLE
+from loanloom.quality.deliveries import delivery_changes
 from loanloom.quality.files import csv_file_audit
 from loanloom.session import build_session
 from loanloom.sources.csv_headers import CsvDialect
@@ -26,6 +27,7 @@ Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], DataFrame | None]
 
 _ROWS_SHOWN = 50
+_LAYER_TABLES = {"staging": [entity.staging_table for entity in ENTITIES], **build.LAYERS}
 
 _ARGUMENTS = {
     "delivery": {"help": "folder of one delivery, holding fact_db, customer and location"},
@@ -37,17 +39,19 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today by default"},
     "--layers": {"nargs": "+", "choices": list(build.LAYERS), "default": list(build.LAYERS), "help": "all by default"},
+    "--layer": {"choices": list(_LAYER_TABLES), "default": "staging", "help": "staging by default"},
     "--strict": {"action": "store_true", "help": "fail on a value that cannot be cast, instead of making it null"},
     "--delimiter": {"default": ",", "help": "the character between CSV fields"},
     "--single-line": {"action": "store_true", "help": "no CSV field holds a line break"},
+    "--date-format": {"help": "the form of dates that are not YYYY-MM-DD, such as dd/MM/yyyy"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows sent to the database at a time"},
     "--every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
 }
-_CSV = ("--delimiter", "--single-line")
+_CSV = ("--delimiter", "--single-line", "--date-format")
 
 
 def _dialect(options: Options) -> CsvDialect:
-    return CsvDialect(options.delimiter, multiline=not options.single_line)
+    return CsvDialect(options.delimiter, not options.single_line, options.date_format)
 
 
 def _load(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -74,16 +78,23 @@ def _audit_files(warehouse: Warehouse, options: Options) -> DataFrame:
     return csv_file_audit(warehouse.spark, options.landing, _dialect(options))
 
 
+def _compare_deliveries(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Count the ids that the newest complete delivery adds, removes and changes."""
+    return delivery_changes(warehouse.spark, options.landing, _dialect(options))
+
+
 def _infer_types(warehouse: Warehouse, options: Options) -> DataFrame:
     """Stage a delivery with inferred column types, beside the staging tables."""
     return typed_load.infer_csv_types(warehouse, open_delivery(warehouse.spark, options.delivery), _dialect(options))
 
 
 def _copy_to_database(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Copy the staging tables into the database named by the setting spark.loanloom.database.url."""
+    """Copy one layer's tables into the database named by the setting spark.loanloom.database.url."""
     database = Database.from_settings(warehouse.spark)
-    tables = {entity.name: warehouse.read(entity.staging_table) for entity in ENTITIES}
-    return database_load.load_database(warehouse.spark, tables, database, batch_size=options.batch_size)
+    layer = _LAYER_TABLES[options.layer]
+    tables = {table.partition(".")[2]: warehouse.read(table) for table in layer}
+    schema = warehouse.catalog_name(layer[0]).partition(".")[0]
+    return database_load.load_database(warehouse.spark, tables, database, schema, options.batch_size)
 
 
 def _merge(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -144,6 +155,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "build": (_build, ["--run-date", "--layers", "--strict"]),
     "nightly": (_nightly, ["landing", "--run-date", "--strict", *_CSV]),
     "audit-files": (_audit_files, ["landing", *_CSV]),
+    "compare-deliveries": (_compare_deliveries, ["landing", *_CSV]),
     "infer-types": (_infer_types, ["delivery", *_CSV]),
     "copy-to-database": (_copy_to_database, ["--batch-size"]),
     "merge": (_merge, ["loan_feed", "customer_feed"]),

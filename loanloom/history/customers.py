@@ -63,7 +63,7 @@ def merge_into_history(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     updates = usable_customer_updates(batch).select("customer_id", *VERSION, *TRACKED)
     append_new(warehouse, UPDATE_LOG, updates, "update_id")
     concerned = updates.select("customer_id")
-    their_updates = lookup_join(warehouse.read(UPDATE_LOG), concerned, "customer_id", "left_semi", "update_id")
+    their_updates = lookup_join(warehouse.read(UPDATE_LOG), concerned, "customer_id", "left_semi")
     history = KeyedTable(warehouse, HISTORY_TABLE, "customer_id")
     opening = history.rows_of(concerned).where("valid_from IS NULL")
     history.replace_keys(concerned, customer_versions(opening, their_updates))
@@ -74,7 +74,7 @@ def loan_updates_customer_as_of(loan_feed: DataFrame, history: DataFrame) -> Dat
     """Each usable loan update, once, with the borrower's profile as it was at the moment of the change."""
     columns = ("update_id", "changed_at", "loan_id", "customer_id", "outstanding_balance", "days_late")
     updates = usable_loan_updates(loan_feed).select(*columns)
-    versions = lookup_join(history, updates.select("customer_id"), "customer_id", "left_semi", "version_no")
+    versions = lookup_join(history, updates.select("customer_id"), "customer_id", "left_semi")
     states = versions.selectExpr(
         "customer_id", "valid_from AS changed_at", f"struct(version_no, {', '.join(TRACKED)}) AS state"
     )

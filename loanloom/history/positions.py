@@ -62,3 +62,22 @@ def on_calendar(rows: DataFrame, positions: DataFrame) -> DataFrame:
         "extract_date", "extract_no", "next_extract", "first_extract", "last_extract"
     )
     return rows.join(F.broadcast(calendar), "extract_date")
+
+
+def extract_mismatches(positions: DataFrame, facts: DataFrame) -> DataFrame:
+    """The loans of the last extract that the facts lack, or show with another branch, balance or lateness.
+
+    When both were exported on the same day they should agree; a loan listed here makes the reports from history differ
+    from those from the mart. Repeated fact rows merge as positions do.
+    """
+    compared = ("branch_id", "days_late", "outstanding_balance")
+    last_extract = positions.agg(F.max("extract_date")).first()[0]
+    booked = facts.groupBy("loan_id").agg(*named(found="true", **{f"fact_{name}": f"max({name})" for name in compared}))
+    differing = ", ".join(f"IF({name} <=> fact_{name}, NULL, '{name}')" for name in compared)
+    columns = named(
+        mismatch=f"IF(found, concat_ws(',', {differing}), 'missing')",
+        extract_balance="outstanding_balance",
+        fact_balance="fact_outstanding_balance",
+    )
+    latest = positions.where(F.col("extract_date") == last_extract)
+    return latest.join(booked, "loan_id", "left").select("loan_id", "extract_date", *columns).where("mismatch != ''")

@@ -50,6 +50,16 @@ def default_probability_by_bucket(spark: SparkSession, data_dir: str) -> DataFra
     return defaults.default_probability_by_bucket(_positions(spark, data_dir))
 
 
+def fixed_horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each loan defaulted within its first six and twelve months."""
+    return defaults.fixed_horizon_labels(_positions(spark, data_dir))
+
+
+def extract_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans on which the last month-end extract and the full export disagree."""
+    return positions.extract_mismatches(_positions(spark, data_dir), Book(spark, data_dir).facts)
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers' opening versions, merge the customer feed in batch by batch, and return the history."""
     book, warehouse = Book(spark, data_dir), Warehouse.scratch(spark)

@@ -1,4 +1,4 @@
-SELECT cohort_month, max(loan_product) AS loan_product, min(age) FILTER (days_late >= 60) AS default_age,
+SELECT loan_id, cohort_month, max(loan_product) AS loan_product, min(age) FILTER (days_late >= 60) AS default_age,
     max(age) AS last_age, date_diff('month', cohort_month, last_extract) AS cohort_age
 FROM (
     SELECT *, CAST(date_trunc('month', min(disbursement_date) OVER (PARTITION BY loan_id)) AS DATE) AS cohort_month,

@@ -56,7 +56,7 @@ def refresh_mart(warehouse: Warehouse, loan_batch: DataFrame, customer_batch: Da
     ]
     changed_loans, changed_customers = run_together(warehouse.spark, merges)
     facts, customers, branches = map(warehouse.read, (FACT_TABLE, CUSTOMER_TABLE, LOCATION_TABLE))
-    their_loans = lookup_join(facts, changed_customers, "customer_id", "left_semi", spread_by="loan_id")
+    their_loans = lookup_join(facts, changed_customers, "customer_id", "left_semi")
     stale = materialize(their_loans.select("loan_id").union(changed_loans).distinct())
     fresh = materialize(unranked_mart(lookup_join(facts, stale, "loan_id", "left_semi"), customers, branches))
 

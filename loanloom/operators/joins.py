@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key owns a large share of the rows."""
+"""Joins that stay balanced when one key owns a large share of the rows. Keys must have one type on both sides."""
 
 import math
 from collections.abc import Sequence
@@ -24,48 +24,62 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: str = "*"
-) -> DataFrame:
-    """Join `rows`, in which any key may be hot, to a `lookup` of any size.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, left_semi or left_anti join of `rows`, in which any key may be hot, to a `lookup` of any size.
 
-    A lookup within the session's broadcast limit is left for Spark to broadcast. A larger one is joined by
-    `salted_join`. `how` is inner, left, left_semi or left_anti.
+    A lookup within the session's broadcast limit is left for Spark to broadcast. Otherwise each hot key of `rows` is
+    cut into pieces, and its lookup rows are copied to every piece.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
-    return salted_join(rows, lookup, keys, how, spread_by)
+    pieces = _pieces_per_key(rows, keys)
+    if pieces is None:
+        return rows.join(lookup, keys, how)
+    return _cut(rows, pieces, "_salt").join(_copy(lookup, pieces, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
 
+def dimension_join(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """An inner `lookup_join` to a dimension that is not deduplicated, so that a key may be hot on either side."""
+    if fits_broadcast(dimension):
+        return rows.join(dimension, key)
+    row_pieces, dimension_pieces = (_pieces_per_key(side, [key]) for side in (rows, dimension))
+    if row_pieces:
+        rows, dimension = _cut(rows, row_pieces, "_row_salt"), _copy(dimension, row_pieces, "_row_salt")
+    if dimension_pieces:
+        rows, dimension = _copy(rows, dimension_pieces, "_salt"), _cut(dimension, dimension_pieces, "_salt")
+    salts = [salt for salt in ("_row_salt", "_salt") if salt in rows.columns]
+    return rows.join(dimension, [key, *salts]).drop(*salts)
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str = "*") -> DataFrame:
-    """A shuffle join that spreads each hot key of `rows` over several tasks and copies its `lookup` rows to them.
 
-    The salt is a hash of the column `spread_by`, so a task that runs again sends every row the same way. Rows that
-    agree in that column stay together; both sides reach the join through a shuffle of their own, which is the shape
-    in which adaptive execution can split them further.
+def join_group_results(rows: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the figures computed for its group, as a window over the group would, but in many tasks.
+
+    `results` has one row per group, and null is a key like any other. Spark cannot foresee how few groups there are,
+    so the results are stored first and their true size decides whether they are broadcast.
     """
+    group = f"struct({', '.join(keys)}) AS _group"
+    lookup = materialize(results).selectExpr("*", group).drop(*keys)
+    return lookup_join(rows.selectExpr("*", group), lookup, "_group").drop("_group")
+
+
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL for the number of pieces into which a key is cut, from one pass over the keys; None if none is hot."""
     key_hash = f"xxhash64({', '.join(keys)})"
     piece = _PIECE / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = frequent_values(rows, key_hash, max(piece, _LEAST_HOT_SHARE)).collect()
-    if not hot:
-        return rows.join(lookup, list(keys), how)
     hashes = ", ".join(f"{key.value}L" for key in hot)
     pieces_by_hash = ", ".join(f"{key.value}L, {math.ceil(key.estimate / key.total / piece)}" for key in hot)
-    pieces = f"IF({key_hash} IN ({hashes}), map({pieces_by_hash})[{key_hash}], 1)"
-    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {pieces}) AS INT) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return f"IF({key_hash} IN ({hashes}), map({pieces_by_hash})[{key_hash}], 1)" if hot else None
 
 
-def join_group_results(rows: DataFrame, results: DataFrame, keys: Sequence[str], spread_by: str = "*") -> DataFrame:
-    """Give each row the figures computed for its group, as a window over the group would, but in many tasks.
+def _cut(rows: DataFrame, pieces: str, salt: str) -> DataFrame:
+    # Unlike a random number, the partition's number is the same when a lost task runs again. Unlike a hash of the
+    # row, it also separates exact copies.
+    return rows.selectExpr("*", f"pmod(spark_partition_id(), {pieces}) AS {salt}")
 
-    `results` has one row per group, and null is a key like any other. Spark cannot foresee how few groups there are,
-    so the results are stored first and their true size decides whether they are broadcast.
-    """
-    group = f"struct({', '.join(keys)}) AS _group"
-    lookup = materialize(results).selectExpr("*", group).drop(*keys)
-    return lookup_join(rows.selectExpr("*", group), lookup, "_group", spread_by=spread_by).drop("_group")
+
+def _copy(rows: DataFrame, pieces: str, salt: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}")

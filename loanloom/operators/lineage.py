@@ -1,15 +1,13 @@
 """Intermediate results that outlive the loss of an executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.session import on_one_machine
 from loanloom.sources import hadoop
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`, as a full URI.
@@ -19,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not _SINGLE_MACHINE.fullmatch(context.master):
+        if not on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = "file://" + tempfile.mkdtemp(prefix="loanloom-")
     if context.getCheckpointDir() is None:

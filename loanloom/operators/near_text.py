@@ -32,7 +32,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .select("half")
     )
     return (
-        lookup_join(halves, shared, "half", "left_semi", spread_by="text")
+        lookup_join(halves, shared, "half", "left_semi")
         .selectExpr("*", "explode(IF(head_intact, sequence(middle + 1, width), sequence(1, middle))) AS gap")
         .selectExpr("node", "block", "gap", "left(text, gap - 1) || right(text, width - gap) AS rest")
         # Two hashes stand for a pattern in the shuffle, with 128 bits however long its text is.

@@ -17,7 +17,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     counted = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(ties="count(*)"))
     ordered = OrderedGroups.of(counted, keys, [value])
     sizes = ordered.rows().groupBy(*keys).agg(*named(group_rows="sum(ties)"))
-    return join_group_results(ordered.look(below=sum_before("ties")).rows(), sizes, keys, spread_by=value)
+    return join_group_results(ordered.look(below=sum_before("ties")).rows(), sizes, keys)
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int) -> DataFrame:

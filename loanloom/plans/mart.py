@@ -7,7 +7,7 @@ from loanloom.functions.arithmetic import round_decimal, safe_divide, sum_or_zer
 from loanloom.functions.dates import date_parts, month_number
 from loanloom.functions.risk import default_status
 from loanloom.operators.calendar import number_periods
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import dimension_join
 from loanloom.operators.relational import project_rename
 
 MART_TABLE = "analytics.analytics"
@@ -76,15 +76,15 @@ def star_join(facts: DataFrame, customers: DataFrame, branches: DataFrame) -> Da
 
 
 def join_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the borrower's attributes. An institution that holds many of the loans is spread over tasks by loan id."""
+    """Add the borrower's attributes. An institution that holds many of the loans is spread over several tasks."""
     borrowers = project_rename(customers, ["customer_id", "customer_name", *BORROWER_ATTRIBUTES])
-    return lookup_join(facts, borrowers, "customer_id", spread_by="loan_id")
+    return dimension_join(facts, borrowers, "customer_id")
 
 
 def join_branches(facts: DataFrame, branches: DataFrame) -> DataFrame:
     """Add the branch's attributes. The mart's `region` is the branch's, not the borrower's."""
     offices = project_rename(branches, ["branch_id", *BRANCH_ATTRIBUTES])
-    return lookup_join(facts, offices, "branch_id", spread_by="loan_id")
+    return dimension_join(facts, offices, "branch_id")
 
 
 def par_ratio(loans: DataFrame, balance: str = "outstanding_bal") -> DataFrame:

@@ -21,8 +21,8 @@ def loan_contradictions(facts: DataFrame, customers: DataFrame, branches: DataFr
     """One row for each loan id and broken rule, with the number of fact rows that break it."""
     births = customers.groupBy("customer_id").agg(*named(latest_dob="max(dob)"))
     openings = branches.groupBy("branch_id").agg(*named(first_opened="min(opened_date)"))
-    loans = lookup_join(facts, births, "customer_id", "left", spread_by="loan_id")
-    loans = lookup_join(loans, openings, "branch_id", "left", spread_by="loan_id")
+    loans = lookup_join(facts, births, "customer_id", "left")
+    loans = lookup_join(loans, openings, "branch_id", "left")
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in CONTRADICTIONS.items())
     return (
         loans.selectExpr("loan_id", f"explode(array({broken})) AS rule_name")

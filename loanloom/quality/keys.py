@@ -88,5 +88,5 @@ def _with_match_counts(raw_loans: DataFrame, customers: DataFrame, branches: Dat
     loans = src_loans(raw_loans, keep=["filename"])
     per_customer = customers.groupBy("customer_id").agg(*named(customer_rows="count(*)"))
     per_branch = branches.groupBy("branch_id").agg(*named(branch_rows="count(*)"))
-    loans = lookup_join(loans, per_customer, "customer_id", "left", spread_by="loan_id")
-    return lookup_join(loans, per_branch, "branch_id", "left", spread_by="loan_id")
+    loans = lookup_join(loans, per_customer, "customer_id", "left")
+    return lookup_join(loans, per_branch, "branch_id", "left")

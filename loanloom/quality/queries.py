@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans.book import Book
-from loanloom.quality import consistency, files, keys, values
+from loanloom.quality import consistency, deliveries, files, keys, values
 from loanloom.sources.archive import restore_landing
 from loanloom.sources.warehouse import Warehouse
 
@@ -13,6 +13,11 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.csv_file_audit(spark, restore_landing(spark, data_dir))
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ids the newest complete delivery adds, removes and changes."""
+    return deliveries.delivery_changes(spark, restore_landing(spark, data_dir))
+
+
 def uncastable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that would fail a strict build."""
     book = Book(spark, data_dir)

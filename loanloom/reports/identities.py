@@ -19,7 +19,7 @@ def duplicate_borrower_groups(facts: DataFrame, customers: DataFrame) -> DataFra
     owed = facts.where("outstanding_balance > 0").groupBy("customer_id").agg(*named(owed="sum(outstanding_balance)"))
     figures = {"group_id": "min(customer_id)", "group_size": "count(*)", "group_exposure": total("owed")}
     groups = materialize(members.join(owed, "customer_id", "left").groupBy("component").agg(*named(**figures)))
-    return lookup_join(members, groups, "component", spread_by="customer_id").select("customer_id", *figures)
+    return lookup_join(members, groups, "component").select("customer_id", *figures)
 
 
 def same_person_links(customers: DataFrame) -> DataFrame:
@@ -30,5 +30,5 @@ def same_person_links(customers: DataFrame) -> DataFrame:
         )
     )
     names = people.groupBy("block", "text").agg(*named(node="min(customer_id)", greatest_id="max(customer_id)"))
-    namesakes = lookup_join(people, names.where("node < greatest_id"), ["block", "text"], spread_by="customer_id")
+    namesakes = lookup_join(people, names.where("node < greatest_id"), ["block", "text"])
     return namesakes.selectExpr("node AS a", "customer_id AS b").union(one_edit_links(names))

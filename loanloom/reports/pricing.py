@@ -36,7 +36,7 @@ def pricing_outliers(mart: DataFrame) -> DataFrame:
         WHEN interest_rate > q3 + 1.5 * (q3 - q1) THEN 'high'
     END"""
     return (
-        join_group_results(priced, per_group, _PEERS, spread_by="loan_id")
+        join_group_results(priced, per_group, _PEERS)
         .selectExpr(*priced.columns, *quartiles, f"{side} AS side")
         .where("side IS NOT NULL")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions.dates import completed_years
 from loanloom.functions.expressions import named, ratio, total
 from loanloom.functions.risk import BUCKET_EDGES, IN_DEFAULT, IS_LATE, at_risk_measures, bucket_conditions
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import dimension_join
 from loanloom.plans.mart import BORROWER_ATTRIBUTES
 
 SCORE_BAND = 50
@@ -77,7 +77,7 @@ def score_age_risk_grid(facts: DataFrame, customers: DataFrame) -> DataFrame:
         default_rate=f"count_if({IN_DEFAULT}) / count(*)",
         mean_interest_rate=ratio("sum(interest_rate)", "count(interest_rate)"),
     )
-    return lookup_join(facts, borrowers, "customer_id", spread_by="loan_id").groupBy(*bands).agg(*measures)
+    return dimension_join(facts, borrowers, "customer_id").groupBy(*bands).agg(*measures)
 
 
 def branch_manager_ranking(mart: DataFrame) -> DataFrame:

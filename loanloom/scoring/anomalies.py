@@ -61,7 +61,7 @@ def unusual_loans(warehouse: Warehouse, facts: DataFrame, customers: DataFrame,
     # Whole millionths add up to the same score in any order, and can carry the trait's number in a maximum.
     points = "bigint(surprise * 1e6)"
     scored = (
-        lookup_join(traits, usual, ["trait_no", "peers", "bin"], "left", spread_by="loan_id")
+        lookup_join(traits, usual, ["trait_no", "peers", "bin"], "left")
         .groupBy(*_SHOWN)
         .agg(*named(usualness=f"-coalesce(sum({points}), 0)", top=f"max({points} * {len(TRAITS)} + trait_no)"))
         .selectExpr("*", "0 AS whole_book")
@@ -80,9 +80,9 @@ def _profiles(facts: DataFrame, customers: DataFrame, branches: DataFrame) -> Da
     dates = ("disbursement_date", "maturity_date")
     loans = merged(facts, "loan_id", "customer_id", "branch_id", "loan_product", *dates, *_TERMS)
     borrowers = merged(customers, "customer_id", "dob", "employment_status", "income_bracket", "credit_score")
-    loans = lookup_join(loans, borrowers, "customer_id", "left", spread_by="loan_id")
+    loans = lookup_join(loans, borrowers, "customer_id", "left")
     offices = merged(branches, "branch_id", "branch_type", "opened_date")
-    loans = lookup_join(loans, offices, "branch_id", "left", spread_by="loan_id")
+    loans = lookup_join(loans, offices, "branch_id", "left")
     term = f"{month_number('maturity_date')} - {month_number('disbursement_date')}"
     return loans.select("*", *named(term_months=term, age=completed_years("dob", "disbursement_date")))
 

@@ -1,37 +1,35 @@
 """A random forest to challenge the scorecard, with the same inputs and the month, and able to learn interactions.
 
-A forest grows all its trees in the same passes over the data, one pass per level; boosting needs that for every tree.
+Trees are poor at adding up many small effects, so the forest is stacked on an additive model. It sees that model's log
+odds, and each category as its coefficient there, so that any number of categories fits a tree's bins and unseen ones
+count as average. A forest grows all its trees in the same passes over the data; boosting needs those for every tree.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import look_up, named
-from loanloom.operators.relational import small_frame
 from loanloom.scoring.evaluation import score_metrics
-from loanloom.scoring.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, binned, collect_terms, tag_datasets
+from loanloom.scoring.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, tag_datasets
+from loanloom.scoring.scorecard import Scorecard, fit_scorecards, once_per_model
 from loanloom.session import run_together
 from loanloom.sources.warehouse import Warehouse
 
 FOREST = "models.default_challenger"
-CATEGORY_RISKS = "models.default_challenger_categories"
+ADDITIVE_TERMS = "models.default_challenger_terms"
 TEST_METRICS = "models.default_challenger_metrics"
 TEST_SCORES = "models.default_challenger_scores"
 
-DEPTHS = (5, 8)
-TREES = 30
-VALIDATION_SHARE = 0.2
+DEPTHS = (4, 6)
+TREES = 20
+VALIDATION_PERCENT = 20
 
 _SEED = 7
-_LEAST_LEAF_ROWS = 20
-# A category's default rate is pulled towards the overall one as if by this many more rows.
-_PRIOR_ROWS = 50
+_LEAST_LEAF_ROWS = 50
 # Below every real number, so that one split can set the missing ones apart.
 _MISSING = "-1e12D"
 # No loan is certain either way, even if all its leaves were pure.
@@ -40,41 +38,42 @@ _LEAST_CHANCE = 0.001
 
 @dataclass(frozen=True)
 class Challenger:
-    """A forest, and for each feature and category how far its default rate lies above the overall one."""
+    """A fitted forest and the additive model beneath it."""
 
-    forest: RandomForestClassificationModel
-    risks: Mapping[tuple[str, str], float]
+    forest: RandomForestRegressionModel
+    additive: Scorecard
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "Challenger":
-        risks = {(feature, value): risk for feature, value, risk in warehouse.read(CATEGORY_RISKS).collect()}
-        return cls(RandomForestClassificationModel.load(warehouse.folder(FOREST)), risks)
+        forest = RandomForestRegressionModel.load(warehouse.folder(FOREST))
+        return cls(forest, Scorecard.load(warehouse, ADDITIVE_TERMS))
 
     def save(self, warehouse: Warehouse) -> None:
-        rows = [(*category, risk) for category, risk in self.risks.items()]
-        risks = small_frame(warehouse.spark, rows, "feature string, value string, excess_default_rate double")
-        warehouse.replace(CATEGORY_RISKS, risks.coalesce(1))
+        self.additive.save(warehouse, ADDITIVE_TERMS)
         self.forest.write().overwrite().save(warehouse.folder(FOREST))
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add each loan's probability of default as `score`, and its `log_odds`."""
-        chance = vector_to_array("probability")[1] * (1 - 2 * _LEAST_CHANCE) + _LEAST_CHANCE
-        scored = self.forest.transform(_with_features(loans, self.risks)).withColumn("score", chance)
+        chance = F.col("prediction") * (1 - 2 * _LEAST_CHANCE) + _LEAST_CHANCE
+        scored = self.forest.transform(_with_features(loans, self.additive)).withColumn("score", chance)
         return scored.selectExpr(*loans.columns, "score", "ln(score / (1 - score)) AS log_odds")
 
 
 def fit_challenger(training: DataFrame) -> Challenger | None:
     """Choose the depth on a held-out part of `training`, then fit on all of it. None unless both labels occur."""
-    held_out = f"pmod(xxhash64(loan_id), 100) < {VALIDATION_SHARE * 100}"
-    rates = training.selectExpr(
-        "avg(target_default) AS overall", f"avg(target_default) FILTER (WHERE NOT {held_out}) AS fitted"
-    ).first()
-    if not 0 < (rates.overall or 0) < 1:
+    held_out = f"pmod(xxhash64(loan_id), 100) < {VALIDATION_PERCENT}"
+    additive = fit_scorecards(once_per_model(training, ["true", f"NOT {held_out}"]))
+    on_all, on_part = additive.get(0), additive.get(1)
+    if on_all is None:
         return None
-    depth = DEPTHS[0]
-    if 0 < (rates.fitted or 0) < 1:
-        depth = _best_depth(training.where(f"NOT {held_out}"), training.where(held_out), rates.fitted)
-    return _fit(training, _category_risks(training, rates.overall), depth)
+
+    def log_loss(depth: int) -> float:
+        scored = _fit(training.where(f"NOT {held_out}"), on_part, depth).score(training.where(held_out))
+        return scored.selectExpr("sum(-ln(IF(target_default = 1, score, 1 - score)))").first()[0] or 0.0
+
+    trials = [partial(log_loss, depth) for depth in DEPTHS] if on_part else []
+    _, best_depth = min(zip(run_together(training.sparkSession, trials), DEPTHS), default=(None, DEPTHS[0]))
+    return _fit(training, on_all, best_depth)
 
 
 def default_challenger_model(warehouse: Warehouse, training: DataFrame, testing: DataFrame) -> DataFrame:
@@ -93,33 +92,21 @@ def default_challenger_model(warehouse: Warehouse, training: DataFrame, testing:
     return scored.drop("log_odds")
 
 
-def _best_depth(fitted: DataFrame, held_out: DataFrame, default_rate: float) -> int:
-    risks = _category_risks(fitted, default_rate)
-
-    def log_loss(depth: int) -> float:
-        scored = _fit(fitted, risks, depth).score(held_out)
-        return scored.selectExpr("avg(-ln(IF(target_default = 1, score, 1 - score)))").first()[0] or 0.0
-
-    losses = run_together(fitted.sparkSession, (partial(log_loss, depth) for depth in DEPTHS))
-    return min(zip(losses, DEPTHS))[1]
-
-
-def _fit(training: DataFrame, risks: Mapping[tuple[str, str], float], depth: int) -> Challenger:
-    forest = RandomForestClassifier(
+def _fit(training: DataFrame, additive: Scorecard, depth: int) -> Challenger:
+    # MLlib's classification trees merge leaves that predict the same class, which with rare defaults is nearly all of
+    # them. Regression trees on the 0/1 label choose the same splits and keep each leaf's default rate.
+    forest = RandomForestRegressor(
         labelCol="target_default", numTrees=TREES, maxDepth=depth, minInstancesPerNode=_LEAST_LEAF_ROWS, seed=_SEED
     )
-    return Challenger(forest.fit(_with_features(training, risks)), risks)
-
-
-def _category_risks(training: DataFrame, default_rate: float) -> dict[tuple[str, str], float]:
-    risk = f"(sum(target_default) - count(*) * {default_rate}D) / (count(*) + {_PRIOR_ROWS})"
-    categories = binned(training, {}, "target_default").where("bin IS NOT NULL").groupBy("feature", "bin")
-    return {(feature, value): risk for feature, value, risk in collect_terms(categories.agg(*named(risk=risk)))}
-
-
-def _with_features(loans: DataFrame, risks: Mapping[tuple[str, str], float]) -> DataFrame:
-    """Categories enter as their risk, so any number of them fits a tree's bins, and unseen ones count as average."""
-    numbers = [f"coalesce(double({name}), {_MISSING})" for name in (*NUMERIC_FEATURES, "disbursement_month")]
-    for name in CATEGORICAL_FEATURES:
-        numbers.append(look_up(name, {value: risk for (feature, value), risk in risks.items() if feature == name}, 0))
-    return loans.withColumn("features", array_to_vector(F.expr(f"array({', '.join(numbers)})")))
+    # Fitting reads its input four times before the first tree grows.
+    examples = _with_features(training, additive).select("features", "target_default").persist()
+    try:
+        return Challenger(forest.fit(examples), additive)
+    finally:
+        examples.unpersist()
+
+
+def _with_features(loans: DataFrame, additive: Scorecard) -> DataFrame:
+    numbers = (f"coalesce(double({name}), {_MISSING})" for name in (*NUMERIC_FEATURES, "disbursement_month"))
+    features = ", ".join([additive.log_odds(), *numbers, *map(additive.contribution, CATEGORICAL_FEATURES)])
+    return loans.withColumn("features", array_to_vector(F.expr(f"array({features})")))

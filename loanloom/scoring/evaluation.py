@@ -5,17 +5,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from loanloom.functions.expressions import named
 from loanloom.operators.ordered import OrderedGroups, sum_before
-from loanloom.operators.relational import union_by_name
 from loanloom.plans.datasets import OBSERVATION_MONTHS
 from loanloom.scoring.features import tag_datasets
-from loanloom.scoring.scorecard import Scorecard, fit_scorecard, fit_scorecards
+from loanloom.scoring.scorecard import Scorecard, fit_scorecard, fit_scorecards, once_per_model
 
 BACKTEST_PERIODS = (date(2023, 1, 1), date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1), date(2025, 1, 1))
 PERIOD_MONTHS = 6
 
+# Aggregates over `_score_levels`.
+_MEAN_SCORE = "sum((bads + goods) / (1 + exp(-log_odds))) / sum(bads + goods)"
+_AUC = "try_divide(sum(bads * (lower_goods + goods / 2)), double(sum(bads)) * sum(goods))"
+_KS = "max(abs(try_divide(lower_bads + bads, all_bads) - try_divide(lower_goods + goods, all_goods)))"
+
 
 def score_metrics(scored: DataFrame, dataset: str = "dataset") -> DataFrame:
     """Exact metrics of `log_odds` against `target_default`, for each of the few values of the column `dataset`.
@@ -23,20 +28,25 @@ def score_metrics(scored: DataFrame, dataset: str = "dataset") -> DataFrame:
     `auc` counts ties half, and `ks` is the widest gap between the score distributions of the two labels. Both come
     from running counts along the scores, not from pairs of rows, and are null unless both labels occur.
     """
-    labels = named(bads="sum(target_default)", goods="sum(1 - target_default)")
-    ordered = OrderedGroups.of(scored.groupBy(dataset, "log_odds").agg(*labels), [dataset], ["log_odds"])
-    totals = ordered.rows().groupBy(dataset).agg(*named(all_bads="sum(bads)", all_goods="sum(goods)"))
     softplus = "(greatest(log_odds, 0) + log1p(exp(-abs(log_odds))))"
     metrics = named(
         row_count="sum(bads + goods)",
         defaults="sum(bads)",
-        mean_score="sum((bads + goods) / (1 + exp(-log_odds))) / sum(bads + goods)",
+        mean_score=_MEAN_SCORE,
         log_loss=f"sum((bads + goods) * {softplus} - bads * log_odds) / sum(bads + goods)",
-        auc="try_divide(sum(bads * (lower_goods + goods / 2)), double(sum(bads)) * sum(goods))",
-        ks="max(abs(try_divide(lower_bads + bads, all_bads) - try_divide(lower_goods + goods, all_goods)))",
+        auc=_AUC,
+        ks=_KS,
     )
+    return _score_levels(scored, dataset, "log_odds").groupBy(dataset).agg(*metrics)
+
+
+def _score_levels(scored: DataFrame, group: str, score: str) -> DataFrame:
+    """For each score in each of a few groups: the `bads` and `goods` at it, below it and in the whole group."""
+    labels = named(bads="sum(target_default)", goods="sum(1 - target_default)")
+    ordered = OrderedGroups.of(scored.groupBy(group, score).agg(*labels), [group], [score])
+    totals = ordered.rows().groupBy(group).agg(*named(all_bads="sum(bads)", all_goods="sum(goods)"))
     running = ordered.look(lower_bads=sum_before("bads"), lower_goods=sum_before("goods")).rows()
-    return running.join(F.broadcast(totals), dataset).groupBy(dataset).agg(*metrics)
+    return running.join(F.broadcast(totals), group)
 
 
 def default_scorecard_evaluation(
@@ -47,6 +57,39 @@ def default_scorecard_evaluation(
     return score_metrics(scorecard.score(tag_datasets(training=training, testing=testing)))
 
 
+def scorecard_gains(training: DataFrame, testing: DataFrame, scorecard: Scorecard | None = None) -> DataFrame:
+    """For each tenth of each set, riskiest first: predicted and actual default rate, and the defaults caught so far.
+
+    This is the table from which a cut-off is chosen. Loans with equal scores stay in one `decile`.
+    """
+    scored = (scorecard or fit_scorecard(training)).score(tag_datasets(training=training, testing=testing))
+    decile = "int((all_bads + all_goods - lower_bads - lower_goods - bads - goods) * 10 DIV (all_bads + all_goods)) + 1"
+    measures = named(
+        loans="sum(bads + goods)",
+        defaults="sum(bads)",
+        least_score="1 / (1 + exp(-min(log_odds)))",
+        mean_score=_MEAN_SCORE,
+        default_rate="sum(bads) / sum(bads + goods)",
+    )
+    caught = "sum(defaults) OVER (PARTITION BY dataset ORDER BY decile), sum(defaults) OVER (PARTITION BY dataset)"
+    deciles = _score_levels(scored, "dataset", "log_odds").groupBy("dataset", *named(decile=decile)).agg(*measures)
+    return deciles.select("*", *named(defaults_caught=f"try_divide({caught})"))
+
+
+def label_leakage(training: DataFrame, inference: DataFrame) -> DataFrame:
+    """How well each numeric column of the training set separates defaults on its own, and whether scoring has it.
+
+    A column with a `ks` near 1 gives the label away. A model that learnt from it would test superbly and be useless.
+    Null counts as below every number, since being filled can be the leak.
+    """
+    candidates = training.drop("target_default").schema
+    numeric = [field.name for field in candidates if isinstance(field.dataType, NumericType)]
+    cells = ", ".join(f"'{name}', double({name})" for name in numeric)
+    values = training.selectExpr("target_default", f"stack({len(numeric)}, {cells}) AS (column_name, value)")
+    separation = _score_levels(values, "column_name", "value").groupBy("column_name").agg(*named(auc=_AUC, ks=_KS))
+    return separation.withColumn("in_inference_set", F.col("column_name").isin(inference.columns))
+
+
 def default_model_backtest(
     training: DataFrame, testing: DataFrame, periods: Sequence[date] = BACKTEST_PERIODS
 ) -> DataFrame:
@@ -60,10 +103,13 @@ def default_model_backtest(
         f"disbursement_date >= DATE '{start}' AND disbursement_date < add_months(DATE '{start}', {PERIOD_MONTHS})"
         for start in periods
     ]
-    scorecards = fit_scorecards([loans.where(condition) for condition in known])
-    scored = union_by_name(
-        scorecard.score(loans.where(tested)).selectExpr(f"DATE '{start}' AS period_start", "target_default", "log_odds")
-        for start, scorecard, tested in zip(periods, scorecards, within)
+    scorecards = fit_scorecards(once_per_model(loans, known))
+    log_odds = ", ".join(scorecards.get(model, Scorecard()).log_odds() for model in range(len(periods)))
+    starts = ", ".join(f"DATE '{start}'" for start in periods)
+    scored = (
+        once_per_model(loans, within)
+        .where(F.col("model").isin(list(scorecards)))
+        .select("target_default", *named(period_start=f"array({starts})[model]", log_odds=f"array({log_odds})[model]"))
     )
     sizes = ", ".join(
         f"""struct(

@@ -32,8 +32,17 @@ def fit_logistic(examples: DataFrame, penalties: np.ndarray, start: np.ndarray)
     """The coefficients that minimise the summed log loss plus `penalties` times their squares.
 
     Each example has a `label` of 0 or 1 and two arrays, of one length in all examples: the positions of its `terms`
-    among the coefficients, and their `values`. It is read once for each step, so it should be stored.
+    among the coefficients, and their `values`.
     """
+    examples.persist()
+    try:
+        return _descend(examples, penalties, start)
+    finally:
+        examples.unpersist()
+
+
+def _descend(examples: DataFrame, penalties: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Take Newton steps, halving any that makes the objective worse."""
     best, least_loss, step = start, np.inf, np.zeros_like(start)
     for _ in range(_MOST_PASSES):
         trial = _derivatives(examples, best + step, penalties)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators.lineage import checkpoint
+from loanloom.operators.lineage import materialize
 from loanloom.plans import datasets
 from loanloom.plans.book import Book
 from loanloom.scoring import anomalies, challenger, coverage, evaluation, features, scorecard, segments
@@ -38,6 +38,18 @@ def default_scorecard_evaluation(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.default_scorecard_evaluation(training, testing)
 
 
+def scorecard_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual defaults in each tenth of the scorecard's ranking."""
+    training, testing, _ = _data_sets(spark, data_dir)
+    return evaluation.scorecard_gains(training, testing)
+
+
+def label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the training set give the label away."""
+    book = Book(spark, data_dir)
+    return evaluation.label_leakage(book.training, book.inference)
+
+
 def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a scorecard refitted for each half-year would have done in it."""
     training, testing, _ = _data_sets(spark, data_dir)
@@ -73,7 +85,7 @@ def unusual_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def _data_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The training, test and scoring sets. Models read them many times, so the mart is cleaned and joined once."""
     book = Book(spark, data_dir)
-    mart = checkpoint(datasets.select_features(book.mart, labelled=True))
+    mart = materialize(datasets.select_features(book.mart, labelled=True))
     mart = mart.withColumnRenamed("target_default", "default_status")
     training, testing = (cut(mart, as_of=book.run_date) for cut in (datasets.ml_training, datasets.ml_testing))
     return training, testing, datasets.ml_inference(mart)

@@ -1,6 +1,7 @@
 """The default scorecard: a logistic regression on what is known at disbursement, readable term by term."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
@@ -8,8 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from loanloom.functions.expressions import look_up, named
-from loanloom.operators.lineage import checkpoint
-from loanloom.operators.relational import small_frame, union_by_name
+from loanloom.operators.relational import small_frame
 from loanloom.scoring.features import CATEGORICAL_FEATURES, collect_terms
 from loanloom.scoring.logistic import fit_logistic
 from loanloom.sources.warehouse import Warehouse
@@ -49,33 +49,34 @@ class Scorecard:
     terms: Sequence[Term] = ()
 
     @classmethod
-    def load(cls, warehouse: Warehouse) -> "Scorecard":
-        return cls([Term(*row) for row in warehouse.read(SCORECARD_TABLE).drop("term", "odds_ratio").collect()])
+    def load(cls, warehouse: Warehouse, table: str = SCORECARD_TABLE) -> "Scorecard":
+        return cls([Term(*row) for row in warehouse.read(table).drop("term", "odds_ratio").collect()])
 
-    def save(self, warehouse: Warehouse) -> DataFrame:
+    def save(self, warehouse: Warehouse, table: str = SCORECARD_TABLE) -> DataFrame:
         """Store the model as a table with one row per term, and return that table."""
         terms = small_frame(warehouse.spark, map(astuple, self.terms), _TERM_SCHEMA).coalesce(1)
         readable = terms.selectExpr("concat_ws('=', feature, value) AS term", "exp(coefficient) AS odds_ratio", "*")
-        return warehouse.replace(SCORECARD_TABLE, readable)
+        return warehouse.replace(table, readable)
 
     def score(self, loans: DataFrame) -> DataFrame:
-        """Add `log_odds`, `default_probability` and `main_reason`, the term that raises the odds most, if any does.
-
-        Null values and values that training did not see add nothing.
-        """
-        parts = {feature: self._contribution(feature) for feature in (*NUMERIC_TERMS, *CATEGORICAL_FEATURES)}
-        names = {name: f"'{name}'" if name in NUMERIC_TERMS else f"'{name}=' || {name}" for name in parts}
-        reasons = ", ".join(f"named_struct('part', {parts[feature]}, 'term', {names[feature]})" for feature in parts)
-        log_odds = " + ".join([self._contribution(INTERCEPT), *parts.values()])
+        """Add `log_odds`, `default_probability` and `main_reason`, the term that raises the odds most, if any does."""
+        names = {name: f"'{name}'" for name in NUMERIC_TERMS}
+        names |= {name: f"'{name}=' || {name}" for name in CATEGORICAL_FEATURES}
+        reasons = (f"struct({self.contribution(feature)} AS part, {name} AS term)" for feature, name in names.items())
         return (
             loans.where("true" if self.terms else "false")
-            .select("*", *named(log_odds=log_odds, largest=f"greatest({reasons})"))
+            .select("*", *named(log_odds=self.log_odds(), largest=f"greatest({', '.join(reasons)})"))
             .select("*", *named(default_probability="1 / (1 + exp(-log_odds))"))
             .select("*", *named(main_reason="IF(largest.part > 0, largest.term, NULL)"))
             .drop("largest")
         )
 
-    def _contribution(self, feature: str) -> str:
+    def log_odds(self) -> str:
+        """SQL for the logarithm of a loan's odds of default. Null values and unseen values add nothing."""
+        return " + ".join(map(self.contribution, (INTERCEPT, *NUMERIC_TERMS, *CATEGORICAL_FEATURES)))
+
+    def contribution(self, feature: str) -> str:
+        """SQL for what one feature adds to the log odds."""
         terms = [term for term in self.terms if term.feature == feature]
         if feature in CATEGORICAL_FEATURES or not terms:
             return look_up(feature, {term.value: term.coefficient for term in terms}, otherwise=0)
@@ -84,23 +85,34 @@ class Scorecard:
 
 def fit_scorecard(training: DataFrame) -> Scorecard:
     """Fit a scorecard with a term for every category value that occurs; none is left out as a baseline."""
-    return fit_scorecards([training])[0]
+    return fit_scorecards(training.selectExpr("*", "0 AS model")).get(0, Scorecard())
+
 
+def fit_scorecards(training: DataFrame) -> dict[int, Scorecard]:
+    """Fit a scorecard with its own terms and means for each number in the column `model`, all in the same passes.
 
-def fit_scorecards(training_sets: Sequence[DataFrame]) -> list[Scorecard]:
-    """Fit one scorecard on each set, with its own terms and means, all in the same passes over the data."""
-    term_lists = _find_terms(training_sets)
-    examples, penalties, start = [], [], []
-    for training, terms in zip(training_sets, term_lists):
-        if terms:
-            intercept, *others = terms
-            examples.append(_encode(training, terms, first_position=len(start)))
-            penalties += [0.0, *(PENALTY * intercept.support for _ in others)]
-            start += [math.log(intercept.mean / (1 - intercept.mean)), *(0.0 for _ in others)]
-    if not examples:
-        return [Scorecard() for _ in training_sets]
-    fitted = iter(fit_logistic(checkpoint(union_by_name(examples)), np.array(penalties), np.array(start)).tolist())
-    return [Scorecard([replace(term, coefficient=next(fitted)) for term in terms]) for terms in term_lists]
+    Models whose rows lack one of the labels are left out.
+    """
+    models = _find_terms(training)
+    if not models:
+        return {}
+    cases, penalties, start = [], [], []
+    for model, terms in models.items():
+        intercept, *others = terms
+        cases.append(f"WHEN {model} THEN {_encoding(terms, first_position=len(start))}")
+        penalties += [0.0, *(PENALTY * intercept.support for _ in others)]
+        start += [math.log(intercept.mean / (1 - intercept.mean)), *(0.0 for _ in others)]
+    encoded = training.select(*named(label="target_default", encoded=f"CASE model {' '.join(cases)} END"))
+    fitted = iter(fit_logistic(encoded.select("label", "encoded.*"), np.array(penalties), np.array(start)).tolist())
+    return {
+        model: Scorecard([replace(term, coefficient=next(fitted)) for term in terms]) for model, terms in models.items()
+    }
+
+
+def once_per_model(loans: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """Each loan once for every condition that it meets, with that condition's position as `model`."""
+    met = loans.selectExpr("*", f"posexplode(array({', '.join(conditions)})) AS (model, met)")
+    return met.where("met").drop("met")
 
 
 def default_scorecard_fit(warehouse: Warehouse, training: DataFrame) -> DataFrame:
@@ -114,22 +126,21 @@ def score_new_loans(warehouse: Warehouse, inference: DataFrame) -> DataFrame:
     return warehouse.replace(SCORES_TABLE, Scorecard.load(warehouse).score(inference).select(*columns))
 
 
-def _find_terms(training_sets: Sequence[DataFrame]) -> list[list[Term]]:
-    """Each set's terms, the intercept first, from one pass. A set that lacks one of the labels gets none."""
+def _find_terms(training: DataFrame) -> dict[int, list[Term]]:
+    """The terms, intercept first, of each model whose rows hold both labels."""
     numbers = {INTERCEPT: "double(target_default)", **NUMERIC_TERMS}
     cells = [f"'{name}', NULL, {number}" for name, number in numbers.items()]
     cells += [f"'{name}', {name}, NULL" for name in CATEGORICAL_FEATURES]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, number)"
     found = collect_terms(
-        union_by_name(rows.selectExpr(f"{model} AS model", stacked) for model, rows in enumerate(training_sets))
+        training.selectExpr("model", f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, number)")
         .where(f"value IS NOT NULL OR feature IN {tuple(numbers)}")
         .groupBy("model", "feature", "value")
         .agg(*named(support="count(*)", mean="avg(number)"))
     )
-    term_lists = [[] for _ in training_sets]
+    models = defaultdict(list)
     for model, *term in sorted(found, key=lambda row: (row.feature != INTERCEPT, row.feature, row.value or "")):
-        term_lists[model].append(Term(*term))
-    return [terms if terms and 0 < terms[0].mean < 1 else [] for terms in term_lists]
+        models[model].append(Term(*term))
+    return {model: terms for model, terms in sorted(models.items()) if 0 < terms[0].mean < 1}
 
 
 def _number(term: Term) -> str:
@@ -137,12 +148,12 @@ def _number(term: Term) -> str:
     return "1D" if term.feature == INTERCEPT else f"coalesce({NUMERIC_TERMS[term.feature]} - {term.mean or 0.0}D, 0D)"
 
 
-def _encode(training: DataFrame, terms: Sequence[Term], first_position: int) -> DataFrame:
-    """Training rows as examples for `fit_logistic`, whose coefficients hold these terms from `first_position` on."""
+def _encoding(terms: Sequence[Term], first_position: int) -> str:
+    """SQL for a row's arrays in `fit_logistic`, whose coefficients hold these terms from `first_position` on."""
     placed = list(enumerate(terms, start=first_position))
     slots = [(str(position), _number(term)) for position, term in placed if term.value is None]
     for feature in CATEGORICAL_FEATURES:
         positions = {term.value: position for position, term in placed if term.feature == feature}
         slots.append((f"int({look_up(feature, positions, first_position)})", f"double({feature} IS NOT NULL)"))
     positions, values = (", ".join(expressions) for expressions in zip(*slots))
-    return training.select(*named(label="target_default", terms=f"array({positions})", values=f"array({values})"))
+    return f"struct(array({positions}) AS terms, array({values}) AS values)"

@@ -16,7 +16,7 @@ SEGMENTS = 8
 _FEATURES = {"credit_score": "double(credit_score)", "log_disbursed": "ln(disbursed)", "log_loans": "ln(loans)"}
 _MODEL_SCHEMA = "segment int, feature string, standardised_mean double, feature_mean double, feature_scale double"
 # Fitting ends when no mean moves by more than this many standard deviations.
-_TOLERANCE = 0.005
+_TOLERANCE = 0.015
 _SEED = 7
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.lineage import temporary_folder
+from loanloom.session import on_one_machine
 
 SETTING_PREFIX = "spark.loanloom.database."
 BATCH_SIZE = 10_000
@@ -43,7 +44,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database that only this process sees, for trying a load on one machine."""
-        if not spark.sparkContext._jsc.isLocal():
+        if not on_one_machine(spark):
             raise ValueError(f"executors cannot reach an embedded database: set {SETTING_PREFIX}url to a JDBC URL")
         folder = temporary_folder(spark, "database")
         on_disk = folder.startswith("file:")
@@ -68,7 +69,7 @@ def create_schema(spark: SparkSession, database: Database, schema: str) -> None:
 
 def write_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = BATCH_SIZE) -> None:
     """Replace the table by `rows`, sent in batches of `batch_size`."""
-    sliced = rows.selectExpr("*", f"CAST(pmod(xxhash64(*), {_SLICES}) AS INT) AS {_SLICE_COLUMN}")
+    sliced = rows.selectExpr("*", f"CAST(monotonically_increasing_id() % {_SLICES} AS INT) AS {_SLICE_COLUMN}")
     writer = sliced.write.options(batchsize=batch_size, numPartitions=database.connections)
     writer.jdbc(database.url, table, mode="overwrite", properties=dict(database.properties))
 

@@ -35,7 +35,7 @@ def alert_on_default_transitions(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         loans = store_batch(warehouse, LATENESS_LOG, batch, batch_id).select("loan_id")
-        logged = lookup_join(warehouse.read(LATENESS_LOG), loans, "loan_id", "left_semi", spread_by="update_id")
+        logged = lookup_join(warehouse.read(LATENESS_LOG), loans, "loan_id", "left_semi")
         alerts.replace_keys(loans, default_transitions(logged.drop(BATCH_COLUMN)))
 
     reports = usable_loan_updates(feed).where("days_late IS NOT NULL").select(*_OBSERVED)

@@ -48,9 +48,9 @@ def enrich_loan_updates(
 
 def _match(updates: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     # Cutting the dimension down to the batch's customers first spares it a shuffle in every micro-batch.
-    concerned = lookup_join(customers, updates.select("customer_id"), "customer_id", "left_semi", "customer_name")
+    concerned = lookup_join(customers, updates.select("customer_id"), "customer_id", "left_semi")
     borrowers = concerned.selectExpr("customer_id", *_BORROWER, "1 AS customer_rows")
     offices = branches.selectExpr("branch_id", *_BRANCH, "1 AS branch_rows")
-    matched = lookup_join(updates, borrowers, "customer_id", "left", spread_by="update_id")
-    matched = lookup_join(matched, offices, "branch_id", "left", spread_by="update_id")
+    matched = lookup_join(updates, borrowers, "customer_id", "left")
+    matched = lookup_join(matched, offices, "branch_id", "left")
     return matched.selectExpr("*", f"{DROP_REASON} AS reason")

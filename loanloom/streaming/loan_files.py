@@ -16,11 +16,13 @@ from loanloom.sources.csv_reader import accepted, read_records, rejected
 from loanloom.sources.deliveries import entity_of
 from loanloom.sources.files import StoredFile, list_files
 from loanloom.sources.warehouse import Warehouse
-from loanloom.streaming.runtime import FILES_PER_BATCH, OPENING_BATCH, start_stream, store_batch
+from loanloom.streaming.runtime import OPENING_BATCH, start_stream, store_batch
 
 DELIVERED_LOANS = "live.delivered_loans"
 REJECTED_RECORDS = "quarantine.delivered_loan_records"
 
+FILES_PER_BATCH = 10_000
+
 
 def ingest_loan_files(
     warehouse: Warehouse, landing: str, dialect: CsvDialect = CsvDialect(), every: str | None = None

@@ -1,12 +1,14 @@
 """What the streaming jobs share: reading a feed, starting a query and storing a micro-batch."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.entities import LOANS
+from loanloom.session import on_one_machine
 from loanloom.sources import hadoop
 from loanloom.sources.warehouse import Warehouse
 
@@ -18,18 +20,18 @@ LOAD_EVENTS_SCHEMA = "event_id long, load_id long, table_name string, status str
 BATCH_COLUMN = "batch_id"
 # The batch of what a job stores when it starts, before anything from its stream.
 OPENING_BATCH = -1
-FILES_PER_BATCH = 10_000
+# Bounds a micro-batch, and with it the rows that one key can send to a task that holds state.
+BYTES_PER_BATCH = 8 * 1024**3
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _START_LOCK = threading.Lock()
 
 
-def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The Parquet folder at `path`, or a single file, as a stream."""
     parent, _, name = hadoop.escape_glob(hadoop.qualify(spark, path)).rpartition("/")
     # Spark's file source accepts a single file only in the form of a pattern.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent}/{{{name}}}")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{parent}/{{{name}}}")
 
 
 def start_stream(
@@ -48,15 +50,26 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-    settings = rows.sparkSession.conf
+    with _stream_defaults(rows.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for as long as a starting query needs to copy them."""
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if on_one_machine(spark):
+        # Every shuffle partition has a state store of its own, and streams do not coalesce them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _START_LOCK:
-        if settings.get(_STATE_STORE, None):
-            return writer.start()
-        settings.set(_STATE_STORE, _ROCKSDB)
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         try:
-            return writer.start()
+            yield
         finally:
-            settings.unset(_STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def store_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from loanloom.operators.calendar import levels_from_changes
 from loanloom.operators.components import connected_components
 from loanloom.operators.frequent import frequent_values
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import dimension_join, lookup_join
 from loanloom.operators.near_text import one_edit_links
 from loanloom.operators.ordered import OrderedGroups, first_after, last_before, sum_before
 from loanloom.operators.quantiles import exact_quantiles
@@ -21,7 +21,7 @@ from tests.samples import bag
 @pytest.fixture(scope="module")
 def skewed(cluster_like):
     key = "CASE WHEN id % 10 < 6 THEN 7 WHEN id % 10 < 9 THEN NULL ELSE id % 97 END AS key"
-    return cluster_like.range(0, 3000, 1, 3).selectExpr(key, "id", "IF(id % 1300 < 40, id % 11, NULL) AS value")
+    return cluster_like.range(0, 3000, 1, 8).selectExpr(key, "id", "IF(id % 1300 < 40, id % 11, NULL) AS value")
 
 
 def groups_of(links: Iterable[tuple]) -> set[frozenset]:
@@ -35,15 +35,20 @@ def groups_of(links: Iterable[tuple]) -> set[frozenset]:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_gives_the_rows_of_a_plain_join(cluster_like, skewed, how):
     lookup = cluster_like.range(60).selectExpr("nullif(id % 40, 0) AS key", "id AS found")
-    assert bag(lookup_join(skewed, lookup, "key", how, spread_by="id")) == bag(skewed.join(lookup, "key", how))
+    assert bag(lookup_join(skewed, lookup, "key", how)) == bag(skewed.join(lookup, "key", how))
 
 
 def test_lookup_join_spreads_a_hot_key_over_tasks(cluster_like, skewed):
-    joined = lookup_join(skewed, cluster_like.range(100).toDF("key"), "key", spread_by="id")
+    joined = lookup_join(skewed, cluster_like.range(100).toDF("key"), "key")
     tasks = bag(joined.selectExpr("key", "spark_partition_id()"))
     assert len([task for key, task in tasks if key == 7]) > 2
 
 
+def test_dimension_join_gives_the_rows_of_a_plain_join_when_both_sides_have_hot_keys(cluster_like, skewed):
+    dimension = cluster_like.range(0, 60, 1, 4).selectExpr("IF(id % 3 = 0, 9, IF(id % 5 = 0, 7, id)) AS key")
+    assert bag(dimension_join(skewed, dimension, "key")) == bag(skewed.join(dimension, "key"))
+
+
 def test_ordered_groups_agree_with_windows_when_keys_span_blocks(skewed):
     ordered = OrderedGroups.of(skewed, ["key"], ["id"])
     assert len(ordered.spanning_hashes) == 2

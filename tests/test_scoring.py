@@ -96,6 +96,18 @@ def test_metrics_agree_with_comparing_all_pairs(cluster_like, sets, plain, fitte
         assert row.asDict() == pytest.approx(sizes | plain_metrics(plain.score(loans), loans.target_default), abs=1e-6)
 
 
+def test_gains_cut_the_ranking_into_tenths_without_parting_equal_scores(spark, sets, plain, fitted):
+    testing = spark.createDataFrame(sets["testing"])
+    gains = evaluation.scorecard_gains(testing.limit(0), testing, fitted).orderBy("decile").toPandas()
+    loans = sets["testing"].to_pandas()
+    loans["score"] = plain.score(loans)
+    tenths = loans.groupby((loans.score.rank(method="min", ascending=False) - 1) * 10 // len(loans) + 1)
+    assert dict(zip(gains.decile, gains.loans)) == tenths.size().to_dict()
+    assert list(gains.mean_score) == pytest.approx(list(tenths.score.mean()), abs=1e-6)
+    caught = tenths.target_default.sum().cumsum() / loans.target_default.sum()
+    assert list(gains.defaults_caught) == pytest.approx(list(caught))
+
+
 def test_the_backtest_fits_only_on_loans_observed_before_each_period(spark, sets):
     cutoffs = {
         date(2022, 1, 1): date(2021, 7, 1),
