@@ -20,6 +20,8 @@ NUMBER = rf"[+-]?+{_DIGITS}(?:{_EXPONENT})?+"
 # out the second digit by digit.
 _VANISHING = rf"[+-]?+(?:(?:0++\.?+0*+|\.0++){_EXPONENT}|{_DIGITS}[eE]-0*+[0-9]{{6,}}+)"
 _TRUTH_VALUE = r"(?i:true|false)"
+# Nearly all numbers have one of these two forms, which are cheap to recognise.
+_PLAIN_DECIMAL = r"\A[0-9.]++\z"
 _SHORT_INTEGER = r"\A-?[0-9]{1,9}\z"
 # More significant digits than an integer and a half can have.
 _LONG_MANTISSA = r"[1-9][0-9.]{20,}[1-9]"
@@ -45,8 +47,10 @@ def to_decimal(column: ColumnOrName, precision: int, scale: int, strict: bool =
     """A decimal from ASCII digits with optional sign, point and exponent. Halves go away from zero."""
     text = to_text(column)
     target = f"decimal({precision},{scale})"
-    number = F.when(text.rlike(_padded(f"(?!{_VANISHING}){NUMBER}")), text.try_cast(target)).when(
-        text.rlike(_padded(_VANISHING)), F.lit(0).cast(target)
+    number = (
+        F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(target))
+        .when(text.rlike(_padded(_VANISHING)), F.lit(0).cast(target))
+        .when(text.rlike(_padded(NUMBER)), text.try_cast(target))
     )
     return _or_raise(number, text, number_fault(text, number)) if strict else number
 

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.entities import BRANCHES, CUSTOMERS, LOANS
+from loanloom.operators.relational import filter_date_range
 from loanloom.plans import cleaning, datasets, mart, star
 from loanloom.sources.exports import EXPORT_DATE, read_export
 
@@ -53,12 +54,19 @@ class Book:
 
     @cached_property
     def training(self) -> DataFrame:
-        return datasets.ml_training(self.mart, as_of=self.run_date)
+        loans = self.mart_between(datasets.TRAINING_START, datasets.TRAINING_END)
+        return datasets.ml_training(loans, as_of=self.run_date)
 
     @cached_property
     def testing(self) -> DataFrame:
-        return datasets.ml_testing(self.mart, as_of=self.run_date)
+        loans = self.mart_between(datasets.TESTING_START, datasets.TESTING_END)
+        return datasets.ml_testing(loans, as_of=self.run_date)
 
     @cached_property
     def inference(self) -> DataFrame:
-        return datasets.ml_inference(self.mart)
+        return datasets.ml_inference(self.mart_between(datasets.INFERENCE_START, datasets.INFERENCE_END))
+
+    def mart_between(self, start: date, end: date) -> DataFrame:
+        """The `mart` rows of the loans paid out on these days. Spark would not move this filter below a salted join."""
+        facts = filter_date_range(self.facts, "disbursement_date", start, end)
+        return mart.unranked_mart(facts, self.customers, self.branches)

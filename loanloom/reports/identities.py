@@ -16,7 +16,8 @@ def duplicate_borrower_groups(facts: DataFrame, customers: DataFrame) -> DataFra
     A group is everything that chains of links connect.
     """
     members = connected_components(same_person_links(customers)).withColumnRenamed("node", "customer_id")
-    owed = facts.where("outstanding_balance > 0").groupBy("customer_id").agg(*named(owed="sum(outstanding_balance)"))
+    open_loans = lookup_join(facts.where("outstanding_balance > 0"), members, "customer_id", "left_semi")
+    owed = open_loans.groupBy("customer_id").agg(*named(owed="sum(outstanding_balance)"))
     figures = {"group_id": "min(customer_id)", "group_size": "count(*)", "group_exposure": total("owed")}
     groups = materialize(members.join(owed, "customer_id", "left").groupBy("component").agg(*named(**figures)))
     return lookup_join(members, groups, "component").select("customer_id", *figures)

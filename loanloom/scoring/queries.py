@@ -85,7 +85,8 @@ def unusual_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def _data_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The training, test and scoring sets. Models read them many times, so the mart is cleaned and joined once."""
     book = Book(spark, data_dir)
-    mart = materialize(datasets.select_features(book.mart, labelled=True))
-    mart = mart.withColumnRenamed("target_default", "default_status")
+    loans = book.mart_between(datasets.TRAINING_START, datasets.INFERENCE_END)
+    stored = materialize(datasets.select_features(loans, labelled=True))
+    mart = stored.withColumnRenamed("target_default", "default_status")
     training, testing = (cut(mart, as_of=book.run_date) for cut in (datasets.ml_training, datasets.ml_testing))
     return training, testing, datasets.ml_inference(mart)

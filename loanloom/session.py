@@ -1,7 +1,9 @@
 """Session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` adds to them or overrides them."""
@@ -36,6 +40,26 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_counts(spark: SparkSession) -> dict[str, str]:
+    """On one machine, one task per core for listing files and for streams, neither of which Spark coalesces."""
+    names = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    return dict.fromkeys(names, str(spark.sparkContext.defaultParallelism)) if on_one_machine(spark) else {}
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of the block, those of `defaults` that the session leaves open."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle.
 

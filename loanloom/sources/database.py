@@ -47,9 +47,12 @@ class Database:
         if not on_one_machine(spark):
             raise ValueError(f"executors cannot reach an embedded database: set {SETTING_PREFIX}url to a JDBC URL")
         folder = temporary_folder(spark, "database")
-        on_disk = folder.startswith("file:")
-        name = f"{folder.removeprefix('file:')}/derby" if on_disk else f"memory:{uuid.uuid4().hex}"
-        return cls(f"jdbc:derby:{name};create=true")
+        if not folder.startswith("file:"):
+            return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        path = folder.removeprefix("file:")
+        # Derby would otherwise write its log, which names the database, into the working directory.
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
+        return cls(f"jdbc:derby:{path}/derby;create=true")
 
 
 def create_schema(spark: SparkSession, database: Database, schema: str) -> None:

@@ -19,9 +19,13 @@ _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An exported table."""
+    """An exported table, ready to be cleaned."""
+    return spread_small_scan(scan_export(spark, data_dir, name))
+
+
+def scan_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = export_path(data_dir, name)
-    return spread_small_scan(spark.read.schema(export_schema(spark, path)).parquet(path))
+    return spark.read.schema(export_schema(spark, path)).parquet(path)
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:
@@ -38,9 +42,9 @@ def export_path(data_dir: str, name: str) -> str:
 
 def export_schema(spark: SparkSession, path: str) -> StructType:
     """The schema in the table's Parquet footers, which takes a Spark job only when the table has changed."""
-    return _schema_as_of(spark, path, hadoop.modified_at(spark, path))
+    return _schema_as_of(spark, path, hadoop.stamp(spark, path))
 
 
 @lru_cache(maxsize=64)
-def _schema_as_of(spark: SparkSession, path: str, modified_at: int) -> StructType:
+def _schema_as_of(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
     return spark.read.parquet(path).schema

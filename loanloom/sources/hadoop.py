@@ -23,10 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When the file or folder last changed, in milliseconds."""
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The modification time and size of a file or folder, by which to tell that it has changed."""
     file_system, located = _locate(spark, path)
-    return file_system.getFileStatus(located).getModificationTime()
+    status = file_system.getFileStatus(located)
+    return status.getModificationTime(), status.getLen()
 
 
 def escape_glob(path: str) -> str:

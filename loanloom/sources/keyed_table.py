@@ -59,7 +59,8 @@ class KeyedTable:
 
 def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
     """Append, once each, the rows whose `key` the table does not hold yet. Doing so again adds nothing."""
-    rows = rows.distinct()
+    new = rows.distinct()
     if warehouse.exists(table):
-        rows = project_rename(rows.join(warehouse.read(table), key, "left_anti"), rows.columns)
-    warehouse.append(table, rows)
+        known = lookup_join(warehouse.read(table).select(key), rows.select(key), key, "left_semi")
+        new = project_rename(new.join(known, key, "left_anti"), rows.columns)
+    warehouse.append(table, new)

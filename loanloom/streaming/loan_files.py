@@ -16,7 +16,7 @@ from loanloom.sources.csv_reader import accepted, read_records, rejected
 from loanloom.sources.deliveries import entity_of
 from loanloom.sources.files import StoredFile, list_files
 from loanloom.sources.warehouse import Warehouse
-from loanloom.streaming.runtime import OPENING_BATCH, start_stream, store_batch
+from loanloom.streaming.runtime import OPENING_BATCH, create_batched, start_stream, store_batch
 
 DELIVERED_LOANS = "live.delivered_loans"
 REJECTED_RECORDS = "quarantine.delivered_loan_records"
@@ -46,11 +46,13 @@ def ingest_loan_files(
             records.unpersist()
 
     def load_arrivals(arrivals: DataFrame, batch_id: int) -> None:
-        load([StoredFile(path[len(landing) + 1 :], path, size) for path, size in arrivals.collect()], batch_id)
+        files = (StoredFile(path[len(landing) + 1 :], path, size) for path, size in arrivals.collect())
+        load([file for file in files if not _is_hidden(file)], batch_id)
 
-    hidden = [file for file in list_files(spark, landing, recursive=True) if "/_" in file.name or "/." in file.name]
-    if hidden or not warehouse.exists(DELIVERED_LOANS):
+    hidden = [file for file in list_files(spark, landing, recursive=True) if _is_hidden(file)]
+    if hidden:
         load(hidden, OPENING_BATCH)
+    create_batched(warehouse, DELIVERED_LOANS, _delivered_loans(read_records(spark, [], LOANS.columns)))
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
@@ -62,6 +64,10 @@ def ingest_loan_files(
     return start_stream(arrivals.select("path", "length"), warehouse, "ingest_loan_files", load_arrivals, every)
 
 
+def _is_hidden(file: StoredFile) -> bool:
+    return file.name.rpartition("/")[2].startswith(("_", "."))
+
+
 def _delivered_loans(records: DataFrame) -> DataFrame:
     rows = accepted(records).selectExpr(*LOANS.columns, "split_part(filename, '/', 1) AS delivery", "filename AS path")
     return fact_loans(src_loans(rows, keep=["delivery", "path"]))

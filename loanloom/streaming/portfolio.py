@@ -27,12 +27,15 @@ def track_portfolio_at_risk(
     """
     if not warehouse.exists(BRANCH_MOVEMENTS):
         opening = store_batch(warehouse, LOAN_STATES, _states(unversioned(facts)), OPENING_BATCH)
-        _book(warehouse, opening.selectExpr("*", "1 AS sign"), OPENING_BATCH)
+        store_batch(warehouse, BRANCH_MOVEMENTS, _per_branch(opening), OPENING_BATCH)
+    if not warehouse.exists(BRANCH_TOTALS):
+        _publish_totals(warehouse)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = store_batch(warehouse, LOAN_STATES, _states(newest_per_key(batch, "loan_id")), batch_id)
         states = lookup_join(warehouse.read(LOAN_STATES), arrived.select("loan_id"), "loan_id", "left_semi")
-        _book(warehouse, _with_sign(states, batch_id), batch_id)
+        store_batch(warehouse, BRANCH_MOVEMENTS, _per_branch(_with_sign(states, batch_id), "sign"), batch_id)
+        _publish_totals(warehouse)
 
     updates = usable_loan_updates(feed).select("loan_id", *VERSION, "branch_id", "outstanding_balance", "days_late")
     return start_stream(updates, warehouse, "track_portfolio_at_risk", update, every)
@@ -55,12 +58,11 @@ def _with_sign(states: DataFrame, batch_id: int) -> DataFrame:
     return ranked.selectExpr("*", f"int(recency = {current}) - int(recency <=> {previous}) AS sign")
 
 
-def _book(warehouse: Warehouse, signed_states: DataFrame, batch_id: int) -> None:
-    store_batch(warehouse, BRANCH_MOVEMENTS, _per_branch(signed_states, "sign"), batch_id)
-    totals = _per_branch(warehouse.read(BRANCH_MOVEMENTS), "1").where("loans > 0")
+def _publish_totals(warehouse: Warehouse) -> None:
+    totals = _per_branch(warehouse.read(BRANCH_MOVEMENTS)).where("loans > 0")
     warehouse.replace(BRANCH_TOTALS, totals.select("*", *named(ratio_30=ratio("late_30", "balance"))))
 
 
-def _per_branch(rows: DataFrame, sign: str) -> DataFrame:
+def _per_branch(rows: DataFrame, sign: str = "1") -> DataFrame:
     sums = {name: f"sum({sign} * loans)" if name == "loans" else total(f"{sign} * {name}") for name in _MEASURES}
     return rows.groupBy("branch_id").agg(*named(**sums))

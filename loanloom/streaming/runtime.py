@@ -1,14 +1,12 @@
 """What the streaming jobs share: reading a feed, starting a query and storing a micro-batch."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.entities import LOANS
-from loanloom.session import on_one_machine
+from loanloom.session import task_counts, unless_set
 from loanloom.sources import hadoop
 from loanloom.sources.warehouse import Warehouse
 
@@ -24,7 +22,6 @@ OPENING_BATCH = -1
 BYTES_PER_BATCH = 8 * 1024**3
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_START_LOCK = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -50,26 +47,14 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-    with _stream_defaults(rows.sparkSession):
+    spark = rows.sparkSession
+    with unless_set(spark, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB, **task_counts(spark)}):
         return writer.start()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as a starting query needs to copy them."""
-    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-    if on_one_machine(spark):
-        # Every shuffle partition has a state store of its own, and streams do not coalesce them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _START_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+def create_batched(warehouse: Warehouse, table: str, like: DataFrame) -> None:
+    """Create a table for `store_batch`, so that it can be read before its first micro-batch."""
+    warehouse.create(table, like.selectExpr("*", f"0L AS {BATCH_COLUMN}").schema, partition_by=BATCH_COLUMN)
 
 
 def store_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:

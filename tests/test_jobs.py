@@ -25,8 +25,8 @@ from tests.samples import bag, branch, customer, delivery_files, frame, loan, st
 RUN_DATE = date(2025, 11, 30)
 
 
-def editions(warehouse, tables) -> list[str]:
-    return [warehouse.info(table).edition for table in tables]
+def files_of(warehouse, tables) -> set[str]:
+    return {file for table in tables for file in warehouse.read(table).inputFiles()}
 
 
 def stage(warehouse, folder, loans) -> None:
@@ -65,7 +65,7 @@ def test_the_analytics_layer_is_rebuilt_from_the_star_and_a_refused_build_change
     stage(warehouse, tmp_path, [loan("L1", disbursement_date="2024-12-01", amount_overdue="N/A")])
     assert build_warehouse(warehouse, date(2025, 1, 1))[TRAINING_TABLE].count() == 0
     assert len(warehouse.tables()) == 3 + 7
-    star = editions(warehouse, LAYERS["transformed"])
+    star = files_of(warehouse, LAYERS["transformed"])
     with pytest.raises(UncastableValueError):
         build_warehouse(warehouse, strict=True)
     warehouse.replace(LOANS.staging_table, small_frame(spark, [], "loan_id string"))
@@ -74,7 +74,7 @@ def test_the_analytics_layer_is_rebuilt_from_the_star_and_a_refused_build_change
     with pytest.raises(ValueError, match="unknown layers"):
         build_warehouse(warehouse, layers=["marts"])
     assert build_warehouse(warehouse, RUN_DATE, layers=["analytics"])[TRAINING_TABLE].count() == 1
-    assert editions(warehouse, LAYERS["transformed"]) == star
+    assert files_of(warehouse, LAYERS["transformed"]) == star
     assert (tmp_path / "exports" / "raw_loans.parquet").exists()
 
 

@@ -70,7 +70,7 @@ def test_late_updates_add_and_withdraw_alerts(warehouse, book, run_with_a_crash)
     def start(feed):
         return alerts.alert_on_default_transitions(warehouse, feed, book.facts)
 
-    run_with_a_crash(start, "replace_partitions", alerts.ALERTS)
+    run_with_a_crash(start, "_declare", alerts.ALERTS)
     assert_matches_definition(warehouse.read(alerts.ALERTS), "stream_default_transitions", book.data_dir)
 
 
@@ -87,6 +87,14 @@ def test_each_landed_file_is_ingested_once(warehouse, tmp_path):
     assert rejected == {("d2/fact_db/a.csv", "cut off"): 1}
 
 
+def test_files_with_awkward_names_are_ingested_once_across_restarts(warehouse, tmp_path):
+    paths = [f"d1/fact_db/{name}.csv" for name in ("_hidden", "_a=b", ".dot", "é", "x[1]%20")]
+    landing = write_files(tmp_path / "landing", dict.fromkeys(paths, "loan_id\nL1\n"))
+    for _ in range(2):
+        loan_files.ingest_loan_files(warehouse, landing).awaitTermination()
+    assert bag(warehouse.read(loan_files.DELIVERED_LOANS), "path") == {(path,): 1 for path in paths}
+
+
 def test_only_a_newly_ready_load_causes_a_rebuild(spark, warehouse, tmp_path, monkeypatch):
     builds = []
 
