@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.joins import lookup_join
+from loanloom.jobs.build import build_mart
+from loanloom.operators.joins import fits_broadcast, lookup_join
 from loanloom.operators.lineage import materialize
 from loanloom.operators.relational import union_by_name
 from loanloom.plans.mart import MART_TABLE, MONTH_RANK, month_rank, month_ranks, unranked_mart
@@ -48,23 +49,31 @@ def refresh_mart(warehouse: Warehouse, loan_batch: DataFrame, customer_batch: Da
     """Merge a batch of each feed into the star, bring the stored mart to what a rebuild would give, and return it.
 
     Only the changed loans and the loans of changed customers are joined again. Other rows are touched only if a month
-    has appeared or vanished before theirs, which moves their rank.
+    has appeared or vanished before theirs, which moves their rank. If the loans concerned are too many to broadcast,
+    picking them out would cost more than one join of the merged star, and the mart is rebuilt from that instead.
     """
     merges = [
         partial(merge_loan_updates, warehouse, loan_batch),
         partial(merge_customer_updates, warehouse, customer_batch),
     ]
     changed_loans, changed_customers = run_together(warehouse.spark, merges)
-    facts, customers, branches = map(warehouse.read, (FACT_TABLE, CUSTOMER_TABLE, LOCATION_TABLE))
-    their_loans = lookup_join(facts, changed_customers, "customer_id", "left_semi")
+    their_loans = lookup_join(warehouse.read(FACT_TABLE), changed_customers, "customer_id", "left_semi")
     stale = materialize(their_loans.select("loan_id").union(changed_loans).distinct())
-    fresh = materialize(unranked_mart(lookup_join(facts, stale, "loan_id", "left_semi"), customers, branches))
-
     mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
+    if not (warehouse.exists(MART_TABLE) and fits_broadcast(stale)):
+        return build_mart(warehouse)
+    _patch_mart(mart, stale)
+    return mart.read()
+
+
+def _patch_mart(mart: KeyedTable, stale: DataFrame) -> None:
+    facts, customers, branches = map(mart.warehouse.read, (FACT_TABLE, CUSTOMER_TABLE, LOCATION_TABLE))
+    # Stored, the few stale facts have a known size, so Spark can broadcast them instead of shuffling all customers.
+    stale_facts = materialize(lookup_join(facts, stale, "loan_id", "left_semi"))
+    fresh = materialize(unranked_mart(stale_facts, customers, branches))
     kept = lookup_join(mart.read(), stale, "loan_id", "left_anti").withColumnRenamed(MONTH_RANK, "stored_rank")
     ranks = materialize(month_ranks(union_by_name([kept, fresh])))
     kept = month_rank(kept, ranks=ranks)
     renumbered = materialize(kept.where(f"stored_rank != {MONTH_RANK}").select("loan_id").distinct())
     renumbered_rows = lookup_join(kept.drop("stored_rank"), renumbered, "loan_id", "left_semi")
     mart.replace_keys(stale.union(renumbered), month_rank(fresh, ranks=ranks).unionByName(renumbered_rows))
-    return mart.read()

@@ -27,6 +27,5 @@ def nightly_refresh(
     if delivery.complete:
         load_delivery(warehouse, delivery, dialect)
     elif not warehouse.tables():
-        for entity in ENTITIES:
-            ingest(warehouse, delivery, entity, dialect)
+        ingest(warehouse, delivery, ENTITIES, dialect)
     return build_warehouse(warehouse, run_date, strict=strict)

@@ -37,8 +37,9 @@ def ingest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_newest(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    delivery = restore_newest_delivery(spark, data_dir, entity.folder)
-    return project_rename(load.ingest(Warehouse.scratch(spark), delivery, entity), [*entity.columns, "filename"])
+    warehouse = Warehouse.scratch(spark)
+    load.ingest(warehouse, restore_newest_delivery(spark, data_dir, entity.folder), [entity])
+    return project_rename(warehouse.read(entity.staging_table), [*entity.columns, "filename"])
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
 def dimension_join(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """An inner `lookup_join` to a dimension that is not deduplicated, so that a key may be hot on either side."""
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) or fits_broadcast(rows):
         return rows.join(dimension, key)
     row_pieces, dimension_pieces = (_pieces_per_key(side, [key]) for side in (rows, dimension))
     if row_pieces:

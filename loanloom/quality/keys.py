@@ -9,8 +9,8 @@ from loanloom.entities import BRANCHES, CUSTOMERS, LOANS, Entity
 from loanloom.functions.expressions import named, total
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.lineage import materialize
-from loanloom.operators.relational import union_by_name
-from loanloom.plans.cleaning import clean, src_loans
+from loanloom.operators.relational import require_columns, union_by_name
+from loanloom.plans.cleaning import clean, cleaned_column, src_loans
 from loanloom.plans.star import dim_customers, dim_location, fact_loans
 from loanloom.session import run_together
 
@@ -41,16 +41,16 @@ def duplicate_keys(raw_loans: DataFrame, raw_customers: DataFrame, raw_branches:
 
 def _repeated_ids(label: str, raw: DataFrame, entity: Entity, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Find the repeated ids from the id column alone, then compare whole rows only for those."""
-    key = entity.key
-    rows = model(clean(raw.selectExpr("*", f"{key} AS _spelling"), entity, keep=["_spelling"]))
-    spellings = rows.groupBy(key, "_spelling").count()
+    require_columns(raw, entity.columns, entity.name)
+    keyed = raw.select(cleaned_column(entity.key).alias("key_value"), *entity.columns).where("key_value != ''")
+    spellings = keyed.groupBy("key_value", entity.key).count()
     repeated = materialize(
-        spellings.groupBy(key).agg(*named(row_count="sum(count)", spellings="count(*)")).where("row_count > 1")
-    )
-    their_rows = lookup_join(rows.drop("_spelling"), repeated.select(key), key, "left_semi")
-    return repeated.join(their_rows.distinct().groupBy(key).count(), key).selectExpr(
-        f"'{label}' AS entity", f"{key} AS key_value", "row_count", "count AS versions", "spellings"
+        spellings.groupBy("key_value").agg(*named(row_count="sum(count)", spellings="count(*)")).where("row_count > 1")
     )
+    their_rows = model(clean(lookup_join(keyed, repeated.select("key_value"), "key_value", "left_semi"), entity))
+    versions = their_rows.distinct().groupBy(*named(key_value=entity.key)).agg(*named(versions="count(*)"))
+    columns = ("key_value", "row_count", "versions", "spellings")
+    return repeated.join(versions, "key_value").selectExpr(f"'{label}' AS entity", *columns)
 
 
 def dropped_loans(raw_loans: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:

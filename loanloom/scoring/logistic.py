@@ -1,7 +1,7 @@
 """Ridge logistic regression by Newton's method, with the sums for each step made by Spark.
 
-It reaches the exact optimum in about six passes over the data, where MLlib's first-order solver takes a hundred or
-more on collinear indicator terms. Models with disjoint terms are fitted in the same passes.
+It reaches the optimum in five or six passes over the data. On the scorecard's collinear indicator terms, MLlib's L-BFGS
+needs over a hundred to come within four digits. Models with disjoint terms are fitted in the same passes.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from loanloom.operators.lineage import persisted
+
 # Convergence is quadratic, so what remains after a step this small is about its square.
 _LAST_STEP = 1e-4
 _MOST_PASSES = 100
@@ -34,11 +36,8 @@ def fit_logistic(examples: DataFrame, penalties: np.ndarray, start: np.ndarray)
     Each example has a `label` of 0 or 1 and two arrays, of one length in all examples: the positions of its `terms`
     among the coefficients, and their `values`.
     """
-    examples.persist()
-    try:
+    with persisted(examples):
         return _descend(examples, penalties, start)
-    finally:
-        examples.unpersist()
 
 
 def _descend(examples: DataFrame, penalties: np.ndarray, start: np.ndarray) -> np.ndarray:

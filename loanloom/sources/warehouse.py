@@ -1,15 +1,18 @@
 """Named tables, stored as Parquet under one root folder and registered in the session's catalog."""
 
 import json
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.operators.lineage import scratch_folder
 from loanloom.operators.relational import union_by_name
+from loanloom.session import run_together
 from loanloom.sources import catalog, hadoop
 
 # A patched table: its rows as last written in full and the rows of its patches, less those that a later patch replaces.
@@ -23,6 +26,8 @@ _PATCHED_ROWS = """
     LEFT ANTI JOIN {patches} AS later ON later.replaced_key = stored.{key} AND later.patch > stored.patch
 """
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A table was never written, or its last replacement did not finish."""
@@ -141,8 +146,14 @@ class Warehouse:
         rows.write.parquet(self.folder(table), mode="overwrite")
         info = TableInfo(_columns(rows.schema))
         self._declare(table, info)
+        log.info("replaced %s", self.catalog_name(table))
         return self._scan(info.columns, self.folder(table))
 
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace, side by side, several tables that do not read each other."""
+        stored = run_together(self.spark, (partial(self.replace, table, rows) for table, rows in tables.items()))
+        return dict(zip(tables, stored))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to a table without partitions, creating it if need be."""
         rows.write.parquet(self.folder(table), mode="append")

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.risk import default_status
 from loanloom.operators.joins import lookup_join
+from loanloom.operators.lineage import persisted
 from loanloom.operators.relational import project_rename
 from loanloom.plans.cleaning import src_loans
 from loanloom.plans.updates import VERSION
@@ -34,14 +35,12 @@ def enrich_loan_updates(
     updates = project_rename(cleaned, _UPDATE, {"days_late": "days_past_due"}).dropDuplicates(["update_id"])
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        matched = _match(store_batch(warehouse, RECEIVED_UPDATES, batch, batch_id), customers, branches).persist()
-        try:
+        received = store_batch(warehouse, RECEIVED_UPDATES, batch, batch_id)
+        with persisted(_match(received, customers, branches)) as matched:
             unmatched = matched.where("reason IS NOT NULL").select(*_UPDATE, "reason").distinct()
             store_batch(warehouse, UNMATCHED_UPDATES, unmatched, batch_id)
             enriched = matched.where("reason IS NULL").select(*_UPDATE, *_BORROWER, *_BRANCH)
             store_batch(warehouse, ENRICHED_UPDATES, enriched, batch_id)
-        finally:
-            matched.unpersist()
 
     return start_stream(updates, warehouse, "enrich_loan_updates", enrich, every)
 

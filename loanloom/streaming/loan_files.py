@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.entities import LOANS
 from loanloom.functions.expressions import named, total
 from loanloom.functions.risk import IS_LATE
+from loanloom.operators.lineage import persisted
 from loanloom.plans.cleaning import src_loans
 from loanloom.plans.star import fact_loans
 from loanloom.sources import hadoop
@@ -37,13 +38,10 @@ def ingest_loan_files(
     landing = hadoop.qualify(spark, landing)
 
     def load(files: Sequence[StoredFile], batch_id: int) -> None:
-        loadable = [file for file in files if entity_of(file.name) is LOANS]
-        records = read_records(spark, read_headers(spark, loadable, dialect), LOANS.columns, dialect).persist()
-        try:
+        loadable = read_headers(spark, [file for file in files if entity_of(file.name) is LOANS], dialect)
+        with persisted(read_records(spark, loadable, LOANS.columns, dialect)) as records:
             store_batch(warehouse, REJECTED_RECORDS, rejected(records), batch_id)
             store_batch(warehouse, DELIVERED_LOANS, _delivered_loans(records), batch_id)
-        finally:
-            records.unpersist()
 
     def load_arrivals(arrivals: DataFrame, batch_id: int) -> None:
         files = (StoredFile(path[len(landing) + 1 :], path, size) for path, size in arrivals.collect())

@@ -8,7 +8,7 @@ import pytest
 from loanloom.entities import CUSTOMERS, LOANS
 from loanloom.jobs.build import LAYERS, build_warehouse, stage_exports
 from loanloom.jobs.database_load import load_database
-from loanloom.jobs.load import LOAD_LOG, load_staging
+from loanloom.jobs.load import LOAD_LOG, load_delivery, load_staging
 from loanloom.jobs.merge import UNUSABLE_LOAN_UPDATES, merge_loan_updates, refresh_mart
 from loanloom.jobs.nightly import nightly_refresh
 from loanloom.jobs.typed_load import infer_csv_types
@@ -19,6 +19,7 @@ from loanloom.plans.mart import MART_TABLE, MONTH_RANK
 from loanloom.plans.star import FACT_TABLE
 from loanloom.sources.database import Database, read_jdbc
 from loanloom.sources.deliveries import open_delivery
+from loanloom.sources.files import StoredFile
 from tests import samples
 from tests.samples import bag, branch, customer, delivery_files, frame, loan, stop_before, update, write_files
 
@@ -47,6 +48,14 @@ def test_a_load_replaces_staging_and_a_failed_one_leaves_it(warehouse, tmp_path)
     assert bag(warehouse.read(LOAD_LOG), "load_id", "status") == {("d1", "completed"): 3, ("d2", "failed"): 3}
 
 
+def test_a_file_that_cannot_be_read_leaves_all_of_staging_alone(spark, warehouse, tmp_path):
+    delivery = open_delivery(spark, f"{write_files(tmp_path / 'landing', delivery_files('d1', [loan('L1')]))}/d1")
+    delivery.files[CUSTOMERS].append(StoredFile("d1/customer/gone.csv", f"file:{tmp_path}/gone.csv", 1))
+    with pytest.raises(FileNotFoundError):
+        load_delivery(warehouse, delivery)
+    assert warehouse.tables() == []
+
+
 def test_a_night_that_is_stopped_in_the_load_and_in_the_build_ends_the_same(warehouse, tmp_path):
     files = delivery_files("d1", [loan("OLD")]) | delivery_files("d2", [loan("L1")])
     landing = write_files(tmp_path / "landing", files)
