@@ -157,7 +157,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "audit-files": (_audit_files, ["landing", *_CSV]),
     "compare-deliveries": (_compare_deliveries, ["landing", *_CSV]),
     "infer-types": (_infer_types, ["delivery", *_CSV]),
-    "copy-to-database": (_copy_to_database, ["--batch-size"]),
+    "copy-to-database": (_copy_to_database, ["--layer", "--batch-size"]),
     "merge": (_merge, ["loan_feed", "customer_feed"]),
     "load-extracts": (_load_extracts, ["extracts"]),
     "track-customers": (_track_customers, ["customer_feed"]),

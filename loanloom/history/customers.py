@@ -48,10 +48,9 @@ def customer_versions(opening: DataFrame, updates: DataFrame) -> DataFrame:
 
 def start_history(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Store the opening versions as the history table, unless there is one already, and return the table."""
-    history = KeyedTable(warehouse, HISTORY_TABLE, "customer_id")
-    if not warehouse.exists(HISTORY_TABLE):
-        warehouse.replace(HISTORY_TABLE, opening_versions(customers))
-    return history.read()
+    if warehouse.exists(HISTORY_TABLE):
+        return warehouse.read(HISTORY_TABLE)
+    return warehouse.replace(HISTORY_TABLE, opening_versions(customers))
 
 
 def merge_into_history(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

@@ -27,14 +27,20 @@ def merge_loan_updates(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
     A loan's newest update replaces all its rows, or is inserted. Unusable messages are set aside.
     """
-    append_new(warehouse, UNUSABLE_LOAN_UPDATES, unusable_updates(batch, "loan_id"), "update_id")
-    return _merge_newest(KeyedTable(warehouse, FACT_TABLE, "loan_id"), usable_loan_updates(batch))
+    facts = KeyedTable(warehouse, FACT_TABLE, "loan_id")
+    return _merge(facts, batch, usable_loan_updates(batch), UNUSABLE_LOAN_UPDATES)
 
 
 def merge_customer_updates(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge a batch of the customer feed into the stored dimension in the same way, and return the customer ids."""
-    append_new(warehouse, UNUSABLE_CUSTOMER_UPDATES, unusable_updates(batch, "customer_id"), "update_id")
-    return _merge_newest(KeyedTable(warehouse, CUSTOMER_TABLE, "customer_id"), usable_customer_updates(batch))
+    customers = KeyedTable(warehouse, CUSTOMER_TABLE, "customer_id")
+    return _merge(customers, batch, usable_customer_updates(batch), UNUSABLE_CUSTOMER_UPDATES)
+
+
+def _merge(table: KeyedTable, batch: DataFrame, usable: DataFrame, quarantine: str) -> DataFrame:
+    set_aside = partial(append_new, table.warehouse, quarantine, unusable_updates(batch, table.key), "update_id")
+    _, keys = run_together(table.warehouse.spark, [set_aside, partial(_merge_newest, table, usable)])
+    return keys
 
 
 def _merge_newest(table: KeyedTable, updates: DataFrame) -> DataFrame:
@@ -59,11 +65,10 @@ def refresh_mart(warehouse: Warehouse, loan_batch: DataFrame, customer_batch: Da
     changed_loans, changed_customers = run_together(warehouse.spark, merges)
     their_loans = lookup_join(warehouse.read(FACT_TABLE), changed_customers, "customer_id", "left_semi")
     stale = materialize(their_loans.select("loan_id").union(changed_loans).distinct())
-    mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
-    if not (warehouse.exists(MART_TABLE) and fits_broadcast(stale)):
+    if not fits_broadcast(stale):
         return build_mart(warehouse)
-    _patch_mart(mart, stale)
-    return mart.read()
+    _patch_mart(KeyedTable(warehouse, MART_TABLE, "loan_id"), stale)
+    return warehouse.read(MART_TABLE)
 
 
 def _patch_mart(mart: KeyedTable, stale: DataFrame) -> None:

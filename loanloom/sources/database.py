@@ -1,7 +1,7 @@
 """Tables in a relational database, through JDBC."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +77,13 @@ def write_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int
     writer.jdbc(database.url, table, mode="overwrite", properties=dict(database.properties))
 
 
-def read_jdbc(spark: SparkSession, database: Database, table: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Read a table that `write_jdbc` wrote, over several connections."""
-    reader = spark.read.option("fetchsize", batch_size)
-    rows = reader.jdbc(
-        database.url, table, _SLICE_COLUMN, 0, _SLICES, database.connections, properties=dict(database.properties)
-    )
-    return rows.drop(_SLICE_COLUMN)
+def read_jdbc(spark: SparkSession, database: Database, table: str, parts: Sequence[str] = ()) -> DataFrame:
+    """Read a table over several connections.
+
+    A table that `write_jdbc` wrote divides itself. Any other needs `parts`: conditions, in the database's own SQL, of
+    which every row meets exactly one.
+    """
+    reader = spark.read.options(fetchsize=BATCH_SIZE, **database.properties)
+    if parts:
+        return reader.jdbc(database.url, table, predicates=list(parts))
+    return reader.jdbc(database.url, table, _SLICE_COLUMN, 0, _SLICES, database.connections).drop(_SLICE_COLUMN)

@@ -18,11 +18,6 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
-    return file_system.exists(located)
-
-
 def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """The modification time and size of a file or folder, by which to tell that it has changed."""
     file_system, located = _locate(spark, path)
@@ -41,11 +36,9 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small file, or None if there is no such file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, located = _locate(spark, path)
-    if not file_system.exists(located):
-        return None
     stream = file_system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,15 +1,17 @@
 """Changing the rows of some keys in a stored table, at a cost that follows the size of the change."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from loanloom.operators.joins import fits_broadcast, lookup_join
 from loanloom.operators.relational import project_rename
-from loanloom.sources import hadoop
 from loanloom.sources.warehouse import Warehouse
 
 MOST_PATCHES = 100
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A warehouse table that takes merges.
 
@@ -18,10 +20,9 @@ class KeyedTable:
     they scan. When the patched keys become too many to broadcast, or the patches too many, they are folded in.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str):
-        self.warehouse, self.name, self.key = warehouse, name, key
-        self._folded = f"{warehouse.folder(name)}__folded"
-        self._finish_folding()
+    warehouse: Warehouse
+    name: str
+    key: str
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
@@ -42,19 +43,8 @@ class KeyedTable:
             self.fold_patches()
 
     def fold_patches(self) -> None:
-        """Rewrite the table as plain Parquet, by way of a full copy from which the next opening can recover it."""
-        self.read().write.parquet(self._folded, mode="overwrite")
-        hadoop.create_text(self.warehouse.spark, f"{self._folded}/_whole", "")
-        self._finish_folding()
-
-    def _finish_folding(self) -> None:
-        spark = self.warehouse.spark
-        if not hadoop.exists(spark, f"{self._folded}/_whole"):
-            return
-        # A table without patches has been replaced in full since the copy was made, from it or by a later build.
-        if not self.warehouse.exists(self.name) or self.warehouse.info(self.name).patches:
-            self.warehouse.replace(self.name, spark.read.parquet(self._folded))
-        spark.range(0).write.parquet(self._folded, mode="overwrite")
+        """Rewrite the table as plain Parquet."""
+        self.warehouse.replace(self.name, self.read())
 
 
 def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:

@@ -3,9 +3,12 @@
 import json
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +18,8 @@ from loanloom.operators.relational import union_by_name
 from loanloom.session import run_together
 from loanloom.sources import catalog, hadoop
 
+_INFO_FILES = "[ab]/_info/*.json"
+
 # A patched table: its rows as last written in full and the rows of its patches, less those that a later patch replaces.
 _PATCHED_ROWS = """
     SELECT {columns}
@@ -30,16 +35,20 @@ log = logging.getLogger(__name__)
 
 
 class MissingTableError(LookupError):
-    """A table was never written, or its last replacement did not finish."""
+    """A table has never been written to its end."""
 
 
 @dataclass(frozen=True)
 class TableInfo:
-    """A table's description. It is written after the data that it describes, and so also marks that data as whole."""
+    """A table's description. It is written after the data that it describes, and so also makes that data current.
+
+    `version` counts the table's full replacements, and `patches` the changes by `key` since the last one.
+    """
 
     columns: dict[str, str]
     partition_by: str | None = None
     attached_path: str | None = None
+    version: int = 0
     key: str | None = None
     patches: int = 0
 
@@ -63,10 +72,11 @@ def route_schema(custom: str | None, default: str) -> str:
 
 
 class Warehouse:
-    """Tables by `schema.table` name, each in the folder `root/schema/table`.
+    """Tables by `schema.table` name, each below the folder `root/schema/table`.
 
-    The folders are the record, so a new session finds the tables again even without a metastore. Only one job may
-    write a table at a time.
+    Replacements go into the subfolders `a` and `b` in turn, so readers see the old rows until the new ones are whole,
+    and a job that fails loses nothing. The folders are the record: a new session finds the tables again even without a
+    metastore. Only one job may write a table at a time.
 
     Args:
         schemas: other names for the schemas that the jobs use. None sends a schema's tables to `default_schema`.
@@ -104,31 +114,31 @@ class Warehouse:
     def tables(self) -> list[str]:
         """The names of all stored tables."""
         usual = {schema: usual for usual, schema in self._schemas.items()}
-        found = (file.split("/")[-3:-1] for file in hadoop.find(self.spark, self.root, "*/*/_table.json"))
-        return sorted(f"{usual.get(schema, schema)}.{name}" for schema, name in found)
+        found = (file.split("/")[-5:-3] for file in hadoop.find(self.spark, self.root, f"*/*/{_INFO_FILES}"))
+        return sorted({f"{usual.get(schema, schema)}.{name}" for schema, name in found})
 
     def exists(self, table: str) -> bool:
-        return hadoop.exists(self.spark, self._info_path(table))
+        return bool(hadoop.find(self.spark, self.folder(table), _INFO_FILES))
 
     def info(self, table: str) -> TableInfo:
-        patches = hadoop.find(self.spark, self.folder(table), "_patches/*.json")
-        text = hadoop.read_text(self.spark, max(patches, default=self._info_path(table)))
-        if text is None:
+        info = self._find_info(table)
+        if info is None:
             raise MissingTableError(f"{self.catalog_name(table)} is not stored under {self.root}")
-        return TableInfo(**json.loads(text))
+        return info
 
     def read(self, table: str) -> DataFrame:
         """The table as it is stored now. Read it again after it has been written to."""
+        return self._read(table, self.info(table))
+
+    def read_stream(self, table: str) -> DataFrame:
+        """The rows of a table that is only ever appended to, as a stream."""
         info = self.info(table)
-        base = self._scan(info.columns, info.attached_path or self.folder(table))
-        if not info.patches:
-            return base
-        patches = self._scan(info.patch_columns, self._patch_folder(table))
-        return self.spark.sql(info.patched_rows("{base}", "{patches}"), base=base, patches=patches)
+        return self.spark.readStream.schema(catalog.ddl(info.columns)).parquet(self._data_folder(table, info))
 
     def patched_keys(self, table: str) -> DataFrame:
         """The keys that a patched table's readers have to look out for."""
-        return self._scan(self.info(table).patch_columns, self._patch_folder(table)).select("replaced_key", "patch")
+        info = self.info(table)
+        return self._scan(info.patch_columns, self._patch_folder(table, info)).select("replaced_key", "patch")
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless the table is stored already."""
@@ -136,18 +146,17 @@ class Warehouse:
             self._declare(table, TableInfo(_columns(schema), partition_by))
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
-        """Let the Parquet data at `path` serve as a table that is not stored yet, without copying or changing it."""
-        if self.exists(table):
-            raise FileExistsError(f"{self.catalog_name(table)} is already stored under {self.root}")
-        self._declare(table, TableInfo(_columns(schema), attached_path=hadoop.qualify(self.spark, path)))
+        """Let the Parquet data at `path` serve as the table, without copying or ever changing it."""
+        attached = hadoop.qualify(self.spark, path)
+        self._declare(table, TableInfo(_columns(schema), attached_path=attached, version=self._next_version(table)))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of the table, and return the stored table."""
-        rows.write.parquet(self.folder(table), mode="overwrite")
-        info = TableInfo(_columns(rows.schema))
+        """Make `rows`, which may derive from the table itself, its whole content, and return the stored table."""
+        info = TableInfo(_columns(rows.schema), version=self._next_version(table))
+        rows.write.parquet(self._data_folder(table, info), mode="overwrite")
         self._declare(table, info)
         log.info("replaced %s", self.catalog_name(table))
-        return self._scan(info.columns, self.folder(table))
+        return self._read(table, info)
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace, side by side, several tables that do not read each other."""
@@ -156,64 +165,86 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to a table without partitions, creating it if need be."""
-        rows.write.parquet(self.folder(table), mode="append")
-        self._changed(table, TableInfo(_columns(rows.schema)))
+        self.create(table, rows.schema)
+        with self._in_place(table, rows) as folder:
+            rows.write.parquet(folder, mode="append")
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
         """Replace those partitions for which there are `rows` and leave the others, creating the table if need be."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder(table), mode="overwrite", partitionBy=column)
-        self._changed(table, TableInfo(_columns(rows.schema), column))
+        with self._in_place(table, rows, column) as folder:
+            rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite", partitionBy=column)
 
-    def replace_partition(self, table: str, rows: DataFrame, column: str, value: object) -> None:
-        """Make `rows`, even if there are none, the content of the partition whose `column` is a number or date."""
-        rows.drop(column).write.parquet(f"{self.folder(table)}/{column}={value}", mode="overwrite")
-        self._changed(table, TableInfo(_columns(rows.schema), column))
+    def replace_partition(self, table: str, rows: DataFrame, column: str, value: int | date) -> DataFrame:
+        """Make `rows`, even if there are none, the content of one partition, and return them as stored there."""
+        content = rows.drop(column)
+        with self._in_place(table, rows, column) as folder:
+            content.write.parquet(f"{folder}/{column}={value}", mode="overwrite")
+        return self._scan(_columns(content.schema), f"{folder}/{column}={value}")
 
     def patch(self, table: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
         """Let `rows` take the place of all rows of `keys`, writing only the change; see `KeyedTable`."""
         info = self.info(table)
         info = replace(info, columns=info.columns | _columns(rows.schema), key=key, patches=info.patches + 1)
         change = union_by_name([rows, keys.selectExpr(f"{key} AS replaced_key").distinct()])
-        change.write.parquet(f"{self._patch_folder(table)}/patch={info.patches}", mode="overwrite")
+        change.write.parquet(f"{self._patch_folder(table, info)}/patch={info.patches}", mode="overwrite")
         self._declare(table, info)
 
-    def register(self, table: str) -> None:
+    def register(self, table: str, info: TableInfo | None = None) -> None:
         """Point the table's name in the session's catalog at the stored table; at a view, while it has patches."""
-        info, name = self.info(table), self.catalog_name(table)
-        location = info.attached_path or self.folder(table)
+        info, name = info or self.info(table), self.catalog_name(table)
+        base, patches = (f"{name}__base", f"{name}__patches") if info.patches else (name, None)
+        location = info.attached_path or self._data_folder(table, info)
         catalog.create_schema(self.spark, name.partition(".")[0], self.folder(table).rpartition("/")[0])
-        if not info.patches:
-            catalog.register_table(self.spark, name, info.columns, location, info.partition_by)
-            return
-        catalog.register_table(self.spark, f"{name}__base", info.columns, location, info.partition_by)
-        catalog.register_table(self.spark, f"{name}__patches", info.patch_columns, self._patch_folder(table), "patch")
-        catalog.register_view(self.spark, name, info.patched_rows(f"{name}__base", f"{name}__patches"))
+        catalog.register_table(self.spark, base, info.columns, location, info.partition_by)
+        if patches:
+            catalog.register_table(self.spark, patches, info.patch_columns, self._patch_folder(table, info), "patch")
+            catalog.register_view(self.spark, name, info.patched_rows(base, patches))
 
     def register_all(self) -> None:
         """Register every stored table, as a new session without a metastore must before it can use them in SQL."""
         for table in self.tables():
             self.register(table)
 
+    def _read(self, table: str, info: TableInfo) -> DataFrame:
+        base = self._scan(info.columns, info.attached_path or self._data_folder(table, info))
+        if not info.patches:
+            return base
+        patches = self._scan(info.patch_columns, self._patch_folder(table, info))
+        return self.spark.sql(info.patched_rows("{base}", "{patches}"), base=base, patches=patches)
+
     def _scan(self, columns: Mapping[str, str], path: str) -> DataFrame:
         return self.spark.read.schema(catalog.ddl(columns)).parquet(path)
 
-    def _patch_folder(self, table: str) -> str:
-        return f"{self.folder(table)}/_patches/rows"
+    def _data_folder(self, table: str, info: TableInfo) -> str:
+        return f"{self.folder(table)}/{'ab'[info.version % 2]}"
+
+    def _patch_folder(self, table: str, info: TableInfo) -> str:
+        return f"{self._data_folder(table, info)}/_patches/rows"
+
+    def _find_info(self, table: str) -> TableInfo | None:
+        files = hadoop.find(self.spark, self.folder(table), _INFO_FILES)
+        return TableInfo(**json.loads(hadoop.read_text(self.spark, max(files, key=basename)))) if files else None
 
-    def _info_path(self, table: str, patch: int = 0) -> str:
-        return f"{self.folder(table)}/" + (f"_patches/{patch:06}.json" if patch else "_table.json")
+    def _next_version(self, table: str) -> int:
+        info = self._find_info(table)
+        return info.version + 1 if info else 0
 
     def _declare(self, table: str, info: TableInfo) -> None:
-        hadoop.create_text(self.spark, self._info_path(table, info.patches), json.dumps(asdict(info)))
+        path = f"{self._data_folder(table, info)}/_info/{info.version:09}-{info.patches:06}.json"
+        hadoop.create_text(self.spark, path, json.dumps(asdict(info)))
         if self._publish:
-            self.register(table)
-
-    def _changed(self, table: str, info: TableInfo) -> None:
-        if not self.exists(table):
+            self.register(table, info)
+
+    @contextmanager
+    def _in_place(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Iterator[str]:
+        """The table's current folder, for a block to write `rows` into. A new table exists once the block has ended."""
+        stored = self._find_info(table)
+        info = stored or TableInfo(_columns(rows.schema), partition_by)
+        yield self._data_folder(table, info)
+        if not stored:
             self._declare(table, info)
         elif self._publish:
-            self.register(table)
+            self.register(table, info)
 
 
 def _columns(schema: StructType) -> dict[str, str]:

@@ -59,5 +59,5 @@ def create_batched(warehouse: Warehouse, table: str, like: DataFrame) -> None:
 
 def store_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
     """Add a micro-batch to a table as a partition of its own, which a replay overwrites, and return the stored rows."""
-    warehouse.replace_partition(table, rows.selectExpr("*", f"{batch_id}L AS {BATCH_COLUMN}"), BATCH_COLUMN, batch_id)
-    return warehouse.spark.read.schema(rows.schema).parquet(f"{warehouse.folder(table)}/{BATCH_COLUMN}={batch_id}")
+    numbered = rows.selectExpr("*", f"{batch_id}L AS {BATCH_COLUMN}")
+    return warehouse.replace_partition(table, numbered, BATCH_COLUMN, batch_id)

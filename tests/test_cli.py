@@ -1,10 +1,21 @@
 import inspect
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from loanloom.catalogue import INPUT_TABLES, REPORTS
+from loanloom.catalogue import INPUT_TABLES, REPORTS, run_report
 from loanloom.cli import main
+from loanloom.definitions import defined_names
+from loanloom.entities import ENTITIES
+from loanloom.plans.mart import MART_TABLE
+from loanloom.session import run_together, unless_set
+from loanloom.sources.archive import restore_landing
+from loanloom.sources.database import SETTING_PREFIX, Database, read_jdbc
+from loanloom.sources.deliveries import newest_delivery
+from loanloom.sources.exports import EXPORT_DATE, export_path, read_export
+from loanloom.sources.warehouse import Warehouse
+from tests.comparison import assert_matches_definition
 from tests.samples import delivery_files, loan, write_files
 
 
@@ -29,3 +40,54 @@ def test_the_warehouse_has_everything_that_a_report_asks_for(name):
     parameters = inspect.signature(REPORTS[name]).parameters.values()
     required = {parameter.name for parameter in parameters if parameter.default is parameter.empty}
     assert required <= {*INPUT_TABLES, "warehouse", "run_date"}
+
+
+@pytest.mark.exhaustive
+def test_a_warehouse_is_loaded_watched_merged_and_copied_by_commands_alone(spark, small_book, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    landing = restore_landing(spark, small_book)
+    delivery = f"{landing}/{newest_delivery(spark, landing, complete=True).name}"
+    loan_feed, customer_feed = (export_path(small_book, feed) for feed in ("loan_updates", "customer_updates"))
+
+    def run(*arguments: str) -> None:
+        main(["--warehouse", warehouse.root, *arguments])
+
+    run("audit-files", landing)
+    run("compare-deliveries", landing)
+    run("infer-types", delivery)
+    run("load", delivery)
+    run("watch-loads", "--run-date", "2025-11-30")
+    assert_matches_definition(warehouse.read(MART_TABLE), "nightly_refresh", small_book)
+
+    for entity in ENTITIES:
+        warehouse.replace(entity.staging_table, read_export(spark, small_book, entity.export))
+    run("build", "--run-date", "2025-11-30")
+    run("load-extracts", export_path(small_book, "loan_extracts"))
+    defined = sorted(set(REPORTS) & set(defined_names()))
+
+    def compare(name: str) -> None:
+        assert_matches_definition(run_report(warehouse, name, EXPORT_DATE), name, small_book)
+
+    run_together(spark, (partial(compare, name) for name in defined))
+
+    run("watch-files", landing)
+    run("watch-feed", loan_feed)
+    run("track-customers", customer_feed)
+    run("merge", loan_feed, customer_feed)
+    stored = {
+        "live.default_alerts": "stream_default_transitions",
+        "live.branch_portfolio_at_risk": "stream_branch_portfolio_at_risk",
+        "history.customer_versions": "customer_history",
+        MART_TABLE: "incremental_mart_refresh",
+    }
+    for table, name in stored.items():
+        assert_matches_definition(spark.table(table), name, small_book)
+    run("build", "--layers", "analytics")
+    assert_matches_definition(spark.table(MART_TABLE), "incremental_mart_refresh", small_book)
+
+    database = Database.embedded(spark)
+    with unless_set(spark, {f"{SETTING_PREFIX}url": database.url}):
+        run("copy-to-database", "--layer", "analytics")
+        run("copy-to-database")
+    copied = read_jdbc(spark, database, MART_TABLE)
+    assert_matches_definition(copied, "incremental_mart_refresh", small_book)

@@ -135,6 +135,8 @@ def test_a_database_load_replaces_earlier_rows_keeps_every_value_and_hides_the_c
         for content in (rows.limit(2), rows):
             sizes = load_database(spark, {"loans": content}, database, batch_size=3)
     assert bag(read_jdbc(spark, database, "staging.loans")) == bag(rows)
+    parts = ['"note" IS NULL', '"note" IS NOT NULL']
+    assert bag(read_jdbc(spark, database, "staging.loans", parts), "note") == bag(rows)
     assert bag(sizes) == {("loans", "note", 7, 6, 50_007, 50_000): 1}
     assert "staging.loans" in caplog.text
     assert not any(secret in caplog.text + repr(database) for secret in ("made-up-secret", "jdbc:"))

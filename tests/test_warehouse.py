@@ -40,16 +40,27 @@ def test_tables_are_found_by_sql_and_by_a_new_warehouse_object(spark, tmp_path):
     assert second.tables() == [TABLE]
 
 
-def test_a_table_whose_replacement_died_cannot_be_read(spark, warehouse):
-    warehouse.replace(TABLE, numbers(spark, 1))
+def test_a_replacement_that_dies_leaves_the_table_as_it_was(spark, warehouse):
+    failing = spark.range(2).selectExpr("IF(id = 1, raise_error('lost'), id) AS id")
     with pytest.raises(Exception, match="lost"):
-        warehouse.replace(TABLE, spark.range(2).selectExpr("IF(id = 1, raise_error('lost'), id) AS id"))
+        warehouse.replace(TABLE, failing)
     with pytest.raises(MissingTableError):
         warehouse.read(TABLE)
+    warehouse.replace(TABLE, numbers(spark, 1))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace(TABLE, failing)
+    assert bag(warehouse.read(TABLE)) == {(1, 0): 1}
+
+
+def test_a_table_can_be_replaced_from_itself_again_and_again(spark, warehouse):
+    warehouse.replace(TABLE, numbers(spark, 1))
+    for _ in range(3):
+        warehouse.replace(TABLE, warehouse.read(TABLE).selectExpr("id", "value + 1 AS value"))
+    assert bag(warehouse.read(TABLE)) == {(1, 3): 1}
 
 
 def test_scratch_warehouses_lie_in_the_shared_folder(spark):
-    assert shared_folder(spark).endswith(spark.conf.get("spark.checkpoint.dir"))
+    assert shared_folder(spark).endswith(spark.conf.get("spark.checkpoint.dir", "").removeprefix("file://").rstrip("/"))
     assert Warehouse.scratch(spark).root.startswith(shared_folder(spark))
 
 
@@ -63,14 +74,14 @@ def test_a_small_change_leaves_the_stored_files_alone_and_shows_in_sql(spark, wa
     assert files < set(table.read().inputFiles())
     table.fold_patches()
     warehouse.register(TABLE)
-    assert bag(spark.read.parquet(warehouse.folder(TABLE))) == bag(spark.table(TABLE)) == expected
+    assert bag(spark.read.parquet(*table.read().inputFiles())) == bag(spark.table(TABLE)) == expected
 
 
 def test_keys_too_many_to_broadcast_are_folded_in_at_once(cluster_like, tmp_path):
     warehouse = Warehouse(cluster_like, str(tmp_path), publish=False)
     warehouse.replace(TABLE, numbers(cluster_like, 0, 1))
     set_value(KeyedTable(warehouse, TABLE, "id"), 1, value=5)
-    assert bag(cluster_like.read.parquet(warehouse.folder(TABLE))) == {(0, 0): 1, (1, 5): 1}
+    assert bag(cluster_like.read.parquet(*warehouse.read(TABLE).inputFiles())) == {(0, 0): 1, (1, 5): 1}
 
 
 def test_an_interrupted_change_has_no_effect(warehouse, table):
@@ -82,20 +93,14 @@ def test_an_interrupted_change_has_no_effect(warehouse, table):
     assert dict(table.read().collect()) == {0: 0, 1: 5, 2: 0, 3: 7}
 
 
-def test_opening_a_table_finishes_an_interrupted_fold(warehouse, table):
+def test_an_interrupted_fold_loses_nothing_and_a_rebuild_drops_the_patches(spark, warehouse, table):
     set_value(table, 1, value=5)
     with stop_before(warehouse, "_declare", TABLE):
         table.fold_patches()
-    assert not warehouse.exists(TABLE)
-    assert dict(KeyedTable(warehouse, TABLE, "id").read().collect()) == {0: 0, 1: 5, 2: 0, 3: 0}
-
-
-def test_an_interrupted_fold_is_not_applied_to_a_rebuilt_table(spark, warehouse, table):
-    set_value(table, 1, value=5)
-    with stop_before(warehouse, "replace", TABLE):
-        table.fold_patches()
-    warehouse.replace(TABLE, numbers(spark, 7))
-    assert bag(KeyedTable(warehouse, TABLE, "id").read()) == {(7, 0): 1}
+    assert dict(table.read().collect()) == {0: 0, 1: 5, 2: 0, 3: 0}
+    for _ in range(2):
+        warehouse.replace(TABLE, numbers(spark, 7))
+        assert bag(table.read()) == {(7, 0): 1}
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
