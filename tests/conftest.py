@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "6g",
             # On tables this small the JVM's optimising compiler costs more than it gains.
