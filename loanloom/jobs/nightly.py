@@ -1,5 +1,6 @@
 """The whole night: from the landing folder to all warehouse tables."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from loanloom.sources.csv_headers import CsvDialect
 from loanloom.sources.deliveries import newest_delivery
 from loanloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def nightly_refresh(
     warehouse: Warehouse,
@@ -26,6 +29,8 @@ def nightly_refresh(
     delivery = newest_delivery(warehouse.spark, landing, complete=True)
     if delivery.complete:
         load_delivery(warehouse, delivery, dialect)
-    elif not warehouse.tables():
-        ingest(warehouse, delivery, ENTITIES, dialect)
+    else:
+        log.warning("there is no complete delivery in %s", landing)
+        if not warehouse.tables():
+            ingest(warehouse, delivery, ENTITIES, dialect)
     return build_warehouse(warehouse, run_date, strict=strict)

@@ -117,6 +117,12 @@ def test_faulty_text_raises_when_strict_and_is_null_otherwise(spark, cast, text,
         results(spark, cast, [text])
 
 
+def test_a_sum_with_a_null_is_zero_and_a_division_by_zero_is_null(spark):
+    rows = small_frame(spark, [(1, 0, 32), (-1, 0, 32), (1, None, 32), (1, 1, 0)], "a int, b int, divisor int")
+    share = fn.round_decimal(fn.safe_divide(fn.sum_or_zero("a", "b").cast("decimal(6,2)"), "divisor"), 4)
+    assert [row[0] for row in rows.select(share).collect()] == [Decimal("0.0313"), Decimal("-0.0313"), 0, None]
+
+
 def test_months_before_falls_back_to_the_end_of_a_short_month(spark):
     assert spark.range(1).select(fn.months_before(date(2025, 8, 31), 6)).first()[0] == date(2025, 2, 28)
 

@@ -13,6 +13,7 @@ from loanloom.plans.cleaning import UncastableValueError, src_customer, src_loan
 from loanloom.plans.datasets import ml_inference, ml_testing, ml_training
 from loanloom.plans.mart import MART_TABLE, MONTH_RANK, analytics, month_rank
 from loanloom.reports.borrowers import top_borrowers_per_branch
+from loanloom.reports.pricing import implied_interest_rate
 from loanloom.reports.risk import portfolio_at_risk_rollup
 from tests.samples import bag, branch, branches_of, customer, customers_of, facts_of, frame, loan
 
@@ -85,6 +86,19 @@ def test_data_sets_end_on_their_boundaries_and_filter_in_the_scan(spark, warehou
     assert "GreaterThanOrEqual(disbursement_date,2025-11-01)" in plan_of(ml_inference(mart), capsys)
 
 
+def test_only_loans_with_an_amount_an_installment_and_a_term_get_an_implied_rate(spark):
+    loans = [
+        loan("ONE MONTH", disbursement_date="2024-01-31", maturity_date="2024-02-01", installment_amount="1010"),
+        loan("UNDERPAID", maturity_date="2024-02-15", installment_amount="900", interest_rate=None),
+        loan("SAME MONTH", maturity_date="2024-01-31"),
+        loan("NO AMOUNT", loan_amount="0"),
+        loan("NO INSTALLMENT", installment_amount=None),
+        loan("NO DATE", maturity_date=None),
+    ]
+    factors = implied_interest_rate(facts_of(spark, loans)).select("loan_id", "monthly_factor")
+    assert dict(factors.collect()) == pytest.approx({"ONE MONTH": 1.01, "UNDERPAID": 0.9})
+
+
 def test_the_mart_needs_no_window_no_python_and_no_cartesian_product(spark, small_book, capsys):
     plan = plan_of(month_rank(Book(spark, small_book).mart), capsys)
     assert not re.search("Window|Python|Cartesian|NestedLoop", plan)

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 
 from loanloom.operators.lineage import shared_folder
@@ -64,6 +66,12 @@ def test_scratch_warehouses_lie_in_the_shared_folder(spark):
     assert Warehouse.scratch(spark).root.startswith(shared_folder(spark))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_small_change_leaves_the_stored_files_alone_and_shows_in_sql(spark, warehouse, table):
     files = set(table.read().inputFiles())
     set_value(table, 1, 2, 99, value=5)
