@@ -6,36 +6,18 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanloom.operators.joins import estimated_bytes
 from loanloom.sources import hadoop
 
 # The day on which the full exports were taken, and so the run date of the queries over them.
 EXPORT_DATE = date(2025, 11, 30)
 
-# Cleaning this much compressed text keeps a core busy for longer than a shuffle takes.
-_BYTES_WORTH_A_TASK = 512 * 1024
-# Spark does not cut a file into scan tasks smaller than this.
-_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An exported table, ready to be cleaned."""
-    return spread_small_scan(scan_export(spark, data_dir, name))
-
-
-def scan_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An exported table as it is."""
     path = export_path(data_dir, name)
     return spark.read.schema(export_schema(spark, path)).parquet(path)
 
 
-def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Deal out a Parquet file too small for Spark to split, so that several cores clean it. Larger scans pass as is."""
-    size = estimated_bytes(scan)
-    if 2 * _BYTES_WORTH_A_TASK <= size < _LEAST_SPLIT_BYTES and len(scan.inputFiles()) == 1:
-        return scan.repartition(size // _BYTES_WORTH_A_TASK, "_metadata.row_index")
-    return scan
-
-
 def export_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
