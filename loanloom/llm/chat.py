@@ -132,7 +132,7 @@ def _text_events(placed: DataFrame) -> DataFrame:
 
 def _call_events(calls: DataFrame, links: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     calls = calls.withColumn("at", F.struct("conv_id", "place"))
-    needs = calls.where("NOT stuck").select("at", "conv_id", F.explode("after").alias("needed"))
+    needs = calls.where("NOT stuck").select("at", "conv_id", F.explode(F.array_compact("after")).alias("needed"))
     needed = lookup_join(needs.withColumn("key", _key(F.col("needed"))), links, "key", "left")
     unmet = needed.where("call IS NULL OR call.place > at.place").select("at", *named(unmet="true")).distinct()
     linked = lookup_join(calls, links, "key", "left").join(unmet, "at", "left")
