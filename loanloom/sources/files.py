@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from loanloom.operators.lineage import temporary_folder
 from loanloom.sources.hadoop import qualify
 
 Item = TypeVar("Item")
@@ -27,11 +28,12 @@ _REQUESTS_PER_TASK = 256
 
 
 class StoredFile(NamedTuple):
-    """A file: the `name` by which reports call it, where it is, and its size in bytes."""
+    """A file: the `name` by which reports call it, where it is, its size in bytes and when it was last changed."""
 
     name: str
     location: str
     size: int
+    modified_ns: int = 0
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -43,18 +45,33 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False, prefix: str = "") -> list[StoredFile]:
     """The files in `folder`, each named by `prefix` and its path below the folder. A missing folder has none."""
-    folder = qualify(spark, folder)
-    file_system, path = _resolve(folder)
-    entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-    sizes = {entry.path[len(path) + 1 :]: entry.size for entry in entries if entry.is_file}
-    return [StoredFile(prefix + name, f"{folder}/{name}", size) for name, size in sorted(sizes.items())]
+    return files_at(qualify(spark, folder), recursive, prefix)
+
+
+def files_at(location: str, recursive: bool = False, prefix: str = "") -> list[StoredFile]:
+    """`list_files` for where there is no session."""
+    file_system, path = _resolve(location)
+    if file_system.get_file_info(path).type != fs.FileType.Directory:
+        return []
+    entries = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+    named = sorted((entry.path[len(path) + 1 :], entry.size, entry.mtime_ns) for entry in entries if entry.is_file)
+    return [StoredFile(prefix + name, f"{location}/{name}", size, modified) for name, size, modified in named]
 
 
-def list_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly in `folder`."""
-    file_system, path = _resolve(qualify(spark, folder))
+def folders_at(location: str) -> list[str]:
+    """The names of the folders directly at `location`, in order."""
+    file_system, path = _resolve(location)
     entries = file_system.get_file_info(fs.FileSelector(path))
-    return [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+    return sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
+
+
+def emptied_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """One new temporary folder, over and over, each time without what was put there the time before."""
+    folder = temporary_folder(spark, purpose)
+    file_system, path = _resolve(folder)
+    while True:
+        yield folder
+        file_system.delete_dir_contents(path)
 
 
 def open_file(location: str) -> pa.NativeFile:
