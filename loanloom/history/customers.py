@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions.expressions import named
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import lookup_join, rows_with_keys
 from loanloom.operators.ordered import OrderedGroups, as_of_join, first_after, last_before, sum_before
 from loanloom.plans.updates import VERSION, newest_per_key, usable_customer_updates, usable_loan_updates
 from loanloom.sources.keyed_table import KeyedTable, append_new
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Layout, Warehouse
 
 HISTORY_TABLE = "history.customer_versions"
 # All updates, also those that changed nothing: a late one before them can turn them into changes.
@@ -50,7 +50,7 @@ def start_history(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Store the opening versions as the history table, unless there is one already, and return the table."""
     if warehouse.exists(HISTORY_TABLE):
         return warehouse.read(HISTORY_TABLE)
-    return warehouse.replace(HISTORY_TABLE, opening_versions(customers))
+    return warehouse.replace(HISTORY_TABLE, opening_versions(customers), Layout("customer_id"))
 
 
 def merge_into_history(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def merge_into_history(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     updates = usable_customer_updates(batch).select("customer_id", *VERSION, *TRACKED)
     append_new(warehouse, UPDATE_LOG, updates, "update_id")
     concerned = updates.select("customer_id")
-    their_updates = lookup_join(warehouse.read(UPDATE_LOG), concerned, "customer_id", "left_semi")
+    their_updates = rows_with_keys(warehouse.read(UPDATE_LOG), concerned, "customer_id")
     history = KeyedTable(warehouse, HISTORY_TABLE, "customer_id")
     opening = history.rows_of(concerned).where("valid_from IS NULL")
     history.replace_keys(concerned, customer_versions(opening, their_updates))

@@ -1,16 +1,18 @@
-"""Keeping the star schema and the mart current between full builds, from the change feeds.
+"""Keeping the star schema, the mart and the model data sets current between full builds, from the change feeds.
 
 Merged tables remember the version of each changed row, so batches may come in any order and any number of times.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanloom.jobs.build import build_mart
-from loanloom.operators.joins import fits_broadcast, lookup_join
+from loanloom.functions.dates import months_before
+from loanloom.operators.joins import rows_with_keys
 from loanloom.operators.lineage import materialize
 from loanloom.operators.relational import union_by_name
+from loanloom.plans.datasets import OBSERVATION_MONTHS, data_sets, disbursed_between
 from loanloom.plans.mart import MART_TABLE, MONTH_RANK, month_rank, month_ranks, unranked_mart
 from loanloom.plans.star import CUSTOMER_TABLE, FACT_TABLE, LOCATION_TABLE
 from loanloom.plans.updates import newest_per_key, unusable_updates, usable_customer_updates, usable_loan_updates
@@ -20,65 +22,88 @@ from loanloom.sources.warehouse import Warehouse
 
 UNUSABLE_LOAN_UPDATES = "quarantine.unusable_loan_updates"
 UNUSABLE_CUSTOMER_UPDATES = "quarantine.unusable_customer_updates"
+# The ids that have changed in the star, and may not have yet in the mart and the data sets.
+PENDING_TABLES = {"loan_id": "transformed.pending_loans", "customer_id": "transformed.pending_customers"}
 
 
-def merge_loan_updates(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Merge a batch of the loan feed into the stored facts, and return the ids of the loans that it concerns.
+def merge_loan_updates(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Merge a batch of the loan feed into the stored facts.
 
     A loan's newest update replaces all its rows, or is inserted. Unusable messages are set aside.
     """
-    facts = KeyedTable(warehouse, FACT_TABLE, "loan_id")
-    return _merge(facts, batch, usable_loan_updates(batch), UNUSABLE_LOAN_UPDATES)
+    _merge(KeyedTable(warehouse, FACT_TABLE, "loan_id"), batch, usable_loan_updates(batch), UNUSABLE_LOAN_UPDATES)
 
 
-def merge_customer_updates(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Merge a batch of the customer feed into the stored dimension in the same way, and return the customer ids."""
+def merge_customer_updates(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Merge a batch of the customer feed into the stored dimension in the same way."""
     customers = KeyedTable(warehouse, CUSTOMER_TABLE, "customer_id")
-    return _merge(customers, batch, usable_customer_updates(batch), UNUSABLE_CUSTOMER_UPDATES)
+    _merge(customers, batch, usable_customer_updates(batch), UNUSABLE_CUSTOMER_UPDATES)
 
 
-def _merge(table: KeyedTable, batch: DataFrame, usable: DataFrame, quarantine: str) -> DataFrame:
+def refresh_mart(
+    warehouse: Warehouse, loan_batch: DataFrame, customer_batch: DataFrame, run_date: date | None = None
+) -> DataFrame:
+    """Merge a batch of each feed into the star, bring the mart and the stored data sets in step, and return the mart.
+
+    They then hold what a rebuild on the run date, today by default, would give. Only the changed loans and the loans of
+    changed customers are joined again. Changed ids stay pending until all is done, so whatever batch follows a stop
+    also finishes the work of the one that was stopped.
+    """
+    merges = [
+        partial(merge_loan_updates, warehouse, loan_batch),
+        partial(merge_customer_updates, warehouse, customer_batch),
+    ]
+    run_together(warehouse.spark, merges)
+    pending = {table: warehouse.read(table) for table in PENDING_TABLES.values()}
+    changed_loans, changed_customers = pending.values()
+    owners = warehouse.read(FACT_TABLE).select("loan_id", "customer_id")
+    their_loans = rows_with_keys(owners, changed_customers, "customer_id").select("loan_id")
+    stale = materialize(their_loans.union(changed_loans).distinct())
+    _patch_mart(warehouse, stale)
+    mart = warehouse.read(MART_TABLE)
+    run_date = run_date or date.today()
+    stored = [table for table in data_sets(mart, run_date) if warehouse.exists(table)]
+    run_together(warehouse.spark, (partial(_patch_data_set, warehouse, table, stale, run_date) for table in stored))
+    warehouse.replace_together({table: ids.limit(0) for table, ids in pending.items()})
+    return mart
+
+
+def _merge(table: KeyedTable, batch: DataFrame, usable: DataFrame, quarantine: str) -> None:
     set_aside = partial(append_new, table.warehouse, quarantine, unusable_updates(batch, table.key), "update_id")
-    _, keys = run_together(table.warehouse.spark, [set_aside, partial(_merge_newest, table, usable)])
-    return keys
+    run_together(table.warehouse.spark, [set_aside, partial(_merge_newest, table, usable)])
 
 
-def _merge_newest(table: KeyedTable, updates: DataFrame) -> DataFrame:
+def _merge_newest(table: KeyedTable, updates: DataFrame) -> None:
     newest = materialize(newest_per_key(updates.drop("received_at"), table.key))
+    table.warehouse.append(PENDING_TABLES[table.key], newest.select(table.key))
     # Rows from the full export have no version and so lose to any update.
     candidates = union_by_name([table.rows_of(newest), newest]).where("update_id IS NOT NULL")
     table.replace_keys(newest, newest_per_key(candidates, table.key))
-    return newest.select(table.key)
 
 
-def refresh_mart(warehouse: Warehouse, loan_batch: DataFrame, customer_batch: DataFrame) -> DataFrame:
-    """Merge a batch of each feed into the star, bring the stored mart to what a rebuild would give, and return it.
-
-    Only the changed loans and the loans of changed customers are joined again. Other rows are touched only if a month
-    has appeared or vanished before theirs, which moves their rank. If the loans concerned are too many to broadcast,
-    picking them out would cost more than one join of the merged star, and the mart is rebuilt from that instead.
-    """
-    merges = [
-        partial(merge_loan_updates, warehouse, loan_batch),
-        partial(merge_customer_updates, warehouse, customer_batch),
-    ]
-    changed_loans, changed_customers = run_together(warehouse.spark, merges)
-    their_loans = lookup_join(warehouse.read(FACT_TABLE), changed_customers, "customer_id", "left_semi")
-    stale = materialize(their_loans.select("loan_id").union(changed_loans).distinct())
-    if not fits_broadcast(stale):
-        return build_mart(warehouse)
-    _patch_mart(KeyedTable(warehouse, MART_TABLE, "loan_id"), stale)
-    return warehouse.read(MART_TABLE)
-
-
-def _patch_mart(mart: KeyedTable, stale: DataFrame) -> None:
-    facts, customers, branches = map(mart.warehouse.read, (FACT_TABLE, CUSTOMER_TABLE, LOCATION_TABLE))
-    # Stored, the few stale facts have a known size, so Spark can broadcast them instead of shuffling all customers.
-    stale_facts = materialize(lookup_join(facts, stale, "loan_id", "left_semi"))
-    fresh = materialize(unranked_mart(stale_facts, customers, branches))
-    kept = lookup_join(mart.read(), stale, "loan_id", "left_anti").withColumnRenamed(MONTH_RANK, "stored_rank")
-    ranks = materialize(month_ranks(union_by_name([kept, fresh])))
-    kept = month_rank(kept, ranks=ranks)
-    renumbered = materialize(kept.where(f"stored_rank != {MONTH_RANK}").select("loan_id").distinct())
-    renumbered_rows = lookup_join(kept.drop("stored_rank"), renumbered, "loan_id", "left_semi")
-    mart.replace_keys(stale.union(renumbered), month_rank(fresh, ranks=ranks).unionByName(renumbered_rows))
+def _patch_mart(warehouse: Warehouse, stale: DataFrame) -> None:
+    """Join the stale loans again. Others are touched only if a month has appeared or vanished before theirs."""
+    mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
+    facts = materialize(KeyedTable(warehouse, FACT_TABLE, "loan_id").rows_of(stale))
+    customers = materialize(KeyedTable(warehouse, CUSTOMER_TABLE, "customer_id").rows_of(facts))
+    fresh = materialize(unranked_mart(facts, customers, warehouse.read(LOCATION_TABLE)))
+    kept_days = materialize(mart.rows_except(stale).select("disbursement_date", MONTH_RANK).distinct())
+    ranks = month_ranks(union_by_name([kept_days, fresh]))
+    moved = month_rank(kept_days.withColumnRenamed(MONTH_RANK, "stored"), ranks=ranks).where(f"stored != {MONTH_RANK}")
+    if moved_ranks := [row.stored for row in moved.select("stored").distinct().collect()]:
+        kept = mart.rows_except(stale)
+        renumbered = materialize(kept.where(kept[MONTH_RANK].isin(moved_ranks)).select("loan_id"))
+        fresh, stale = fresh.unionByName(mart.rows_of(renumbered).drop(MONTH_RANK)), stale.union(renumbered)
+    mart.replace_keys(stale, month_rank(fresh, ranks=ranks))
+
+
+def _patch_data_set(warehouse: Warehouse, table: str, stale: DataFrame, run_date: date) -> None:
+    """Cut the stale loans from the mart again, and those whose observation has ended since the set was last cut."""
+    mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
+    earlier, later = sorted([date.fromisoformat(warehouse.label(table)), run_date])
+    if earlier < later:
+        cutoffs = warehouse.spark.range(1).select(*(months_before(day, OBSERVATION_MONTHS) for day in (earlier, later)))
+        crossing = data_sets(disbursed_between(mart.read(), *cutoffs.first()), later)[table]
+        stale = materialize(stale.union(crossing.select("loan_id")))
+    rows = data_sets(mart.rows_of(stale), run_date)[table]
+    KeyedTable(warehouse, table, "loan_id").replace_keys(stale, rows, run_date.isoformat())

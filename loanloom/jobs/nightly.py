@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 
 from loanloom.entities import ENTITIES
 from loanloom.jobs.build import build_warehouse
-from loanloom.jobs.load import ingest, load_delivery
+from loanloom.jobs.load import ingest, load_delivery, staged_revision
+from loanloom.operators.relational import small_frame
 from loanloom.sources.csv_headers import CsvDialect
-from loanloom.sources.deliveries import newest_delivery
+from loanloom.sources.deliveries import newest_delivery, open_delivery
 from loanloom.sources.warehouse import Warehouse
 
+# The load that the warehouse was last built from, written once that build is whole.
+LAST_BUILD = "staging.last_build"
+
 log = logging.getLogger(__name__)
 
 
@@ -34,3 +38,28 @@ def nightly_refresh(
         if not warehouse.tables():
             ingest(warehouse, delivery, ENTITIES, dialect)
     return build_warehouse(warehouse, run_date, strict=strict)
+
+
+def reload_in_place(
+    warehouse: Warehouse,
+    root: str,
+    run_date: date | None = None,
+    strict: bool = False,
+    dialect: CsvDialect = CsvDialect(),
+) -> str:
+    """Load the one folder that every night's export overwrites, and build from it unless that has been done.
+
+    Returns `rebuilt`, `unchanged` if the warehouse was built from these very files, or `failed` if one of the three
+    folders has none, which leaves all tables as they were. A build that was stopped is made up for by the next run.
+    """
+    delivery = open_delivery(warehouse.spark, root)
+    load_delivery(warehouse, delivery, dialect)
+    if not delivery.complete:
+        return "failed"
+    revision = staged_revision(warehouse)
+    if warehouse.label(LAST_BUILD) == revision:
+        return "unchanged"
+    build_warehouse(warehouse, run_date, strict=strict)
+    record = small_frame(warehouse.spark, [(delivery.name, revision)], "load_id string, revision string")
+    warehouse.replace(LAST_BUILD, record, label=revision)
+    return "rebuilt"

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.operators.frequent import frequent_values
 from loanloom.operators.lineage import materialize
@@ -12,6 +13,8 @@ from loanloom.operators.lineage import materialize
 _PIECE = 0.25
 # Keys with a smaller share of the rows are left to adaptive execution; this bounds the list of hot keys.
 _LEAST_HOT_SHARE = 0.001
+# A filter of keys has at most this many words of 64 bits, however many keys there are.
+_FILTER_WORDS = 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,28 +27,45 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, left_semi or left_anti join of `rows`, in which any key may be hot, to a `lookup` of any size.
 
     A lookup within the session's broadcast limit is left for Spark to broadcast. Otherwise each hot key of `rows` is
-    cut into pieces, and its lookup rows are copied to every piece.
+    cut into pieces, and its lookup rows are copied to every piece. Where `rows` are costly to compute, their hot keys
+    can be taken from the `source` that they are made from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
-    pieces = _pieces_per_key(rows, keys)
+    pieces = _pieces_per_key(source or rows, keys)
     if pieces is None:
         return rows.join(lookup, keys, how)
     return _cut(rows, pieces, "_salt").join(_copy(lookup, pieces, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
-def dimension_join(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose `key` is among comparatively few `keys`.
+
+    If those are too many to broadcast, a Bloom filter of bounded size is, and keeps most other rows from the shuffle.
+    """
+    wanted = keys.select(key)
+    if not fits_broadcast(wanted):
+        word, bit = F.expr(f"pmod(xxhash64({key}), {_FILTER_WORDS})"), F.expr(f"shiftleft(1L, hash({key}) & 63)")
+        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        rows = rows.join(F.broadcast(words), is_set, "left_semi")
+    return lookup_join(rows, wanted, key, "left_semi")
+
+
+def dimension_join(rows: DataFrame, dimension: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """An inner `lookup_join` to a dimension that is not deduplicated, so that a key may be hot on either side."""
     if fits_broadcast(dimension) or fits_broadcast(rows):
         return rows.join(dimension, key)
-    row_pieces, dimension_pieces = (_pieces_per_key(side, [key]) for side in (rows, dimension))
+    row_pieces, dimension_pieces = (_pieces_per_key(side, [key]) for side in (source or rows, dimension))
     if row_pieces:
         rows, dimension = _cut(rows, row_pieces, "_row_salt"), _copy(dimension, row_pieces, "_row_salt")
     if dimension_pieces:

@@ -26,7 +26,10 @@ OBSERVATION_MONTHS = 6
 
 _IDS = ("fact_customer_id", "dim_customer_id", "fact_branch_id", "dim_branch_id", "loan_id")
 _TERMS = ("loan_product", "disbursement_date", "disbursed_amt", "outstanding_bal", "interest_rate")
-_OUTCOME = ("days_late", *BUCKETS, "target_default")
+_FEATURES = (*_IDS, *_TERMS, *BORROWER_ATTRIBUTES, "region", "branch_type")
+_CALENDAR = ("disbursement_month", "disbursement_year")
+LABELLED_COLUMNS = (*_FEATURES, "days_late", *BUCKETS, "target_default", *_CALENDAR)
+INFERENCE_COLUMNS = (*_FEATURES, *_CALENDAR)
 
 
 def ml_training(
@@ -37,7 +40,7 @@ def ml_training(
     as_of: date | None = None,
 ) -> DataFrame:
     """Labelled loans from `start` to `end` that had been observed for `months` on the run date, today by default."""
-    in_range = filter_date_range(mart, "disbursement_date", start, end)
+    in_range = disbursed_between(mart, start, end)
     return select_features(filter_observed(in_range, "disbursement_date", months, as_of), labelled=True)
 
 
@@ -54,10 +57,27 @@ def ml_testing(
 
 def ml_inference(mart: DataFrame, start: date = INFERENCE_START, end: date = INFERENCE_END) -> DataFrame:
     """The loans to be scored: those from `start` to `end` that are not in default, without any outcome."""
-    in_range = filter_date_range(mart, "disbursement_date", start, end)
+    in_range = disbursed_between(mart, start, end)
     return select_features(filter_not_defaulted(in_range), labelled=False)
 
 
+def data_sets(mart: DataFrame, run_date: date) -> dict[str, DataFrame]:
+    """The three sets with their default dates, by the names of their tables."""
+    return {
+        TRAINING_TABLE: ml_training(mart, as_of=run_date),
+        TESTING_TABLE: ml_testing(mart, as_of=run_date),
+        INFERENCE_TABLE: ml_inference(mart),
+    }
+
+
+def disbursed_between(mart: DataFrame, start: date, end: date) -> DataFrame:
+    """The loans paid out on these days. The condition on their months lets Spark skip the stored mart's other folders."""
+    first, last = (day.year * 12 + day.month for day in (start, end))
+    in_months = mart.where(f"disbursement_year * 12 + disbursement_month >= {first}")
+    in_months = in_months.where(f"disbursement_year * 12 + disbursement_month <= {last}")
+    return filter_date_range(in_months, "disbursement_date", start, end)
+
+
 def filter_observed(
     loans: DataFrame, column: str, months: int = OBSERVATION_MONTHS, as_of: date | None = None
 ) -> DataFrame:
@@ -72,6 +92,5 @@ def filter_not_defaulted(mart: DataFrame) -> DataFrame:
 
 def select_features(mart: DataFrame, labelled: bool) -> DataFrame:
     """The columns of a model data set, with or without the outcome."""
-    features = [*_IDS, *_TERMS, *BORROWER_ATTRIBUTES, "region", "branch_type"]
-    columns = [*features, *(_OUTCOME if labelled else ()), "disbursement_month", "disbursement_year"]
+    columns = LABELLED_COLUMNS if labelled else INFERENCE_COLUMNS
     return project_rename(mart, columns, {"target_default": "default_status"})

@@ -8,9 +8,12 @@ from loanloom.functions.dates import date_parts, month_number
 from loanloom.functions.risk import default_status
 from loanloom.operators.calendar import number_periods
 from loanloom.operators.joins import dimension_join
+from loanloom.operators.lineage import materialize
 from loanloom.operators.relational import project_rename
+from loanloom.sources.warehouse import Layout, Warehouse
 
 MART_TABLE = "analytics.analytics"
+MART_LAYOUT = Layout("loan_id", partition_by=("disbursement_year", "disbursement_month"))
 
 BORROWER_ATTRIBUTES = ("gender", "marital_status", "employment_status", "income_bracket")
 BRANCH_ATTRIBUTES = ("branch_name", "region", "country", "manager_name", "branch_type")
@@ -58,10 +61,25 @@ _UNDATED = 2**31 - 1
 
 
 def analytics(facts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
-    """The loan mart from the star schema."""
+    """The loan mart from the star schema, as one lazy plan that joins the keys a second time to list the months."""
     return month_rank(unranked_mart(facts, customers, branches))
 
 
+def store_mart(warehouse: Warehouse, facts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Replace the stored mart, joining the star only once, and return it.
+
+    The months are numbered from the facts' dates, before the join. Should the join drop every loan of some month, the
+    later ones are renumbered from the rows just written, before any reader sees them.
+    """
+    ranked = month_rank(unranked_mart(facts, customers, branches), ranks=month_ranks(facts))
+    info = warehouse.prepare(MART_TABLE, ranked, MART_LAYOUT)
+    written = warehouse.read_prepared(MART_TABLE, info)
+    if not written.selectExpr(f"size(collect_set({MONTH_RANK})) = coalesce(max({MONTH_RANK}), 0)").first()[0]:
+        return warehouse.replace(MART_TABLE, month_rank(materialize(written.drop(MONTH_RANK))), MART_LAYOUT)
+    warehouse.commit(MART_TABLE, info)
+    return written
+
+
 def unranked_mart(facts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """The mart without its month rank, the only column that depends on other rows."""
     year, month = date_parts("disbursement_date")
@@ -72,7 +90,7 @@ def unranked_mart(facts: DataFrame, customers: DataFrame, branches: DataFrame) -
 
 def star_join(facts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Loans with the attributes of their borrower and branch. Orphans drop, and repeated ids multiply rows."""
-    return join_branches(join_customers(facts, customers), branches)
+    return join_branches(join_customers(facts, customers), branches, source=facts)
 
 
 def join_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -81,10 +99,10 @@ def join_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
     return dimension_join(facts, borrowers, "customer_id")
 
 
-def join_branches(facts: DataFrame, branches: DataFrame) -> DataFrame:
+def join_branches(facts: DataFrame, branches: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add the branch's attributes. The mart's `region` is the branch's, not the borrower's."""
     offices = project_rename(branches, ["branch_id", *BRANCH_ATTRIBUTES])
-    return dimension_join(facts, offices, "branch_id")
+    return dimension_join(facts, offices, "branch_id", source)
 
 
 def par_ratio(loans: DataFrame, balance: str = "outstanding_bal") -> DataFrame:

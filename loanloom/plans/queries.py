@@ -39,7 +39,8 @@ def fact_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the loan mart."""
-    return Warehouse.scratch(spark).replace(mart.MART_TABLE, mart.month_rank(Book(spark, data_dir).mart))
+    book = Book(spark, data_dir)
+    return mart.store_mart(Warehouse.scratch(spark), book.facts, book.customers, book.branches)
 
 
 def ml_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ SELECT
             '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
         lambda piece: if(regexp_matches(piece, '^[\p{L}\p{Nd}]'), upper(piece[1]) || lower(piece[2:]), piece)
     ), '') AS "\1",
-    TRY_CAST(regexp_extract(regexp_replace(COLUMNS('^(dob)$$'), '^0000', 'x'),
-        '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS "\1",
+    TRY_CAST(regexp_extract(regexp_replace(dob, '^0000', 'x'),
+        '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS dob,
     trim(income_bracket, ' ') AS income_bracket,
     CASE
         WHEN regexp_full_match(credit_score, '[\s\v]*(?i:true)[\s\v]*') THEN 1

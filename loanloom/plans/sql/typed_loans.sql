@@ -2,18 +2,18 @@
 SELECT
     upper(trim(COLUMNS('^(loan_id|customer_id|branch_id)$$'), ' ')) AS "\1",
     array_to_string(list_transform(
-        regexp_extract_all(trim(COLUMNS('^(loan_product)$$'), ' '), '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
+        regexp_extract_all(trim(loan_product, ' '), '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
         lambda piece: if(regexp_matches(piece, '^[\p{L}\p{Nd}]'), upper(piece[1]) || lower(piece[2:]), piece)
-    ), '') AS "\1",
+    ), '') AS loan_product,
     TRY_CAST(regexp_extract(
         regexp_replace(COLUMNS('^(disbursement_date|maturity_date|delinquency_start_date)$$'), '^0000', 'x'),
         '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS "\1",
     TRY_CAST(regexp_extract(COLUMNS('^(loan_amount|installment_amount|outstanding_balance|amount_overdue)$$'),
         '^[\s\v]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\v]*$$', 1) AS DECIMAL(12, 2)) AS "\1",
-    TRY_CAST(regexp_extract(COLUMNS('^(interest_rate)$$'),
-        '^[\s\v]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\v]*$$', 1) AS DECIMAL(5, 2)) AS "\1",
-    TRY_CAST(regexp_extract(COLUMNS('^(days_past_due)$$'),
-        '^[\s\v]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\v]*$$', 1) AS DECIMAL(6, 2)) AS "\1",
+    TRY_CAST(regexp_extract(interest_rate,
+        '^[\s\v]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\v]*$$', 1) AS DECIMAL(5, 2)) AS interest_rate,
+    TRY_CAST(regexp_extract(days_past_due,
+        '^[\s\v]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\v]*$$', 1) AS DECIMAL(6, 2)) AS days_past_due,
     loan_status,
     CASE
         WHEN regexp_full_match(default_flag, '[\s\v]*(?i:true)[\s\v]*') THEN 1

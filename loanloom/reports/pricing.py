@@ -6,6 +6,7 @@ from loanloom.functions.annuity import implied_monthly_factor
 from loanloom.functions.dates import month_number
 from loanloom.functions.expressions import named
 from loanloom.operators.joins import join_group_results
+from loanloom.operators.lineage import materialize
 
 _PEERS = ("loan_product", "disbursement_year")
 
@@ -15,9 +16,8 @@ def pricing_outliers(mart: DataFrame) -> DataFrame:
 
     The quartiles are exact. They come from a histogram, which the rate's five digits bound for any number of loans.
     """
-    priced = mart.where("interest_rate IS NOT NULL").selectExpr(
-        "loan_id", "dim_branch_id AS branch_id", *_PEERS, "interest_rate"
-    )
+    columns = ("loan_id", "dim_branch_id AS branch_id", *_PEERS, "interest_rate")
+    priced = materialize(mart.where("interest_rate IS NOT NULL").selectExpr(*columns))
     peers = f"PARTITION BY {', '.join(_PEERS)}"
     quartiles = {
         name: f"min(interest_rate) FILTER (WHERE reached * 4 >= {quarters} * peers)"

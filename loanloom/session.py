@@ -46,6 +46,12 @@ def task_counts(spark: SparkSession) -> dict[str, str]:
     return dict.fromkeys(names, str(spark.sparkContext.defaultParallelism)) if on_one_machine(spark) else {}
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions; on one machine that leaves it open, the number of cores."""
+    name = "spark.sql.shuffle.partitions"
+    return int(spark.conf.get(name, None) or task_counts(spark).get(name) or spark.conf.get(name))
+
+
 @contextmanager
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in, for the length of the block, those of `defaults` that the session leaves open."""

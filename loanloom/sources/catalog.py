@@ -2,9 +2,13 @@
 
 import logging
 import threading
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from loanloom.session import unless_set
 
 _LOCK = threading.Lock()
 
@@ -21,13 +25,43 @@ def create_schema(spark: SparkSession, schema: str, location: str) -> None:
             spark.sql(f"CREATE SCHEMA {schema} LOCATION {_quoted(location)}")
 
 
-def register_table(
-    spark: SparkSession, name: str, columns: Mapping[str, str], location: str, partition_by: str | None = None
-) -> None:
-    """Make `name` an external table at `location`."""
-    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    create = f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {partitioning} LOCATION {_quoted(location)}"
-    _redefine(spark, name, create, *([f"ALTER TABLE {name} RECOVER PARTITIONS"] if partition_by else []))
+def definition(
+    columns: Mapping[str, str], location: str, partition_by: Sequence[str] = (), key: str | None = None, buckets: int = 0
+) -> str:
+    """What follows the name in the statement that creates an external table."""
+    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    bucketing = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
+    return f"({ddl(columns)}) USING parquet {partitioning} {bucketing} LOCATION {_quoted(location)}"
+
+
+def register_table(spark: SparkSession, name: str, table_definition: str, partitioned: bool) -> None:
+    """Make `name` an external table."""
+    recover = [f"ALTER TABLE {name} RECOVER PARTITIONS"] if partitioned else []
+    _redefine(spark, name, f"CREATE TABLE {name} {table_definition}", *recover)
+
+
+def add_partition(spark: SparkSession, name: str, column: str, value: object) -> None:
+    """Tell an external table of one partition, without listing the others."""
+    if spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = {_quoted(str(value))})")
+
+
+@contextmanager
+def passing_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that lasts for the block. Spark writes and reads buckets only under a name."""
+    name = f"default.loanloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def scan(spark: SparkSession, table_definition: str) -> DataFrame:
+    """Read files as the table of this definition would, leaving no entry in the catalog."""
+    find_partitions_in_folders = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+    with _LOCK, passing_name(spark) as name, unless_set(spark, find_partitions_in_folders):
+        spark.sql(f"CREATE TABLE {name} {table_definition}")
+        return spark.table(name)
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:

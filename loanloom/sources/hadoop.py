@@ -59,6 +59,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def make_folders(spark: SparkSession, *folders: str) -> None:
+    """Make those of the folders that do not exist yet."""
+    for folder in folders:
+        file_system, located = _locate(spark, folder)
+        file_system.mkdirs(located)
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Make a folder that must not exist yet, and have it removed when the application ends."""
     file_system, located = _locate(spark, folder)

@@ -1,23 +1,21 @@
-"""Changing the rows of some keys in a stored table, at a cost that follows the size of the change."""
+"""Changing the rows of some keys in a stored table, without rewriting or shuffling its other rows."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.joins import fits_broadcast, lookup_join
+from loanloom.operators.joins import fits_broadcast, rows_with_keys
 from loanloom.operators.relational import project_rename
-from loanloom.sources.warehouse import Warehouse
-
-MOST_PATCHES = 100
+from loanloom.sources.warehouse import Layout, Warehouse
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table that takes merges.
+    """A warehouse table that takes merges. It should be stored with a `Layout` of the same key.
 
     Changed keys are spread over all of a table's files, so rewriting the files concerned would rewrite the table. A
-    change is therefore written beside the table as a patch, which takes effect all at once and which readers apply as
-    they scan. When the patched keys become too many to broadcast, or the patches too many, they are folded in.
+    change of any size is therefore written beside the table as a patch, which takes effect all at once. Readers apply
+    the patches as they scan, bucket by bucket, until the table is next replaced or `fold_patches` is called.
     """
 
     warehouse: Warehouse
@@ -25,32 +23,41 @@ class KeyedTable:
     key: str
 
     def read(self) -> DataFrame:
-        return self.warehouse.read(self.name)
+        return self.warehouse.read(self.name, by_bucket=True)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        return lookup_join(self.read(), keys.select(self.key), self.key, "left_semi")
+        return self._join(keys, "left_semi")
+
+    def rows_except(self, keys: DataFrame) -> DataFrame:
+        return self._join(keys, "left_anti")
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the only rows of `keys`, which removes those keys that have none.
 
         The rows must all belong to these keys. They may bring new columns, which are null in the other rows.
         """
-        if keys.isEmpty():
-            return
-        self.warehouse.patch(self.name, self.key, keys, rows)
-        patches = self.warehouse.info(self.name).patches
-        if patches >= MOST_PATCHES or not fits_broadcast(self.warehouse.patched_keys(self.name)):
-            self.fold_patches()
+        if not keys.isEmpty():
+            self.warehouse.patch(self.name, self.key, keys, rows, label)
+
+    def _join(self, keys: DataFrame, how: str) -> DataFrame:
+        stored, wanted = self.read(), keys.select(self.key).distinct()
+        if (buckets := self.warehouse.info(self.name).buckets) and not fits_broadcast(wanted):
+            wanted = wanted.repartition(buckets, self.key).hint("shuffle_hash")
+        return project_rename(stored.join(wanted, self.key, how), stored.columns)
+
 
-    def fold_patches(self) -> None:
-        """Rewrite the table as plain Parquet."""
-        self.warehouse.replace(self.name, self.read())
+def fold_patches(warehouse: Warehouse) -> list[str]:
+    """Rewrite every table that has patches, so that its readers no longer apply them. Returns these tables' names."""
+    patched = {table: info for table in warehouse.tables() if (info := warehouse.info(table)).patches}
+    for table, info in patched.items():
+        warehouse.replace(table, warehouse.read(table), Layout(info.key, info.partition_by), info.label)
+    return list(patched)
 
 
 def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
     """Append, once each, the rows whose `key` the table does not hold yet. Doing so again adds nothing."""
     new = rows.distinct()
     if warehouse.exists(table):
-        known = lookup_join(warehouse.read(table).select(key), rows.select(key), key, "left_semi")
+        known = rows_with_keys(warehouse.read(table).select(key), rows, key)
         new = project_rename(new.join(known, key, "left_anti"), rows.columns)
     warehouse.append(table, new)

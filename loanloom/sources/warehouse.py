@@ -3,7 +3,7 @@
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -13,22 +13,24 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanloom.operators.joins import fits_broadcast
 from loanloom.operators.lineage import scratch_folder
-from loanloom.operators.relational import union_by_name
-from loanloom.session import run_together
+from loanloom.operators.relational import project_rename, union_by_name
+from loanloom.session import run_together, shuffle_tasks
 from loanloom.sources import catalog, hadoop
 
 _INFO_FILES = "[ab]/_info/*.json"
+# A partitioned table has a file for each partition and bucket, and so makes do with fewer buckets.
+_TASKS_PER_PARTITIONED_BUCKET = 8
 
-# A patched table: its rows as last written in full and the rows of its patches, less those that a later patch replaces.
+# A patched table: the rows last written in full whose key no patch has, and for each other key its last patch's rows.
 _PATCHED_ROWS = """
-    SELECT {columns}
-    FROM (
-        SELECT {columns}, 0 AS patch FROM {base}
-        UNION ALL
-        SELECT {columns}, patch FROM {patches} WHERE replaced_key IS NULL
-    ) AS stored
-    LEFT ANTI JOIN {patches} AS later ON later.replaced_key = stored.{key} AND later.patch > stored.patch
+    WITH finished AS (SELECT * FROM {patches} WHERE patch <= {count}),
+    latest AS (SELECT {to_buckets} replaced_key, max(patch) AS patch FROM finished GROUP BY replaced_key)
+    SELECT {hint} {columns} FROM {base} AS stored LEFT ANTI JOIN latest ON latest.replaced_key = stored.{key}
+    UNION ALL
+    SELECT {columns} FROM finished
+    LEFT SEMI JOIN latest ON latest.replaced_key = finished.{key} AND latest.patch = finished.patch
 """
 
 log = logging.getLogger(__name__)
@@ -38,29 +40,63 @@ class MissingTableError(LookupError):
     """A table has never been written to its end."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are dealt out over its files.
+
+    Attributes:
+        key: the column by which they are bucketed, so that a merge on it does not shuffle them.
+        partition_by: the columns that get folders, so that a filter on them skips the other files.
+    """
+
+    key: str | None = None
+    partition_by: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class TableInfo:
     """A table's description. It is written after the data that it describes, and so also makes that data current.
 
-    `version` counts the table's full replacements, and `patches` the changes by `key` since the last one.
+    `version` counts the table's full replacements, and `patches` the changes by `key` since the last one. In `label`
+    the job that wrote the rows may say what it made them from.
     """
 
     columns: dict[str, str]
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
     attached_path: str | None = None
+    subfolder: str = ""
     version: int = 0
     key: str | None = None
+    buckets: int = 0
     patches: int = 0
+    label: str | None = None
 
     @property
     def patch_columns(self) -> dict[str, str]:
         return self.columns | {"replaced_key": self.columns[self.key], "patch": "int"}
 
-    def patched_rows(self, base: str, patches: str) -> str:
-        """The SQL for the table's rows, given the relations that hold its base and its patches."""
-        columns = ", ".join(f"`{name}`" for name in self.columns)
-        finished = f"(SELECT * FROM {patches} WHERE patch <= {self.patches})"
-        return _PATCHED_ROWS.format(columns=columns, key=self.key, base=base, patches=finished)
+    @property
+    def needs_view(self) -> bool:
+        """Whether a table in the catalog, which has no patches and its partition columns last, would show other rows."""
+        return self.patches > 0 or list(self.columns)[len(self.columns) - len(self.partition_by) :] != [*self.partition_by]
+
+    def definition(self, location: str) -> str:
+        return catalog.definition(self.columns, location, self.partition_by, self.key, self.buckets)
+
+    def rows(self, base: str, patches: str, by_bucket: bool = False) -> str:
+        """The SQL for the table's rows, given the relations that hold its base and its patches.
+
+        The patched keys can be sent `by_bucket` to the base, where a hash join spares that a shuffle and a sort.
+        """
+        return (_PATCHED_ROWS if self.patches else "SELECT {columns} FROM {base}").format(
+            columns=", ".join(f"`{name}`" for name in self.columns),
+            key=self.key,
+            base=base,
+            patches=patches,
+            count=self.patches,
+            hint="/*+ SHUFFLE_HASH(latest) */" if by_bucket else "",
+            to_buckets=f"/*+ REPARTITION({self.buckets}, replaced_key) */" if by_bucket else "",
+        )
 
 
 def route_schema(custom: str | None, default: str) -> str:
@@ -95,6 +131,7 @@ class Warehouse:
         self.root = hadoop.qualify(spark, root)
         self._schemas = {usual: route_schema(custom, default_schema) for usual, custom in (schemas or {}).items()}
         self._publish = publish
+        self._registered: set[str] = set()
         if self.catalog_name("staging.customers") == self.catalog_name("transformed.customers"):
             raise ValueError("staging and transformed have tables of the same name and cannot share a schema")
 
@@ -126,42 +163,89 @@ class Warehouse:
             raise MissingTableError(f"{self.catalog_name(table)} is not stored under {self.root}")
         return info
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is stored now. Read it again after it has been written to."""
-        return self._read(table, self.info(table))
+    def label(self, table: str) -> str | None:
+        """What the table was made from, by its writer's word; None also if there is no such table."""
+        info = self._find_info(table)
+        return info and info.label
+
+    def read(self, table: str, by_bucket: bool = False) -> DataFrame:
+        """The table as it is stored now. Read it again after it has been written to.
+
+        Read `by_bucket`, a table with a key needs no shuffle to be joined on it.
+        """
+        return self.read_prepared(table, self.info(table), by_bucket)
+
+    def read_prepared(self, table: str, info: TableInfo, by_bucket: bool = False) -> DataFrame:
+        """The rows that `info` describes, whether or not it has been committed."""
+        if info.buckets and (by_bucket or info.patches):
+            base = catalog.scan(self.spark, info.definition(self._location(table, info)))
+        else:
+            base = self._scan(info.columns, self._location(table, info))
+        if not info.patches:
+            return project_rename(base, info.columns) if info.needs_view else base
+        patches = self._scan(info.patch_columns, self._patch_folder(table, info))
+        rows = info.rows("{base}", "{patches}", self._patched_by_bucket(table, info))
+        return self.spark.sql(rows, base=base, patches=patches)
 
     def read_stream(self, table: str) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
         info = self.info(table)
         return self.spark.readStream.schema(catalog.ddl(info.columns)).parquet(self._data_folder(table, info))
 
-    def patched_keys(self, table: str) -> DataFrame:
-        """The keys that a patched table's readers have to look out for."""
-        info = self.info(table)
-        return self._scan(info.patch_columns, self._patch_folder(table, info)).select("replaced_key", "patch")
-
-    def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+    def create(self, table: str, schema: StructType, *partition_by: str) -> None:
         """Create an empty table, unless the table is stored already."""
         if not self.exists(table):
-            self._declare(table, TableInfo(_columns(schema), partition_by))
+            self.commit(table, TableInfo(_columns(schema), partition_by))
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Let the Parquet data at `path` serve as the table, without copying or ever changing it."""
         attached = hadoop.qualify(self.spark, path)
-        self._declare(table, TableInfo(_columns(schema), attached_path=attached, version=self._next_version(table)))
+        self.commit(table, TableInfo(_columns(schema), attached_path=attached, version=self._next_version(table)))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout(), label: str | None = None) -> DataFrame:
         """Make `rows`, which may derive from the table itself, its whole content, and return the stored table."""
-        info = TableInfo(_columns(rows.schema), version=self._next_version(table))
-        rows.write.parquet(self._data_folder(table, info), mode="overwrite")
-        self._declare(table, info)
-        log.info("replaced %s", self.catalog_name(table))
-        return self._read(table, info)
+        info = self.prepare(table, rows, layout, label)
+        self.commit(table, info)
+        return self.read_prepared(table, info)
+
+    def replace_together(
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None, label: str | None = None
+    ) -> dict[str, DataFrame]:
+        """Write several tables side by side, and switch them over once all are whole."""
+        layouts = dict.fromkeys(tables, Layout()) | dict(layouts or {})
+        writes = (partial(self.prepare, table, rows, layouts[table], label) for table, rows in tables.items())
+        prepared = dict(zip(tables, run_together(self.spark, writes)))
+        for table, info in prepared.items():
+            self.commit(table, info)
+        return {table: self.read_prepared(table, info) for table, info in prepared.items()}
+
+    def prepare(self, table: str, rows: DataFrame, layout: Layout = Layout(), label: str | None = None) -> TableInfo:
+        """Write the table's next version, which no reader sees before it is given to `commit`."""
+        tasks_per_bucket = _TASKS_PER_PARTITIONED_BUCKET if layout.partition_by else 1
+        buckets = max(shuffle_tasks(self.spark) // tasks_per_bucket, 1) if layout.key else 0
+        version = self._next_version(table)
+        info = TableInfo(_columns(rows.schema), version=version, buckets=buckets, label=label, **asdict(layout))
+        _write(rows, info, self._data_folder(table, info))
+        return info
 
-    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace, side by side, several tables that do not read each other."""
-        stored = run_together(self.spark, (partial(self.replace, table, rows) for table, rows in tables.items()))
-        return dict(zip(tables, stored))
+    def prepare_sifted(
+        self, table: str, rows: DataFrame, fault: str, label: str | None = None
+    ) -> tuple[TableInfo, DataFrame]:
+        """`prepare` the rows whose column `fault` is null, without it. The same pass stores the others, to be returned."""
+        info = TableInfo(_columns(rows.drop(fault).schema), version=self._next_version(table), label=label)
+        folder = self._data_folder(table, info)
+        sound, faulty = f"{folder}/_sound=true", f"{folder}/_sound=false"
+        rows.selectExpr("*", f"{fault} IS NULL AS _sound").write.parquet(folder, mode="overwrite", partitionBy="_sound")
+        hadoop.make_folders(self.spark, sound, faulty)
+        return replace(info, subfolder=basename(sound)), self._scan(_columns(rows.schema), faulty)
+
+    def commit(self, table: str, info: TableInfo) -> None:
+        """Make what `info` describes the table's content, all at once."""
+        path = f"{self._data_folder(table, info)}/_info/{info.version:09}-{info.patches:06}.json"
+        hadoop.create_text(self.spark, path, json.dumps(asdict(info)))
+        log.info("wrote %s", self.catalog_name(table))
+        if self._publish:
+            self.register(table, info)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to a table without partitions, creating it if need be."""
@@ -177,44 +261,52 @@ class Warehouse:
     def replace_partition(self, table: str, rows: DataFrame, column: str, value: int | date) -> DataFrame:
         """Make `rows`, even if there are none, the content of one partition, and return them as stored there."""
         content = rows.drop(column)
-        with self._in_place(table, rows, column) as folder:
+        with self._in_place(table, rows, column, value) as folder:
             content.write.parquet(f"{folder}/{column}={value}", mode="overwrite")
         return self._scan(_columns(content.schema), f"{folder}/{column}={value}")
 
-    def patch(self, table: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
+    def patch(self, table: str, key: str, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Let `rows` take the place of all rows of `keys`, writing only the change; see `KeyedTable`."""
-        info = self.info(table)
-        info = replace(info, columns=info.columns | _columns(rows.schema), key=key, patches=info.patches + 1)
+        old = self.info(table)
+        columns = old.columns | _columns(rows.schema)
+        info = replace(old, columns=columns, key=key, patches=old.patches + 1, label=label or old.label)
         change = union_by_name([rows, keys.selectExpr(f"{key} AS replaced_key").distinct()])
         change.write.parquet(f"{self._patch_folder(table, info)}/patch={info.patches}", mode="overwrite")
-        self._declare(table, info)
+        self.commit(table, info)
 
     def register(self, table: str, info: TableInfo | None = None) -> None:
-        """Point the table's name in the session's catalog at the stored table; at a view, while it has patches."""
+        """Point the table's name in the session's catalog at the stored table, through a view where it needs one."""
         info, name = info or self.info(table), self.catalog_name(table)
-        base, patches = (f"{name}__base", f"{name}__patches") if info.patches else (name, None)
-        location = info.attached_path or self._data_folder(table, info)
+        base, patches = self._base_name(table, info), f"{name}__patches"
         catalog.create_schema(self.spark, name.partition(".")[0], self.folder(table).rpartition("/")[0])
-        catalog.register_table(self.spark, base, info.columns, location, info.partition_by)
-        if patches:
-            catalog.register_table(self.spark, patches, info.patch_columns, self._patch_folder(table, info), "patch")
-            catalog.register_view(self.spark, name, info.patched_rows(base, patches))
+        catalog.register_table(self.spark, base, info.definition(self._location(table, info)), bool(info.partition_by))
+        if info.patches:
+            stored_patches = catalog.definition(info.patch_columns, self._patch_folder(table, info), ["patch"])
+            catalog.register_table(self.spark, patches, stored_patches, partitioned=True)
+        if info.needs_view:
+            catalog.register_view(self.spark, name, info.rows(base, patches, self._patched_by_bucket(table, info)))
+        self._registered.add(table)
 
     def register_all(self) -> None:
         """Register every stored table, as a new session without a metastore must before it can use them in SQL."""
         for table in self.tables():
             self.register(table)
 
-    def _read(self, table: str, info: TableInfo) -> DataFrame:
-        base = self._scan(info.columns, info.attached_path or self._data_folder(table, info))
-        if not info.patches:
-            return base
-        patches = self._scan(info.patch_columns, self._patch_folder(table, info))
-        return self.spark.sql(info.patched_rows("{base}", "{patches}"), base=base, patches=patches)
-
     def _scan(self, columns: Mapping[str, str], path: str) -> DataFrame:
         return self.spark.read.schema(catalog.ddl(columns)).parquet(path)
 
+    def _patched_by_bucket(self, table: str, info: TableInfo) -> bool:
+        """Whether the table has buckets, and more patched keys than can be broadcast."""
+        if not (info.buckets and info.patches):
+            return False
+        return not fits_broadcast(self._scan(info.patch_columns, self._patch_folder(table, info)).select("replaced_key"))
+
+    def _base_name(self, table: str, info: TableInfo) -> str:
+        return self.catalog_name(table) + ("__base" if info.needs_view else "")
+
+    def _location(self, table: str, info: TableInfo) -> str:
+        return info.attached_path or f"{self._data_folder(table, info)}/{info.subfolder}".rstrip("/")
+
     def _data_folder(self, table: str, info: TableInfo) -> str:
         return f"{self.folder(table)}/{'ab'[info.version % 2]}"
 
@@ -229,23 +321,39 @@ class Warehouse:
         info = self._find_info(table)
         return info.version + 1 if info else 0
 
-    def _declare(self, table: str, info: TableInfo) -> None:
-        path = f"{self._data_folder(table, info)}/_info/{info.version:09}-{info.patches:06}.json"
-        hadoop.create_text(self.spark, path, json.dumps(asdict(info)))
-        if self._publish:
-            self.register(table, info)
-
     @contextmanager
-    def _in_place(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Iterator[str]:
-        """The table's current folder, for a block to write `rows` into. A new table exists once the block has ended."""
+    def _in_place(
+        self, table: str, rows: DataFrame, column: str | None = None, value: int | date | None = None
+    ) -> Iterator[str]:
+        """The table's current folder, for a block to write `rows` into. A new table exists once the block has ended.
+
+        The table may be partitioned by `column`, and the block may write just the partition of one `value`.
+        """
         stored = self._find_info(table)
-        info = stored or TableInfo(_columns(rows.schema), partition_by)
+        info = stored or TableInfo(_columns(rows.schema), [column] if column else [])
         yield self._data_folder(table, info)
         if not stored:
-            self._declare(table, info)
+            self.commit(table, info)
+        elif value is not None and table in self._registered:
+            catalog.add_partition(self.spark, self._base_name(table, info), column, value)
         elif self._publish:
             self.register(table, info)
 
 
+def _write(rows: DataFrame, info: TableInfo, folder: str) -> None:
+    """Gather the rows of each partition and bucket in few files. Adaptive execution splits one that is very large."""
+    if info.partition_by:
+        bucket = f"pmod(hash({info.key}), {info.buckets})" if info.buckets else "0"
+        rows = rows.selectExpr("*", f"{bucket} AS _bucket").hint("rebalance", *info.partition_by, "_bucket").drop("_bucket")
+    elif info.buckets:
+        rows = rows.hint("rebalance", info.buckets, info.key)
+    writer = rows.write.format("parquet").mode("overwrite").option("path", folder).partitionBy(*info.partition_by)
+    if info.buckets:
+        with catalog.passing_name(rows.sparkSession) as name:
+            writer.bucketBy(info.buckets, info.key).saveAsTable(name)
+    else:
+        writer.save()
+
+
 def _columns(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanloom.functions.risk import IN_DEFAULT
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import rows_with_keys
 from loanloom.operators.ordered import OrderedGroups, last_before, sum_before
 from loanloom.plans.updates import VERSION, unversioned, usable_loan_updates
 from loanloom.sources.keyed_table import KeyedTable
@@ -35,7 +35,7 @@ def alert_on_default_transitions(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         loans = store_batch(warehouse, LATENESS_LOG, batch, batch_id).select("loan_id")
-        logged = lookup_join(warehouse.read(LATENESS_LOG), loans, "loan_id", "left_semi")
+        logged = rows_with_keys(warehouse.read(LATENESS_LOG), loans, "loan_id")
         alerts.replace_keys(loans, default_transitions(logged.drop(BATCH_COLUMN)))
 
     reports = usable_loan_updates(feed).where("days_late IS NOT NULL").select(*_OBSERVED)

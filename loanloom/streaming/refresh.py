@@ -11,7 +11,6 @@ from loanloom.jobs.build import build_warehouse
 from loanloom.jobs.load import stream_load_log
 from loanloom.operators.lineage import checkpoint
 from loanloom.plans.mart import MART_TABLE
-from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming.runtime import start_stream
 
@@ -29,14 +28,15 @@ def refresh_on_load(
     interrupted is served on restart. Late entries of a served load can correct its `ready_at` but cause no rebuild.
     """
     ready = ready_loads(stream_load_log(warehouse) if load_log is None else load_log)
-    served = KeyedTable(warehouse, SERVED_LOADS, "load_id")
+    keys = _load_keys(ready)
     warehouse.create(SERVED_LOADS, ready.selectExpr("*", "0L AS mart_rows").schema)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        loads = checkpoint(batch.join(served.read().select("load_id", "mart_rows"), "load_id", "left"))
+        served = warehouse.read(SERVED_LOADS)
+        loads = checkpoint(batch.join(served.drop("ready_at"), keys, "left"))
         if not loads.where("mart_rows IS NULL").isEmpty():
             loads = loads.fillna({"mart_rows": build_warehouse(warehouse, run_date)[MART_TABLE].count()})
-        served.replace_keys(loads, loads)
+        warehouse.replace(SERVED_LOADS, served.join(loads, keys, "left_anti").unionByName(loads))
 
     return start_stream(ready, warehouse, "refresh_on_load", serve, every, mode="update")
 
@@ -46,8 +46,13 @@ def ready_loads(load_log: DataFrame) -> DataFrame:
     completed = {entity.name: f"min(event_at) FILTER (WHERE table_name = '{entity.name}')" for entity in ENTITIES}
     return (
         load_log.where("status = 'completed'")
-        .groupBy("load_id")
+        .groupBy(*_load_keys(load_log))
         .agg(*named(**completed))
         .dropna()
-        .selectExpr("load_id", f"greatest({', '.join(completed)}) AS ready_at")
+        .selectExpr(*_load_keys(load_log), f"greatest({', '.join(completed)}) AS ready_at")
     )
+
+
+def _load_keys(entries: DataFrame) -> list[str]:
+    """What tells loads apart. In the warehouse's own log, each reload of a folder has a `revision` of its own."""
+    return [name for name in ("load_id", "revision") if name in entries.columns]

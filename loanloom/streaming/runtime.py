@@ -54,7 +54,7 @@ def start_stream(
 
 def create_batched(warehouse: Warehouse, table: str, like: DataFrame) -> None:
     """Create a table for `store_batch`, so that it can be read before its first micro-batch."""
-    warehouse.create(table, like.selectExpr("*", f"0L AS {BATCH_COLUMN}").schema, partition_by=BATCH_COLUMN)
+    warehouse.create(table, like.selectExpr("*", f"0L AS {BATCH_COLUMN}").schema, BATCH_COLUMN)
 
 
 def store_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -3,8 +3,8 @@ from types import SimpleNamespace
 import pytest
 
 from loanloom.operators.lineage import shared_folder
-from loanloom.sources.keyed_table import KeyedTable, append_new
-from loanloom.sources.warehouse import MissingTableError, Warehouse, route_schema
+from loanloom.sources.keyed_table import KeyedTable, append_new, fold_patches
+from loanloom.sources.warehouse import Layout, MissingTableError, Warehouse, route_schema
 from tests.samples import bag, stop_before
 
 TABLE = "tests.numbers"
@@ -21,7 +21,7 @@ def set_value(table: KeyedTable, *ids: int, value: int) -> None:
 
 @pytest.fixture
 def table(spark, warehouse):
-    warehouse.replace(TABLE, numbers(spark, *range(4)))
+    warehouse.replace(TABLE, numbers(spark, *range(4)), Layout("id"))
     return KeyedTable(warehouse, TABLE, "id")
 
 
@@ -80,21 +80,29 @@ def test_a_small_change_leaves_the_stored_files_alone_and_shows_in_sql(spark, wa
     expected = {(0, 0): 1, (1, 5): 1, (2, 6): 2, (99, 5): 1}
     assert bag(table.read()) == bag(spark.table(TABLE)) == expected
     assert files < set(table.read().inputFiles())
-    table.fold_patches()
+    fold_patches(warehouse)
     warehouse.register(TABLE)
     assert bag(spark.read.parquet(*table.read().inputFiles())) == bag(spark.table(TABLE)) == expected
 
 
-def test_keys_too_many_to_broadcast_are_folded_in_at_once(cluster_like, tmp_path):
-    warehouse = Warehouse(cluster_like, str(tmp_path), publish=False)
-    warehouse.replace(TABLE, numbers(cluster_like, 0, 1))
-    set_value(KeyedTable(warehouse, TABLE, "id"), 1, value=5)
-    assert bag(cluster_like.read.parquet(*warehouse.read(TABLE).inputFiles())) == {(0, 0): 1, (1, 5): 1}
+def test_a_partitioned_table_keeps_its_column_order_and_gains_single_partitions_in_sql(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), schemas={"tests": "parted"})
+    for number in (1, 2, 1):
+        warehouse.replace_partition(TABLE, numbers(spark, number, value=number + warehouse.exists(TABLE)), "id", number)
+        assert bag(spark.table("parted.numbers")) == bag(warehouse.read(TABLE))
+    assert bag(warehouse.read(TABLE)) == {(1, 2): 1, (2, 3): 1}
+
+
+def test_tables_that_are_replaced_together_all_stay_if_one_write_fails(spark, warehouse, table):
+    failing = spark.range(1).selectExpr("string(raise_error('lost')) AS id")
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace_together({TABLE: numbers(spark, 9), "tests.other": failing})
+    assert table.read().count() == 4
 
 
 def test_an_interrupted_change_has_no_effect(warehouse, table):
     set_value(table, 1, value=5)
-    with stop_before(warehouse, "_declare", TABLE):
+    with stop_before(warehouse, "commit", TABLE):
         set_value(table, 2, value=6)
     assert dict(table.read().collect()) == {0: 0, 1: 5, 2: 0, 3: 0}
     set_value(table, 3, value=7)
@@ -103,8 +111,8 @@ def test_an_interrupted_change_has_no_effect(warehouse, table):
 
 def test_an_interrupted_fold_loses_nothing_and_a_rebuild_drops_the_patches(spark, warehouse, table):
     set_value(table, 1, value=5)
-    with stop_before(warehouse, "_declare", TABLE):
-        table.fold_patches()
+    with stop_before(warehouse, "commit", TABLE):
+        fold_patches(warehouse)
     assert dict(table.read().collect()) == {0: 0, 1: 5, 2: 0, 3: 0}
     for _ in range(2):
         warehouse.replace(TABLE, numbers(spark, 7))
