@@ -10,9 +10,12 @@ from loanloom.operators.relational import project_rename
 from loanloom.plans.cleaning import src_loans
 from loanloom.plans.updates import VERSION
 from loanloom.quality.keys import DROP_REASON
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.keyed_table import KeyedTable
+from loanloom.sources.warehouse import Layout, Warehouse
 from loanloom.streaming.runtime import start_stream, store_batch
 
+# The borrowers' attributes as they were when the job started, cleaned once and bucketed for its lookups.
+BORROWERS = "live.borrowers"
 RECEIVED_UPDATES = "live.loan_updates"
 ENRICHED_UPDATES = "live.enriched_loan_updates"
 UNMATCHED_UPDATES = "quarantine.unmatched_loan_updates"
@@ -33,10 +36,12 @@ def enrich_loan_updates(
     """
     cleaned = src_loans(feed, keep=VERSION).withColumn("default_status", default_status("days_past_due"))
     updates = project_rename(cleaned, _UPDATE, {"days_late": "days_past_due"}).dropDuplicates(["update_id"])
+    warehouse.replace(BORROWERS, customers.select("customer_id", *_BORROWER), Layout("customer_id"))
+    borrowers = KeyedTable(warehouse, BORROWERS, "customer_id")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         received = store_batch(warehouse, RECEIVED_UPDATES, batch, batch_id)
-        with persisted(_match(received, customers, branches)) as matched:
+        with persisted(_match(received, borrowers.rows_of(received), branches)) as matched:
             unmatched = matched.where("reason IS NOT NULL").select(*_UPDATE, "reason").distinct()
             store_batch(warehouse, UNMATCHED_UPDATES, unmatched, batch_id)
             enriched = matched.where("reason IS NULL").select(*_UPDATE, *_BORROWER, *_BRANCH)
@@ -46,9 +51,7 @@ def enrich_loan_updates(
 
 
 def _match(updates: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
-    # Cutting the dimension down to the batch's customers first spares it a shuffle in every micro-batch.
-    concerned = lookup_join(customers, updates.select("customer_id"), "customer_id", "left_semi")
-    borrowers = concerned.selectExpr("customer_id", *_BORROWER, "1 AS customer_rows")
+    borrowers = customers.selectExpr("customer_id", *_BORROWER, "1 AS customer_rows")
     offices = branches.selectExpr("branch_id", *_BRANCH, "1 AS branch_rows")
     matched = lookup_join(updates, borrowers, "customer_id", "left")
     matched = lookup_join(matched, offices, "branch_id", "left")

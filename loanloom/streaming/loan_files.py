@@ -1,7 +1,5 @@
 """Picking up loan files as they land, each exactly once, into a table of all deliveries."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,59 +9,41 @@ from loanloom.functions.risk import IS_LATE
 from loanloom.operators.lineage import persisted
 from loanloom.plans.cleaning import src_loans
 from loanloom.plans.star import fact_loans
-from loanloom.sources import hadoop
 from loanloom.sources.csv_headers import CsvDialect, read_headers
 from loanloom.sources.csv_reader import accepted, read_records, rejected
-from loanloom.sources.deliveries import entity_of
-from loanloom.sources.files import StoredFile, list_files
+from loanloom.sources.files import StoredFile
 from loanloom.sources.warehouse import Warehouse
-from loanloom.streaming.runtime import OPENING_BATCH, create_batched, start_stream, store_batch
+from loanloom.streaming.landing_source import watch_landing
+from loanloom.streaming.runtime import BATCH_COLUMN, create_batched, start_stream, store_batch
 
+INGESTED_FILES = "live.ingested_loan_files"
 DELIVERED_LOANS = "live.delivered_loans"
 REJECTED_RECORDS = "quarantine.delivered_loan_records"
 
-FILES_PER_BATCH = 10_000
-
 
 def ingest_loan_files(
     warehouse: Warehouse, landing: str, dialect: CsvDialect = CsvDialect(), every: str | None = None
 ) -> StreamingQuery:
     """Watch the landing folder and append the fact rows of each new loan file, with its `delivery` and `path`.
 
-    Files must land whole, by being moved into place. The stream carries only their names; each micro-batch then reads
-    its files by their own headers. Spark's file source does not see names that start with `_` or `.`, so those are
-    picked up whenever the job starts.
+    Files must land whole, by being moved into place. The stream carries only their names. Each micro-batch takes those
+    that no earlier one has recorded as ingested, and reads them by their own headers. What happens to a file after that
+    changes no stored row.
     """
     spark = warehouse.spark
-    landing = hadoop.qualify(spark, landing)
+    listings = watch_landing(spark, landing, LOANS)
+    create_batched(warehouse, INGESTED_FILES, listings)
+    create_batched(warehouse, DELIVERED_LOANS, _delivered_loans(read_records(spark, [], LOANS.columns)))
 
-    def load(files: Sequence[StoredFile], batch_id: int) -> None:
-        loadable = read_headers(spark, [file for file in files if entity_of(file.name) is LOANS], dialect)
-        with persisted(read_records(spark, loadable, LOANS.columns, dialect)) as records:
+    def load(listing: DataFrame, batch_id: int) -> None:
+        known = warehouse.read(INGESTED_FILES).where(f"{BATCH_COLUMN} < {batch_id}")
+        new = store_batch(warehouse, INGESTED_FILES, listing.join(known, "name", "left_anti"), batch_id)
+        files = read_headers(spark, [StoredFile(*file) for file in new.collect()], dialect)
+        with persisted(read_records(spark, files, LOANS.columns, dialect)) as records:
             store_batch(warehouse, REJECTED_RECORDS, rejected(records), batch_id)
             store_batch(warehouse, DELIVERED_LOANS, _delivered_loans(records), batch_id)
 
-    def load_arrivals(arrivals: DataFrame, batch_id: int) -> None:
-        files = (StoredFile(path[len(landing) + 1 :], path, size) for path, size in arrivals.collect())
-        load([file for file in files if not _is_hidden(file)], batch_id)
-
-    hidden = [file for file in list_files(spark, landing, recursive=True) if _is_hidden(file)]
-    if hidden:
-        load(hidden, OPENING_BATCH)
-    create_batched(warehouse, DELIVERED_LOANS, _delivered_loans(read_records(spark, [], LOANS.columns)))
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
-        # By default the source ignores files whose modification time lies a week behind the newest.
-        .option("maxFileAge", "36500d")
-        .load(f"{hadoop.escape_glob(landing)}/*/{LOANS.folder}")
-    )
-    return start_stream(arrivals.select("path", "length"), warehouse, "ingest_loan_files", load_arrivals, every)
-
-
-def _is_hidden(file: StoredFile) -> bool:
-    return file.name.rpartition("/")[2].startswith(("_", "."))
+    return start_stream(listings, warehouse, "ingest_loan_files", load, every)
 
 
 def _delivered_loans(records: DataFrame) -> DataFrame:

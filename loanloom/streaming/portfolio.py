@@ -1,68 +1,80 @@
 """Each branch's portfolio at risk, kept current from the live loan feed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.expressions import named, ratio, total
-from loanloom.functions.risk import at_risk_measures
-from loanloom.operators.joins import lookup_join
-from loanloom.plans.updates import VERSION, newest_per_key, unversioned, usable_loan_updates
+from loanloom.functions.risk import BUCKET_EDGES, at_risk_measures
+from loanloom.operators.lineage import checkpoint
+from loanloom.plans.updates import usable_loan_updates
 from loanloom.sources.warehouse import Warehouse
-from loanloom.streaming.runtime import BATCH_COLUMN, OPENING_BATCH, start_stream, store_batch
+from loanloom.streaming.newest import changes_of_newest
+from loanloom.streaming.runtime import start_stream
 
-LOAN_STATES = "live.loan_states"
-BRANCH_MOVEMENTS = "live.branch_movements"
+OPENING_LOANS = "live.opening_loans"
 BRANCH_TOTALS = "live.branch_portfolio_at_risk"
 
-_MEASURES = at_risk_measures("owed")
+_LOANS_PER_SHARD = 256
+_LEAST_SHARDS = 256
+_BEFORE_ALL_UPDATES = f"{-(2**63)}L"
+# What a loan adds to its branch. Lateness is rounded down to the edges that the totals tell apart.
+_SHARE = "branch_id string, days_late int, loans long, owed decimal(22, 2)"
+_LATENESS = f"CASE {' '.join(f'WHEN days_late >= {days} THEN {days}' for days in reversed(BUCKET_EDGES))} END"
+_MEASURES = at_risk_measures("sign * owed") | {"loans": "sum(sign * loans)"}
 
 
 def track_portfolio_at_risk(
-    warehouse: Warehouse, feed: DataFrame, facts: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    facts: DataFrame,
+    every: str | None = None,
+    build: str = "first",
+    since: datetime | None = None,
 ) -> StreamingQuery:
-    """Keep the table of branch totals current, starting from `facts`, which only the first run reads.
-
-    A loan's newest update replaces all its earlier rows. A micro-batch rewrites no loan-level table: it appends its
-    loans' states, and books at each branch the difference between what those loans add now and what they added before.
-    """
-    if not warehouse.exists(BRANCH_MOVEMENTS):
-        opening = store_batch(warehouse, LOAN_STATES, _states(unversioned(facts)), OPENING_BATCH)
-        store_batch(warehouse, BRANCH_MOVEMENTS, _per_branch(opening), OPENING_BATCH)
-    if not warehouse.exists(BRANCH_TOTALS):
-        _publish_totals(warehouse)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = store_batch(warehouse, LOAN_STATES, _states(newest_per_key(batch, "loan_id")), batch_id)
-        states = lookup_join(warehouse.read(LOAN_STATES), arrived.select("loan_id"), "loan_id", "left_semi")
-        store_batch(warehouse, BRANCH_MOVEMENTS, _per_branch(_with_sign(states, batch_id), "sign"), batch_id)
-        _publish_totals(warehouse)
-
-    updates = usable_loan_updates(feed).select("loan_id", *VERSION, "branch_id", "outstanding_balance", "days_late")
-    return start_stream(updates, warehouse, "track_portfolio_at_risk", update, every)
-
+    """Keep the table of branch totals current, starting from the `facts` of the nightly build named `build`.
 
-def _states(loans: DataFrame) -> DataFrame:
-    """What each version of a loan adds to its branch: nothing, once it is repaid."""
-    owed = loans.selectExpr("*", "IF(outstanding_balance > 0, outstanding_balance, NULL) AS owed")
-    return owed.groupBy("loan_id", *VERSION, "branch_id").agg(*named(**_MEASURES))
+    A run with the same `build` resumes where the last one stopped. A run with another starts again from its facts,
+    and from the updates changed `since` they were exported, or else from all.
 
-
-def _with_sign(states: DataFrame, batch_id: int) -> DataFrame:
-    """Mark with 1 the states that this batch makes current, and with -1 those that it supersedes.
-
-    A loan has at most one state per micro-batch, which bounds the window. Of two copies the first stays current.
+    A loan's newest update replaces all its earlier rows. A micro-batch looks up only its own loans in the state store,
+    and books at each branch the difference between what they add now and what they added before.
     """
-    ranked = states.selectExpr("*", f"struct({', '.join(VERSION)}, -{BATCH_COLUMN}) AS recency")
-    current = "max(recency) OVER (PARTITION BY loan_id)"
-    previous = f"max(IF({BATCH_COLUMN} < {batch_id}, recency, NULL)) OVER (PARTITION BY loan_id)"
-    return ranked.selectExpr("*", f"int(recency = {current}) - int(recency <=> {previous}) AS sign")
-
-
-def _publish_totals(warehouse: Warehouse) -> None:
-    totals = _per_branch(warehouse.read(BRANCH_MOVEMENTS)).where("loans > 0")
-    warehouse.replace(BRANCH_TOTALS, totals.select("*", *named(ratio_30=ratio("late_30", "balance"))))
-
-
-def _per_branch(rows: DataFrame, sign: str = "1") -> DataFrame:
-    sums = {name: f"sum({sign} * loans)" if name == "loans" else total(f"{sign} * {name}") for name in _MEASURES}
-    return rows.groupBy("branch_id").agg(*named(**sums))
+    if warehouse.label(OPENING_LOANS) != build:
+        shares = _shares(facts).where("loans > 0").groupBy("loan_id", "branch_id", "days_late")
+        opening = _versions(shares.agg(*named(loans="sum(loans)", owed=total("owed"))), _BEFORE_ALL_UPDATES, "0L")
+        warehouse.replace(OPENING_LOANS, opening, label=build)
+    run = f"track_portfolio_at_risk-{warehouse.info(OPENING_LOANS).version}"
+    shards = max(warehouse.read(OPENING_LOANS).count() // _LOANS_PER_SHARD, _LEAST_SHARDS)
+
+    def book(changes: DataFrame, batch_id: int) -> None:
+        # This also runs for a micro-batch that is replayed, since computing the changes is what stores the state.
+        shares = changes.selectExpr("sign", f"inline(array(from_json(value, '{_SHARE}')))")
+        totals = checkpoint(shares.groupBy("branch_id").agg(*named(**_MEASURES)))
+        if warehouse.label(BRANCH_TOTALS) != f"{run}/{batch_id}":
+            before = warehouse.read(BRANCH_TOTALS).drop("ratio_30") if batch_id else totals.limit(0)
+            warehouse.replace(BRANCH_TOTALS, _add_up(totals.unionByName(before)), label=f"{run}/{batch_id}")
+
+    updates = usable_loan_updates(feed.where(F.col("changed_at") >= since) if since else feed)
+    versions = _versions(_shares(updates), "unix_micros(changed_at)", "update_id")
+    changes = changes_of_newest(warehouse.read_stream(OPENING_LOANS).unionByName(versions), shards)
+    return start_stream(changes, warehouse, run, book, every)
+
+
+def _shares(loans: DataFrame) -> DataFrame:
+    """What each row adds to its branch: nothing, once it is repaid."""
+    owed = F.when(F.col("outstanding_balance") > 0, F.col("outstanding_balance"))
+    return loans.withColumns({"days_late": F.expr(_LATENESS), "loans": owed.isNotNull().cast("long"), "owed": owed})
+
+
+def _versions(shares: DataFrame, time: str, serial: str) -> DataFrame:
+    value = "to_json(struct(branch_id, days_late, loans, owed))"
+    return shares.select(*named(key="loan_id", time=time, serial=serial, value=value))
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = {name: total(name) for name in _MEASURES} | {"loans": "sum(loans)"}
+    open_branches = totals.groupBy("branch_id").agg(*named(**sums)).where("loans > 0")
+    return open_branches.select("*", *named(ratio_30=ratio("late_30", "balance")))

@@ -1,5 +1,6 @@
 """Each streaming job gets its input in parts, dies in the middle of a micro-batch, and is started again."""
 
+import time
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -14,7 +15,8 @@ from loanloom.streaming import activity, alerts, enrichment, loan_files, portfol
 from loanloom.streaming.runtime import BATCH_COLUMN, LOAD_EVENTS_SCHEMA, LOAN_FEED_SCHEMA, read_feed
 from tests import samples
 from tests.comparison import assert_matches_definition
-from tests.samples import bag, hour, loan, stop_before, write_files
+from tests.plans import executed_steps
+from tests.samples import bag, hour, loan, stop_before, update, write_files
 
 
 @pytest.fixture
@@ -66,11 +68,29 @@ def test_portfolio_at_risk_follows_each_loans_newest_state(warehouse, book, run_
     assert_matches_definition(warehouse.read(portfolio.BRANCH_TOTALS), "stream_branch_portfolio_at_risk", book.data_dir)
 
 
+def test_a_micro_batch_scans_no_table_of_loans_and_a_new_build_starts_the_portfolio_again(spark, warehouse, tmp_path):
+    def run(updates: list[dict], balances: dict[str, str], **start: object) -> tuple:
+        pq.write_table(samples.table("loan_updates", updates), folder / f"{len(list(folder.iterdir()))}.parquet")
+        facts = samples.facts_of(spark, [loan(key, outstanding_balance=owed) for key, owed in balances.items()])
+        feed = read_feed(spark, str(folder), LOAN_FEED_SCHEMA)
+        portfolio.track_portfolio_at_risk(warehouse, feed, facts, **start).awaitTermination()
+        return tuple(warehouse.read(portfolio.BRANCH_TOTALS).select("loans", "balance").first())
+
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    assert run([update(loan("L1", outstanding_balance="1"), 1, changed=1)], {"L1": "10", "L2": "20"}) == (2, 21)
+    with executed_steps(spark) as steps:
+        assert run([update(loan("L2", outstanding_balance="2"), 2, changed=9)], {}) == (2, 3)
+    scans = [step.description for step in steps if step.name.startswith("Scan parquet") and "/live/" in step.description]
+    assert all("branch_portfolio_at_risk" in scan or "ReadSchema: struct<>" in scan for scan in scans)
+    assert run([], {"L1": "100", "L2": "200", "L3": "300"}, build="second", since=hour(5)) == (3, 402)
+
+
 def test_late_updates_add_and_withdraw_alerts(warehouse, book, run_with_a_crash):
     def start(feed):
         return alerts.alert_on_default_transitions(warehouse, feed, book.facts)
 
-    run_with_a_crash(start, "_declare", alerts.ALERTS)
+    run_with_a_crash(start, "commit", alerts.ALERTS)
     assert_matches_definition(warehouse.read(alerts.ALERTS), "stream_default_transitions", book.data_dir)
 
 
@@ -87,12 +107,29 @@ def test_each_landed_file_is_ingested_once(warehouse, tmp_path):
     assert rejected == {("d2/fact_db/a.csv", "cut off"): 1}
 
 
-def test_files_with_awkward_names_are_ingested_once_across_restarts(warehouse, tmp_path):
-    paths = [f"d1/fact_db/{name}.csv" for name in ("_hidden", "_a=b", ".dot", "é", "x[1]%20")]
-    landing = write_files(tmp_path / "landing", dict.fromkeys(paths, "loan_id\nL1\n"))
-    for _ in range(2):
-        loan_files.ingest_loan_files(warehouse, landing).awaitTermination()
-    assert bag(warehouse.read(loan_files.DELIVERED_LOANS), "path") == {(path,): 1 for path in paths}
+def test_files_of_any_name_arrive_while_the_stream_runs_and_no_restart_changes_their_rows(warehouse, tmp_path):
+    def stored() -> dict:
+        return bag(warehouse.read(loan_files.DELIVERED_LOANS), "path")
+
+    def wait_for_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while sum(progress.numInputRows > 0 for progress in running.recentProgress) < count:
+            assert not running.awaitTermination(0.2) and time.monotonic() < deadline
+
+    paths = [f"d1/fact_db/{name}.csv" for name in ("_a=b", ".dot", "é", "x[1]%20", "plain")]
+    landing = write_files(tmp_path / "landing", dict.fromkeys([*paths, "d1/fact_db/unfinished"], "loan_id\nL1\n"))
+    running = loan_files.ingest_loan_files(warehouse, landing, every="200 milliseconds")
+    try:
+        wait_for_batches(1)
+        Path(landing, "d1/fact_db/unfinished").rename(Path(landing, "d1/fact_db/_late.csv"))
+        wait_for_batches(2)
+    finally:
+        running.stop()
+    expected = {(path,): 1 for path in [*paths, "d1/fact_db/_late.csv"]}
+    assert stored() == expected
+    write_files(Path(landing), dict.fromkeys([*paths, "d2/fact_db/empty.csv"], ""))
+    loan_files.ingest_loan_files(warehouse, landing).awaitTermination()
+    assert stored() == expected
 
 
 def test_only_a_newly_ready_load_causes_a_rebuild(spark, warehouse, tmp_path, monkeypatch):
@@ -120,7 +157,14 @@ def test_only_a_newly_ready_load_causes_a_rebuild(spark, warehouse, tmp_path, mo
     assert watch(("location", 5)) == (2, [(5, 7)])
 
 
-def test_the_load_job_sets_off_the_build_through_its_own_log(warehouse, tmp_path):
-    load_staging(warehouse, f"{write_files(tmp_path, samples.delivery_files('d1', [loan('L1'), loan('L2')]))}/d1")
-    refresh.refresh_on_load(warehouse, run_date=date(2025, 11, 30)).awaitTermination()
-    assert bag(warehouse.read(refresh.SERVED_LOADS), "load_id", "mart_rows") == {("d1", 2): 1}
+def test_every_real_reload_sets_off_a_build_through_the_load_log_and_no_other_does(warehouse, tmp_path):
+    def night() -> tuple:
+        load_staging(warehouse, str(tmp_path / "d1"))
+        refresh.refresh_on_load(warehouse, run_date=date(2025, 11, 30)).awaitTermination()
+        return warehouse.read(MART_TABLE).first().disbursed_amt, warehouse.info(MART_TABLE).version
+
+    write_files(tmp_path, samples.delivery_files("d1", [loan("L1", loan_amount="100")]))
+    assert night() == night() == (100, 0)
+    write_files(tmp_path, samples.delivery_files("d1", [loan("L1", loan_amount="999")]))
+    assert night() == (999, 1)
+    assert bag(warehouse.read(refresh.SERVED_LOADS), "load_id", "mart_rows") == {("d1", 1): 2}
