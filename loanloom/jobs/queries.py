@@ -1,24 +1,32 @@
 """Each job run once, into a new scratch warehouse, over the exports in `data_dir`."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.entities import BRANCHES, CUSTOMERS, ENTITIES, LOANS, Entity
+from loanloom.functions.expressions import named, total
 from loanloom.jobs import build, database_load, load, merge, nightly, typed_load
-from loanloom.operators.lineage import checkpoint
-from loanloom.operators.relational import project_rename, union_by_name
+from loanloom.operators.lineage import checkpoint, materialize
+from loanloom.operators.relational import project_rename, small_frame, union_by_name
 from loanloom.plans.book import Book
+from loanloom.plans.datasets import INFERENCE_TABLE, TESTING_TABLE, TRAINING_TABLE
 from loanloom.plans.mart import MART_TABLE
 from loanloom.plans.star import FACT_COLUMNS, FACT_TABLE
 from loanloom.plans.updates import arrival_batches, unversioned
-from loanloom.sources.archive import restore_landing, restore_newest_delivery
+from loanloom.sources.archive import replay_deliveries, restore_landing, restore_newest_delivery
 from loanloom.sources.database import SETTING_PREFIX, Database
 from loanloom.sources.exports import EXPORT_DATE, read_export
 from loanloom.sources.warehouse import Warehouse
 
 REBUILD_DATES = (date(2025, 3, 31), date(2025, 8, 31), date(2026, 4, 1))
+# The run dates of two refreshes, and the moment of arrival that parts their batches.
+REFRESH_DATES = (date(2026, 1, 1), date(2026, 4, 1))
+SECOND_BATCH_FROM = datetime(2026, 1, 1, tzinfo=UTC)
+
+_FEEDS = ("loan_updates", "customer_updates")
+_DATA_SETS = {"training": TRAINING_TABLE, "testing": TESTING_TABLE, "inference": INFERENCE_TABLE}
 
 
 def ingest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +62,23 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the full exports into the session's database, or an embedded one, and size up what is read back."""
-    configured = spark.conf.get(f"{SETTING_PREFIX}url", None)
-    database = Database.from_settings(spark) if configured else Database.embedded(spark)
     tables = {entity.name: read_export(spark, data_dir, entity.export) for entity in ENTITIES}
-    return database_load.load_database(spark, tables, database)
+    return database_load.load_database(spark, tables, _database(spark))
+
+
+def database_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all ten tables in a database from each delivery in turn, and return the totals of their columns."""
+    database, stored = _database(spark), {}
+    for _, root in replay_deliveries(spark, data_dir):
+        stored |= database_load.refresh_database(spark, root, database, EXPORT_DATE)
+    shown = {entity.staging_table: (*entity.columns, "filename") for entity in ENTITIES}
+    shown |= {table: ("*",) for layer in build.LAYERS.values() for table in layer}
+    tables = {table: rows.select(*shown[table]) for table, rows in stored.items() if table in shown}
+    return database_load.column_totals(spark, tables)
+
+
+def _database(spark: SparkSession) -> Database:
+    return Database.from_settings(spark) if spark.conf.get(f"{SETTING_PREFIX}url", None) else Database.embedded(spark)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +102,33 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.nightly_refresh(Warehouse.scratch(spark), restore_landing(spark, data_dir), EXPORT_DATE)[MART_TABLE]
 
 
+def reload_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite one folder with each delivery in turn, run the night twice on it, and return what each run left."""
+    warehouse, runs = Warehouse.scratch(spark), []
+    for delivery, root in replay_deliveries(spark, data_dir):
+        for attempt in (1, 2):
+            outcome = nightly.reload_in_place(warehouse, root, EXPORT_DATE)
+            runs.append((delivery, attempt, outcome, *_stored_totals(warehouse)))
+    schema = """delivery string, attempt int, outcome string, staged_loans long, mart_rows long,
+        mart_balance decimal(22, 2), mart_defaults long, training_rows long, testing_rows long, inference_rows long"""
+    return small_frame(spark, runs, schema)
+
+
+def _stored_totals(warehouse: Warehouse) -> tuple:
+    tables = (LOANS.staging_table, MART_TABLE, *_DATA_SETS.values())
+    staged, mart, *data_sets = (f"count_if(source = '{table}')" for table in tables)
+    measures = [staged, mart, total("outstanding_bal"), "count_if(default_status = 1)", *data_sets]
+    if not warehouse.exists(MART_TABLE):
+        return (0,) * len(measures)
+    summed = {MART_TABLE: ("outstanding_bal", "default_status")}
+    rows = (warehouse.read(table).select(*summed.get(table, ()), *named(source=f"'{table}'")) for table in tables)
+    return union_by_name(rows).selectExpr(*measures).first()
+
+
 def upsert_fact_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts, merge the loan feed into them batch by batch, and return them with the winning update's id."""
     book, warehouse = Book(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.replace(FACT_TABLE, unversioned(book.facts))
+    warehouse.replace(FACT_TABLE, unversioned(book.facts), build.LAYOUTS[FACT_TABLE])
     for batch in arrival_batches(book.export("loan_updates")):
         merge.merge_loan_updates(warehouse, batch)
     return project_rename(warehouse.read(FACT_TABLE), [*FACT_COLUMNS, "update_id"])
@@ -95,8 +139,23 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = staged_warehouse(spark, data_dir)
     build.build_warehouse(warehouse, layers=["transformed"])
     build.build_mart(warehouse)
-    feeds = (read_export(spark, data_dir, feed) for feed in ("loan_updates", "customer_updates"))
-    return merge.refresh_mart(warehouse, *feeds)
+    return merge.refresh_mart(warehouse, *(read_export(spark, data_dir, feed) for feed in _FEEDS))
+
+
+def refresh_model_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, merge both feeds in two batches, and return the three data sets as they are after each."""
+    warehouse, snapshots = staged_warehouse(spark, data_dir), []
+    build.build_warehouse(warehouse, EXPORT_DATE)
+    early = F.col("received_at") < SECOND_BATCH_FROM
+    for run_date, arrived in zip(REFRESH_DATES, (early, ~early)):
+        loans, customers = (read_export(spark, data_dir, feed).where(arrived) for feed in _FEEDS)
+        merge.refresh_mart(warehouse, loans, customers, run_date)
+        stored = (
+            warehouse.read(table).select(F.lit(run_date).alias("run_date"), F.lit(name).alias("dataset"), "*")
+            for name, table in _DATA_SETS.items()
+        )
+        snapshots.append(materialize(union_by_name(stored)))
+    return union_by_name(snapshots)
 
 
 def staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

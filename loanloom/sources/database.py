@@ -1,10 +1,12 @@
 """Tables in a relational database, through JDBC."""
 
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.operators.lineage import temporary_folder
 from loanloom.session import on_one_machine
@@ -12,9 +14,10 @@ from loanloom.session import on_one_machine
 SETTING_PREFIX = "spark.loanloom.database."
 BATCH_SIZE = 10_000
 
-# Every written row gets a slice number, by which the table is read back over several connections.
-_SLICE_COLUMN = "load_slice"
-_SLICES = 1024
+# So many keys are drawn for each range in which a table is read back.
+_KEYS_PER_RANGE = 32
+_LONGEST_BOUND = 64
+_DIALECTS = "org.apache.spark.sql.jdbc.JdbcDialects"
 
 
 @dataclass(frozen=True)
@@ -57,33 +60,62 @@ class Database:
 
 def create_schema(spark: SparkSession, database: Database, schema: str) -> None:
     """Create the schema unless the database has it already. This is also the first use of the connection."""
-    # A session of its own keeps the connection out of the caller's settings.
-    session = spark.newSession()
-    catalog = "spark.sql.catalog.target"
-    session.conf.set(catalog, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
-    for name, value in {"url": database.url, **database.properties}.items():
-        session.conf.set(f"{catalog}.{name}", value)
-    # The catalog quotes the name, so it must be spelled the way this database stores unquoted names.
-    existing = [row[0] for row in session.sql("SHOW SCHEMAS IN target").collect()]
-    if schema.lower() not in map(str.lower, existing):
-        upper_case = bool(existing) and all(name.isupper() for name in existing)
-        session.sql(f"CREATE SCHEMA target.{schema.upper() if upper_case else schema}")
+    session, spelled = _catalog(spark, database)
+    session.sql(f"CREATE SCHEMA IF NOT EXISTS target.{spelled(schema)}")
 
 
 def write_jdbc(rows: DataFrame, database: Database, table: str, batch_size: int = BATCH_SIZE) -> None:
-    """Replace the table by `rows`, sent in batches of `batch_size`."""
-    sliced = rows.selectExpr("*", f"CAST(monotonically_increasing_id() % {_SLICES} AS INT) AS {_SLICE_COLUMN}")
-    writer = sliced.write.options(batchsize=batch_size, numPartitions=database.connections)
+    """Replace the table's rows by `rows`, sent in batches of `batch_size`.
+
+    A table that exists is truncated, never dropped, so its indexes, grants and views stay. It gains the columns that it
+    lacks, and those that `rows` lack are null.
+    """
+    _add_columns(rows, database, table)
+    writer = rows.write.options(batchsize=batch_size, numPartitions=database.connections, truncate=True)
     writer.jdbc(database.url, table, mode="overwrite", properties=dict(database.properties))
 
 
 def read_jdbc(spark: SparkSession, database: Database, table: str, parts: Sequence[str] = ()) -> DataFrame:
-    """Read a table over several connections.
-
-    A table that `write_jdbc` wrote divides itself. Any other needs `parts`: conditions, in the database's own SQL, of
-    which every row meets exactly one.
-    """
+    """Read a table, over one connection for each of `parts`: conditions of which every row meets exactly one."""
     reader = spark.read.options(fetchsize=BATCH_SIZE, **database.properties)
-    if parts:
-        return reader.jdbc(database.url, table, predicates=list(parts))
-    return reader.jdbc(database.url, table, _SLICE_COLUMN, 0, _SLICES, database.connections).drop(_SLICE_COLUMN)
+    return reader.jdbc(database.url, table, predicates=list(parts) or None)
+
+
+def key_ranges(rows: DataFrame, key: str, database: Database) -> list[str]:
+    """`parts` that cut a table like `rows` into even ranges of a text column, so that an index on it can serve them."""
+    keys = rows.select(F.left(F.col(key).cast("string"), F.lit(_LONGEST_BOUND)).alias("bound")).dropna()
+    drawn = keys.orderBy(F.xxhash64("bound")).take(_KEYS_PER_RANGE * database.connections)
+    # Only keys that need no escaping in any database's SQL become bounds.
+    plain = sorted({bound for (bound,) in drawn if re.fullmatch(r"[\w-]+", bound, re.ASCII)})
+    bounds = plain[_KEYS_PER_RANGE::_KEYS_PER_RANGE]
+    if not bounds or dict(rows.dtypes)[key] != "string":
+        return []
+    column = getattr(rows.sparkSession._jvm, _DIALECTS).get(database.url).quoteIdentifier(key)
+    # Derby stores text as large objects, which it cannot compare.
+    value = f"CAST({column} AS VARCHAR({_LONGEST_BOUND}))" if database.url.startswith("jdbc:derby:") else column
+    # A range names all bounds below it, so the ranges stay disjoint even where the database sorts text differently.
+    reached = [f"{value} >= '{bound}'" for bound in bounds]
+    inner = [" AND ".join([*reached[:number], f"{value} < '{bound}'"]) for number, bound in enumerate(bounds)]
+    return [f"({inner[0]} OR {column} IS NULL)", *inner[1:], " AND ".join(reached)]
+
+
+def _add_columns(rows: DataFrame, database: Database, table: str) -> None:
+    session, spelled = _catalog(rows.sparkSession, database)
+    name = f"target.{spelled(table)}"
+    if session.catalog.tableExists(name):
+        present = {column.lower() for column in session.table(name).columns}
+        for column, column_type in rows.dtypes:
+            if column.lower() not in present:
+                session.sql(f"ALTER TABLE {name} ADD COLUMN `{column}` {column_type}")
+
+
+def _catalog(spark: SparkSession, database: Database) -> tuple[SparkSession, Callable[[str], str]]:
+    """A session with the database as its catalog `target`, and how that database spells names that are not quoted."""
+    # A session of its own keeps the connection out of the caller's settings.
+    session = spark.newSession()
+    catalog = "spark.sql.catalog.target"
+    session.conf.set(catalog, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    for name, value in {"url": database.url, **database.properties}.items():
+        session.conf.set(f"{catalog}.{name}", value)
+    existing = [row[0] for row in session.sql("SHOW SCHEMAS IN target").collect()]
+    return session, str.upper if existing and all(name.isupper() for name in existing) else str

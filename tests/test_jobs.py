@@ -1,26 +1,31 @@
 """What the batch jobs leave behind when they run twice, fail, or are stopped and started again."""
 
 import logging
+import re
 from datetime import date
 
 import pytest
 
-from loanloom.entities import CUSTOMERS, LOANS
+from loanloom.entities import CUSTOMERS, ENTITIES, LOANS
+from loanloom.jobs import queries
 from loanloom.jobs.build import LAYERS, build_warehouse, stage_exports
-from loanloom.jobs.database_load import load_database
-from loanloom.jobs.load import LOAD_LOG, load_delivery, load_staging
+from loanloom.jobs.database_load import column_totals, load_database, refresh_database
+from loanloom.jobs.load import LOAD_LOG, load_all_deliveries, load_delivery, load_staging
 from loanloom.jobs.merge import UNUSABLE_LOAN_UPDATES, merge_loan_updates, refresh_mart
-from loanloom.jobs.nightly import nightly_refresh
+from loanloom.jobs.nightly import nightly_refresh, reload_in_place
 from loanloom.jobs.typed_load import infer_csv_types
 from loanloom.operators.relational import MissingColumnsError, small_frame
 from loanloom.plans.cleaning import UncastableValueError
-from loanloom.plans.datasets import TRAINING_TABLE
+from loanloom.plans.datasets import TESTING_TABLE, TRAINING_TABLE
 from loanloom.plans.mart import MART_TABLE, MONTH_RANK
 from loanloom.plans.star import FACT_TABLE
-from loanloom.sources.database import Database, read_jdbc
+from loanloom.sources.database import Database, key_ranges, read_jdbc
 from loanloom.sources.deliveries import open_delivery
 from loanloom.sources.files import StoredFile
+from loanloom.sources.warehouse import Warehouse
 from tests import samples
+from tests.comparison import defined_table
+from tests.plans import executed_steps
 from tests.samples import bag, branch, customer, delivery_files, frame, loan, stop_before, update, write_files
 
 RUN_DATE = date(2025, 11, 30)
@@ -56,13 +61,40 @@ def test_a_file_that_cannot_be_read_leaves_all_of_staging_alone(spark, warehouse
     assert warehouse.tables() == []
 
 
+def test_a_write_that_fails_leaves_all_three_staging_tables_as_they_were(warehouse, tmp_path):
+    landing = write_files(tmp_path / "landing", delivery_files("d1", [loan("L1")]) | delivery_files("d2", [loan("L2")]))
+    load_staging(warehouse, f"{landing}/d1")
+    with stop_before(warehouse, "prepare", CUSTOMERS.rejects_table):
+        load_staging(warehouse, f"{landing}/d2")
+    assert [bag(warehouse.read(entity.staging_table), "_load_id") for entity in ENTITIES] == [{("d1",): 1}] * 3
+    for _ in range(2):
+        load_all_deliveries(warehouse, landing)
+    assert bag(warehouse.read(LOAD_LOG), "load_id") == {("d1",): 3, ("d2",): 3}
+    load_staging(warehouse, f"{landing}/d1")
+    assert bag(warehouse.read(LOANS.staging_table), "loan_id") == {("L1",): 1}
+    assert bag(warehouse.read(LOAD_LOG), "load_id") == {("d1",): 6, ("d2",): 3}
+
+
+def test_one_folder_is_rebuilt_after_a_change_of_values_or_a_stop_and_otherwise_not(warehouse, tmp_path):
+    def night() -> tuple:
+        outcome = reload_in_place(warehouse, str(tmp_path / "export"), RUN_DATE)
+        return outcome, warehouse.read(MART_TABLE).first().disbursed_amt, warehouse.read(LOAD_LOG).count()
+
+    write_files(tmp_path, delivery_files("export", [loan("L1", loan_amount="100")]))
+    assert [night(), night()] == [("rebuilt", 100, 3), ("unchanged", 100, 3)]
+    write_files(tmp_path, delivery_files("export", [loan("L1", loan_amount="999")]))
+    with stop_before(warehouse, "commit", TESTING_TABLE):
+        night()
+    assert [night(), night()] == [("rebuilt", 999, 6), ("unchanged", 999, 6)]
+
+
 def test_a_night_that_is_stopped_in_the_load_and_in_the_build_ends_the_same(warehouse, tmp_path):
     files = delivery_files("d1", [loan("OLD")]) | delivery_files("d2", [loan("L1")])
     landing = write_files(tmp_path / "landing", files)
-    with stop_before(warehouse, "replace", CUSTOMERS.staging_table):
+    with stop_before(warehouse, "commit", CUSTOMERS.staging_table):
         nightly_refresh(warehouse, landing, RUN_DATE)
     assert not warehouse.exists(LOAD_LOG) and not warehouse.exists(FACT_TABLE)
-    with stop_before(warehouse, "replace", MART_TABLE):
+    with stop_before(warehouse, "commit", MART_TABLE):
         nightly_refresh(warehouse, landing, RUN_DATE)
     tables = nightly_refresh(warehouse, landing, RUN_DATE)
     assert [rows.count() for rows in tables.values()] == [1, 1, 1, 1, 1, 0, 0]
@@ -108,18 +140,43 @@ def test_an_older_update_never_overwrites_a_newer_one_and_replays_change_nothing
     assert bag(warehouse.read(UNUSABLE_LOAN_UPDATES), "update_id", "reason") == {(2, "no_changed_at"): 1}
 
 
-def test_a_stopped_mart_refresh_is_completed_by_running_it_again(spark, warehouse, tmp_path):
-    months = {"LEAVES": "01", "ENTERS": "02", "UNTOUCHED": "03"}
-    loans = {name: loan(name, disbursement_date=f"2024-{month}-01") for name, month in months.items()}
-    stage(warehouse, tmp_path, [loans["LEAVES"], loans["ENTERS"] | {"customer_id": "C2"}, loans["UNTOUCHED"]])
-    build_warehouse(warehouse, RUN_DATE)
+@pytest.mark.parametrize("stopped_at", [MART_TABLE, TRAINING_TABLE])
+def test_a_stopped_refresh_is_completed_by_the_next_one_whatever_its_batch(spark, warehouse, tmp_path, stopped_at):
+    days = {"LEAVES": "2024-01-01", "ENTERS": "2024-02-01", "UNTOUCHED": "2024-03-01", "RIPENS": "2025-07-01"}
+    loans = {name: loan(name, disbursement_date=day) for name, day in days.items()}
+    stage(warehouse, tmp_path, (loans | {"ENTERS": loans["ENTERS"] | {"customer_id": "C2"}}).values())
+    assert bag(build_warehouse(warehouse, RUN_DATE)[MART_TABLE], MONTH_RANK) == {(1,): 1, (2,): 1, (3,): 1}
     changes = [loans["LEAVES"] | {"branch_id": "B9"}, loan("NEW", disbursement_date="2023-01-01")]
     loan_batch = frame(spark, "loan_updates", [update(row, number, changed=1) for number, row in enumerate(changes)])
     customer_batch = frame(spark, "customer_updates", [update(customer("C2"), 1, changed=1)])
-    with stop_before(warehouse, "read", MART_TABLE):
-        refresh_mart(warehouse, loan_batch, customer_batch)
-    mart = refresh_mart(warehouse, loan_batch, customer_batch)
-    assert bag(mart, "loan_id", MONTH_RANK) == {("NEW", 1): 1, ("ENTERS", 2): 1, ("UNTOUCHED", 3): 1}
+    later = date(2026, 1, 1)
+    with stop_before(warehouse, "commit", stopped_at):
+        refresh_mart(warehouse, loan_batch, customer_batch, later)
+    mart = refresh_mart(warehouse, loan_batch.where("update_id = 1"), customer_batch.limit(0), later)
+    assert dict(mart.select("loan_id", MONTH_RANK).collect()) == {"NEW": 1, "ENTERS": 2, "UNTOUCHED": 3, "RIPENS": 4}
+    assert bag(warehouse.read(TESTING_TABLE), "loan_id") == {("RIPENS",): 1}
+    merged = {table: bag(warehouse.read(table)) for table in LAYERS["analytics"]}
+    assert merged == {table: bag(rows) for table, rows in build_warehouse(warehouse, later, ["analytics"]).items()}
+
+
+def test_large_tables_are_joined_once_cut_by_partition_and_merged_without_a_shuffle(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path / "warehouse"), publish=False)
+    stage(warehouse, tmp_path, [loan("L1"), loan("L2", disbursement_date="2025-11-05")])
+    with executed_steps(cluster_like) as steps:
+        tables = build_warehouse(warehouse, RUN_DATE)
+    assert sum("Join" in step.name and "customer_id" in step.description for step in steps) == 1
+    assert sum(bool(re.search(r"PartitionFilters: \[[^]]*disbursement_month", step.description)) for step in steps) == 3
+
+    files = files_of(warehouse, tables)
+    loan_batch = frame(cluster_like, "loan_updates", [update(loan("L1", loan_amount="7"), 1, changed=1)])
+    customer_batch = frame(cluster_like, "customer_updates", [update(customer("C1", gender="male"), 1, changed=1)])
+    with executed_steps(cluster_like) as steps:
+        refresh_mart(warehouse, loan_batch, customer_batch, RUN_DATE)
+        assert bag(warehouse.read(TRAINING_TABLE), "disbursed_amt", "gender") == {(7, "Male"): 1}
+    of_base = r"/(fact_tables|customers|analytics|ml_training)/a\]"
+    scans = [step for step in steps if re.search(of_base, step.description)]
+    assert len(scans) > 5 and not [scan for scan in scans if scan.reaches_a_shuffle_before_a_join()]
+    assert files < files_of(warehouse, tables)
 
 
 def test_a_database_load_fails_at_once_without_a_connection(spark):
@@ -140,3 +197,38 @@ def test_a_database_load_replaces_earlier_rows_keeps_every_value_and_hides_the_c
     assert bag(sizes) == {("loans", "note", 7, 6, 50_007, 50_000): 1}
     assert "staging.loans" in caplog.text
     assert not any(secret in caplog.text + repr(database) for secret in ("made-up-secret", "jdbc:"))
+
+
+def test_a_database_table_is_read_back_in_disjoint_ranges_of_its_key(spark):
+    database = Database.embedded(spark)
+    rows = spark.range(400).selectExpr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 'it\\'s' ELSE 'L' || id END AS loan_id")
+    load_database(spark, {"loans": rows}, database)
+    stored = read_jdbc(spark, database, "staging.loans", key_ranges(rows, "loan_id", database))
+    assert bag(stored) == bag(rows) and stored.rdd.getNumPartitions() == database.connections
+
+
+def test_a_warehouse_in_a_database_keeps_what_users_built_on_it_and_gains_new_columns(spark, tmp_path):
+    database = Database.embedded(spark)
+    files = delivery_files("d1", [loan("OLD")]) | delivery_files("d2", [loan("L1", loan_amount="12.5")])
+    landing = write_files(tmp_path, files | {"d2/fact_db/b.csv": "Loan ID,Note\nL2,new\n", "d3/fact_db/a.csv": "a\n1\n"})
+    refresh_database(spark, f"{landing}/d1", database, RUN_DATE)
+    # Derby refuses to drop a table that a view depends on.
+    statement = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
+    statement.execute('CREATE VIEW lent AS SELECT "loan_id", "disbursement_date", "disbursed_amt" FROM analytics.analytics')
+    statement.execute('CREATE VIEW staged AS SELECT "loan_id" FROM staging.loans')
+    tables = refresh_database(spark, f"{landing}/d2", database, RUN_DATE)
+    assert refresh_database(spark, f"{landing}/d3", database, RUN_DATE) == {}
+    assert bag(read_jdbc(spark, database, "lent")) == {("L1", date(2024, 1, 15), 12.5): 1}
+    assert bag(tables[LOANS.staging_table], "loan_id", "note") == {("L1", None): 1, ("L2", "new"): 1}
+    assert set(tables[LOANS.staging_table].columns) == {*LOANS.columns, "note", "filename", "_load_id"}
+    totals = column_totals(spark, {TESTING_TABLE: tables[TESTING_TABLE].select("disbursed_amt")})
+    assert bag(totals) == {(TESTING_TABLE, "disbursed_amt", 0, 0, 0, None): 1}
+
+
+def test_the_mart_in_the_database_has_the_totals_of_the_last_complete_night(spark, small_book):
+    totals = {row[:2]: row[2:] for row in queries.database_warehouse(spark, small_book).collect()}
+    assert len({table for table, _ in totals}) == 10
+    for name, values in defined_table("nightly_refresh", small_book).to_pydict().items():
+        filled = [value for value in values if value is not None]
+        total = None if isinstance(filled[0], str | date) else sum(filled)
+        assert totals[MART_TABLE, name] == (len(values), len(filled), len(set(filled)), total)
