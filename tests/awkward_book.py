@@ -65,6 +65,7 @@ def write_awkward_book(folder: Path, seed: int = 1) -> str:
         loan_updates=_feed(draw, LOANS, 90),
         customer_updates=_feed(draw, CUSTOMERS, 50),
         load_events=_load_log(draw),
+        loan_payments=_ledger(draw),
     )
 
 
@@ -95,6 +96,22 @@ def _load_log(draw: Random) -> list[dict]:
     return events + events[:10]
 
 
+def _ledger(draw: Random) -> list[dict]:
+    entries = [
+        {
+            "payment_id": number,
+            "reverses_id": draw.randrange(700) if number % 9 == 0 else None,
+            "loan_id": draw.choice([*CHOICES["loan_id"], *["POOLED"] * 10]),
+            "entry_type": draw.choice(["repayment", " Repayment "] * 3 + ["recovery", "WRITE_OFF", "reversal", None]),
+            "paid_on": draw.choice([*_DATES, *map(str, _EXTRACT_DATES * 2), "1900-01-01", "2099-12-31", *_BAD_DATES]),
+            "amount": draw.choice(CHOICES["loan_amount"]),
+            "principal": draw.choice(CHOICES["loan_amount"]),
+        }
+        for number in range(600)
+    ]
+    return entries + entries[:60]
+
+
 def _landing(draw: Random) -> list[dict]:
     files = {
         f"{delivery}/{entity.folder}/{name}": _drifted_csv(draw, entity)

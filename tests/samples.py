@@ -5,7 +5,7 @@ import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +14,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.entities import BRANCHES, CUSTOMERS, LOANS, Entity
+from loanloom.history import positions
+from loanloom.payments.ledger import LEDGER_COLUMNS
 from loanloom.plans import cleaning, star
 
 
@@ -31,6 +33,7 @@ SCHEMAS = {
     "loan_updates": [*_MESSAGE, *_text(LOANS.columns)],
     "customer_updates": [*_MESSAGE, *_text(CUSTOMERS.columns)],
     "load_events": _EVENT,
+    "loan_payments": [("payment_id", pa.int64()), ("reverses_id", pa.int64()), *_text(LEDGER_COLUMNS[2:])],
 }
 
 
@@ -50,6 +53,14 @@ def branch(branch_id: str | None, **values: object) -> dict:
     return dict(zip(BRANCHES.columns, (branch_id, *usual)), filename="branches.csv") | values
 
 
+def extract(loan_id: str, day: str, **values: object) -> dict:
+    return loan(loan_id, **values) | {"extract_date": date.fromisoformat(day)}
+
+
+def payment(payment_id: int, loan_id: str | None, paid_on: str | None, amount: str | None, **values: object) -> dict:
+    return dict(zip(LEDGER_COLUMNS, (payment_id, None, loan_id, "repayment", paid_on, amount, amount))) | values
+
+
 def hour(number: float) -> datetime:
     return datetime(2025, 12, 1, tzinfo=UTC) + timedelta(hours=number)
 
@@ -79,8 +90,12 @@ def branches_of(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
     return star.dim_location(cleaning.src_location(frame(spark, "raw_branches", rows)))
 
 
+def positions_of(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
+    return positions.positions_of(frame(spark, "loan_extracts", rows))
+
+
 def write_exports(folder: Path, **tables: Sequence[dict]) -> str:
-    """Write all eight exports into `folder`; those not given are empty."""
+    """Write all nine exports into `folder`; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(table(name, tables.get(name, [])), folder / f"{name}.parquet")

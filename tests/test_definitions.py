@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from loanloom.definitions import defined_names
 from tests.comparison import assert_matches_definition
 
-PACKAGES = ("jobs", "streaming", "history", "scoring", "reports", "quality", "plans")
+PACKAGES = ("jobs", "streaming", "payments", "history", "scoring", "reports", "quality", "plans")
 QUERIES: dict[str, Callable] = {
     name: query
     for package in PACKAGES
@@ -22,7 +22,14 @@ QUERIES: dict[str, Callable] = {
     if name in defined_names() and query.__module__.endswith(".queries")
 }
 SESSIONS = {"awkward_book": "cluster_like", "small_book": "spark", "empty_book": "spark"}
-BOOKS = ["small_book", *(pytest.param(book, marks=pytest.mark.exhaustive) for book in ("awkward_book", "empty_book"))]
+# These also take the paths of large tables by default. All others do, on awkward rows, in the exhaustive run.
+ALWAYS_LARGE = {"analytics_mart", "upsert_fact_loans", "refresh_model_datasets", "customer_history", "pricing_outliers"}
+CASES = [
+    pytest.param(book, name, marks=() if by_default else pytest.mark.exhaustive)
+    for book in SESSIONS
+    for name in QUERIES
+    for by_default in [book == "small_book" or book == "awkward_book" and name in ALWAYS_LARGE]
+]
 
 
 def compare(session: SparkSession, name: str, data_dir: str) -> None:
@@ -41,7 +48,6 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str]
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("book", BOOKS)
+@pytest.mark.parametrize(("book", "name"), CASES)
 def test_query_matches_its_definition(comparisons, book, name):
     comparisons[book, name].result()
