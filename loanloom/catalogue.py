@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from loanloom.entities import ENTITIES
-from loanloom.history import defaults, movements, positions
+from loanloom.history import defaults, labels, movements, positions
+from loanloom.payments import ledger, losses, reconciliation
 from loanloom.plans import datasets, mart, star
 from loanloom.quality import consistency, keys, values
 from loanloom.reports import borrowers, cash_flows, estimates, identities, lending, pricing, risk
-from loanloom.scoring import anomalies, challenger, coverage, evaluation, features, scorecard, segments
+from loanloom.scoring import anomalies, challenger, coverage, evaluation, features, horizon, scorecard, segments
 from loanloom.sources.warehouse import Warehouse
 
 # The stored table behind each parameter name that the functions below use.
@@ -25,6 +26,7 @@ INPUT_TABLES = {
     "testing": datasets.TESTING_TABLE,
     "inference": datasets.INFERENCE_TABLE,
     "positions": positions.POSITIONS_TABLE,
+    "payments": ledger.PAYMENTS_TABLE,
 }
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -64,13 +66,17 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         movements.delinquency_spells,
         defaults.vintage_curves,
         defaults.time_to_default,
-        defaults.fixed_horizon_labels,
+        labels.fixed_horizon_labels,
         defaults.default_probability_by_bucket,
+        reconciliation.cash_reconciliation,
+        losses.loss_given_default,
+        losses.expected_credit_loss,
         coverage.split_coverage,
         features.feature_information_value,
         features.feature_drift,
         scorecard.default_scorecard_fit,
         scorecard.score_new_loans,
+        horizon.fixed_horizon_scorecard,
         evaluation.default_scorecard_evaluation,
         evaluation.scorecard_gains,
         evaluation.label_leakage,

@@ -1,7 +1,5 @@
 """Shorthand for writing measures as Spark SQL expressions."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,10 +29,3 @@ def total(amount: str, where: str | None = None) -> str:
 def ratio(part: str, whole: str) -> str:
     """`part / whole` in floating point, null if `whole` is zero."""
     return f"try_divide(CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))"
-
-
-def look_up(column: str, numbers: Mapping[str, float], otherwise: float) -> str:
-    """The number that stands for the text in `column`, as a double; `otherwise` for null and for unlisted text."""
-    # In hex, no text from the data can be taken for SQL.
-    entries = ", ".join(f"string(X'{text.encode().hex()}'), {float(number)}D" for text, number in numbers.items())
-    return f"coalesce(map({entries})[{column}], {float(otherwise)}D)" if numbers else f"{float(otherwise)}D"

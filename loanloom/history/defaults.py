@@ -1,7 +1,5 @@
 """How likely loans are to default, and when: vintages, survival curves and chained roll rates."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,8 +12,6 @@ from loanloom.history.movements import bucket_moves
 from loanloom.history.positions import on_calendar
 from loanloom.operators.calendar import levels_from_changes
 
-LABEL_HORIZONS = (6, 12)
-
 # The states of the chain: first those that a loan can leave, then default, then having left the book.
 _STATES = (*BUCKETS, "gone")
 _LIVE_STATES = BUCKETS[:-1]
@@ -79,19 +75,6 @@ def time_to_default(positions: DataFrame) -> DataFrame:
     )
 
 
-def fixed_horizon_labels(positions: DataFrame, horizons: Sequence[int] = LABEL_HORIZONS) -> DataFrame:
-    """For each loan and horizon, whether it defaulted within that many months; null while it is still too young.
-
-    The mart's label says whether a loan is in default today, so older loans have had longer to earn it and cured ones
-    lose it. These labels give every loan the same time, which makes default rates comparable between data sets.
-    """
-    labels = {
-        f"default_within_{months}": f"IF(cohort_age >= {months}, IF(default_age <= {months}, 1, 0), NULL)"
-        for months in horizons
-    }
-    return loan_lives(positions).select("loan_id", *named(cohort_month=month_start("cohort"), **labels))
-
-
 def default_probability_by_bucket(positions: DataFrame) -> DataFrame:
     """The chance of default within 6 months, 12 months and ever, per product and bucket, and what it puts at stake.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.history import customers, defaults, movements, positions
+from loanloom.history import customers, defaults, labels, movements, positions
 from loanloom.plans.book import Book
 from loanloom.plans.updates import arrival_batches, usable_customer_updates
 from loanloom.sources.exports import read_export
@@ -52,7 +52,7 @@ def default_probability_by_bucket(spark: SparkSession, data_dir: str) -> DataFra
 
 def fixed_horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each loan defaulted within its first six and twelve months."""
-    return defaults.fixed_horizon_labels(_positions(spark, data_dir))
+    return labels.fixed_horizon_labels(_positions(spark, data_dir))
 
 
 def extract_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,26 @@ The model is a set of histograms, each of one trait among comparable loans, in t
 score (Goldstein and Dengel, 2012). A trait's surprise is the logarithm of how many times rarer its bin is than the
 commonest one, and a loan's score adds up its surprises. So it takes one counting pass to learn, needs no labels, and
 every score comes with a reason that an auditor can check.
+
+A loan with few peers would always be usual among them. So every histogram is shrunk toward that of the whole book, and
+belonging to a rare product or branch, or naming an id that nobody knows, are traits of their own.
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions.dates import completed_years, month_number
 from loanloom.functions.expressions import named
-from loanloom.operators.joins import lookup_join
-from loanloom.operators.lineage import checkpoint
+from loanloom.operators.joins import join_group_results, lookup_join
+from loanloom.operators.lineage import checkpoint, materialize
 from loanloom.operators.ordered import OrderedGroups, sum_before
 from loanloom.sources.warehouse import Warehouse
 
 USUAL_LOANS_TABLE = "models.usual_loans"
 
+# Every group of peers is joined by this many loans that are spread like the whole book.
+_PRIOR_LOANS = 20
+
 
 def _band(value: str, width: float) -> str:
     return f"floor(({value}) / {width}) * {width}"
@@ -42,6 +49,10 @@ TRAITS = {
     "score_for_product": ("loan_product", _band("credit_score", 100)),
     "product_for_branch": ("branch_id", "nullif(loan_product, '')"),
     "before_branch_opened": ("branch_type", "disbursement_date < opened_date"),
+    "rare_product": ("NULL", "nullif(loan_product, '')"),
+    "rare_branch": ("NULL", "nullif(branch_id, '')"),
+    "unknown_borrower": ("NULL", "IF(customer_id != '', known_customer_id IS NULL, NULL)"),
+    "unknown_branch": ("NULL", "IF(branch_id != '', known_branch_id IS NULL, NULL)"),
 }
 
 _TRAIT_NAMES = f"array{tuple(TRAITS)}"
@@ -52,7 +63,7 @@ _SHOWN = ("loan_id", "customer_id", "branch_id", "loan_product", "loan_amount")
 def unusual_loans(warehouse: Warehouse, facts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """One row per loan id with its `score`, its `unusual_rank` from 1, and its most surprising trait.
 
-    The histograms are stored. A missing value is no surprise, so loans without a known borrower are ranked too.
+    The histograms are stored. A missing value is no surprise, while an id that matches nothing is one.
     """
     profiles = checkpoint(_profiles(facts, customers, branches).select(*_SHOWN, *_trait_columns()))
     cells = ", ".join(f"{number}, {name}.peers, {name}.bin" for number, name in enumerate(TRAITS))
@@ -75,7 +86,8 @@ def _profiles(facts: DataFrame, customers: DataFrame, branches: DataFrame) -> Da
     """One row per loan with its borrower and branch. Repeated ids merge into each column's greatest value."""
 
     def merged(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-        return rows.groupBy(key).agg(*named(**{column: f"max({column})" for column in columns}))
+        greatest = {column: f"max({column})" for column in columns}
+        return rows.groupBy(key).agg(*named(**greatest, **{f"known_{key}": "true"}))
 
     dates = ("disbursement_date", "maturity_date")
     loans = merged(facts, "loan_id", "customer_id", "branch_id", "loan_product", *dates, *_TERMS)
@@ -94,5 +106,15 @@ def _trait_columns() -> list[Column]:
 
 def _histograms(traits: DataFrame) -> DataFrame:
     counted = traits.where("bin IS NOT NULL").groupBy("trait_no", "peers", "bin").agg(*named(loans="count(*)"))
-    surprise = "ln(max(loans) OVER (PARTITION BY trait_no, peers) / loans)"
-    return counted.select("*", *named(trait=f"{_TRAIT_NAMES}[trait_no]", surprise=surprise))
+    counted = materialize(counted)
+    book = counted.groupBy("trait_no", "bin").agg(*named(in_book="sum(loans)"))
+    per_trait = book.groupBy("trait_no").agg(*named(book_loans="sum(in_book)", commonest="max(in_book)"))
+    prior = book.join(F.broadcast(per_trait), "trait_no").select(
+        "trait_no",
+        "bin",
+        *named(prior=f"{_PRIOR_LOANS} * in_book / book_loans", most_prior=f"{_PRIOR_LOANS} * commonest / book_loans"),
+    )
+    shrunk = lookup_join(counted, materialize(prior), ["trait_no", "bin"])
+    tallest = shrunk.groupBy("trait_no", "peers").agg(*named(tallest="max(greatest(loans + prior, most_prior))"))
+    columns = named(trait=f"{_TRAIT_NAMES}[trait_no]", surprise="ln(tallest / (loans + prior))")
+    return join_group_results(shrunk, tallest, ["trait_no", "peers"]).select(*counted.columns, *columns)

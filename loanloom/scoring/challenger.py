@@ -63,15 +63,15 @@ def fit_challenger(training: DataFrame) -> Challenger | None:
     """Choose the depth on a held-out part of `training`, then fit on all of it. None unless both labels occur."""
     held_out = f"pmod(xxhash64(loan_id), 100) < {VALIDATION_PERCENT}"
     additive = fit_scorecards(once_per_model(training, ["true", f"NOT {held_out}"]))
-    on_all, on_part = additive.get(0), additive.get(1)
-    if on_all is None:
+    on_all, on_part = additive.only(0), additive.only(1)
+    if on_all.terms.isEmpty():
         return None
 
     def log_loss(depth: int) -> float:
         scored = _fit(training.where(f"NOT {held_out}"), on_part, depth).score(training.where(held_out))
         return scored.selectExpr("sum(-ln(IF(target_default = 1, score, 1 - score)))").first()[0] or 0.0
 
-    trials = [partial(log_loss, depth) for depth in DEPTHS] if on_part else []
+    trials = [] if on_part.terms.isEmpty() else [partial(log_loss, depth) for depth in DEPTHS]
     _, best_depth = min(zip(run_together(training.sparkSession, trials), DEPTHS), default=(None, DEPTHS[0]))
     return _fit(training, on_all, best_depth)
 
@@ -108,5 +108,6 @@ def _fit(training: DataFrame, additive: Scorecard, depth: int) -> Challenger:
 
 def _with_features(loans: DataFrame, additive: Scorecard) -> DataFrame:
     numbers = (f"coalesce(double({name}), {_MISSING})" for name in (*NUMERIC_FEATURES, "disbursement_month"))
-    features = ", ".join([additive.log_odds(), *numbers, *map(additive.contribution, CATEGORICAL_FEATURES)])
-    return loans.withColumn("features", array_to_vector(F.expr(f"array({features})")))
+    features = ", ".join(["log_odds", *numbers, *(f"parts.{name}" for name in CATEGORICAL_FEATURES)])
+    vector = array_to_vector(F.expr(f"array({features})")).alias("features")
+    return additive.with_log_odds(loans).select(*loans.columns, vector)

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from loanloom.functions.expressions import named
 from loanloom.operators.ordered import OrderedGroups, sum_before
-from loanloom.plans.datasets import OBSERVATION_MONTHS
+from loanloom.plans.datasets import INFERENCE_COLUMNS, OBSERVATION_MONTHS
 from loanloom.scoring.features import tag_datasets
 from loanloom.scoring.scorecard import Scorecard, fit_scorecard, fit_scorecards, once_per_model
 
@@ -76,7 +76,7 @@ def scorecard_gains(training: DataFrame, testing: DataFrame, scorecard: Scorecar
     return deciles.select("*", *named(defaults_caught=f"try_divide({caught})"))
 
 
-def label_leakage(training: DataFrame, inference: DataFrame) -> DataFrame:
+def label_leakage(training: DataFrame) -> DataFrame:
     """How well each numeric column of the training set separates defaults on its own, and whether scoring has it.
 
     A column with a `ks` near 1 gives the label away. A model that learnt from it would test superbly and be useless.
@@ -87,7 +87,7 @@ def label_leakage(training: DataFrame, inference: DataFrame) -> DataFrame:
     cells = ", ".join(f"'{name}', double({name})" for name in numeric)
     values = training.selectExpr("target_default", f"stack({len(numeric)}, {cells}) AS (column_name, value)")
     separation = _score_levels(values, "column_name", "value").groupBy("column_name").agg(*named(auc=_AUC, ks=_KS))
-    return separation.withColumn("in_inference_set", F.col("column_name").isin(inference.columns))
+    return separation.withColumn("in_inference_set", F.col("column_name").isin(*INFERENCE_COLUMNS))
 
 
 def default_model_backtest(
@@ -104,12 +104,9 @@ def default_model_backtest(
         for start in periods
     ]
     scorecards = fit_scorecards(once_per_model(loans, known))
-    log_odds = ", ".join(scorecards.get(model, Scorecard()).log_odds() for model in range(len(periods)))
     starts = ", ".join(f"DATE '{start}'" for start in periods)
-    scored = (
-        once_per_model(loans, within)
-        .where(F.col("model").isin(list(scorecards)))
-        .select("target_default", *named(period_start=f"array({starts})[model]", log_odds=f"array({log_odds})[model]"))
+    scored = scorecards.with_log_odds(once_per_model(loans, within)).select(
+        "target_default", "log_odds", *named(period_start=f"array({starts})[model]")
     )
     sizes = ", ".join(
         f"""struct(

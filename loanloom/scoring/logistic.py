@@ -2,9 +2,12 @@
 
 It reaches the optimum in five or six passes over the data. On the scorecard's collinear indicator terms, MLlib's L-BFGS
 needs over a hundred to come within four digits. Models with disjoint terms are fitted in the same passes.
+
+The Hessian is fetched for the leading terms, and beyond them only its diagonal, so its size stays in proportion to the
+terms. Where there are more, further passes multiply the whole Hessian with a vector until the step is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,12 +19,15 @@ from loanloom.operators.lineage import persisted
 
 # Convergence is quadratic, so what remains after a step this small is about its square.
 _LAST_STEP = 1e-4
-_MOST_PASSES = 100
+_MOST_STEPS = 100
+_LEADING_TERMS = 1024
+
+_Operator = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class _Derivatives:
-    """The objective at one point, its gradient, and the non-zero cells of its Hessian."""
+    """The objective at one point, its gradient, and the fetched cells of its Hessian."""
 
     loss: float
     gradient: np.ndarray
@@ -29,12 +35,21 @@ class _Derivatives:
     columns: np.ndarray
     curvature: np.ndarray
 
+    def solve(self, target: np.ndarray) -> np.ndarray:
+        """The vector that the fetched cells take to `target`."""
+        diagonal = np.bincount(self.rows, self.curvature * (self.rows == self.columns), len(target))
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            return np.bincount(self.rows, self.curvature * vector[self.columns], len(vector))
+
+        return _conjugate_gradients(times, lambda vector: vector / diagonal, target, tolerance=1e-20)
+
 
 def fit_logistic(examples: DataFrame, penalties: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The coefficients that minimise the summed log loss plus `penalties` times their squares.
 
     Each example has a `label` of 0 or 1 and two arrays, of one length in all examples: the positions of its `terms`
-    among the coefficients, and their `values`.
+    among the coefficients, and their `values`. The terms that most examples have should come first.
     """
     with persisted(examples):
         return _descend(examples, penalties, start)
@@ -43,21 +58,21 @@ def fit_logistic(examples: DataFrame, penalties: np.ndarray, start: np.ndarray)
 def _descend(examples: DataFrame, penalties: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Take Newton steps, halving any that makes the objective worse."""
     best, least_loss, step = start, np.inf, np.zeros_like(start)
-    for _ in range(_MOST_PASSES):
+    for _ in range(_MOST_STEPS):
         trial = _derivatives(examples, best + step, penalties)
         if trial.loss > least_loss:
             step = step / 2
         else:
-            best, least_loss, step = best + step, trial.loss, _newton_step(trial)
+            best, least_loss = best + step, trial.loss
+            step = _newton_step(examples, best, penalties, trial)
         if np.abs(step).max() < _LAST_STEP:
             return best + step
-    raise RuntimeError(f"logistic regression did not converge in {_MOST_PASSES} passes")
+    raise RuntimeError(f"logistic regression did not converge in {_MOST_STEPS} steps")
 
 
 def _derivatives(examples: DataFrame, coefficients: np.ndarray, penalties: np.ndarray) -> _Derivatives:
     size = len(coefficients)
-    partial_sums = examples.mapInArrow(partial(_partial_sums, coefficients), "cell long, amount double")
-    cells, amounts = (column.to_numpy() for column in partial_sums.groupBy("cell").sum("amount").toArrow().columns)
+    cells, amounts = _sum_cells(examples, partial(_bordered_hessian, coefficients, _LEADING_TERMS))
     rows, columns = np.divmod(cells, size + 1)
     in_hessian, in_gradient = columns < size, (columns == size) & (rows < size)
     diagonal = np.arange(size)
@@ -70,37 +85,67 @@ def _derivatives(examples: DataFrame, coefficients: np.ndarray, penalties: np.nd
     )
 
 
-def _partial_sums(coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's share of one bordered matrix: the Hessian, the gradient beside it and the loss in the corner."""
-    size = len(coefficients)
-    for batch in batches:
-        labels = batch["label"].to_numpy()
-        terms = batch["terms"].flatten().to_numpy().reshape(len(labels), -1).astype(np.int64)
-        values = batch["values"].flatten().to_numpy().reshape(len(labels), -1)
-        log_odds = (coefficients[terms] * values).sum(axis=1)
-        softplus = np.logaddexp(0, log_odds)
-        chance = np.exp(log_odds - softplus)
-        columns = np.column_stack([terms, np.full(len(labels), size)])
-        factors = np.column_stack([values * (chance * (1 - chance))[:, None], chance - labels])
-        cells = np.append(terms[:, :, None] * (size + 1) + columns[:, None, :], size * (size + 1) + size)
-        amounts = np.append(values[:, :, None] * factors[:, None, :], (softplus - labels * log_odds).sum())
-        sums = pa.table({"cell": cells, "amount": amounts}).group_by("cell", use_threads=False)
-        yield from sums.aggregate([("amount", "sum")]).rename_columns({"amount_sum": "amount"}).to_batches()
-
-
-def _newton_step(at: _Derivatives) -> np.ndarray:
-    """Solve Hessian * step = -gradient by conjugate gradients, which needs only the Hessian's non-zero cells."""
-    size = len(at.gradient)
-    scale = np.bincount(at.rows, at.curvature * (at.rows == at.columns), size)
-    step, residual = np.zeros(size), -at.gradient
-    direction = residual / scale
+def _newton_step(examples: DataFrame, coefficients: np.ndarray, penalties: np.ndarray, at: _Derivatives) -> np.ndarray:
+    """Solve Hessian * step = -gradient."""
+    if len(coefficients) <= _LEADING_TERMS:
+        return at.solve(-at.gradient)
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        cells, amounts = _sum_cells(examples, partial(_hessian_times, coefficients, vector))
+        return np.bincount(cells, amounts, len(vector)) + 2 * penalties * vector
+
+    return _conjugate_gradients(times, at.solve, -at.gradient, tolerance=1e-6)
+
+
+def _conjugate_gradients(times: _Operator, roughly_undo: _Operator, target: np.ndarray, tolerance: float) -> np.ndarray:
+    solution, residual = np.zeros(len(target)), target
+    direction = roughly_undo(residual)
     error = first_error = residual @ direction
-    for _ in range(10 * size):
-        if error <= 1e-20 * first_error:
+    for _ in range(10 * len(target)):
+        if error <= tolerance * first_error:
             break
-        bent = np.bincount(at.rows, at.curvature * direction[at.columns], size)
+        bent = times(direction)
         length = error / (direction @ bent)
-        step, residual = step + length * direction, residual - length * bent
-        previous_error, error = error, residual @ (residual / scale)
-        direction = residual / scale + error / previous_error * direction
-    return step
+        solution, residual = solution + length * direction, residual - length * bent
+        undone = roughly_undo(residual)
+        previous_error, error = error, residual @ undone
+        direction = undone + error / previous_error * direction
+    return solution
+
+
+def _sum_cells(examples: DataFrame, cells_of: Callable[[pa.RecordBatch], tuple]) -> list[np.ndarray]:
+    """The distinct cells that `cells_of` gives for all batches, and the sum of the amounts that it gives for each."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(list(cells_of(batch)), ["cell", "amount"]).group_by("cell", use_threads=False)
+            yield from sums.aggregate([("amount", "sum")]).rename_columns({"amount_sum": "amount"}).to_batches()
+
+    totals = examples.mapInArrow(partial_sums, "cell long, amount double").groupBy("cell").sum("amount")
+    return [column.to_numpy() for column in totals.toArrow().columns]
+
+
+def _bordered_hessian(coefficients: np.ndarray, leading: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's share of one bordered matrix: the Hessian, the gradient beside it and the loss in the corner."""
+    size, labels = len(coefficients), batch["label"].to_numpy()
+    terms, values, log_odds, chance = _predict(coefficients, batch)
+    rows, columns = terms[:, :, None], np.column_stack([terms, np.full(len(labels), size)])[:, None, :]
+    factors = np.column_stack([values * (chance * (1 - chance))[:, None], chance - labels])
+    fetched = (np.maximum(rows, columns) < leading) | (rows == columns) | (columns == size)
+    cells, amounts = (rows * (size + 1) + columns)[fetched], (values[:, :, None] * factors[:, None, :])[fetched]
+    loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
+    return np.append(cells, size * (size + 1) + size), np.append(amounts, loss)
+
+
+def _hessian_times(coefficients: np.ndarray, vector: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    terms, values, _, chance = _predict(coefficients, batch)
+    along = chance * (1 - chance) * (vector[terms] * values).sum(axis=1)
+    return terms.ravel(), (values * along[:, None]).ravel()
+
+
+def _predict(coefficients: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The terms and the values of each example as rows, its log odds and its chance."""
+    terms = batch["terms"].flatten().to_numpy().reshape(len(batch), -1).astype(np.int64)
+    values = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+    log_odds = (coefficients[terms] * values).sum(axis=1)
+    return terms, values, log_odds, np.exp(-np.logaddexp(0, -log_odds))

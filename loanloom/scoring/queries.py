@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.history.positions import positions_of
 from loanloom.operators.lineage import materialize
 from loanloom.plans import datasets
 from loanloom.plans.book import Book
-from loanloom.scoring import anomalies, challenger, coverage, evaluation, features, scorecard, segments
+from loanloom.scoring import anomalies, challenger, coverage, evaluation, features, horizon, scorecard, segments
 from loanloom.sources.warehouse import Warehouse
 
 
@@ -32,6 +33,13 @@ def default_scorecard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.default_scorecard_fit(Warehouse.scratch(spark), training)
 
 
+def fixed_horizon_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the scorecard on default within six months, and return its terms beside the test set's defaults."""
+    training, testing, _ = _data_sets(spark, data_dir)
+    positions = positions_of(Book(spark, data_dir).export("loan_extracts"))
+    return horizon.fixed_horizon_scorecard(Warehouse.scratch(spark), training, testing, positions)
+
+
 def default_scorecard_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's ranking power and calibration on the training and test sets."""
     training, testing, _ = _data_sets(spark, data_dir)
@@ -46,8 +54,7 @@ def scorecard_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the training set give the label away."""
-    book = Book(spark, data_dir)
-    return evaluation.label_leakage(book.training, book.inference)
+    return evaluation.label_leakage(Book(spark, data_dir).training)
 
 
 def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

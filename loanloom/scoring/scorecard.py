@@ -1,16 +1,17 @@
 """The default scorecard: a logistic regression on what is known at disbursement, readable term by term."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import look_up, named
-from loanloom.operators.relational import small_frame
-from loanloom.scoring.features import CATEGORICAL_FEATURES, collect_terms
+from loanloom.functions.expressions import named
+from loanloom.operators.joins import lookup_join
+from loanloom.operators.lineage import checkpoint, materialize
+from loanloom.operators.ordered import OrderedGroups, sum_before
+from loanloom.scoring.features import CATEGORICAL_FEATURES
 from loanloom.scoring.logistic import fit_logistic
 from loanloom.sources.warehouse import Warehouse
 
@@ -24,89 +25,89 @@ INTERCEPT = "intercept"
 # These are centred on their training means, and 0 where they are null.
 NUMERIC_TERMS = {"interest_rate": "double(interest_rate) / 10", "log_amount": "ln(disbursed_amt)"}
 
-_TERM_SCHEMA = "feature string, value string, support long, mean double, coefficient double"
+_FEATURES = (INTERCEPT, *NUMERIC_TERMS, *CATEGORICAL_FEATURES)
+# What each feature's coefficient is multiplied by, once `_with_terms` has given a loan its terms.
+_VALUES = {
+    INTERCEPT: "1D",
+    **{name: f"coalesce({number} - {name}_term.mean, 0D)" for name, number in NUMERIC_TERMS.items()},
+    **{name: f"double({name}_term IS NOT NULL)" for name in CATEGORICAL_FEATURES},
+}
 
 
 @dataclass(frozen=True)
-class Term:
-    """The intercept, a number, or the indicator of one `value` of a category.
+class Scorecard:
+    """One or several fitted models. One whose training rows did not hold both labels has no terms and scores no loan.
 
-    `support` counts the training rows that the term applies to. `mean` is a number's training mean, and for the
-    intercept the share of defaults.
+    `terms` has a row for each `model` and `feature`, and for a category each `value`, with its `coefficient`. `support`
+    counts the training rows that the term applies to. `mean` is a number's training mean, and for the intercept the
+    share of defaults.
     """
 
-    feature: str
-    value: str | None
-    support: int
-    mean: float | None
-    coefficient: float = 0.0
-
-
-@dataclass(frozen=True)
-class Scorecard:
-    """A fitted model. It has no terms, and scores no loan, if its training rows did not hold both labels."""
-
-    terms: Sequence[Term] = ()
+    terms: DataFrame
 
     @classmethod
     def load(cls, warehouse: Warehouse, table: str = SCORECARD_TABLE) -> "Scorecard":
-        return cls([Term(*row) for row in warehouse.read(table).drop("term", "odds_ratio").collect()])
+        return cls(warehouse.read(table).drop("term", "odds_ratio"))
 
     def save(self, warehouse: Warehouse, table: str = SCORECARD_TABLE) -> DataFrame:
         """Store the model as a table with one row per term, and return that table."""
-        terms = small_frame(warehouse.spark, map(astuple, self.terms), _TERM_SCHEMA).coalesce(1)
-        readable = terms.selectExpr("concat_ws('=', feature, value) AS term", "exp(coefficient) AS odds_ratio", "*")
-        return warehouse.replace(table, readable)
+        readable = named(term="concat_ws('=', feature, value)", odds_ratio="exp(coefficient)")
+        return warehouse.replace(table, self.terms.select(*readable, "*"))
+
+    def only(self, model: int) -> "Scorecard":
+        """One of several models on its own."""
+        return Scorecard(self.terms.where(f"model = {model}").withColumn("model", F.lit(0)))
+
+    def with_log_odds(self, loans: DataFrame) -> DataFrame:
+        """Add `log_odds`, and in the struct `parts` what each feature adds to them: nothing, if null or unseen.
+
+        Where there are several models, the column `model` says which one scores a loan.
+        """
+        numbered = loans if "model" in loans.columns else loans.withColumn("model", F.lit(0))
+        parts = (f"coalesce({name}_term.coefficient, 0D) * {_VALUES[name]} AS {name}" for name in _FEATURES)
+        scored = _with_terms(numbered, self.terms, "coefficient")
+        scored = scored.select(*loans.columns, *named(parts=f"struct({', '.join(parts)})"))
+        return scored.select("*", *named(log_odds=" + ".join(f"parts.{name}" for name in _FEATURES)))
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add `log_odds`, `default_probability` and `main_reason`, the term that raises the odds most, if any does."""
         names = {name: f"'{name}'" for name in NUMERIC_TERMS}
         names |= {name: f"'{name}=' || {name}" for name in CATEGORICAL_FEATURES}
-        reasons = (f"struct({self.contribution(feature)} AS part, {name} AS term)" for feature, name in names.items())
-        return (
-            loans.where("true" if self.terms else "false")
-            .select("*", *named(log_odds=self.log_odds(), largest=f"greatest({', '.join(reasons)})"))
-            .select("*", *named(default_probability="1 / (1 + exp(-log_odds))"))
-            .select("*", *named(main_reason="IF(largest.part > 0, largest.term, NULL)"))
-            .drop("largest")
-        )
-
-    def log_odds(self) -> str:
-        """SQL for the logarithm of a loan's odds of default. Null values and unseen values add nothing."""
-        return " + ".join(map(self.contribution, (INTERCEPT, *NUMERIC_TERMS, *CATEGORICAL_FEATURES)))
-
-    def contribution(self, feature: str) -> str:
-        """SQL for what one feature adds to the log odds."""
-        terms = [term for term in self.terms if term.feature == feature]
-        if feature in CATEGORICAL_FEATURES or not terms:
-            return look_up(feature, {term.value: term.coefficient for term in terms}, otherwise=0)
-        return f"{terms[0].coefficient}D * {_number(terms[0])}"
+        reasons = (f"struct(parts.{feature} AS part, {name} AS term)" for feature, name in names.items())
+        columns = named(default_probability="1 / (1 + exp(-log_odds))", largest=f"greatest({', '.join(reasons)})")
+        scored = self.with_log_odds(loans).select("*", *columns)
+        return scored.select("*", *named(main_reason="IF(largest.part > 0, largest.term, NULL)")).drop("largest", "parts")
 
 
 def fit_scorecard(training: DataFrame) -> Scorecard:
     """Fit a scorecard with a term for every category value that occurs; none is left out as a baseline."""
-    return fit_scorecards(training.selectExpr("*", "0 AS model")).get(0, Scorecard())
-
+    return fit_scorecards(training.selectExpr("*", "0 AS model"))
 
-def fit_scorecards(training: DataFrame) -> dict[int, Scorecard]:
-    """Fit a scorecard with its own terms and means for each number in the column `model`, all in the same passes.
 
-    Models whose rows lack one of the labels are left out.
-    """
-    models = _find_terms(training)
-    if not models:
-        return {}
-    cases, penalties, start = [], [], []
-    for model, terms in models.items():
-        intercept, *others = terms
-        cases.append(f"WHEN {model} THEN {_encoding(terms, first_position=len(start))}")
-        penalties += [0.0, *(PENALTY * intercept.support for _ in others)]
-        start += [math.log(intercept.mean / (1 - intercept.mean)), *(0.0 for _ in others)]
-    encoded = training.select(*named(label="target_default", encoded=f"CASE model {' '.join(cases)} END"))
-    fitted = iter(fit_logistic(encoded.select("label", "encoded.*"), np.array(penalties), np.array(start)).tolist())
-    return {
-        model: Scorecard([replace(term, coefficient=next(fitted)) for term in terms]) for model, terms in models.items()
-    }
+def fit_scorecards(training: DataFrame) -> Scorecard:
+    """Fit a scorecard with its own terms and means for each number in the column `model`, all in the same passes."""
+    terms = _find_terms(training)
+    start = named(
+        penalty=f"IF(feature = '{INTERCEPT}', 0D, {PENALTY}D * model_rows)",
+        coefficient=f"IF(feature = '{INTERCEPT}', ln(mean / (1 - mean)), 0D)",
+    )
+    settings = terms.select("position", *start).toArrow().sort_by("position")
+    positions, penalties, coefficients = (column.to_numpy() for column in settings.columns)
+    if len(positions):
+        slots = ", ".join(f"coalesce({name}_term.position, {INTERCEPT}_term.position)" for name in _FEATURES)
+        columns = named(label="target_default", terms=f"array({slots})", values=f"array({', '.join(_VALUES.values())})")
+        coefficients = fit_logistic(_with_terms(training, terms, "position").select(*columns), penalties, coefficients)
+    fitted = training.sparkSession.createDataFrame(pa.table({"position": positions, "coefficient": coefficients}))
+    return Scorecard(materialize(terms.join(fitted, "position").drop("position", "model_rows")))
+
+
+def term_rows(loans: DataFrame, *keep: str) -> DataFrame:
+    """One row for each loan and each term that applies to it: its `feature`, and its `value` or its `number`."""
+    numbers = {INTERCEPT: "double(target_default)", **NUMERIC_TERMS}
+    cells = [f"'{name}', NULL, {number}" for name, number in numbers.items()]
+    cells += [f"'{name}', {name}, NULL" for name in CATEGORICAL_FEATURES]
+    stacked = loans.selectExpr(*keep, f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, number)")
+    return stacked.where(f"value IS NOT NULL OR feature IN {tuple(numbers)}")
 
 
 def once_per_model(loans: DataFrame, conditions: Sequence[str]) -> DataFrame:
@@ -126,34 +127,24 @@ def score_new_loans(warehouse: Warehouse, inference: DataFrame) -> DataFrame:
     return warehouse.replace(SCORES_TABLE, Scorecard.load(warehouse).score(inference).select(*columns))
 
 
-def _find_terms(training: DataFrame) -> dict[int, list[Term]]:
-    """The terms, intercept first, of each model whose rows hold both labels."""
-    numbers = {INTERCEPT: "double(target_default)", **NUMERIC_TERMS}
-    cells = [f"'{name}', NULL, {number}" for name, number in numbers.items()]
-    cells += [f"'{name}', {name}, NULL" for name in CATEGORICAL_FEATURES]
-    found = collect_terms(
-        training.selectExpr("model", f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, number)")
-        .where(f"value IS NOT NULL OR feature IN {tuple(numbers)}")
-        .groupBy("model", "feature", "value")
-        .agg(*named(support="count(*)", mean="avg(number)"))
-    )
-    models = defaultdict(list)
-    for model, *term in sorted(found, key=lambda row: (row.feature != INTERCEPT, row.feature, row.value or "")):
-        models[model].append(Term(*term))
-    return {model: terms for model, terms in sorted(models.items()) if 0 < terms[0].mean < 1}
-
-
-def _number(term: Term) -> str:
-    """The value of the intercept or of a numeric term, as SQL."""
-    return "1D" if term.feature == INTERCEPT else f"coalesce({NUMERIC_TERMS[term.feature]} - {term.mean or 0.0}D, 0D)"
-
-
-def _encoding(terms: Sequence[Term], first_position: int) -> str:
-    """SQL for a row's arrays in `fit_logistic`, whose coefficients hold these terms from `first_position` on."""
-    placed = list(enumerate(terms, start=first_position))
-    slots = [(str(position), _number(term)) for position, term in placed if term.value is None]
-    for feature in CATEGORICAL_FEATURES:
-        positions = {term.value: position for position, term in placed if term.feature == feature}
-        slots.append((f"int({look_up(feature, positions, first_position)})", f"double({feature} IS NOT NULL)"))
-    positions, values = (", ".join(expressions) for expressions in zip(*slots))
-    return f"struct(array({positions}) AS terms, array({values}) AS values)"
+def _find_terms(training: DataFrame) -> DataFrame:
+    """The terms of each model whose rows hold both labels, with a `position` from 0 on, the commonest first."""
+    grouped = term_rows(training, "model").groupBy("model", "feature", "value")
+    terms = checkpoint(grouped.agg(*named(support="count(*)", mean="avg(number)")))
+    with_both = terms.where(f"feature = '{INTERCEPT}' AND mean > 0 AND mean < 1")
+    usable = terms.join(F.broadcast(with_both.selectExpr("model", "support AS model_rows")), "model")
+    keyed = usable.select("*", *named(all_models="0", rarity="-support"))
+    ordered = OrderedGroups.of(keyed, ["all_models"], ["rarity", "model", "feature", "value"])
+    return materialize(ordered.look(position=sum_before("1")).rows().drop("rarity", "all_models"))
+
+
+def _with_terms(loans: DataFrame, terms: DataFrame, field: str) -> DataFrame:
+    """Give each loan that has a model a struct `FEATURE_term` for every feature, with that term's `mean` and `field`."""
+    term = f"struct(mean, {field})"
+    numbers = {f"{name}_term": f"max(IF(feature = '{name}', {term}, NULL))" for name in (INTERCEPT, *NUMERIC_TERMS)}
+    # There is one row of these for each model.
+    joined = loans.join(F.broadcast(terms.where("value IS NULL").groupBy("model").agg(*named(**numbers))), "model")
+    for name in CATEGORICAL_FEATURES:
+        values = terms.where(f"feature = '{name}'").selectExpr("model", f"value AS {name}", f"{term} AS {name}_term")
+        joined = lookup_join(joined, values, ["model", name], "left", source=loans)
+    return joined

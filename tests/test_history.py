@@ -4,12 +4,15 @@ from datetime import date
 import numpy as np
 import pytest
 
-from loanloom.history import queries
-from loanloom.history.customers import merge_into_history, start_history
-from loanloom.history.defaults import default_probability_by_bucket
+from loanloom.history import movements, queries
+from loanloom.history.customers import loan_updates_customer_as_of, merge_into_history, start_history
+from loanloom.history.defaults import default_probability_by_bucket, time_to_default, vintage_curves
+from loanloom.history.labels import fixed_horizon_labels
 from loanloom.history.positions import loan_positions, positions_of, store_positions
+from loanloom.operators.lineage import materialize
+from tests import samples
 from tests.comparison import defined_rows
-from tests.samples import bag, customer, customers_of, frame, loan, update
+from tests.samples import bag, customer, customers_of, extract, frame, loan, update
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)
 
@@ -36,6 +39,8 @@ def test_a_late_update_splits_a_period_and_revives_one_that_had_changed_nothing(
             (2, "East", 3, 9, False),
             (3, "North", 9, None, True),
         ]
+    changes = frame(spark, "loan_updates", [update(loan("L1"), hour, changed=hour) for hour in (2, 3, 10)])
+    assert set(bag(loan_updates_customer_as_of(changes, history), "update_id", "version_no")) == {(2, 1), (3, 2), (10, 3)}
 
 
 def test_default_probabilities_agree_with_matrix_powers(spark, awkward_book):
@@ -67,3 +72,77 @@ def test_loans_that_cycle_for_ever_never_default(spark):
     extracts = [loan("L1", extract_date=day, days_past_due=days) for day, days in lateness.items()]
     chances = default_probability_by_bucket(positions_of(frame(spark, "loan_extracts", extracts)))
     assert bag(chances, "bucket", "pd_lifetime") == {("par_0", 0.0): 1, ("par_30", 0.0): 1}
+
+
+@pytest.fixture(scope="module")
+def three_loans(spark):
+    """Paid out in January: one loan defaults and is cured at another branch, one leaves, and one is first seen late."""
+    rows = [
+        extract("CURED", "2024-01-31", outstanding_balance="500", days_past_due="30"),
+        extract("CURED", "2024-02-29", outstanding_balance="500", days_past_due="60"),
+        extract("CURED", "2024-03-31", outstanding_balance="300", branch_id="B2"),
+        extract("LEAVES", "2024-01-31", outstanding_balance="100", days_past_due="45"),
+        extract("JOINS", "2024-02-29", outstanding_balance="70", days_past_due="5"),
+        extract(" joins", "2024-03-31", outstanding_balance="7e1", days_past_due="5"),
+    ]
+    return materialize(samples.positions_of(spark, rows))
+
+
+def test_the_change_log_names_what_changed_and_ignores_spelling(three_loans):
+    assert set(bag(movements.extract_diff(three_loans))) == {
+        (FEBRUARY, "CURED", "changed", "days_late", 0),
+        (FEBRUARY, "LEAVES", "removed", None, -100),
+        (FEBRUARY, "JOINS", "added", None, 70),
+        (MARCH, "CURED", "changed", "branch_id,days_late,outstanding_balance", -200),
+    }
+
+
+def test_the_bridge_leads_from_each_opening_balance_to_the_closing_one(three_loans):
+    assert set(bag(movements.balance_movement(three_loans))) == {
+        (FEBRUARY, "B1", 600, 70, 100, 0, 0, 0, 570),
+        (MARCH, "B1", 570, 0, 0, 0, 500, 0, 70),
+        (MARCH, "B2", 0, 0, 0, 500, 0, -200, 300),
+    }
+
+
+def test_roll_rates_share_out_each_buckets_loans(three_loans):
+    assert set(bag(movements.roll_rates(three_loans))) == {
+        (JANUARY, "par_60", "par_90", 1, 500, 0.5),
+        (JANUARY, "par_60", "gone", 1, 100, 0.5),
+        (FEBRUARY, "par_90", "par_0", 1, 500, 1.0),
+        (FEBRUARY, "par_30", "par_30", 1, 70, 1.0),
+    }
+
+
+def test_a_spell_ends_in_a_cure_in_leaving_or_not_yet(three_loans):
+    assert set(bag(movements.delinquency_spells(three_loans))) == {
+        ("CURED", 1, JANUARY, FEBRUARY, 2, 60, "cured"),
+        ("LEAVES", 1, JANUARY, JANUARY, 1, 45, "gone"),
+        ("JOINS", 1, FEBRUARY, MARCH, 2, 5, "open"),
+    }
+
+
+def test_a_vintage_keeps_its_leavers_and_a_survival_curve_censors_them(three_loans):
+    assert set(bag(vintage_curves(three_loans), "months_on_book", "loans", "defaulted")) == {(0, 3, 0), (1, 3, 1), (2, 3, 1)}
+    assert set(bag(time_to_default(three_loans), "age_months", "at_risk", "survival")) == {(0, 3, 1), (1, 2, 0.5), (2, 1, 0.5)}
+
+
+def test_every_loan_gets_a_row_and_a_horizon_that_nobody_observed_no_label(spark):
+    rows = [
+        extract("OLD", "2024-01-31", disbursement_date="2020-01-01", days_past_due="90"),
+        extract("UNDATED", "2024-01-31", disbursement_date=None),
+        extract("FIRST SEEN LATE", "2024-10-31", days_past_due="240"),
+        extract("VANISHES", "2024-03-31"),
+        extract("REPAID", "2024-03-31", outstanding_balance="0"),
+        extract("DEFAULTS LATER", "2024-07-31"),
+        extract("DEFAULTS LATER", "2025-01-31", days_past_due="60"),
+        extract("YOUNG", "2025-01-31", disbursement_date="2024-07-01"),
+    ]
+    labels = fixed_horizon_labels(samples.positions_of(spark, rows)).drop("cohort_month").collect()
+    assert {row.loan_id: row[1:] for row in labels} == {
+        **dict.fromkeys(["OLD", "UNDATED", "VANISHES"], (None, None)),
+        "FIRST SEEN LATE": (None, 1),
+        "REPAID": (0, 0),
+        "DEFAULTS LATER": (0, 1),
+        "YOUNG": (0, None),
+    }

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loanloom.scoring import anomalies, challenger, evaluation, queries, scorecard, segments
+from loanloom.scoring import anomalies, challenger, evaluation, logistic, queries, scorecard, segments
 from loanloom.scoring.features import CATEGORICAL_FEATURES
 from tests.comparison import defined_table
 from tests.samples import bag, branch, branches_of, customer, customers_of, facts_of, loan
@@ -75,6 +75,13 @@ def test_the_scorecard_is_the_penalised_optimum(warehouse, sets, plain, fitted):
     assert stored.support.to_dict() == support.to_dict()
 
 
+def test_the_optimum_is_also_reached_with_more_terms_than_the_fetched_hessian_covers(spark, sets, plain, monkeypatch):
+    monkeypatch.setattr(logistic, "_LEADING_TERMS", len(plain.weights) - 2)
+    terms = scorecard.fit_scorecard(spark.createDataFrame(sets["training"]).coalesce(1)).terms
+    found = dict(terms.selectExpr("concat_ws('=', feature, value)", "coefficient").collect())
+    assert found == pytest.approx(plain.weights.to_dict(), abs=1e-5)
+
+
 def test_new_loans_are_scored_by_the_stored_model_even_with_unseen_values(spark, warehouse, sets, plain, fitted):
     fitted.save(warehouse)
     loans = spark.createDataFrame(sets["inference"]).replace("Female", "never seen", subset="gender")
@@ -189,3 +196,13 @@ def test_planted_oddities_rank_first_with_their_reason(spark, warehouse):
     assert sorted(row.unusual_rank for row in ranked) == list(range(1, 95))
     top = {row.main_reason: row.loan_id for row in ranked if row.unusual_rank <= 3}
     assert top == {reason: row["loan_id"] for reason, row in planted.items()}
+
+
+def test_a_loan_without_any_peers_is_judged_against_the_whole_book(spark, warehouse):
+    usual = [loan(f"L{number}", interest_rate=str(11 + number % 3)) for number in range(90)]
+    invented = loan("ODD", loan_amount="900000000", interest_rate="900", loan_product="x", branch_id="B9", customer_id="C9")
+    tables = facts_of(spark, [*usual, invented]), customers_of(spark, [customer("C1")]), branches_of(spark, [branch("B1")])
+    first, second = anomalies.unusual_loans(warehouse, *tables).orderBy("unusual_rank").take(2)
+    assert first.loan_id == "ODD" and first.main_reason and first.score > 10 * second.score
+    surprises = warehouse.read(anomalies.USUAL_LOANS_TABLE).where("peers = 'x'").select("trait", "surprise")
+    assert dict(surprises.collect())["rate_for_product"] > 2
