@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from loanloom.catalogue import REPORTS, run_report
 from loanloom.entities import ENTITIES
 from loanloom.history import customers, positions
 from loanloom.jobs import build, database_load, load, merge, nightly, typed_load
+from loanloom.payments import ledger, settlement
 from loanloom.plans.mart import MART_TABLE
 from loanloom.plans.star import CUSTOMER_TABLE, FACT_TABLE, LOCATION_TABLE
 from loanloom.quality.deliveries import delivery_changes
@@ -19,6 +20,7 @@ from loanloom.session import build_session
 from loanloom.sources.csv_headers import CsvDialect
 from loanloom.sources.database import BATCH_SIZE, Database
 from loanloom.sources.deliveries import open_delivery
+from loanloom.sources.keyed_table import fold_patches
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming import activity, alerts, enrichment, loan_files, portfolio, refresh
 from loanloom.streaming.runtime import LOAN_FEED_SCHEMA, read_feed
@@ -35,6 +37,7 @@ _ARGUMENTS = {
     "loan_feed": {"help": "Parquet file or folder of loan updates"},
     "customer_feed": {"help": "Parquet file or folder of customer updates"},
     "extracts": {"help": "Parquet file or folder of month-end loan extracts"},
+    "ledger": {"help": "Parquet file or folder of the payment ledger"},
     "name": {"choices": list(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "statement": {"help": "Spark SQL"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today by default"},
@@ -45,6 +48,7 @@ _ARGUMENTS = {
     "--single-line": {"action": "store_true", "help": "no CSV field holds a line break"},
     "--date-format": {"help": "the form of dates that are not YYYY-MM-DD, such as dd/MM/yyyy"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows sent to the database at a time"},
+    "--since": {"type": datetime.fromisoformat, "help": "when the built facts were exported; earlier updates are in them"},
     "--every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
 }
 _CSV = ("--delimiter", "--single-line", "--date-format")
@@ -73,6 +77,14 @@ def _nightly(warehouse: Warehouse, options: Options) -> DataFrame:
     return build.table_totals(tables)
 
 
+def _reload(warehouse: Warehouse, options: Options) -> None:
+    """Load the one folder that every export overwrites, and build from it if its files have changed."""
+    outcome = nightly.reload_in_place(warehouse, options.delivery, options.run_date, options.strict, _dialect(options))
+    if outcome == "failed":
+        raise SystemExit("nothing was loaded: one of the three folders has no files")
+    print(outcome)
+
+
 def _audit_files(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show what the loader makes of every file in the landing folder."""
     return csv_file_audit(warehouse.spark, options.landing, _dialect(options))
@@ -97,10 +109,32 @@ def _copy_to_database(warehouse: Warehouse, options: Options) -> DataFrame:
     return database_load.load_database(warehouse.spark, tables, database, schema, options.batch_size)
 
 
+def _refresh_database(warehouse: Warehouse, options: Options) -> None:
+    """Load one delivery into the database named by spark.loanloom.database.url, and build all tables there."""
+    if not database_load.refresh_database(warehouse.spark, options.delivery, None, options.run_date, _dialect(options)):
+        raise SystemExit("nothing was loaded: one of the three folders has no files")
+
+
 def _merge(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Merge a batch of loan and customer updates into the star schema and the loan mart."""
-    feeds = map(warehouse.spark.read.parquet, (options.loan_feed, options.customer_feed))
-    return build.table_totals({MART_TABLE: merge.refresh_mart(warehouse, *feeds)})
+    """Merge a batch of loan and customer updates into the star schema, the loan mart and the model data sets."""
+    loans, borrowers = map(warehouse.spark.read.parquet, (options.loan_feed, options.customer_feed))
+    return build.table_totals({MART_TABLE: merge.refresh_mart(warehouse, loans, borrowers, options.run_date)})
+
+
+def _fold(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite the tables that merges have patched, which makes them faster to read."""
+    fold_patches(warehouse)
+
+
+def _load_payments(warehouse: Warehouse, options: Options) -> None:
+    """Replace the payment facts from the ledger."""
+    ledger.store_payments(warehouse, warehouse.spark.read.parquet(options.ledger))
+
+
+def _settle(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Apply the stored payments to the installments of the loans in the extracts."""
+    extracts = warehouse.spark.read.parquet(options.extracts)
+    return settlement.installment_settlement(extracts, warehouse.read(ledger.PAYMENTS_TABLE))
 
 
 def _load_extracts(warehouse: Warehouse, options: Options) -> None:
@@ -128,10 +162,11 @@ def _watch_feed(warehouse: Warehouse, options: Options) -> None:
     """Keep enriched updates, daily activity, portfolio at risk and default alerts current from the loan feed."""
     feed = read_feed(warehouse.spark, options.loan_feed, LOAN_FEED_SCHEMA)
     facts, borrowers, branches = map(warehouse.read, (FACT_TABLE, CUSTOMER_TABLE, LOCATION_TABLE))
+    last_build = str(warehouse.info(FACT_TABLE).version)
     running = [
         enrichment.enrich_loan_updates(warehouse, feed, borrowers, branches, options.every),
         activity.count_daily_activity(warehouse, feed, options.every),
-        portfolio.track_portfolio_at_risk(warehouse, feed, facts, options.every),
+        portfolio.track_portfolio_at_risk(warehouse, feed, facts, options.every, last_build, options.since),
         alerts.alert_on_default_transitions(warehouse, feed, facts, options.every),
     ]
     while running:
@@ -154,16 +189,21 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load": (_load, ["delivery", *_CSV]),
     "build": (_build, ["--run-date", "--layers", "--strict"]),
     "nightly": (_nightly, ["landing", "--run-date", "--strict", *_CSV]),
+    "reload": (_reload, ["delivery", "--run-date", "--strict", *_CSV]),
     "audit-files": (_audit_files, ["landing", *_CSV]),
     "compare-deliveries": (_compare_deliveries, ["landing", *_CSV]),
     "infer-types": (_infer_types, ["delivery", *_CSV]),
     "copy-to-database": (_copy_to_database, ["--layer", "--batch-size"]),
-    "merge": (_merge, ["loan_feed", "customer_feed"]),
+    "refresh-database": (_refresh_database, ["delivery", "--run-date", *_CSV]),
+    "merge": (_merge, ["loan_feed", "customer_feed", "--run-date"]),
+    "fold": (_fold, []),
+    "load-payments": (_load_payments, ["ledger"]),
+    "settle": (_settle, ["extracts"]),
     "load-extracts": (_load_extracts, ["extracts"]),
     "track-customers": (_track_customers, ["customer_feed"]),
     "watch-loads": (_watch_loads, ["--run-date", "--every"]),
     "watch-files": (_watch_files, ["landing", "--every", *_CSV]),
-    "watch-feed": (_watch_feed, ["loan_feed", "--every"]),
+    "watch-feed": (_watch_feed, ["loan_feed", "--every", "--since"]),
     "report": (_report, ["name", "--run-date"]),
     "sql": (_sql, ["statement"]),
 }

@@ -54,3 +54,13 @@ def test_frequent_borrowers_hold_all_large_ids_and_no_small_one(spark, small_boo
     for key, row in found.items():
         assert row.total_loans == counts.total()
         assert abs(row.loans - counts[key]) <= 0.0005 * counts.total() <= counts[key]
+
+
+def test_both_estimates_cover_the_whole_mart(spark, small_book):
+    loans = defined_rows("analytics_mart", small_book)
+    borrowers = [row["fact_customer_id"] for row in loans if row["disbursement_date"]]
+    overall = min(queries.approx_distinct_borrowers(spark, small_book).collect(), key=lambda row: row[0])
+    assert overall[-2:] == (len(borrowers), pytest.approx(len(set(borrowers)), rel=0.05))
+    sized = Counter((row["loan_product"], row["country"]) for row in loans if row["disbursed_amt"] is not None)
+    quantiles = queries.approx_loan_size_quantiles(spark, small_book).collect()
+    assert {(row.loan_product, row.country): row.loans for row in quantiles} == sized
