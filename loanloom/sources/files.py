@@ -91,6 +91,22 @@ def create_file(location: str, workspace: str) -> Iterator[pa.NativeFile]:
     file_system.move(unfinished, path)
 
 
+def overwrite_file(location: str) -> pa.NativeFile:
+    file_system, path = _resolve(location)
+    return file_system.open_output_stream(path, compression=None)
+
+
+@contextmanager
+def working_folder(workspace: str) -> Iterator[str]:
+    """A new folder in `workspace` for the files of one task, which go when the block ends."""
+    file_system, path = _resolve(folder := f"{workspace}/{uuid4().hex}")
+    file_system.create_dir(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete_dir(path)
+
+
 def map_requests(spark: SparkSession, request: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Make one small file request for each item, as a Spark job if there are many. Results keep their order."""
     if len(items) <= _REQUESTS_PER_TASK:
