@@ -26,7 +26,7 @@ def create_schema(spark: SparkSession, schema: str, location: str) -> None:
 
 
 def definition(
-    columns: Mapping[str, str], location: str, partition_by: Sequence[str] = (), key: str | None = None, buckets: int = 0
+    columns: Mapping[str, str], location: str, partition_by: Sequence[str], key: str | None = None, buckets: int = 0
 ) -> str:
     """What follows the name in the statement that creates an external table."""
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""

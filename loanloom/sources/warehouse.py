@@ -10,7 +10,7 @@ from datetime import date
 from functools import partial
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.operators.joins import fits_broadcast
@@ -77,8 +77,9 @@ class TableInfo:
 
     @property
     def needs_view(self) -> bool:
-        """Whether a table in the catalog, which has no patches and its partition columns last, would show other rows."""
-        return self.patches > 0 or list(self.columns)[len(self.columns) - len(self.partition_by) :] != [*self.partition_by]
+        """Whether a plain table in the catalog, without patches and with its partition columns last, would differ."""
+        last_columns = list(self.columns)[len(self.columns) - len(self.partition_by) :]
+        return self.patches > 0 or last_columns != list(self.partition_by)
 
     def definition(self, location: str) -> str:
         return catalog.definition(self.columns, location, self.partition_by, self.key, self.buckets)
@@ -231,11 +232,11 @@ class Warehouse:
     def prepare_sifted(
         self, table: str, rows: DataFrame, fault: str, label: str | None = None
     ) -> tuple[TableInfo, DataFrame]:
-        """`prepare` the rows whose column `fault` is null, without it. The same pass stores the others, to be returned."""
+        """`prepare` the rows whose column `fault` is null, without it, and return the others from the same pass."""
         info = TableInfo(_columns(rows.drop(fault).schema), version=self._next_version(table), label=label)
         folder = self._data_folder(table, info)
         sound, faulty = f"{folder}/_sound=true", f"{folder}/_sound=false"
-        rows.selectExpr("*", f"{fault} IS NULL AS _sound").write.parquet(folder, mode="overwrite", partitionBy="_sound")
+        _overwrite(rows.selectExpr("*", f"{fault} IS NULL AS _sound"), folder).partitionBy("_sound").save()
         hadoop.make_folders(self.spark, sound, faulty)
         return replace(info, subfolder=basename(sound)), self._scan(_columns(rows.schema), faulty)
 
@@ -299,7 +300,8 @@ class Warehouse:
         """Whether the table has buckets, and more patched keys than can be broadcast."""
         if not (info.buckets and info.patches):
             return False
-        return not fits_broadcast(self._scan(info.patch_columns, self._patch_folder(table, info)).select("replaced_key"))
+        patches = self._scan(info.patch_columns, self._patch_folder(table, info))
+        return not fits_broadcast(patches.select("replaced_key"))
 
     def _base_name(self, table: str, info: TableInfo) -> str:
         return self.catalog_name(table) + ("__base" if info.needs_view else "")
@@ -344,10 +346,11 @@ def _write(rows: DataFrame, info: TableInfo, folder: str) -> None:
     """Gather the rows of each partition and bucket in few files. Adaptive execution splits one that is very large."""
     if info.partition_by:
         bucket = f"pmod(hash({info.key}), {info.buckets})" if info.buckets else "0"
-        rows = rows.selectExpr("*", f"{bucket} AS _bucket").hint("rebalance", *info.partition_by, "_bucket").drop("_bucket")
+        dealt = rows.selectExpr("*", f"{bucket} AS _bucket").hint("rebalance", *info.partition_by, "_bucket")
+        rows = dealt.drop("_bucket")
     elif info.buckets:
         rows = rows.hint("rebalance", info.buckets, info.key)
-    writer = rows.write.format("parquet").mode("overwrite").option("path", folder).partitionBy(*info.partition_by)
+    writer = _overwrite(rows, folder).partitionBy(*info.partition_by)
     if info.buckets:
         with catalog.passing_name(rows.sparkSession) as name:
             writer.bucketBy(info.buckets, info.key).saveAsTable(name)
@@ -355,5 +358,10 @@ def _write(rows: DataFrame, info: TableInfo, folder: str) -> None:
         writer.save()
 
 
+def _overwrite(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that leaves no partition of an earlier version in the folder, whatever the session's setting."""
+    return rows.write.format("parquet").mode("overwrite").options(path=folder, partitionOverwriteMode="static")
+
+
 def _columns(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

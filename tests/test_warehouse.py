@@ -93,6 +93,14 @@ def test_a_partitioned_table_keeps_its_column_order_and_gains_single_partitions_
     assert bag(warehouse.read(TABLE)) == {(1, 2): 1, (2, 3): 1}
 
 
+@pytest.mark.parametrize("layout", [Layout(partition_by=["id"]), Layout("value", ["id"])])
+def test_no_partition_of_an_earlier_version_comes_back(cluster_like, tmp_path, layout):
+    warehouse = Warehouse(cluster_like, str(tmp_path), publish=False)
+    for number in range(3):
+        stored = warehouse.replace(TABLE, numbers(cluster_like, number), layout)
+    assert bag(stored) == {(2, 0): 1}
+
+
 def test_tables_that_are_replaced_together_all_stay_if_one_write_fails(spark, warehouse, table):
     failing = spark.range(1).selectExpr("string(raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
