@@ -8,7 +8,7 @@ from loanloom.functions.expressions import named
 from loanloom.functions.risk import IN_DEFAULT
 from loanloom.plans.updates import usable_loan_updates
 from loanloom.sources.warehouse import Warehouse
-from loanloom.streaming.runtime import start_stream
+from loanloom.streaming.runtime import start_stream, without_copies
 
 DAILY_ACTIVITY = "live.daily_branch_activity"
 
@@ -37,15 +37,10 @@ def daily_activity(feed: DataFrame) -> DataFrame:
     lets each of them through once, and plain counts follow. No state holds the set of a branch's loans.
     """
     sightings = ", ".join(f"'{name}', IF({when}, string({what}), NULL)" for name, (what, when) in _COUNTS.items())
-    return (
-        usable_loan_updates(feed)
-        .selectExpr(
-            f"{utc_day('changed_at')} AS activity_date",
-            "branch_id",
-            f"stack({len(_COUNTS)}, {sightings}) AS (measure, counted)",
-        )
-        .where("counted IS NOT NULL")
-        .dropDuplicates()
-        .groupBy("activity_date", "branch_id")
-        .agg(*named(**{name: f"count_if(measure = '{name}')" for name in _COUNTS}))
+    seen = usable_loan_updates(feed).selectExpr(
+        f"{utc_day('changed_at')} AS activity_date",
+        "branch_id",
+        f"stack({len(_COUNTS)}, {sightings}) AS (measure, counted)",
     )
+    counts = named(**{name: f"count_if(measure = '{name}')" for name in _COUNTS})
+    return without_copies(seen.where("counted IS NOT NULL")).groupBy("activity_date", "branch_id").agg(*counts)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.risk import default_status
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import dimension_join, lookup_join
 from loanloom.operators.lineage import persisted
-from loanloom.operators.relational import project_rename
+from loanloom.operators.relational import filter_valid_key, project_rename
 from loanloom.plans.cleaning import src_loans
 from loanloom.plans.updates import VERSION
 from loanloom.quality.keys import DROP_REASON
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.warehouse import Layout, Warehouse
-from loanloom.streaming.runtime import start_stream, store_batch
+from loanloom.streaming.runtime import start_stream, store_batch, without_copies
 
 # The borrowers' attributes as they were when the job started, cleaned once and bucketed for its lookups.
 BORROWERS = "live.borrowers"
@@ -35,24 +35,25 @@ def enrich_loan_updates(
     with the reason. A copy may arrive at any time, so the ids that have been seen are remembered for good.
     """
     cleaned = src_loans(feed, keep=VERSION).withColumn("default_status", default_status("days_past_due"))
-    updates = project_rename(cleaned, _UPDATE, {"days_late": "days_past_due"}).dropDuplicates(["update_id"])
+    updates = without_copies(project_rename(cleaned, _UPDATE, {"days_late": "days_past_due"}), "update_id")
     warehouse.replace(BORROWERS, customers.select("customer_id", *_BORROWER), Layout("customer_id"))
-    borrowers = KeyedTable(warehouse, BORROWERS, "customer_id")
+    borrowers, offices = KeyedTable(warehouse, BORROWERS, "customer_id"), branches.select("branch_id", *_BRANCH)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         received = store_batch(warehouse, RECEIVED_UPDATES, batch, batch_id)
-        with persisted(_match(received, borrowers.rows_of(received), branches)) as matched:
-            unmatched = matched.where("reason IS NOT NULL").select(*_UPDATE, "reason").distinct()
-            store_batch(warehouse, UNMATCHED_UPDATES, unmatched, batch_id)
-            enriched = matched.where("reason IS NULL").select(*_UPDATE, *_BORROWER, *_BRANCH)
-            store_batch(warehouse, ENRICHED_UPDATES, enriched, batch_id)
+        with persisted(borrowers.rows_of(received)) as concerned:
+            store_batch(warehouse, UNMATCHED_UPDATES, _unmatched(received, concerned, offices), batch_id)
+            enriched = dimension_join(filter_valid_key(received, "loan_id"), concerned, "customer_id")
+            enriched = dimension_join(enriched, offices, "branch_id", source=received)
+            store_batch(warehouse, ENRICHED_UPDATES, enriched.select(*_UPDATE, *_BORROWER, *_BRANCH), batch_id)
 
     return start_stream(updates, warehouse, "enrich_loan_updates", enrich, every)
 
 
-def _match(updates: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
-    borrowers = customers.selectExpr("customer_id", *_BORROWER, "1 AS customer_rows")
-    offices = branches.selectExpr("branch_id", *_BRANCH, "1 AS branch_rows")
-    matched = lookup_join(updates, borrowers, "customer_id", "left")
-    matched = lookup_join(matched, offices, "branch_id", "left")
-    return matched.selectExpr("*", f"{DROP_REASON} AS reason")
+def _unmatched(updates: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """The updates that enrichment drops, each with its `reason`."""
+    matched = updates
+    for name, dimension in {"customer": customers, "branch": branches}.items():
+        known = dimension.selectExpr(f"{name}_id", f"1 AS {name}_rows").distinct()
+        matched = lookup_join(matched, known, f"{name}_id", "left", source=updates)
+    return matched.selectExpr(*_UPDATE, f"{DROP_REASON} AS reason").where("reason IS NOT NULL")

@@ -13,7 +13,7 @@ from loanloom.sources.hadoop import qualify
 
 
 def watch_landing(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:
-    """Whenever the entity's loadable files change, a micro-batch that lists all of them, in the form of `StoredFile`."""
+    """Whenever the entity's loadable files change, a micro-batch that lists them all, in the form of `StoredFile`."""
     spark.dataSource.register(_LandingSource)
     return spark.readStream.format(_LandingSource.name()).load(landing=qualify(spark, landing), folder=entity.folder)
 

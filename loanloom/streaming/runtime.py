@@ -1,7 +1,8 @@
 """What the streaming jobs share: reading a feed, starting a query and storing a micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +32,19 @@ def read_feed(spark: SparkSession, path: str, schema: str, bytes_per_batch: int
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{parent}/{{{name}}}")
 
 
+def without_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each row of a stream once, however late a copy comes. Where `keys` are named, only they are remembered.
+
+    Spark would send all copies of a row to one task, so every task first drops those that lie close together.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys) or None)
+
+
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,

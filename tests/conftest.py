@@ -32,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "6g",
             # On tables this small the JVM's optimising compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -51,7 +52,6 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -81,8 +81,8 @@ def test_a_micro_batch_scans_no_table_of_loans_and_a_new_build_starts_the_portfo
     assert run([update(loan("L1", outstanding_balance="1"), 1, changed=1)], {"L1": "10", "L2": "20"}) == (2, 21)
     with executed_steps(spark) as steps:
         assert run([update(loan("L2", outstanding_balance="2"), 2, changed=9)], {}) == (2, 3)
-    scans = [step.description for step in steps if step.name.startswith("Scan parquet") and "/live/" in step.description]
-    assert all("branch_portfolio_at_risk" in scan or "ReadSchema: struct<>" in scan for scan in scans)
+    scans = [step.description for step in steps if "Scan parquet" in step.name and "/live/" in step.description]
+    assert scans and all("branch_portfolio_at_risk" in scan or "ReadSchema: struct<>" in scan for scan in scans)
     assert run([], {"L1": "100", "L2": "200", "L3": "300"}, build="second", since=hour(5)) == (3, 402)
 
 
