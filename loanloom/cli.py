@@ -48,7 +48,7 @@ _ARGUMENTS = {
     "--single-line": {"action": "store_true", "help": "no CSV field holds a line break"},
     "--date-format": {"help": "the form of dates that are not YYYY-MM-DD, such as dd/MM/yyyy"},
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows sent to the database at a time"},
-    "--since": {"type": datetime.fromisoformat, "help": "when the built facts were exported; earlier updates are in them"},
+    "--since": {"type": datetime.fromisoformat, "help": "when the built facts were exported, with all earlier updates"},
     "--every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
 }
 _CSV = ("--delimiter", "--single-line", "--date-format")

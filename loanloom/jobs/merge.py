@@ -43,7 +43,7 @@ def merge_customer_updates(warehouse: Warehouse, batch: DataFrame) -> None:
 def refresh_mart(
     warehouse: Warehouse, loan_batch: DataFrame, customer_batch: DataFrame, run_date: date | None = None
 ) -> DataFrame:
-    """Merge a batch of each feed into the star, bring the mart and the stored data sets in step, and return the mart.
+    """Merge a batch of each feed into the star, bring the mart and the built data sets in step, and return the mart.
 
     They then hold what a rebuild on the run date, today by default, would give. Only the changed loans and the loans of
     changed customers are joined again. Changed ids stay pending until all is done, so whatever batch follows a stop
@@ -62,7 +62,7 @@ def refresh_mart(
     _patch_mart(warehouse, stale)
     mart = warehouse.read(MART_TABLE)
     run_date = run_date or date.today()
-    stored = [table for table in data_sets(mart, run_date) if warehouse.exists(table)]
+    stored = [table for table in data_sets(mart, run_date) if warehouse.label(table)]
     run_together(warehouse.spark, (partial(_patch_data_set, warehouse, table, stale, run_date) for table in stored))
     warehouse.replace_together({table: ids.limit(0) for table, ids in pending.items()})
     return mart

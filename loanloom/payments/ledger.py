@@ -51,7 +51,7 @@ def standing_entries(ledger: DataFrame) -> DataFrame:
 
 
 def store_payments(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
-    """Replace the payment facts, and the unusable entries beside them, in one pass over the ledger; return the facts."""
+    """Replace the payment facts and the unusable entries, in one pass over the ledger, and return the facts."""
     facts, unusable = warehouse.prepare_sifted(PAYMENTS_TABLE, standing_entries(ledger), "reason")
     warehouse.replace(UNUSABLE_PAYMENTS, unusable)
     warehouse.commit(PAYMENTS_TABLE, facts)

@@ -39,7 +39,9 @@ def loss_given_default(positions: DataFrame, payments: DataFrame) -> DataFrame:
     return union_by_name([recoveries, monthly]).groupBy("loan_product").agg(*totals, F.product("left").alias("lgd"))
 
 
-def expected_credit_loss(warehouse: Warehouse, facts: DataFrame, positions: DataFrame, payments: DataFrame) -> DataFrame:
+def expected_credit_loss(
+    warehouse: Warehouse, facts: DataFrame, positions: DataFrame, payments: DataFrame
+) -> DataFrame:
     """Replace and return the provision of every loan with a balance, and store the totals of each stage.
 
     A provision is exposure times default probability times loss given default. Stage 1 takes the probability within
@@ -109,8 +111,9 @@ def _recoveries(positions: DataFrame, payments: DataFrame) -> DataFrame:
     )
     collected = "CASE WHEN month = 0 THEN 0 WHEN cured THEN exposure ELSE cash END"
     so_far = f"sum({collected}) OVER (PARTITION BY loan_id ORDER BY month)"
+    sums = named(defaults="count_if(month = 0)", opened=total("exposure", "month = 0"), recovered=total("recovered"))
     return (
         months.select("*", *named(recovered=f"least({so_far}, exposure) - least({so_far} - {collected}, exposure)"))
         .groupBy("loan_product", "observed", "month")
-        .agg(*named(defaults="count_if(month = 0)", opened=total("exposure", "month = 0"), recovered=total("recovered")))
+        .agg(*sums)
     )

@@ -9,7 +9,7 @@ from loanloom.plans.cleaning import src_loans
 
 
 def installment_settlement(extracts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every installment due by its loan's last extract: the day its cash was complete, what is unpaid, and its lateness.
+    """Every installment due by its loan's last extract: when its cash was complete, what is unpaid, and its lateness.
 
     Repayments cover the oldest installments first. They are summed by day, which bounds a loan's rows by the calendar.
     Each day then settles a range of installments, so none is ever paired with more than one payment.

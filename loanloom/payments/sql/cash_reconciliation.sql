@@ -10,7 +10,7 @@ WITH positions AS ${loan_positions}, periods AS (
 SELECT extract_date, loan_id,
     CASE
         WHEN was_there THEN earlier.outstanding_balance
-        WHEN later.disbursement_date > previous_extract AND later.disbursement_date <= extract_date THEN later.loan_amount
+        WHEN later.disbursement_date BETWEEN previous_extract + 1 AND extract_date THEN later.loan_amount
     END AS opening,
     CAST(coalesce(by_repayment, 0) AS DECIMAL(22, 2)) AS repaid,
     CAST(coalesce(by_write_off, 0) AS DECIMAL(22, 2)) AS written_off,

@@ -5,7 +5,8 @@ WITH positions AS ${loan_positions}, cash AS (FROM ${fact_payments} WHERE entry_
     WHERE days_late >= 60 AND outstanding_balance > 0
     QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY extract_date) = 1
 ), receipts AS (
-    SELECT loan_id, date_diff('month', defaulted_on, paid_on) AS received_in, amount FROM cash JOIN defaulted USING (loan_id)
+    SELECT loan_id, date_diff('month', defaulted_on, paid_on) AS received_in, amount
+    FROM cash JOIN defaulted USING (loan_id)
     UNION ALL
     SELECT loan_id, date_diff('month', defaulted_on, extract_date), exposure
     FROM positions JOIN defaulted USING (loan_id)

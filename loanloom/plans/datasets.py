@@ -71,7 +71,7 @@ def data_sets(mart: DataFrame, run_date: date) -> dict[str, DataFrame]:
 
 
 def disbursed_between(mart: DataFrame, start: date, end: date) -> DataFrame:
-    """The loans paid out on these days. The condition on their months lets Spark skip the stored mart's other folders."""
+    """The loans paid out on these days. The condition on months lets Spark skip the stored mart's other folders."""
     first, last = (day.year * 12 + day.month for day in (start, end))
     in_months = mart.where(f"disbursement_year * 12 + disbursement_month >= {first}")
     in_months = in_months.where(f"disbursement_year * 12 + disbursement_month <= {last}")

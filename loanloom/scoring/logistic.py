@@ -137,7 +137,7 @@ def _bordered_hessian(coefficients: np.ndarray, leading: int, batch: pa.RecordBa
     return np.append(cells, size * (size + 1) + size), np.append(amounts, loss)
 
 
-def _hessian_times(coefficients: np.ndarray, vector: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _hessian_times(coefficients: np.ndarray, vector: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     terms, values, _, chance = _predict(coefficients, batch)
     along = chance * (1 - chance) * (vector[terms] * values).sum(axis=1)
     return terms.ravel(), (values * along[:, None]).ravel()

@@ -76,7 +76,8 @@ class Scorecard:
         reasons = (f"struct(parts.{feature} AS part, {name} AS term)" for feature, name in names.items())
         columns = named(default_probability="1 / (1 + exp(-log_odds))", largest=f"greatest({', '.join(reasons)})")
         scored = self.with_log_odds(loans).select("*", *columns)
-        return scored.select("*", *named(main_reason="IF(largest.part > 0, largest.term, NULL)")).drop("largest", "parts")
+        reason = named(main_reason="IF(largest.part > 0, largest.term, NULL)")
+        return scored.select("*", *reason).drop("largest", "parts")
 
 
 def fit_scorecard(training: DataFrame) -> Scorecard:
@@ -139,7 +140,7 @@ def _find_terms(training: DataFrame) -> DataFrame:
 
 
 def _with_terms(loans: DataFrame, terms: DataFrame, field: str) -> DataFrame:
-    """Give each loan that has a model a struct `FEATURE_term` for every feature, with that term's `mean` and `field`."""
+    """Give each loan that has a model a struct `FEATURE_term` for every feature: that term's `mean` and `field`."""
     term = f"struct(mean, {field})"
     numbers = {f"{name}_term": f"max(IF(feature = '{name}', {term}, NULL))" for name in (INTERCEPT, *NUMERIC_TERMS)}
     # There is one row of these for each model.

@@ -40,7 +40,8 @@ def test_a_late_update_splits_a_period_and_revives_one_that_had_changed_nothing(
             (3, "North", 9, None, True),
         ]
     changes = frame(spark, "loan_updates", [update(loan("L1"), hour, changed=hour) for hour in (2, 3, 10)])
-    assert set(bag(loan_updates_customer_as_of(changes, history), "update_id", "version_no")) == {(2, 1), (3, 2), (10, 3)}
+    versions = loan_updates_customer_as_of(changes, history).select("update_id", "version_no")
+    assert dict(versions.collect()) == {2: 1, 3: 2, 10: 3}
 
 
 def test_default_probabilities_agree_with_matrix_powers(spark, awkward_book):
@@ -123,8 +124,10 @@ def test_a_spell_ends_in_a_cure_in_leaving_or_not_yet(three_loans):
 
 
 def test_a_vintage_keeps_its_leavers_and_a_survival_curve_censors_them(three_loans):
-    assert set(bag(vintage_curves(three_loans), "months_on_book", "loans", "defaulted")) == {(0, 3, 0), (1, 3, 1), (2, 3, 1)}
-    assert set(bag(time_to_default(three_loans), "age_months", "at_risk", "survival")) == {(0, 3, 1), (1, 2, 0.5), (2, 1, 0.5)}
+    vintage = bag(vintage_curves(three_loans), "months_on_book", "loans", "defaulted")
+    assert set(vintage) == {(0, 3, 0), (1, 3, 1), (2, 3, 1)}
+    survival = bag(time_to_default(three_loans), "age_months", "at_risk", "survival")
+    assert set(survival) == {(0, 3, 1), (1, 2, 0.5), (2, 1, 0.5)}
 
 
 def test_every_loan_gets_a_row_and_a_horizon_that_nobody_observed_no_label(spark):

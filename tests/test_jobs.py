@@ -210,11 +210,12 @@ def test_a_database_table_is_read_back_in_disjoint_ranges_of_its_key(spark):
 def test_a_warehouse_in_a_database_keeps_what_users_built_on_it_and_gains_new_columns(spark, tmp_path):
     database = Database.embedded(spark)
     files = delivery_files("d1", [loan("OLD")]) | delivery_files("d2", [loan("L1", loan_amount="12.5")])
-    landing = write_files(tmp_path, files | {"d2/fact_db/b.csv": "Loan ID,Note\nL2,new\n", "d3/fact_db/a.csv": "a\n1\n"})
+    files |= {"d2/fact_db/b.csv": "Loan ID,Note\nL2,new\n", "d3/fact_db/a.csv": "a\n1\n"}
+    landing = write_files(tmp_path, files)
     refresh_database(spark, f"{landing}/d1", database, RUN_DATE)
     # Derby refuses to drop a table that a view depends on.
     statement = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
-    statement.execute('CREATE VIEW lent AS SELECT "loan_id", "disbursement_date", "disbursed_amt" FROM analytics.analytics')
+    statement.execute(f'CREATE VIEW lent AS SELECT "loan_id", "disbursement_date", "disbursed_amt" FROM {MART_TABLE}')
     statement.execute('CREATE VIEW staged AS SELECT "loan_id" FROM staging.loans')
     tables = refresh_database(spark, f"{landing}/d2", database, RUN_DATE)
     assert refresh_database(spark, f"{landing}/d3", database, RUN_DATE) == {}

@@ -87,7 +87,8 @@ def test_provisions_take_the_products_own_figures_or_else_the_books(spark, wareh
     first = [extract(name, "2024-01-31", loan_product=name[:-1]) for name in ("mortgage1", "mortgage2", "car1", "car2")]
     second = [row | {"extract_date": date(2024, 2, 29), "days_past_due": "60"} for row in first if row != first[1]]
     third = [row | {"extract_date": date(2024, 3, 31)} for row in second]
-    history = positions_of(spark, first + second + third), payments_of(spark, [payment(1, "mortgage1", "2024-03-05", "300")])
+    recovery = payment(1, "mortgage1", "2024-03-05", "300")
+    history = positions_of(spark, first + second + third), payments_of(spark, [recovery])
     facts = [
         *[loan("OWN", outstanding_balance=owed, days_past_due=None) for owed in ("50", "100")],
         loan("NEW PRODUCT", outstanding_balance="100", loan_product=None),
@@ -108,6 +109,7 @@ def test_provisions_take_the_products_own_figures_or_else_the_books(spark, wareh
 
 def test_every_open_loan_is_provisioned_once_and_within_its_exposure(spark, small_book):
     provisions = queries.expected_credit_loss(spark, small_book).collect()
-    open_loans = {row["loan_id"] for row in defined_rows("fact_loans", small_book) if (row["outstanding_balance"] or 0) > 0}
+    facts = defined_rows("fact_loans", small_book)
+    open_loans = {row["loan_id"] for row in facts if (row["outstanding_balance"] or 0) > 0}
     assert sorted(row.loan_id for row in provisions) == sorted(open_loans)
     assert all(0 <= row.provision <= float(row.exposure) for row in provisions)

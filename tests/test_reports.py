@@ -62,7 +62,7 @@ def test_a_trailing_year_leaves_out_the_same_month_of_the_year_before(mart):
 
 
 def test_a_borrower_with_overlapping_loans_counts_once_a_day(facts):
-    days = lending.active_borrowers_daily(facts, run_date=RUN_DATE).where("book_date BETWEEN '2025-01-19' AND '2025-01-22'")
+    days = lending.active_borrowers_daily(facts, run_date=date(2025, 1, 22), start=date(2025, 1, 19))
     assert [row[2:] for row in sorted(days.collect())] == [(2, 2000, 1), (3, 3000, 2), (3, 3000, 2), (2, 2000, 1)]
 
 
@@ -86,7 +86,8 @@ def test_installments_discounted_at_the_implied_rate_give_the_amount_lent(spark,
     rows = queries.implied_interest_rate(spark, small_book).collect()
     assert len(rows) > 1000
     for row in rows:
-        present_value = sum(float(row.installment_amount) * row.monthly_factor**-k for k in range(1, row.term_months + 1))
+        discounts = (row.monthly_factor**-month for month in range(1, row.term_months + 1))
+        present_value = float(row.installment_amount) * sum(discounts)
         assert present_value == pytest.approx(float(row.loan_amount), rel=1e-6)
 
 
@@ -100,7 +101,8 @@ def test_exposure_per_customer_per_branch_and_its_concentration(facts, customers
 
 def test_each_loan_is_placed_in_its_borrowers_history(facts):
     cycles = bag(borrowers.repeat_borrowing(facts).drop("customer_id", "disbursement_date"))
-    assert set(cycles) == {("L1", 1, None, 0, 0), ("L2", 2, 361, 1000, 1), ("L3", 1, None, 0, 0), ("L4", 2, 12, 1000, 0)}
+    first, second = {("L1", 1, None, 0, 0), ("L3", 1, None, 0, 0)}, {("L2", 2, 361, 1000, 1), ("L4", 2, 12, 1000, 0)}
+    assert set(cycles) == first | second
 
 
 def test_names_one_edit_apart_with_one_birth_date_pool_their_exposure(facts, customers):

@@ -200,8 +200,9 @@ def test_planted_oddities_rank_first_with_their_reason(spark, warehouse):
 
 def test_a_loan_without_any_peers_is_judged_against_the_whole_book(spark, warehouse):
     usual = [loan(f"L{number}", interest_rate=str(11 + number % 3)) for number in range(90)]
-    invented = loan("ODD", loan_amount="900000000", interest_rate="900", loan_product="x", branch_id="B9", customer_id="C9")
-    tables = facts_of(spark, [*usual, invented]), customers_of(spark, [customer("C1")]), branches_of(spark, [branch("B1")])
+    invented = {"loan_product": "x", "branch_id": "B9", "customer_id": "C9"}
+    facts = facts_of(spark, [*usual, loan("ODD", loan_amount="900000000", interest_rate="900", **invented)])
+    tables = facts, customers_of(spark, [customer("C1")]), branches_of(spark, [branch("B1")])
     first, second = anomalies.unusual_loans(warehouse, *tables).orderBy("unusual_rank").take(2)
     assert first.loan_id == "ODD" and first.main_reason and first.score > 10 * second.score
     surprises = warehouse.read(anomalies.USUAL_LOANS_TABLE).where("peers = 'x'").select("trait", "surprise")

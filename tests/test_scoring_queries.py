@@ -97,7 +97,7 @@ def test_the_fixed_horizon_scorecard_learns_from_the_observed_first_six_months(r
         return 1 if (window.days_late >= 60).any() else 0 if observed else None
 
     training, testing = (
-        rows.assign(target_default=list(map(label, rows.loan_id, rows.disbursement_date))).dropna(subset="target_default")
+        rows.assign(target_default=[*map(label, rows.loan_id, rows.disbursement_date)]).dropna(subset="target_default")
         for rows in (sets["training"], sets["testing"])
     )
     model, found = PlainScorecard(training), result(queries.fixed_horizon_scorecard).set_index("term")
