@@ -104,7 +104,7 @@ def sample_mixture(
 
 
 def share_out(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
-    """Share `budget` in proportion to `weights`, giving no level more than is `available` and the rest to the others."""
+    """Share `budget` by `weights`, giving no level more than is `available` and the rest to the others."""
     shares, unfilled = np.zeros(len(weights)), (weights > 0) & (available > 0)
     while unfilled.any():
         shares[unfilled] = (budget - shares[~unfilled].sum()) * weights[unfilled] / weights[unfilled].sum()

@@ -56,7 +56,7 @@ class Dictionaries:
         counts = np.zeros((len(texts), _MOST_SAVING + 1), np.int64)
         for row, codes in zip(counts, np.split(stems.values, stems.offsets[1:-1])):
             data = codes.tobytes()
-            windows = (data[start : start + _WINDOW_BYTES] + _WINDOW_END for start in range(0, len(data), _WINDOW_BYTES))
+            windows = (data[at : at + _WINDOW_BYTES] + _WINDOW_END for at in range(0, len(data), _WINDOW_BYTES))
             saved = np.fromiter((len(with_ordinary(window)) - len(with_toxic(window)) for window in windows), np.int64)
             row += np.bincount(saved.clip(0, _MOST_SAVING), minlength=len(row))
         return counts[:, ::-1].cumsum(axis=1)[:, ::-1]
@@ -98,7 +98,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 12_000
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cut_off: float = 0.7) -> DataFrame:
-    """Add each whole `text`'s `n_windows`, `n_toxic_windows`, `score` from 0 to 1, and `predicted`: 1 from `cut_off` on.
+    """Add each whole `text`'s `n_windows`, `n_toxic_windows`, `score` from 0 to 1, and `predicted`: 1 from `cut_off`.
 
     A null or empty text has no windows and the score of a text without evidence. Nothing but the text enters a score,
     so equal texts get equal scores.

@@ -1,4 +1,4 @@
-"""Public byte-pair vocabularies as arrays. Their files are read once, when a job is planned, and travel with its tasks."""
+"""Public byte-pair vocabularies as arrays. A file is read once, when a job is planned, and travels with its tasks."""
 
 import base64
 import json
@@ -96,7 +96,7 @@ class PieceVocabulary(Vocabulary):
         """The text of each row of ids. Control ids give no text, and each byte that is not UTF-8 gives U+FFFD."""
         if len(ids.values) and not 0 <= ids.values.min() <= ids.values.max() < self.size:
             raise ValueError(f"token ids must lie between 0 and {self.size - 1}")
-        # The first piece of a text loses the space that encoding put there: it is spelt by the second half of the table.
+        # The second half of the table spells a text's first piece, without the space that encoding put there.
         visible = np.flatnonzero(~self._is_control[ids.values])
         rows = ids.values.copy()
         rows[visible[changes(ids.owners()[visible])]] += self.size
