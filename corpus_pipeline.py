@@ -17,7 +17,7 @@ from loanloom.sources.exports import read_export
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive or outside the fertility band of its language; null and empty texts too."""
+    """Drop what is null, empty, too short, too repetitive or outside the fertility band of its script or language."""
     return keep_good_documents(docs)
 
 
@@ -33,7 +33,7 @@ def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw three fifths of the tokens, balanced by source, language and topic. Null is a source or language of its own."""
+    """Draw three fifths of the tokens, balanced by source, language and topic. Null is a value like any other."""
     return sample_mixture(docs)
 
 
