@@ -21,8 +21,8 @@ from loanloom.llm.ragged import Ragged
 START = 0xFF
 # Common prefixes are kept in 16 bits.
 LONGEST_STRING = np.iinfo(np.uint16).max - 1
-_STEPS_PER_MERGE = 24
-_ROW_BITS = 32
+# Ranges of common prefixes are looked up directly up to twice this width, and beyond it with the help of whole blocks.
+_BLOCK_BITS = 7
 
 
 class CollectionIndex:
@@ -54,12 +54,15 @@ class CollectionIndex:
 
 def _construct(strings: Ragged, folder: Path) -> tuple[np.ndarray, np.ndarray]:
     stored, buffer = _StoredRows(folder), _BufferedRows()
+    lookup, effort = _Lookup(*stored.read()), 0
     owners = rows = np.arange(len(strings))
     above = below = np.zeros(len(strings), np.uint16)
-    for step, column in enumerate(_columns(strings, folder / "columns")):
-        if step % _STEPS_PER_MERGE == 0:
+    for column in _columns(strings, folder / "columns"):
+        # Every step goes over the whole buffer. Merging pays once those passes add up to one over the files.
+        effort += len(buffer.gaps)
+        if effort > lookup.size:
             stored.merge(buffer)
-            lookup, buffer = _Lookup(*stored.read()), _BufferedRows()
+            lookup, buffer, effort = _Lookup(*stored.read()), _BufferedRows(), 0
         symbols = column[owners]
         places = buffer.insert(rows, symbols, above, below)
         # Sorted by symbol and then by row, the strings are in the order of the rows that they get next.
@@ -130,37 +133,51 @@ class _StoredRows:
         _interleave(common, old, buffer.links[::2], rows).tofile(self._common)
 
 
+class _RangeMinima:
+    """A sparse table. Level 0 stands for empty ranges, and level i has the minima of all ranges of 2^(i - 1) values."""
+
+    def __init__(self, values: np.ndarray):
+        self._table = np.empty((_BLOCK_BITS + 2, len(values) + 2), np.uint16)
+        self._table[0], self._table[1, :-2] = LONGEST_STRING, values
+        for level in range(min(_BLOCK_BITS, len(values).bit_length() - 1)):
+            half = 1 << level
+            values = np.minimum(values[:-half], values[half:], out=self._table[level + 2, : len(values) - half])
+        has_long_ranges = self._table.shape[1] > 2 << _BLOCK_BITS
+        self._of_blocks = _RangeMinima(values[:: 1 << _BLOCK_BITS]) if has_long_ranges else None
+        levels = np.frexp(np.arange(2 << _BLOCK_BITS))[1].astype(np.int64)
+        self._from_start = levels * self._table.shape[1]
+        self._from_end = self._from_start - (1 << levels >> 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The least value in each range, `LONGEST_STRING` in an empty one."""
+        widths = ends - starts
+        heads = self._table.take(starts + self._from_start.take(widths, mode="clip"))
+        least = np.minimum(heads, self._table.take(ends + self._from_end.take(widths, mode="clip")))
+        if len(long := np.flatnonzero(widths > 2 << _BLOCK_BITS)):
+            inner = self._of_blocks((starts[long] >> _BLOCK_BITS) + 1, ends[long] >> _BLOCK_BITS)
+            least[long] = np.minimum(least[long], inner)
+        return least
+
+
 class _Lookup:
     """Finds symbols in a transform, and minima in common prefixes."""
 
     def __init__(self, symbols: np.ndarray, common: np.ndarray):
+        self.size, self.minimum = len(symbols), _RangeMinima(common)
+        self._row_bits = self.size.bit_length()
         # The rows of symbol 0, then those of symbol 1, and so on, with an entry of no symbol at either end.
-        self._occurrences = np.empty(len(symbols) + 2, np.int64)
-        self._occurrences[[0, -1]] = -1, START + 1 << _ROW_BITS
-        order = np.argsort(symbols, kind="stable")
-        np.left_shift(symbols.take(order), _ROW_BITS, dtype=np.int64, out=self._occurrences[1:-1])
-        self._occurrences[1:-1] |= order
-        self.size = len(symbols)
-        # Level 0 stands for empty ranges, and level i has the minima of all ranges of 2^(i - 1) values.
-        self._minima = np.empty((len(common).bit_length() + 2, len(common) + 2), np.uint16)
-        self._minima[0], self._minima[1, :-2] = LONGEST_STRING, common
-        for level in range(1, len(common).bit_length()):
-            half = 1 << level - 1
-            common = np.minimum(common[:-half], common[half:], out=self._minima[level + 1, : len(common) - half])
+        self._occurrences = np.empty(self.size + 2, np.int32 if self._row_bits < 23 else np.int64)
+        self._occurrences[0], self._occurrences[-1] = -1, START + 1 << self._row_bits
+        self._occurrences[1:-1] = order = np.argsort(symbols, kind="stable")
+        self._occurrences[1:-1] |= symbols.take(order).astype(self._occurrences.dtype) << self._row_bits
 
     def rank(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """How many rows hold a smaller symbol, or the same symbol further up."""
-        return np.searchsorted(self._occurrences, symbols << _ROW_BITS | rows) - 1
+        return self._occurrences.searchsorted((symbols << self._row_bits | rows).astype(self._occurrences.dtype)) - 1
 
     def select(self, symbols: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """The row of each rank; below 0 if it holds a smaller symbol, and at least `size` if a larger one."""
-        return self._occurrences.take(ranks + 1) - (symbols << _ROW_BITS)
-
-    def minimum(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The least common prefix in each range, `LONGEST_STRING` in an empty one."""
-        levels = np.frexp(np.maximum(ends - starts, 0))[1].astype(np.int64)
-        first = levels * self._minima.shape[1]
-        return np.minimum(self._minima.take(first + starts), self._minima.take(first + ends - (1 << levels >> 1)))
+        return self._occurrences.take(ranks + 1) - (symbols << self._row_bits)
 
 
 def _extend(
@@ -178,12 +195,17 @@ def _extend(
     has_above, has_below = (stored_before >= 0) | (before >= 0), (stored_after < stored.size) | (after < buffered.size)
 
     bounds = np.concatenate(([-1], buffer.gaps, [stored.size]))
-    first_stored = np.maximum(stored_before, bounds.take(before + 1, mode="clip")) + 1
-    first_link = np.maximum(2 * np.searchsorted(buffer.gaps, stored_before, "right"), 2 * before + 1)
-    above = np.minimum(stored.minimum(first_stored, gaps), buffered.minimum(first_link, 2 * places + 1))
-
-    end_stored = np.minimum(stored_after + 1, bounds.take(after + 1, mode="clip"))
-    end_link = np.minimum(2 * np.searchsorted(buffer.gaps, stored_after, "right"), 2 * after + 1)
+    gap_before, gap_after = bounds.take(before + 1, mode="clip"), bounds.take(after + 1, mode="clip")
+    # Where the nearest row is a stored one, the links to look at are those of the buffered rows on the way to it.
+    first_link = np.where(stored_before < gap_before, 2 * before + 1, 2 * places)
+    passing = np.flatnonzero((stored_before >= gap_before) & (stored_before < bounds.take(places)))
+    first_link[passing] = 2 * buffer.gaps.searchsorted(stored_before[passing], "right")
+    end_link = np.where(stored_after < gap_after, 2 * places + 2, np.minimum(2 * after + 1, len(buffer.links)))
+    passing = np.flatnonzero((stored_after < gap_after) & (stored_after >= bounds.take(places + 2)))
+    end_link[passing] = 2 * buffer.gaps.searchsorted(stored_after[passing], "right")
+
+    first_stored, end_stored = np.maximum(stored_before, gap_before) + 1, np.minimum(stored_after + 1, gap_after)
+    above = np.minimum(stored.minimum(first_stored, gaps), buffered.minimum(np.maximum(first_link, 0), 2 * places + 1))
     below = np.minimum(stored.minimum(gaps + 1, end_stored), buffered.minimum(2 * places + 1, end_link))
     return stored_ranks + buffered_ranks, (above + 1) * has_above, (below + 1) * has_below
 
