@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     with unless_set(docs.sparkSession, _DROP_SHUFFLES):
         found = _Search(min_bytes, shard_bytes).spans(docs.select(document_key().alias("owner"), data.alias("data")))
     key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
-    joined = lookup_join(docs.withColumn(key, document_key()), found.toDF(key, spans), key, "left")
+    joined = docs.withColumn(key, document_key()).join(found.toDF(key, spans), key, "left")
     removed = F.coalesce(spans, F.array().cast(_RANGES))
     cut = joined.withColumns({"removed": removed, "kept": _without(data, removed)}).drop(key, spans)
     return cut.withColumn("kept_text", whole_text("kept"))
@@ -77,7 +77,7 @@ class _Search:
         windows = self._repeated(self._suspects(texts, first_gram), finer_grams or [self.min_bytes])
         covered = F.sort_array(F.collect_set(F.struct("start", (F.col("end") + self.min_bytes - 1).alias("end"))))
         spans = _join_neighbours(covered, lambda one, following: following["start"] <= one["end"])
-        return materialize(windows.groupBy("owner").agg(spans.alias("spans")))
+        return _per_document(windows, spans.alias("spans"))
 
     def _suspects(self, texts: DataFrame, gram: int) -> DataFrame:
         """Pieces that hold every window whose anchor is not unique."""
@@ -90,8 +90,8 @@ class _Search:
             F.sort_array(F.collect_set(F.struct("start", "end", "shard", F.lit(True).alias("recurs")))),
             lambda one, following: (following["start"] == one["end"]) & (following["shard"] == one["shard"]),
         )
-        wanted = materialize(homed.groupBy("owner").agg(stretches.alias("stretches")))
-        chosen = lookup_join(texts, wanted, "owner").withColumn("copies", F.lit(1))
+        wanted = _per_document(homed, stretches.alias("stretches"))
+        chosen = texts.join(wanted, "owner").withColumn("copies", F.lit(1))
         return materialize(self._pieces(chosen, "shard"))
 
     def _repeated(self, pieces: DataFrame, finer_grams: Sequence[int]) -> DataFrame:
@@ -155,6 +155,14 @@ class _Search:
         return strings.select("owner", "copies", F.inline(pieces))
 
 
+def _per_document(rows: DataFrame, ranges: Column) -> DataFrame:
+    """The `ranges` of each `owner`, for a hash join, since they grow with the corpus and no text need be sorted.
+
+    Only repeated rows can make an owner hot among the texts, and adaptive execution splits that side of such a join.
+    """
+    return materialize(rows.groupBy("owner").agg(ranges)).hint("shuffle_hash")
+
+
 def _join_neighbours(ranges: Column, continues: Callable[[Column, Column], Column]) -> Column:
     """Make one range of each run of sorted `ranges` in which every one `continues` into the next."""
 
