@@ -9,13 +9,12 @@ The rows live in files that are only ever read and written from start to end. Re
 as much as the strings are long for each symbol, so new rows wait in a sorted buffer and are merged in every few steps.
 """
 
-import tempfile
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 
 from loanloom.llm.ragged import Ragged
+from loanloom.sources.files import open_file, overwrite_file, working_folder
 
 # Precedes a whole string in the transform. UTF-8 never holds this byte.
 START = 0xFF
@@ -23,6 +22,7 @@ START = 0xFF
 LONGEST_STRING = np.iinfo(np.uint16).max - 1
 # Ranges of common prefixes are looked up directly up to twice this width, and beyond it with the help of whole blocks.
 _BLOCK_BITS = 7
+_COLUMNS_PER_READ = 256
 
 
 class CollectionIndex:
@@ -33,11 +33,13 @@ class CollectionIndex:
         common: how many bytes each suffix shares with the one before it. No match runs past the end of a string.
     """
 
-    def __init__(self, strings: Ragged):
+    def __init__(self, strings: Ragged, workspace: str):
+        """Build the index through files below the location `workspace`, which are gone again afterwards."""
+        if strings.lengths.max(initial=0) > LONGEST_STRING:
+            raise ValueError(f"the strings of a collection may have at most {LONGEST_STRING} bytes each")
         self._strings = strings
-        # The files belong to one task and are of no use after it: a task that is lost builds them again.
-        with tempfile.TemporaryDirectory(prefix="collection-index-") as folder:
-            self.transform, self.common = _construct(strings, Path(folder))
+        with working_folder(workspace) as folder:
+            self.transform, self.common = _construct(strings, folder)
 
     def suffix_rows(self) -> np.ndarray:
         """For each byte of the strings, the row of the suffix that starts there: the inverse suffix array."""
@@ -52,35 +54,34 @@ class CollectionIndex:
         return found
 
 
-def _construct(strings: Ragged, folder: Path) -> tuple[np.ndarray, np.ndarray]:
-    stored, buffer = _StoredRows(folder), _BufferedRows()
+def _construct(strings: Ragged, folder: str) -> tuple[np.ndarray, np.ndarray]:
+    stored, buffer = _StoredRows(f"{folder}/rows"), _BufferedRows()
     lookup, effort = _Lookup(*stored.read()), 0
     owners = rows = np.arange(len(strings))
     above = below = np.zeros(len(strings), np.uint16)
-    for column in _columns(strings, folder / "columns"):
+    for column in _columns(strings, f"{folder}/columns"):
         # Every step goes over the whole buffer. Merging pays once those passes add up to one over the files.
         effort += len(buffer.gaps)
         if effort > lookup.size:
-            stored.merge(buffer)
-            lookup, buffer, effort = _Lookup(*stored.read()), _BufferedRows(), 0
+            lookup, buffer, effort = _Lookup(*stored.merge(buffer)), _BufferedRows(), 0
         symbols = column[owners]
         places = buffer.insert(rows, symbols, above, below)
         # Sorted by symbol and then by row, the strings are in the order of the rows that they get next.
         order = np.argsort(symbols, kind="stable")[: np.count_nonzero(symbols != START)]
         ranks, above, below = _extend(lookup, buffer, places[order], symbols[order].astype(np.int64))
         owners, rows = owners[order], len(strings) + ranks
-    stored.merge(buffer)
-    return stored.read()
+    return stored.merge(buffer)
 
 
-def _columns(strings: Ragged, path: Path) -> Iterator[np.ndarray]:
+def _columns(strings: Ragged, location: str) -> Iterator[np.ndarray]:
     """The last byte of every string, then the one before it, and so on, `START` for a string that has run out."""
     table = np.full((len(strings), strings.lengths.max(initial=0) + 1), START, np.uint8)
     table[np.arange(table.shape[1], 0, -1) <= strings.lengths[:, None]] = strings.values
-    np.ascontiguousarray(table.T[::-1]).tofile(path)
-    with path.open("rb") as file:
-        while column := file.read(len(strings)):
-            yield np.frombuffer(column, np.uint8)
+    with overwrite_file(location) as file:
+        file.write(table.T[::-1].tobytes())
+    with open_file(location) as file:
+        while columns := file.read(_COLUMNS_PER_READ * len(strings)):
+            yield from np.frombuffer(columns, np.uint8).reshape(-1, len(strings))
 
 
 class _BufferedRows:
@@ -113,24 +114,29 @@ class _BufferedRows:
 
 
 class _StoredRows:
-    """The transform and the common prefixes up to the last merge, in one file each."""
+    """The rows up to the last merge, in one file: first their common prefixes, then their part of the transform."""
 
-    def __init__(self, folder: Path):
-        self._transform, self._common = folder / "transform", folder / "common"
-        self._transform.touch()
-        self._common.touch()
+    def __init__(self, location: str):
+        self._location = location
+        overwrite_file(location).close()
 
     def read(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.fromfile(self._transform, np.uint8), np.fromfile(self._common, np.uint16)
+        with open_file(self._location) as file:
+            common = np.frombuffer(bytearray(file.read(file.size() // 3 * 2)), np.uint16)
+            return np.frombuffer(file.read(), np.uint8), common
 
-    def merge(self, buffer: _BufferedRows) -> None:
+    def merge(self, buffer: _BufferedRows) -> tuple[np.ndarray, np.ndarray]:
+        """Write the file anew with the buffered rows in their places, and return its content."""
         transform, common = self.read()
         last_of_gap = buffer.gaps != np.append(buffer.gaps, len(common))[1:]
         common[buffer.gaps[last_of_gap]] = buffer.links[1::2][last_of_gap]
         rows = buffer.rows()
         old = _all_but(rows, len(transform))
-        _interleave(transform, old, buffer.symbols, rows).tofile(self._transform)
-        _interleave(common, old, buffer.links[::2], rows).tofile(self._common)
+        transform = _interleave(transform, old, buffer.symbols, rows)
+        common = _interleave(common, old, buffer.links[::2], rows)
+        with overwrite_file(self._location) as file:
+            file.writelines((common, transform))
+        return transform, common
 
 
 class _RangeMinima:

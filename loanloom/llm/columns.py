@@ -20,14 +20,18 @@ def whole_text(column: ColumnOrName) -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(column).cast("string")), F.lit(""))
 
 
+def in_chunks(batch: pa.Array) -> Iterator[pa.Array]:
+    """Strings or lists in runs of whole rows, of about 2 million bytes or items each."""
+    sizes = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
+    return (batch[chunk] for chunk in slices(sizes.fill_null(0).to_numpy(), _CHUNK_SIZE))
+
+
 def chunked_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
-    """A column function that gives `compute` about 2 MB of strings or list items at a time, and never part of a row."""
+    """A column function that applies `compute` `in_chunks`, and sends each chunk's result back at once."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
-            for chunk in slices(sizes.fill_null(0).to_numpy(), _CHUNK_SIZE):
-                yield compute(batch[chunk])
+            yield from map(compute, in_chunks(batch))
 
     return F.arrow_udf(apply, result_type)
 
@@ -56,7 +60,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Cut batches that are sorted by an integer `key` anew, so that none ends inside a group. Groups must be bounded."""
+    """Cut batches, sorted by an integer `key`, anew so that none ends inside a group. Groups must be bounded."""
     open_group: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*open_group, batch])

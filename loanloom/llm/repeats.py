@@ -6,8 +6,8 @@ shards that hold all copies of their windows, and each shard gets a `CollectionI
 
 1. A window's anchor is the least hash of the grams in it. Equal windows have equal anchors, so a window whose anchor
    occurs once in the whole corpus needs no index. That is most of the text.
-2. Each other anchor is at home in the shard of the first document that has it. Neighbouring windows mostly have the same
-   home, and so travel as long pieces.
+2. Each other anchor is at home in the shard of the first document that has it. Neighbouring windows mostly have the
+   same home, and so travel as long pieces.
 3. Identical pieces are indexed once, with their number of copies.
 4. A shard that is still too large, such as that of a passage in a third of all documents, is cut again by anchors of
    longer grams. At the very last a gram is a whole window, and a shard has only one distinct piece.
@@ -27,11 +27,16 @@ from loanloom.llm.columns import chunked_function, document_key, let, records, u
 from loanloom.llm.ragged import Ragged, changes, slices
 from loanloom.llm.rolling import minimizers
 from loanloom.operators.joins import lookup_join
-from loanloom.operators.lineage import materialize
+from loanloom.operators.lineage import materialize, temporary_folder
+from loanloom.operators.relational import union_by_name
 from loanloom.session import unless_set
 
 MIN_BYTES = 400
 
+# The share of a window that lies outside its anchor's gram: at first, and each time that a shard is cut again.
+_SLACKS = (1 / 2, 1 / 8, 1 / 40, 0)
+# A long document has a shard for every 64 KB.
+_HOME_BITS = 16
 # Longer pieces overlap less, but take more steps to index.
 _WINDOWS_PER_PIECE = 1024
 # Shards are indexed together up to this size, so that each step has enough strings to work on.
@@ -60,8 +65,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
     joined = docs.withColumn(key, document_key()).join(found.toDF(key, spans), key, "left")
     removed = F.coalesce(spans, F.array().cast(_RANGES))
-    cut = joined.withColumns({"removed": removed, "kept": _without(data, removed)}).drop(key, spans)
-    return cut.withColumn("kept_text", whole_text("kept"))
+    gaps = let(data, lambda whole: _between(whole, removed))
+    kept, text = F.array_join(gaps, "").cast("binary"), F.array_join(F.transform(gaps, F.make_valid_utf8), "")
+    return joined.withColumns({"removed": removed, "kept": kept, "kept_text": text}).drop(key, spans)
 
 
 @dataclass(frozen=True)
@@ -73,8 +79,8 @@ class _Search:
 
     def spans(self, texts: DataFrame) -> DataFrame:
         """The maximal ranges of repeated bytes of each `owner` of `data` that has any."""
-        first_gram, *finer_grams = sorted({self.min_bytes - self.min_bytes // part for part in (2, 8, 40, 1 << 31)})
-        windows = self._repeated(self._suspects(texts, first_gram), finer_grams or [self.min_bytes])
+        first_gram, *finer_grams = (self.min_bytes - int(self.min_bytes * slack) for slack in _SLACKS)
+        windows = self._repeated(self._suspects(texts, first_gram), finer_grams)
         covered = F.sort_array(F.collect_set(F.struct("start", (F.col("end") + self.min_bytes - 1).alias("end"))))
         spans = _join_neighbours(covered, lambda one, following: following["start"] <= one["end"])
         return _per_document(windows, spans.alias("spans"))
@@ -82,9 +88,8 @@ class _Search:
     def _suspects(self, texts: DataFrame, gram: int) -> DataFrame:
         """Pieces that hold every window whose anchor is not unique."""
         segments = materialize(texts.select("owner", F.inline(self._segments(gram))))
-        anchors = segments.groupBy("anchor").agg(
-            *named(shard="min(xxhash64(owner))", shared="count(*) > 1 OR bool_or(recurs)")
-        )
+        home = f"min(shiftleft(xxhash64(owner), {32 - _HOME_BITS}) | shiftright(start, {_HOME_BITS}))"
+        anchors = segments.groupBy("anchor").agg(*named(shard=home, shared="count(*) > 1 OR bool_or(recurs)"))
         homed = lookup_join(segments, materialize(anchors.where("shared").drop("shared")), "anchor")
         stretches = _join_neighbours(
             F.sort_array(F.collect_set(F.struct("start", "end", "shard", F.lit(True).alias("recurs")))),
@@ -108,7 +113,7 @@ class _Search:
                 )
                 found.append(self._repeated(self._pieces(recut, "anchor"), finer_grams[1:]))
                 distinct = lookup_join(distinct, crowded, "shard", "left_anti")
-        windows = self._indexed(distinct).unionByName(found[0]) if found else self._indexed(distinct)
+        windows = union_by_name([self._indexed(distinct), *found])
         ranges = F.sort_array(F.collect_list(F.struct("start", "end")))
         ranges = _join_neighbours(ranges, lambda one, following: following["start"] == one["end"])
         by_piece = materialize(windows.groupBy(F.col("owner").alias("piece")).agg(ranges.alias("ranges")))
@@ -118,12 +123,12 @@ class _Search:
 
     def _indexed(self, distinct: DataFrame) -> DataFrame:
         """The repeated windows of each piece, from the indexes of the shards."""
-        min_bytes = self.min_bytes
+        min_bytes, workspace = self.min_bytes, temporary_folder(distinct.sparkSession, "indexes")
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shards in whole_groups(batches, "shard"):
                 for collection in _collections(shards):
-                    yield _repeated_windows(collection, min_bytes)
+                    yield _repeated_windows(collection, min_bytes, workspace)
 
         # Indexing costs far more than reading, so adaptive execution must not merge these partitions for being small.
         tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -174,12 +179,10 @@ def _join_neighbours(ranges: Column, continues: Callable[[Column, Column], Colum
     return let(ranges, join)
 
 
-def _without(data: Column, spans: Column) -> Column:
-    def gaps(whole: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(whole))
-        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
-
-    return F.array_join(let(data, gaps), "").cast("binary")
+def _between(data: Column, spans: Column) -> Column:
+    """The bytes before, between and after the spans, as strings that may start or end inside a character."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+    return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
 
 
 def _anchor(strings: pa.Array, gram: int, min_bytes: int) -> pa.Array:
@@ -208,13 +211,14 @@ def _collections(pieces: pa.Table) -> Iterator[pa.Table]:
         yield pieces.take(members.values[members.offsets[some.start] : members.offsets[some.stop]])
 
 
-def _repeated_windows(pieces: pa.Table, min_bytes: int) -> pa.RecordBatch:
+def _repeated_windows(pieces: pa.Table, min_bytes: int, workspace: str) -> pa.RecordBatch:
     strings = Ragged.of_bytes(pieces["data"].combine_chunks())
-    index = CollectionIndex(strings)
+    index = CollectionIndex(strings, workspace)
     # The suffixes that start with one window form an interval of the suffix array.
     intervals = np.cumsum(index.common < min_bytes)[index.suffix_rows()]
     occurrences = np.bincount(intervals, np.repeat(pieces["copies"].to_numpy(), strings.lengths))
-    repeated = (occurrences > 1)[intervals] & (strings.positions() <= np.repeat(strings.lengths - min_bytes, strings.lengths))
+    is_window = strings.positions() <= np.repeat(strings.lengths - min_bytes, strings.lengths)
+    repeated = is_window & (occurrences > 1)[intervals]
     opens = changes(repeated)
     opens[strings.starts] = True
     edges = np.append(np.flatnonzero(opens), len(opens))
