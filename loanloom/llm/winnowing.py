@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import ColumnOrName, as_column
-from loanloom.llm.columns import chunked_function, let, records, running, whole_text
+from loanloom.llm.columns import in_chunks, let, records, running, whole_text
 from loanloom.llm.ragged import Ragged
 from loanloom.llm.rolling import minimizers
 
@@ -28,7 +28,11 @@ def winnow(text: ColumnOrName, gram: int = GRAM, window: int = WINDOW) -> Column
         positions = hashes.with_values(chosen.positions.astype(np.int32))
         return records(hashes=hashes.to_lists(), positions=positions.to_lists())
 
-    return chunked_function(fingerprints, "hashes array<long>, positions array<int>")(whole_text(text))
+    # Fingerprints are small enough to go back batch by batch, which lets several columns share one Python worker.
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([fingerprints(chunk) for chunk in in_chunks(texts)])
+
+    return F.arrow_udf(of_batch, "hashes array<long>, positions array<int>")(whole_text(text))
 
 
 def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
