@@ -22,6 +22,7 @@ START = 0xFF
 LONGEST_STRING = np.iinfo(np.uint16).max - 1
 # Ranges of common prefixes are looked up directly up to twice this width, and beyond it with the help of whole blocks.
 _BLOCK_BITS = 7
+_LEVELS = np.array([max(width.bit_length() - 1, 0) for width in range(2 << _BLOCK_BITS)])
 _COLUMNS_PER_READ = 256
 
 
@@ -68,7 +69,7 @@ def _construct(strings: Ragged, folder: str) -> tuple[np.ndarray, np.ndarray]:
         places = buffer.insert(rows, symbols, above, below)
         # Sorted by symbol and then by row, the strings are in the order of the rows that they get next.
         order = np.argsort(symbols, kind="stable")[: np.count_nonzero(symbols != START)]
-        ranks, above, below = _extend(lookup, buffer, places[order], symbols[order].astype(np.int64))
+        ranks, above, below = _extend(lookup, buffer, places[order])
         owners, rows = owners[order], len(strings) + ranks
     return stored.merge(buffer)
 
@@ -102,13 +103,27 @@ class _BufferedRows:
         old = _all_but(places, len(self.gaps))
         self.gaps = _interleave(self.gaps, old, rows - places, places)
         self.symbols = _interleave(self.symbols, old, symbols, places)
-        pairs = np.column_stack((above, below)).view(np.uint32).ravel()
+        pairs = np.empty(len(rows), np.uint32)
+        pairs.view(np.uint16)[::2], pairs.view(np.uint16)[1::2] = above, below
         self.links = _interleave(self.links.view(np.uint32), old, pairs, places).view(np.uint16)
         touching = np.concatenate(([False], self.gaps[1:] == self.gaps[:-1], [False]))
         upwards, downwards = touching[places], touching[places + 1]
         self.links[2 * places[upwards] - 1], self.links[2 * places[downwards] + 2] = above[upwards], below[downwards]
         return places
 
+    def same_symbol(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For places sorted by symbol: their ranks in that order, and the previous and next place with their symbol.
+
+        Where there is none, the answer is the place just outside the buffer.
+        """
+        order, asked = np.argsort(self.symbols, kind="stable"), np.zeros(len(self.symbols), bool)
+        asked[places] = True
+        ranks, symbols = np.flatnonzero(asked.take(order)), self.symbols.take(places)
+        before, after = order.take(ranks - 1), order.take(ranks + 1, mode="wrap")
+        before[(self.symbols.take(before) != symbols) | (before >= places)] = -1
+        after[(self.symbols.take(after) != symbols) | (after <= places)] = len(order)
+        return ranks, before, after
+
     def rows(self) -> np.ndarray:
         return self.gaps + np.arange(len(self.gaps))
 
@@ -140,25 +155,26 @@ class _StoredRows:
 
 
 class _RangeMinima:
-    """A sparse table. Level 0 stands for empty ranges, and level i has the minima of all ranges of 2^(i - 1) values."""
+    """A sparse table, whose level i has the minima of all ranges of 2^i values."""
 
     def __init__(self, values: np.ndarray):
-        self._table = np.empty((_BLOCK_BITS + 2, len(values) + 2), np.uint16)
-        self._table[0], self._table[1, :-2] = LONGEST_STRING, values
-        for level in range(min(_BLOCK_BITS, len(values).bit_length() - 1)):
+        size = len(values)
+        self._table = np.empty((_BLOCK_BITS + 1, size + 1), np.uint16)
+        self._table[0, :size], self._table[-1, -1] = values, LONGEST_STRING
+        for level in range(min(_BLOCK_BITS, size.bit_length() - 1)):
             half = 1 << level
-            values = np.minimum(values[:-half], values[half:], out=self._table[level + 2, : len(values) - half])
-        has_long_ranges = self._table.shape[1] > 2 << _BLOCK_BITS
-        self._of_blocks = _RangeMinima(values[:: 1 << _BLOCK_BITS]) if has_long_ranges else None
-        levels = np.frexp(np.arange(2 << _BLOCK_BITS))[1].astype(np.int64)
-        self._from_start = levels * self._table.shape[1]
-        self._from_end = self._from_start - (1 << levels >> 1)
+            values = np.minimum(values[:-half], values[half:], out=self._table[level + 1, : len(values) - half])
+        self._of_blocks = _RangeMinima(values[:: 1 << _BLOCK_BITS]) if size > 2 << _BLOCK_BITS else None
+        self._from_start = _LEVELS * (size + 1)
+        self._from_end = self._from_start - (1 << _LEVELS)
+        # Empty ranges look beyond the table, and so all get its last cell.
+        self._from_start[0] = self._from_end[0] = self._table.size
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The least value in each range, `LONGEST_STRING` in an empty one."""
         widths = ends - starts
-        heads = self._table.take(starts + self._from_start.take(widths, mode="clip"))
-        least = np.minimum(heads, self._table.take(ends + self._from_end.take(widths, mode="clip")))
+        heads = self._table.take(starts + self._from_start.take(widths, mode="clip"), mode="clip")
+        least = np.minimum(heads, self._table.take(ends + self._from_end.take(widths, mode="clip"), mode="clip"))
         if len(long := np.flatnonzero(widths > 2 << _BLOCK_BITS)):
             inner = self._of_blocks((starts[long] >> _BLOCK_BITS) + 1, ends[long] >> _BLOCK_BITS)
             least[long] = np.minimum(least[long], inner)
@@ -166,39 +182,44 @@ class _RangeMinima:
 
 
 class _Lookup:
-    """Finds symbols in a transform, and minima in common prefixes."""
+    """Finds symbols in the stored rows, and minima in their common prefixes."""
 
     def __init__(self, symbols: np.ndarray, common: np.ndarray):
         self.size, self.minimum = len(symbols), _RangeMinima(common)
         self._row_bits = self.size.bit_length()
         # The rows of symbol 0, then those of symbol 1, and so on, with an entry of no symbol at either end.
-        self._occurrences = np.empty(self.size + 2, np.int32 if self._row_bits < 23 else np.int64)
-        self._occurrences[0], self._occurrences[-1] = -1, START + 1 << self._row_bits
+        self._occurrences = np.empty(self.size + 2, np.int32 if self._row_bits < 24 else np.int64)
+        self._occurrences[0], self._occurrences[-1] = -1, START << self._row_bits | self.size
         self._occurrences[1:-1] = order = np.argsort(symbols, kind="stable")
-        self._occurrences[1:-1] |= symbols.take(order).astype(self._occurrences.dtype) << self._row_bits
+        firsts = symbols.searchsorted(np.arange(START + 1, dtype=np.uint8), sorter=order)
+        marks = np.arange(START + 1, dtype=self._occurrences.dtype) << self._row_bits
+        self._occurrences[1:-1] |= np.repeat(marks, np.diff(firsts, append=self.size))
 
     def rank(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """How many rows hold a smaller symbol, or the same symbol further up."""
-        return self._occurrences.searchsorted((symbols << self._row_bits | rows).astype(self._occurrences.dtype)) - 1
+        # All searches take each halving together, so that they wait for memory side by side.
+        wanted = (symbols << self._row_bits | rows).astype(self._occurrences.dtype)
+        ranks = np.zeros(len(rows), np.int64)
+        for bit in reversed(range(self._row_bits)):
+            ranks += (self._occurrences[1 << bit :].take(ranks, mode="clip") < wanted) << bit
+        return ranks
 
     def select(self, symbols: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """The row of each rank; below 0 if it holds a smaller symbol, and at least `size` if a larger one."""
         return self._occurrences.take(ranks + 1) - (symbols << self._row_bits)
 
 
-def _extend(
-    stored: _Lookup, buffer: _BufferedRows, places: np.ndarray, symbols: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Put its symbol before each suffix at `places` of the buffer.
+def _extend(stored: _Lookup, buffer: _BufferedRows, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Put its symbol before each suffix at `places` of the buffer, which are sorted by symbol and then by place.
 
     Returns the rank of each new suffix among those that are not empty, and its common prefixes with the rows above and
     below it. These neighbours come from the nearest rows with the same symbol, whether stored or buffered.
     """
-    buffered, gaps = _Lookup(buffer.symbols, buffer.links), buffer.gaps.take(places)
-    stored_ranks, buffered_ranks = stored.rank(symbols, gaps), buffered.rank(symbols, places)
+    symbols, gaps = buffer.symbols.take(places).astype(np.int64), buffer.gaps.take(places)
+    stored_ranks, (buffered_ranks, before, after) = stored.rank(symbols, gaps), buffer.same_symbol(places)
     stored_before, stored_after = stored.select(symbols, stored_ranks - 1), stored.select(symbols, stored_ranks)
-    before, after = buffered.select(symbols, buffered_ranks - 1), buffered.select(symbols, buffered_ranks + 1)
-    has_above, has_below = (stored_before >= 0) | (before >= 0), (stored_after < stored.size) | (after < buffered.size)
+    has_above = (stored_before >= 0) | (before >= 0)
+    has_below = (stored_after < stored.size) | (after < len(buffer.gaps))
 
     bounds = np.concatenate(([-1], buffer.gaps, [stored.size]))
     gap_before, gap_after = bounds.take(before + 1, mode="clip"), bounds.take(after + 1, mode="clip")
@@ -211,8 +232,9 @@ def _extend(
     end_link[passing] = 2 * buffer.gaps.searchsorted(stored_after[passing], "right")
 
     first_stored, end_stored = np.maximum(stored_before, gap_before) + 1, np.minimum(stored_after + 1, gap_after)
-    above = np.minimum(stored.minimum(first_stored, gaps), buffered.minimum(np.maximum(first_link, 0), 2 * places + 1))
-    below = np.minimum(stored.minimum(gaps + 1, end_stored), buffered.minimum(2 * places + 1, end_link))
+    least_link = _RangeMinima(buffer.links)
+    above = np.minimum(stored.minimum(first_stored, gaps), least_link(np.maximum(first_link, 0), 2 * places + 1))
+    below = np.minimum(stored.minimum(gaps + 1, end_stored), least_link(2 * places + 1, end_link))
     return stored_ranks + buffered_ranks, (above + 1) * has_above, (below + 1) * has_below
 
 

@@ -61,15 +61,17 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cut batches, sorted by an integer `key`, anew so that none ends inside a group. Groups must be bounded."""
-    open_group: list[pa.RecordBatch] = []
+    held = None
     for batch in batches:
-        rows = pa.Table.from_batches([*open_group, batch])
-        last_start = np.flatnonzero(changes(rows[key].to_numpy()))[-1]
-        open_group = rows[last_start:].to_batches()
-        if last_start:
-            yield rows[:last_start]
-    if open_group:
-        yield pa.Table.from_batches(open_group)
+        rows = pa.table(batch)
+        if held:
+            last_start = np.flatnonzero(changes(held[key].to_numpy()))[-1]
+            rows = pa.concat_tables((held[last_start:], rows))
+            if last_start:
+                yield held[:last_start]
+        held = rows
+    if held:
+        yield held
 
 
 def document_key() -> Column:
