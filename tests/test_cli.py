@@ -57,12 +57,15 @@ def test_a_warehouse_is_loaded_watched_merged_and_copied_by_commands_alone(spark
     run("infer-types", delivery)
     run("load", delivery)
     run("watch-loads", "--run-date", "2025-11-30")
+    run("reload", delivery, "--run-date", "2025-11-30")
     assert_matches_definition(warehouse.read(MART_TABLE), "nightly_refresh", small_book)
 
     for entity in ENTITIES:
         warehouse.replace(entity.staging_table, read_export(spark, small_book, entity.export))
     run("build", "--run-date", "2025-11-30")
     run("load-extracts", export_path(small_book, "loan_extracts"))
+    run("load-payments", export_path(small_book, "loan_payments"))
+    run("settle", export_path(small_book, "loan_extracts"))
     defined = sorted(set(REPORTS) & set(defined_names()))
 
     def compare(name: str) -> None:
@@ -82,11 +85,13 @@ def test_a_warehouse_is_loaded_watched_merged_and_copied_by_commands_alone(spark
     }
     for table, name in stored.items():
         assert_matches_definition(spark.table(table), name, small_book)
+    run("fold")
     run("build", "--layers", "analytics")
     assert_matches_definition(spark.table(MART_TABLE), "incremental_mart_refresh", small_book)
 
     database = Database.embedded(spark)
     with unless_set(spark, {f"{SETTING_PREFIX}url": database.url}):
+        run("refresh-database", delivery)
         run("copy-to-database", "--layer", "analytics")
         run("copy-to-database")
     copied = read_jdbc(spark, database, MART_TABLE)
