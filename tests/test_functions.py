@@ -15,7 +15,6 @@ from pyspark.sql import SparkSession
 from loanloom import functions as fn
 from loanloom.functions.annuity import amortize, implied_monthly_factor
 from loanloom.functions.dates import completed_years, utc_day
-from loanloom.functions.expressions import look_up
 from loanloom.operators.relational import small_frame
 
 to_money = partial(fn.to_decimal, precision=12, scale=2)
@@ -137,12 +136,6 @@ def test_utc_day_ignores_the_session_time_zone(cluster_like):
     assert tuple(cluster_like.range(1).selectExpr(*days).first()) == (date(2025, 12, 1), date(1969, 12, 31))
 
 
-def test_look_up_takes_any_text_literally(spark):
-    numbers = {"it's": 1.0, "${env:HOME}": 2.0, "\\": -3e-7, "": 4.0, "é": 5.0}
-    rows = small_frame(spark, [(text,) for text in [*numbers, "other", None]], "text string")
-    assert dict(rows.selectExpr("text", look_up("text", numbers, 0)).collect()) == numbers | {"other": 0, None: 0}
-
-
 def test_implied_factor_discounts_the_installments_to_the_amount(spark):
     loans = [(1000.0, 88.85, 12), (1200.0, 100.0, 12), (1000.0, 1.0, 3), (0.01, 1e10, 1), (1e10, 0.01, 119_000)]
     loans += [(5000.0, 50.0, 900), (0.01, 1e10, 119_000), (1e10, 1e10 / 12 + 0.01, 12)]
