@@ -62,8 +62,10 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the `near_duplicate_groups`, with all its columns: one of the least `doc_id`."""
     key = unused_name(docs, "document")
     leaders = _grouped(docs, shingle_words, distance).where("document = leader").select(F.col("leader").alias(key))
-    # Repeated rows are dropped before the shuffle, so that no key is hot in it.
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(leaders.distinct(), key).drop(key)
+    # Repeated rows are dropped before the shuffle, so that no key is hot in it. The join reuses that shuffle as long as
+    # both keys have the very same type.
+    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(leaders.distinct(), key).drop(key)
 
 
 def near_links(fingerprints: DataFrame, distance: int = MOST_DIFFERING_BITS, block: int = _BLOCK) -> DataFrame:
