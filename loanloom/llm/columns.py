@@ -12,7 +12,7 @@ from loanloom.functions.expressions import ColumnOrName, as_column
 from loanloom.llm.ragged import changes, slices
 
 # Array code needs some tens of bytes of memory for each byte of text, so batches are cut to about this size.
-_CHUNK_SIZE = 2 * 1024 * 1024
+_CHUNK_SIZE = 1024 * 1024
 
 
 def whole_text(column: ColumnOrName) -> Column:
@@ -21,7 +21,7 @@ def whole_text(column: ColumnOrName) -> Column:
 
 
 def in_chunks(batch: pa.Array) -> Iterator[pa.Array]:
-    """Strings or lists in runs of whole rows, of about 2 million bytes or items each."""
+    """Strings or lists in runs of whole rows, of about a million bytes or items each."""
     sizes = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
     return (batch[chunk] for chunk in slices(sizes.fill_null(0).to_numpy(), _CHUNK_SIZE))
 
@@ -32,6 +32,8 @@ def chunked_function(compute: Callable[[pa.Array], pa.Array], result_type: str)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, in_chunks(batch))
+        # The worker may now sit idle through other stages.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 
