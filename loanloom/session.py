@@ -1,6 +1,7 @@
 """Session settings, and running independent Spark jobs side by side."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ SETTINGS = {
 }
 
 _SETTINGS_LOCK = threading.Lock()
+# For each session and setting, the number of open blocks that have filled it in.
+_FILLED: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,16 +57,21 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 @contextmanager
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, for the length of the block, those of `defaults` that the session leaves open."""
+    """Fill in, for the length of the block, those of `defaults` that the session leaves open. Blocks may overlap."""
     with _SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
+        filled = [name for name in defaults if (spark, name) in _FILLED or spark.conf.get(name, None) is None]
+        for name in filled:
             spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _FILLED[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for name in filled:
+                _FILLED[spark, name] -= 1
+                if not _FILLED[spark, name]:
+                    del _FILLED[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -35,6 +35,14 @@ def test_an_incomplete_delivery_ends_the_command_with_an_error(spark, tmp_path):
         main(["--warehouse", str(tmp_path / "warehouse"), "load", f"{landing}/d1"])
 
 
+def test_a_delivery_goes_into_the_database_that_the_session_names(spark, tmp_path):
+    landing, database = write_files(tmp_path, delivery_files("d1", [loan("L1")])), Database.embedded(spark)
+    with unless_set(spark, {f"{SETTING_PREFIX}url": database.url}):
+        main(["--warehouse", str(tmp_path / "warehouse"), "refresh-database", f"{landing}/d1"])
+    assert read_jdbc(spark, database, MART_TABLE).first().loan_id == "L1"
+    assert spark.conf.get(f"{SETTING_PREFIX}url", None) is None
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_the_warehouse_has_everything_that_a_report_asks_for(name):
     parameters = inspect.signature(REPORTS[name]).parameters.values()
