@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.columns import unused_name
-from loanloom.llm.tokens import token_count
-from loanloom.llm.topics import keyword_topic
+from loanloom.llm.columns import chunked_function, records, unused_name, whole_text, with_fields
+from loanloom.llm.topics import keyword_topics
+from loanloom.llm.vocabularies import load_vocabulary
 from loanloom.operators.lineage import materialize
 
 _MOST_SWEEPS = 1000
@@ -90,7 +90,12 @@ def mix_documents(
 
 def describe_for_mixing(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Add the `n_tokens` and the keyword `topic` of each `text`."""
-    return docs.withColumns({"n_tokens": token_count("text", vocabulary_path), "topic": keyword_topic("text")})
+    vocabulary = load_vocabulary(vocabulary_path)
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return records(n_tokens=vocabulary.count(texts), topic=keyword_topics(texts))
+
+    return with_fields(docs, chunked_function(describe, "n_tokens long, topic int")(whole_text("text")))
 
 
 def sample_mixture(

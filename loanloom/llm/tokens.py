@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import ColumnOrName, as_column, named
-from loanloom.llm.columns import chunked_function, whole_text
+from loanloom.llm.columns import chunked_function, records, whole_text, with_fields
 from loanloom.llm.ragged import Ragged
 from loanloom.llm.vocabularies import load_pieces, load_vocabulary
 
@@ -48,6 +48,17 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
     return encoded.withColumn("decoded", decoded_text("ids", model_path))
 
 
+def encode_and_decode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python worker for each task instead of two."""
+    vocabulary = load_pieces(model_path)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return records(ids=ids.to_lists(), decoded=vocabulary.decode(ids))
+
+    return with_fields(docs, chunked_function(both, "ids array<int>, decoded string")(whole_text("text")))
+
+
 def round_trip_digests() -> list[Column]:
     """From `ids` and `decoded`: `n_tokens`, and SHA-256 digests of both by which two runs can be compared."""
     return named(

@@ -2,10 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
 
-from loanloom.functions.expressions import ColumnOrName
-from loanloom.llm.columns import chunked_function, whole_text
 from loanloom.llm.ragged import Ragged
 from loanloom.llm.words import hashed_words
 
@@ -13,18 +10,14 @@ from loanloom.llm.words import hashed_words
 _SHORTEST_KEYWORD = 6
 
 
-def keyword_topic(text: ColumnOrName, topics: int = 16) -> Column:
-    """One of `topics` numbers, from a hash of the text's most frequent long word; null if it has no long word.
+def keyword_topics(texts: pa.Array, topics: int = 16) -> pa.Array:
+    """For each text one of `topics` numbers, from a hash of its most frequent long word; null if it has no long word.
 
     Texts with the same keyword share a topic, whatever else is in the corpus. Among equally frequent words, the hash
     decides.
     """
-
-    def assign(texts: pa.Array) -> pa.Array:
-        words, offsets = hashed_words(texts)
-        hashes = (words.values[words.offsets[1:] - 1] >> np.uint64(32)).view(np.int64)
-        distinct, counts = Ragged(hashes, offsets).keep(words.lengths >= _SHORTEST_KEYWORD).value_counts()
-        keywords = np.maximum.reduceat(np.append(counts.values << 32 | distinct.values, 0), counts.starts)
-        return pa.array((keywords & 0xFFFFFFFF) % topics, pa.int32(), mask=counts.lengths == 0)
-
-    return chunked_function(assign, "int")(whole_text(text))
+    words, offsets = hashed_words(texts)
+    hashes = (words.values[words.offsets[1:] - 1] >> np.uint64(32)).view(np.int64)
+    distinct, counts = Ragged(hashes, offsets).keep(words.lengths >= _SHORTEST_KEYWORD).value_counts()
+    keywords = np.maximum.reduceat(np.append(counts.values << 32 | distinct.values, 0), counts.starts)
+    return pa.array((keywords & 0xFFFFFFFF) % topics, pa.int32(), mask=counts.lengths == 0)
