@@ -11,7 +11,7 @@ from loanloom.llm.mixing import sample_mixture
 from loanloom.llm.quality import keep_good_documents
 from loanloom.llm.secrets import redact_secrets
 from loanloom.llm.simhash import drop_near_duplicates
-from loanloom.llm.tokens import decode_documents, encode_documents, round_trip_digests
+from loanloom.llm.tokens import encode_and_decode, round_trip_digests
 from loanloom.operators.lineage import materialize
 from loanloom.sources.exports import read_export
 
@@ -40,7 +40,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token `ids`, none for a null text, with digests and whether they decode to the same text."""
     lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
-    decoded = decode_documents(encode_documents(docs))
+    decoded = encode_and_decode(docs)
     return decoded.select("doc_id", *round_trip_digests(), lossless, "lang", "source", "ids")
 
 
