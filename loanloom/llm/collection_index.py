@@ -23,6 +23,8 @@ LONGEST_STRING = np.iinfo(np.uint16).max - 1
 # Ranges of common prefixes are looked up directly up to twice this width, and beyond it with the help of whole blocks.
 _BLOCK_BITS = 7
 _LEVELS = np.array([max(width.bit_length() - 1, 0) for width in range(2 << _BLOCK_BITS)])
+# Every 64th occurrence is a signpost, so that most of a search stays within the processor's cache.
+_SIGNPOST_BITS = 6
 _COLUMNS_PER_READ = 256
 
 
@@ -100,14 +102,14 @@ class _BufferedRows:
         """Add rows, given by their ascending numbers among all rows afterwards, and return their places here."""
         earlier = np.arange(len(rows))
         places = np.searchsorted(self.rows(), rows - earlier) + earlier
-        old = _all_but(places, len(self.gaps))
-        self.gaps = _interleave(self.gaps, old, rows - places, places)
+        old, gaps = _all_but(places, len(self.gaps)), rows - places
+        self.gaps = _interleave(self.gaps, old, gaps, places)
         self.symbols = _interleave(self.symbols, old, symbols, places)
         pairs = np.empty(len(rows), np.uint32)
         pairs.view(np.uint16)[::2], pairs.view(np.uint16)[1::2] = above, below
         self.links = _interleave(self.links.view(np.uint32), old, pairs, places).view(np.uint16)
-        touching = np.concatenate(([False], self.gaps[1:] == self.gaps[:-1], [False]))
-        upwards, downwards = touching[places], touching[places + 1]
+        upwards = np.flatnonzero((self.gaps.take(places - 1) == gaps) & (places > 0))
+        downwards = np.flatnonzero((self.gaps.take(places + 1, mode="wrap") == gaps) & (places + 1 < len(self.gaps)))
         self.links[2 * places[upwards] - 1], self.links[2 * places[downwards] + 2] = above[upwards], below[downwards]
         return places
 
@@ -175,7 +177,7 @@ class _RangeMinima:
         widths = ends - starts
         heads = self._table.take(starts + self._from_start.take(widths, mode="clip"), mode="clip")
         least = np.minimum(heads, self._table.take(ends + self._from_end.take(widths, mode="clip"), mode="clip"))
-        if len(long := np.flatnonzero(widths > 2 << _BLOCK_BITS)):
+        if self._of_blocks and len(long := (widths > 2 << _BLOCK_BITS).nonzero()[0]):
             inner = self._of_blocks((starts[long] >> _BLOCK_BITS) + 1, ends[long] >> _BLOCK_BITS)
             least[long] = np.minimum(least[long], inner)
         return least
@@ -194,14 +196,15 @@ class _Lookup:
         firsts = symbols.searchsorted(np.arange(START + 1, dtype=np.uint8), sorter=order)
         marks = np.arange(START + 1, dtype=self._occurrences.dtype) << self._row_bits
         self._occurrences[1:-1] |= np.repeat(marks, np.diff(firsts, append=self.size))
+        self._signposts = self._occurrences[:: 1 << _SIGNPOST_BITS].copy()
 
     def rank(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """How many rows hold a smaller symbol, or the same symbol further up."""
-        # All searches take each halving together, so that they wait for memory side by side.
         wanted = (symbols << self._row_bits | rows).astype(self._occurrences.dtype)
-        ranks = np.zeros(len(rows), np.int64)
-        for bit in reversed(range(self._row_bits)):
-            ranks += (self._occurrences[1 << bit :].take(ranks, mode="clip") < wanted) << bit
+        ranks = self._signposts.searchsorted(wanted) - 1 << _SIGNPOST_BITS
+        # All searches take the last halvings together, so that they wait for memory side by side.
+        for bit in reversed(range(_SIGNPOST_BITS)):
+            ranks += (self._occurrences.take(ranks + (1 << bit), mode="clip") < wanted).astype(np.int64) << bit
         return ranks
 
     def select(self, symbols: np.ndarray, ranks: np.ndarray) -> np.ndarray:
