@@ -1,7 +1,10 @@
 """Sampling a corpus to target shares of tokens, by iterative proportional fitting (Deming and Stephan, 1940).
 
-Spark sums the tokens of each combination of levels, such as source, language and topic. That small table is raked to
-the marginals, which gives each level a factor. A document is drawn with the product of its levels' factors.
+Spark sums the tokens of each combination of levels, such as source, language and topic. That table is raked to the
+marginals, which gives each level a factor. A document is drawn with the product of its levels' factors.
+
+Every value of a column is a level of its own. Raking can take hundreds of sweeps, so a small table is raked in memory.
+A large one stays in Spark, where the same sweeps give the same factors.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,13 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.expressions import named
 from loanloom.llm.columns import chunked_function, records, unused_name, whole_text, with_fields
 from loanloom.llm.topics import keyword_topics
 from loanloom.llm.vocabularies import load_vocabulary
-from loanloom.operators.lineage import materialize
+from loanloom.operators.joins import lookup_join
+from loanloom.operators.lineage import materialize, temporary_folder
+from loanloom.operators.relational import small_frame, union_by_name
 
+_CELLS_IN_MEMORY = 250_000
 _MOST_SWEEPS = 1000
 _TOLERANCE = 1e-9
+_HALVINGS = 48
+# A probability is 0 in floating point once its logarithm lies this far below 0.
+_UNDERFLOW = 750.0
 _DRAW_BITS = 53
 
 
@@ -31,14 +41,11 @@ class Marginal:
     Attributes:
         weights: the weight of each value, as text. Values that are not named get no share.
         exponent: without `weights`, a value's weight is its tokens to this power: 1 keeps the shares, 0 evens them.
-        most_levels: without `weights`, so many values with the most tokens have a share of their own. All rarer ones
-            have one together and keep their proportions within it. This bounds the table that is raked.
     """
 
     column: str
     weights: Mapping[str | None, float] | None = None
     exponent: float = 1.0
-    most_levels: int = 200
 
     def __post_init__(self) -> None:
         if self.weights is not None and not (all(w >= 0 for w in self.weights.values()) and any(self.weights.values())):
@@ -63,29 +70,13 @@ def mix_documents(
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
     tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    names = [unused_name(docs, f"level_{number}") for number in range(len(marginals))]
-    levels = [_levels(docs, marginal, tokens) for marginal in marginals]
-
-    numbered = docs
-    for marginal, name, values in zip(marginals, names, levels):
-        numbered = _attach(numbered, marginal, values, name, np.arange(len(values) + 1))
-    table = numbered.groupBy(*names).agg(F.sum(tokens)).toArrow()
-    *cells, cell_tokens = (column.to_numpy() for column in table.sort_by([(n, "ascending") for n in names]).columns)
-    cells = [numbers.astype(np.int64) for numbers in cells]
-
-    budget = token_share * cell_tokens.sum()
-    targets = []
-    for marginal, numbers, values in zip(marginals, cells, levels):
-        available = np.bincount(numbers, cell_tokens, len(values) + 1).astype(float)
-        weights = [*marginal.weights.values(), 0] if marginal.weights else available**marginal.exponent
-        targets.append(share_out(budget, np.array(weights, float), available))
-
-    weighted = docs
-    for marginal, name, values, factors in zip(marginals, names, levels, rake(cells, cell_tokens, targets)):
-        weighted = _attach(weighted, marginal, values, name, factors)
-    probability = F.exp(F.least(reduce(add, map(F.col, names)), F.lit(0.0)))
+    values = [F.col(marginal.column).cast("string") for marginal in marginals]
+    grouped = docs.groupBy(*(value.alias(f"value_{number}") for number, value in enumerate(values)))
+    cells = materialize(grouped.agg(F.sum(tokens).alias("tokens")))
+    fit = _fit_in_memory if cells.count() <= _CELLS_IN_MEMORY else _fit_with_joins
+    factors = list(map(_bar_unwanted, marginals, fit(cells, marginals, token_share)))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", tokens), 64 - _DRAW_BITS) / 2.0**_DRAW_BITS
-    return weighted.withColumns({"probability": probability, "sampled": draw < probability}).drop(*names)
+    return _with_probability(docs, values, factors).withColumn("sampled", draw < F.col("probability"))
 
 
 def describe_for_mixing(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -124,36 +115,149 @@ def rake(cells: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.n
     """The logarithms of each marginal's factors, so that `tokens` times their product, at most 1, meet the `targets`.
 
     `cells` has, for each marginal, the level of every cell. A level without tokens gets the mean factor of the others.
+    If the sweeps do not settle, scaling leaves levels with cells at 1 off their targets. The first marginal is then met
+    by bisection.
     """
     factors = [np.zeros(len(target)) for target in targets]
+
+    def drawn_tokens(levels: np.ndarray, target: np.ndarray) -> np.ndarray:
+        logs = sum(each[numbers] for each, numbers in zip(factors, cells))
+        return np.bincount(levels, tokens * np.exp(np.minimum(logs, 0)), len(target))
+
     for _ in range(_MOST_SWEEPS):
         worst = 0.0
         for levels, target, own in reversed(list(zip(cells, targets, factors))):
-            logs = sum(each[numbers] for each, numbers in zip(factors, cells))
-            reached = np.bincount(levels, tokens * np.exp(np.minimum(logs, 0)), len(target))
-            worst, drawn = max(worst, np.abs(reached - target).max()), reached > 0
+            reached = drawn_tokens(levels, target)
+            worst, drawn = max(worst, np.abs(reached - target).max(initial=0)), reached > 0
             with np.errstate(divide="ignore"):
                 own[drawn] += np.log(target[drawn]) - np.log(reached[drawn])
         if worst <= _TOLERANCE * tokens.sum():
             break
+    else:
+        first, wanted, every = factors[0], targets[0] > 0, np.concatenate(factors)
+        steps = _bisection_steps(len(factors) * np.abs(every[np.isfinite(every)]).max(initial=0))
+        first[wanted] = steps[0]
+        for step in steps:
+            first[wanted] -= step
+            first[drawn_tokens(cells[0], targets[0]) < targets[0]] += step
     for levels, target, own in zip(cells, targets, factors):
         own[np.bincount(levels, tokens, len(own)) == 0] = own[target > 0].mean() if target.any() else 0
     return factors
 
 
-def _levels(docs: DataFrame, marginal: Marginal, tokens: Column) -> list[str | None]:
-    """The values that have a level of their own. The level after them is that of all others."""
+def _fit_in_memory(cells: DataFrame, marginals: Sequence[Marginal], token_share: float) -> list[DataFrame]:
+    """For each marginal, every `value` and the logarithm of its `factor`. `cells` has their values, then `tokens`."""
+    *columns, sums = cells.toArrow().sort_by([(name, "ascending") for name in cells.columns[:-1]]).columns
+    encoded = [column.combine_chunks().dictionary_encode(null_encoding="encode") for column in columns]
+    levels, tokens = [column.indices.to_numpy().astype(np.int64) for column in encoded], sums.to_numpy()
+    targets = []
+    for marginal, column, numbers in zip(marginals, encoded, levels):
+        available = np.bincount(numbers, tokens).astype(float)
+        if marginal.weights:
+            weights = np.array([marginal.weights.get(value, 0) for value in column.dictionary.to_pylist()], float)
+        else:
+            weights = available**marginal.exponent
+        targets.append(share_out(token_share * tokens.sum(), weights, available))
+    return [
+        cells.sparkSession.createDataFrame(pa.table({"value": column.dictionary, "factor": factors}))
+        for column, factors in zip(encoded, rake(levels, tokens, targets))
+    ]
+
+
+def _fit_with_joins(cells: DataFrame, marginals: Sequence[Marginal], token_share: float) -> list[DataFrame]:
+    """The result of `_fit_in_memory` for any number of cells. Only totals leave the executors."""
+    spark, values = cells.sparkSession, [F.col(name) for name in cells.columns[:-1]]
+    total = cells.agg(F.sum("tokens")).first()[0]
+    levels = [
+        _targets(cells, value, marginal, token_share * total).withColumn("factor", F.lit(0.0))
+        for value, marginal in zip(values, marginals)
+    ]
+    folder = temporary_folder(spark, "factors")
+
+    def adjust(number: int, turn: int, change: Column) -> None:
+        """Sum the tokens that each level of one marginal has `reached`, and add `change` to its factor."""
+        adjusted = _with_reached(levels[number], _with_probability(cells, values, levels), values[number])
+        # Two folders take turns, so that the space used does not grow with the sweeps.
+        path = f"{folder}/{number}-{turn % 2}"
+        adjusted.withColumn("factor", F.col("factor") + change).write.parquet(path, mode="overwrite")
+        levels[number] = spark.read.schema(adjusted.schema).parquet(path)
+
+    scaling = "CASE WHEN reached = 0 THEN 0 WHEN target = 0 THEN double('-inf') ELSE ln(target) - ln(reached) END"
+    for sweep in range(_MOST_SWEEPS):
+        for number in reversed(range(len(levels))):
+            adjust(number, sweep, F.expr(scaling))
+        if union_by_name(levels).selectExpr("max(abs(reached - target))").first()[0] <= _TOLERANCE * total:
+            break
+    else:
+        largest = union_by_name(levels).where(F.col("factor") > -np.inf).selectExpr("max(abs(factor))").first()[0]
+        steps, wanted, factor = _bisection_steps(len(levels) * largest), F.col("target") > 0, F.col("factor")
+        levels[0] = levels[0].withColumn("factor", F.when(wanted, steps[0]).otherwise(factor))
+        for turn, step in enumerate(steps, _MOST_SWEEPS):
+            levels[0] = levels[0].withColumn("factor", F.when(wanted, factor - step).otherwise(factor))
+            adjust(0, turn, F.when(F.col("reached") < F.col("target"), step).otherwise(0.0))
+    return list(map(_fill_empty_levels, levels))
+
+
+def _bisection_steps(others: float) -> list[float]:
+    """Halving steps. As a logarithm, the first outweighs other factors whose logarithms sum to at most `others`."""
+    return [float(others + _UNDERFLOW) / 2**halving for halving in range(_HALVINGS)]
+
+
+def _targets(cells: DataFrame, value: Column, marginal: Marginal, budget: float) -> DataFrame:
+    """Each `value` with its `available` tokens and the `target` that `share_out` would give it."""
+    levels = cells.groupBy(value.alias("value")).agg(*named(available="double(sum(tokens))"))
     if marginal.weights:
-        return list(marginal.weights)
-    totals = docs.groupBy(F.col(marginal.column).cast("string").alias("value")).agg(F.sum(tokens).alias("tokens"))
-    return [row.value for row in totals.orderBy(F.desc("tokens"), "value").take(marginal.most_levels)]
-
-
-def _attach(docs: DataFrame, marginal: Marginal, values: list[str | None], name: str, numbers: np.ndarray) -> DataFrame:
-    """Add as `name` the number that belongs to each row's level. Only the bounded list of levels is broadcast."""
-    value = unused_name(docs, "level_value")
-    lookup = docs.sparkSession.createDataFrame(
-        pa.table({value: pa.array(values, pa.string()), name: numbers[:-1].astype(float)})
-    )
-    joined = docs.join(F.broadcast(lookup), F.col(marginal.column).cast("string").eqNullSafe(F.col(value)), "left")
-    return joined.withColumn(name, F.coalesce(name, F.lit(float(numbers[-1])))).drop(value)
+        given = [(name, float(weight)) for name, weight in marginal.weights.items()]
+        weights = small_frame(cells.sparkSession, given, "name string, weight double")
+        levels = levels.join(weights, F.expr("value <=> name"), "left")
+    else:
+        levels = levels.withColumn("weight", F.pow("available", F.lit(marginal.exponent)))
+    levels = materialize(levels)
+    weight, available, wanted = F.col("weight"), F.col("available"), F.expr("weight > 0 AND available > 0")
+
+    # The tokens per unit of weight rise until no further level is taken whole.
+    rate, filled = 0.0, -1
+    while True:
+        whole = rate * weight > available
+        sums = F.count_if(whole), F.sum(F.when(whole, available).otherwise(0)), F.sum(F.when(~whole, weight))
+        count, taken, open_weight = levels.where(wanted).agg(*sums).first()
+        if count <= filled or not open_weight:
+            break
+        rate, filled = (budget - taken) / open_weight, count
+    target = F.when(wanted, F.least(rate * weight, available)).otherwise(0.0)
+    return levels.select("value", "available", target.alias("target"))
+
+
+def _with_reached(levels: DataFrame, drawn_cells: DataFrame, value: Column) -> DataFrame:
+    """Each level with the tokens that are expected from its cells, as `reached`."""
+    reached = drawn_cells.select(value.alias("value"), *named(reached="tokens * probability"))
+    totals = named(available="max(available)", target="max(target)", factor="max(factor)", reached="sum(reached)")
+    return union_by_name([levels.drop("reached"), reached]).groupBy("value").agg(*totals)
+
+
+def _fill_empty_levels(levels: DataFrame) -> DataFrame:
+    """Give a level without tokens the mean factor of the others, as `rake` does."""
+    mean = levels.where("target > 0").agg(F.avg("factor")).first()[0] or 0.0
+    return levels.select("value", F.when(F.col("available") > 0, F.col("factor")).otherwise(mean).alias("factor"))
+
+
+def _bar_unwanted(marginal: Marginal, factors: DataFrame) -> DataFrame:
+    """A value to which `weights` give no share is never drawn, even if its rows have no tokens."""
+    if not marginal.weights:
+        return factors
+    wanted = [value for value, weight in marginal.weights.items() if weight]
+    is_wanted = F.when(F.isnull("value"), None in wanted).otherwise(F.col("value").isin(wanted))
+    return factors.withColumn("factor", F.when(is_wanted, F.col("factor")).otherwise(-np.inf))
+
+
+def _with_probability(rows: DataFrame, values: Sequence[Column], factors: Sequence[DataFrame]) -> DataFrame:
+    """Add as `probability` the product of the factors of each row's `values`, at most 1."""
+    key = unused_name(rows, "level")
+    names = [unused_name(rows, f"factor_{number}") for number in range(len(factors))]
+    joined = rows
+    for value, own, name in zip(values, factors, names):
+        # Inside a struct, null joins like any other value.
+        level = F.struct(value.alias("value")).alias(key)
+        lookup = own.select(F.struct("value").alias(key), F.col("factor").alias(name))
+        joined = lookup_join(joined.select("*", level), lookup, key, "left", rows.select(level)).drop(key)
+    return joined.withColumn("probability", F.exp(F.least(reduce(add, map(F.col, names)), F.lit(0.0)))).drop(*names)

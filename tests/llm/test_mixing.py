@@ -41,10 +41,44 @@ def test_expected_tokens_meet_every_marginal_and_the_sample_comes_close(corpus):
         assert shares(mixed, column, "sampled") == pytest.approx(wanted, abs=0.03)
 
 
-def test_an_exponent_evens_the_shares_and_rare_values_share_a_level(corpus):
-    mixed = mix_documents(corpus, [Marginal("source", exponent=0, most_levels=1)], token_share=0.5).toPandas()
-    assert shares(mixed, "source", "probability")["web"] == pytest.approx(0.5)
-    assert mixed.probability[mixed.source != "web"].nunique() == 1
+def test_an_exponent_evens_the_shares_of_all_values(corpus):
+    mixed = mix_documents(corpus, [Marginal("source", exponent=0)], token_share=0.3).toPandas()
+    assert list(shares(mixed, "source", "probability").values()) == pytest.approx([0.25] * 4)
+
+
+def test_each_of_a_thousand_sources_has_a_share_of_its_own(spark):
+    rows = [(0, "large", "en", 0, 49_950), *((i, f"site{i}", "en", 0, 100) for i in range(1, 1000))]
+    rate = 0.6 * 149_850 / (49_950**0.5 + 999 * 100**0.5)
+    found = in_order(mix_documents(small_frame(spark, rows, SCHEMA)), "probability")
+    assert found == pytest.approx([rate / 49_950**0.5] + [rate / 100**0.5] * 999)
+
+
+@pytest.mark.parametrize("with_joins", [False, True])
+def test_many_sources_are_raked_as_by_plain_scaling(spark, monkeypatch, with_joins):
+    if with_joins:
+        monkeypatch.setattr("loanloom.llm.mixing._CELLS_IN_MEMORY", 0)
+    draw = np.random.default_rng(1)
+    sources = np.maximum(draw.integers(-150, 300, 9000), 0)
+    langs, topics, tokens = draw.integers(3, size=9000), draw.integers(4, size=9000), draw.integers(1, 200, 9000)
+    expected = np.ones(9000)
+    for levels, exponent in [(sources, 0.5), (langs, 0.7), (topics, 0.7)] * 50:
+        weights = np.bincount(levels, tokens) ** exponent
+        expected *= (0.2 * tokens.sum() * weights / weights.sum() / np.bincount(levels, tokens * expected))[levels]
+    table = np.column_stack([sources, langs, topics, tokens]).tolist()
+    rows = [(i, f"site{source}" if source else None, str(lang), *rest) for i, (source, lang, *rest) in enumerate(table)]
+    mixed = mix_documents(small_frame(spark, rows, SCHEMA), token_share=0.2)
+    assert in_order(mixed, "probability") == pytest.approx(expected.tolist())
+
+
+@pytest.mark.parametrize("weights", [None, {"a": 1, "b": 1, None: 1, "c": 0, "absent": 5}])
+def test_joins_treat_full_empty_and_unnamed_levels_as_memory_does(cluster_like, monkeypatch, weights):
+    sizes = [("a", 10), ("b", 200), (None, 3000), ("c", 50), ("unnamed", 70), ("empty", 0)]
+    docs = small_frame(cluster_like, [(i, source, "en", 0, n) for i, (source, n) in enumerate(sizes)], SCHEMA)
+    marginals = [Marginal("source", weights, exponent=0.5)]
+    in_memory = in_order(mix_documents(docs, marginals), "probability")
+    monkeypatch.setattr("loanloom.llm.mixing._CELLS_IN_MEMORY", 0)
+    assert in_order(mix_documents(docs, marginals), "probability") == pytest.approx(in_memory)
+    assert in_memory[:2] == [1, 1] and (in_memory[3:] == [0, 0, 0]) == bool(weights)
 
 
 def test_the_draw_depends_on_the_seed_and_not_on_partitions(corpus):
@@ -67,6 +101,19 @@ def test_of_contradicting_marginals_the_first_prevails():
     assert tokens * np.exp(first + second) == pytest.approx([20, 60])
 
 
+@pytest.mark.parametrize("with_joins", [False, True])
+def test_small_sources_are_taken_whole_even_if_the_languages_ask_otherwise(spark, monkeypatch, with_joins):
+    if with_joins:
+        monkeypatch.setattr("loanloom.llm.mixing._CELLS_IN_MEMORY", 0)
+        # These marginals never settle, and the first must prevail wherever the sweeps end.
+        monkeypatch.setattr("loanloom.llm.mixing._MOST_SWEEPS", 3)
+    sizes = [("large", "en", 10_000), ("small", "en", 90), ("small", "de", 10), (None, "en", 900), (None, "de", 100)]
+    docs = small_frame(spark, [(i, source, lang, 0, n) for i, (source, lang, n) in enumerate(sizes)], SCHEMA)
+    marginals = [Marginal("source", exponent=0), Marginal("lang", {"en": 999, "de": 1})]
+    found = in_order(mix_documents(docs, marginals, token_share=0.5), "probability")
+    assert found == pytest.approx([0.445, 1, 1, 1, 1])
+
+
 def test_a_level_that_is_too_small_is_taken_whole_and_the_others_make_up_for_it():
     assert share_out(90, np.array([1.0, 1, 1, 0]), np.array([10.0, 35, 500, 50])) == pytest.approx([10, 35, 45, 0])
 
@@ -79,6 +126,12 @@ def test_rows_without_tokens_repeated_rows_and_clashing_columns(spark):
     assert len(set(mixed)) == 3 and {(row.level_0, row.level_value) for row in mixed} == {("own", "own")}
 
 
+def test_columns_named_like_the_factors_stay_in_place(corpus):
+    docs = with_clashes(corpus, "level", "factor", "factor_0", "value_0", "tokens")
+    mixed = mix_documents(docs)
+    assert mixed.columns == [*docs.columns, "probability", "sampled"] and bag(mixed, *docs.columns) == bag(docs)
+
+
 def test_a_topic_follows_the_most_frequent_long_word(spark):
     texts = ["Mountain, mountain weather", "the the the kitchen MOUNTAIN mountain", "no long word", None, "kitchen"]
     first, second, short, empty, other = in_order(describe_for_mixing(documents(spark, texts)), "topic")
