@@ -19,7 +19,7 @@ from loanloom.llm.columns import chunked_function, records, unused_name, whole_t
 from loanloom.llm.ragged import Ragged, dense_ids
 from loanloom.llm.vocabularies import PieceVocabulary, load_pieces
 from loanloom.llm.words import numbered_parts
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import join_group_results, lookup_join
 from loanloom.operators.lineage import materialize
 
 LEAST_WORDS = 10
@@ -42,6 +42,8 @@ _SCRIPTS = {
 }
 # A text of n tokens has at most log2(n) bits of entropy. Beyond this many tokens, that of prose hardly grows.
 _SATURATING_TOKENS = 256
+# How far prose may always lie from its peers: a ratio of characters per token, a share of byte tokens, and bits.
+_CHARS_MARGIN, _BYTE_MARGIN, _ENTROPY_MARGIN = 0.75, 0.1, 0.3
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
     "n_tokens long, chars_per_token double, fallback_share double, token_entropy double"
@@ -106,18 +108,31 @@ def language_bands(measured: DataFrame) -> DataFrame:
 
     A band ends three interquartile ranges beyond the quartile, further where there are few peers, and never closer to
     the median than a fixed margin. Documents with equal measures count once, so copies do not set the norm.
+
+    Common junk would widen that range until it fits in. So the quartiles are those of the peers within the margin of
+    the group's quartile on the clean side, which lies among prose as long as over a quarter of the peers are prose.
     """
     measures = ("chars_per_token", "fallback_share", "token_entropy")
     distinct = measured.where("NOT base_failed").select(_peers().alias("peers"), "n_tokens", *measures).distinct()
     # Rounded, a measure has a few hundred values, and an exact percentile holds no more than their counts.
-    quartiles = {name: f"percentile(round({name}, 2), array(0.25, 0.5, 0.75))" for name in measures}
+    rounded = materialize(distinct.select("peers", *(F.round(name, 2).alias(name) for name in measures)))
+    limits = named(
+        least_chars=f"{_CHARS_MARGIN} * percentile(chars_per_token, 0.75)",
+        most_fallback=f"percentile(fallback_share, 0.25) + {_BYTE_MARGIN}",
+        least_entropy=f"percentile(token_entropy, 0.75) - {_ENTROPY_MARGIN}",
+    )
+    limited = join_group_results(rounded, rounded.groupBy("peers").agg(*limits), ["peers"])
+    clean = dict(zip(measures, (">= least_chars", "<= most_fallback", ">= least_entropy")))
+    quartiles = {
+        name: f"percentile({name}, array(0.25, 0.5, 0.75)) FILTER (WHERE {name} {clean[name]})" for name in measures
+    }
     reach = {name: f"3 * (1 + 10 / documents) * ({name}[2] - {name}[0])" for name in measures}
     band = named(
-        least_chars=f"least(chars_per_token[0] - {reach['chars_per_token']}, 0.75 * chars_per_token[1])",
-        most_fallback=f"greatest(fallback_share[2] + {reach['fallback_share']}, 0.1 + fallback_share[1])",
-        least_entropy=f"least(token_entropy[0] - {reach['token_entropy']}, token_entropy[1] - 0.3)",
+        least_chars=f"least(chars_per_token[0] - {reach['chars_per_token']}, {_CHARS_MARGIN} * chars_per_token[1])",
+        most_fallback=f"greatest(fallback_share[2] + {reach['fallback_share']}, {_BYTE_MARGIN} + fallback_share[1])",
+        least_entropy=f"least(token_entropy[0] - {reach['token_entropy']}, token_entropy[1] - {_ENTROPY_MARGIN})",
     )
-    summary = distinct.groupBy("peers").agg(*named(documents="count(*)", **quartiles))
+    summary = limited.groupBy("peers").agg(*named(documents="count(*)", **quartiles))
     return summary.select("peers", F.struct(*band).alias("band"))
 
 

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from loanloom.llm.quality import Band, judge_documents, keep_good_documents, language_bands, measure_documents
 from loanloom.llm.vocabularies import DEFAULT_MODEL
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, WORDS, documents, in_order, prose, with_clashes
 from tests.samples import bag
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -81,6 +81,14 @@ def test_a_language_sets_its_own_band_and_copies_do_not_move_it(cluster_like):
     assert in_order(judge_documents(later, script_bands={"Latin": Band(7, 8, 1)}), "kept") == [False, False]
 
 
+@pytest.mark.parametrize("junk_rows", [30, 60])
+def test_a_source_of_distinct_junk_does_not_widen_the_band(cluster_like, junk_rows):
+    # Made-up keyword stuffing, as a third and as half of the rows.
+    junk = [" ".join(Random(seed).choices(WORDS[seed : seed + 45], k=420)) for seed in range(junk_rows)]
+    docs = documents(cluster_like, [*(prose(seed, 420) for seed in range(60)), *junk])
+    assert in_order(judge_documents(measure_documents(docs)), "rejected_by") == [None] * 60 + ["language"] * junk_rows
+
+
 def test_the_filter_keeps_repeated_rows_null_ids_and_clashing_columns_as_they_are(spark):
     text = prose(4, 50)
     docs = with_clashes(documents(spark, [text, text, text, ""], [1, 1, None, 2]), "kept", "row", "peers", "n_words")
