@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.joins import fits_broadcast, rows_with_keys
+from loanloom.operators.joins import keys_fit_broadcast, rows_with_keys
 from loanloom.operators.relational import project_rename
 from loanloom.sources.warehouse import Layout, Warehouse
 
@@ -41,7 +41,7 @@ class KeyedTable:
 
     def _join(self, keys: DataFrame, how: str) -> DataFrame:
         stored, wanted = self.read(), keys.select(self.key).distinct()
-        if (buckets := self.warehouse.info(self.name).buckets) and not fits_broadcast(wanted):
+        if (buckets := self.warehouse.info(self.name).buckets) and not keys_fit_broadcast(wanted):
             wanted = wanted.repartition(buckets, self.key).hint("shuffle_hash")
         return project_rename(stored.join(wanted, self.key, how), stored.columns)
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,15 +14,17 @@ from posixpath import basename
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from loanloom.operators.joins import fits_broadcast
+from loanloom.operators.joins import keys_fit_broadcast
 from loanloom.operators.lineage import scratch_folder
 from loanloom.operators.relational import project_rename, union_by_name
+from loanloom.operators.sizing import scanned_bytes
 from loanloom.session import run_together, shuffle_tasks
 from loanloom.sources import catalog, hadoop
 
 _INFO_FILES = "[ab]/_info/*.json"
-# A partitioned table has a file for each partition and bucket, and so makes do with fewer buckets.
+# A partitioned table has a file for each partition and bucket, and so makes do with fewer buckets until it is large.
 _TASKS_PER_PARTITIONED_BUCKET = 8
+_BUCKET_BYTES = 64 << 20
 
 # A patched table: the rows last written in full whose key no patch has, and for each other key its last patch's rows.
 _PATCHED_ROWS = """
@@ -29,7 +32,7 @@ _PATCHED_ROWS = """
     latest AS (SELECT {to_buckets} replaced_key, max(patch) AS patch FROM finished GROUP BY replaced_key)
     SELECT {hint} {columns} FROM {base} AS stored LEFT ANTI JOIN latest ON latest.replaced_key = stored.{key}
     UNION ALL
-    SELECT {columns} FROM finished
+    SELECT {hint} {columns} FROM finished
     LEFT SEMI JOIN latest ON latest.replaced_key = finished.{key} AND latest.patch = finished.patch
 """
 
@@ -222,9 +225,7 @@ class Warehouse:
 
     def prepare(self, table: str, rows: DataFrame, layout: Layout = Layout(), label: str | None = None) -> TableInfo:
         """Write the table's next version, which no reader sees before it is given to `commit`."""
-        tasks_per_bucket = _TASKS_PER_PARTITIONED_BUCKET if layout.partition_by else 1
-        buckets = max(shuffle_tasks(self.spark) // tasks_per_bucket, 1) if layout.key else 0
-        version = self._next_version(table)
+        buckets, version = _bucket_count(rows, layout), self._next_version(table)
         info = TableInfo(_columns(rows.schema), version=version, buckets=buckets, label=label, **asdict(layout))
         _write(rows, info, self._data_folder(table, info))
         return info
@@ -300,8 +301,7 @@ class Warehouse:
         """Whether the table has buckets, and more patched keys than can be broadcast."""
         if not (info.buckets and info.patches):
             return False
-        patches = self._scan(info.patch_columns, self._patch_folder(table, info))
-        return not fits_broadcast(patches.select("replaced_key"))
+        return not keys_fit_broadcast(self._scan(info.patch_columns, self._patch_folder(table, info)))
 
     def _base_name(self, table: str, info: TableInfo) -> str:
         return self.catalog_name(table) + ("__base" if info.needs_view else "")
@@ -342,6 +342,17 @@ class Warehouse:
             self.register(table, info)
 
 
+def _bucket_count(rows: DataFrame, layout: Layout) -> int:
+    """A merge has one task for each bucket, which holds that bucket's changed keys in memory."""
+    if not layout.key:
+        return 0
+    tasks = shuffle_tasks(rows.sparkSession)
+    if not layout.partition_by:
+        return tasks
+    by_size = math.ceil((scanned_bytes(rows) or 0) / _BUCKET_BYTES)
+    return max(tasks // _TASKS_PER_PARTITIONED_BUCKET, min(by_size, tasks), 1)
+
+
 def _write(rows: DataFrame, info: TableInfo, folder: str) -> None:
     """Gather the rows of each partition and bucket in few files. Adaptive execution splits one that is very large."""
     if info.partition_by:

@@ -5,6 +5,7 @@ import pytest
 from loanloom.operators.lineage import shared_folder
 from loanloom.sources.keyed_table import KeyedTable, append_new, fold_patches
 from loanloom.sources.warehouse import Layout, MissingTableError, Warehouse, route_schema
+from tests.plans import executed_steps
 from tests.samples import bag, stop_before
 
 TABLE = "tests.numbers"
@@ -85,6 +86,26 @@ def test_a_small_change_leaves_the_stored_files_alone_and_shows_in_sql(spark, wa
     assert bag(spark.read.parquet(*table.read().inputFiles())) == bag(spark.table(TABLE)) == expected
 
 
+def test_many_changed_keys_of_a_wide_table_are_not_broadcast(spark, warehouse):
+    rows = spark.range(300_000).selectExpr("'L' || id AS id", *(f"'' AS note_{number}" for number in range(20)))
+    warehouse.replace(TABLE, rows, Layout("id"))
+    table, first = KeyedTable(warehouse, TABLE, "id"), rows.where("id = 'L0'")
+    keys = warehouse.read(TABLE).where("id != 'L1'")
+    for _ in range(2):
+        table.replace_keys(keys, first)
+    with executed_steps(spark) as steps:
+        assert bag(table.read(), "id") == {("L0",): 1, ("L1",): 1}
+        assert bag(table.rows_of(keys), "id") == {("L0",): 1}
+    assert not [step for step in steps if "Broadcast" in step.name]
+
+
+def test_a_large_partitioned_table_gets_more_buckets(spark, warehouse, table, monkeypatch):
+    layout = Layout("id", ["value"])
+    assert warehouse.prepare(TABLE, table.read(), layout).buckets == 1
+    monkeypatch.setattr("loanloom.sources.warehouse._BUCKET_BYTES", 100)
+    assert warehouse.prepare(TABLE, table.read(), layout).buckets == 3
+
+
 def test_a_partitioned_table_keeps_its_column_order_and_gains_single_partitions_in_sql(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), schemas={"tests": "parted"})
     for number in (1, 2, 1):
