@@ -7,6 +7,7 @@ from loanloom.functions.expressions import money, named, total
 from loanloom.operators.calendar import number_periods
 from loanloom.operators.lineage import checkpoint
 from loanloom.operators.relational import union_by_name
+from loanloom.operators.sizing import spread, tasks_for
 
 _REASON = """CASE
     WHEN opening IS NULL AND closing IS NULL THEN 'no_balances'
@@ -20,7 +21,8 @@ def cash_reconciliation(positions: DataFrame, payments: DataFrame) -> DataFrame:
     """Each loan and period between two extracts in which repayments and write-offs do not explain the balance's move.
 
     A loan that is paid out within the period opens at its amount. Payments on unknown loans are listed too. Balances
-    and payments are summed in one aggregation, so a pooled account with many entries is no burden to any task.
+    and payments are summed in one aggregation, so a pooled account with many entries is no burden to any task. There
+    are about as many sums as rows, so both are first dealt out to tasks of bounded size.
     """
     # The calendar bounds the extracts, and also the days between them.
     extracts = checkpoint(number_periods(positions, "extract_date").select("extract_date", "next_period"))
@@ -28,10 +30,12 @@ def cash_reconciliation(positions: DataFrame, payments: DataFrame) -> DataFrame:
     days = periods.selectExpr("explode(sequence(date_add(previous_extract, 1), period)) AS paid_on", "period")
 
     ends = "stack(2, extract_date, false, next_period, true) AS (period, opens)"
-    balances = positions.join(F.broadcast(extracts), "extract_date").selectExpr(
-        "loan_id", ends, "outstanding_balance", "loan_amount", "disbursement_date"
-    )
-    paid = payments.join(F.broadcast(days), "paid_on").select("loan_id", "period", "entry_type", "principal")
+    values = ("outstanding_balance", "loan_amount", "disbursement_date")
+    # A loan has one position per extract, so none is hot, and both ends of a period are summed before the shuffle.
+    by_loan = spread(positions.select("loan_id", "extract_date", *values), tasks_for(positions), "loan_id")
+    balances = by_loan.join(F.broadcast(extracts), "extract_date").selectExpr("loan_id", ends, *values)
+    entries = payments.join(F.broadcast(days), "paid_on").select("loan_id", "period", "entry_type", "principal")
+    paid = spread(entries, tasks_for(payments))
     paid_out = "NOT opens AND disbursement_date > previous_extract AND disbursement_date <= period"
     movements = named(
         opening=f"""IF(bool_or(opens), max(outstanding_balance) FILTER (WHERE opens),

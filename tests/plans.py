@@ -1,5 +1,6 @@
 """Looking at the physical plans of the queries that a block of code runs."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -41,5 +42,11 @@ def executed_steps(spark: SparkSession) -> Iterator[list[Step]]:
             steps.append(Step(name, description, tuple(above)))
 
 
+def fixed_task_counts(steps: list[Step]) -> list[int]:
+    """The numbers of tasks after those shuffles that adaptive execution may not coalesce."""
+    found = (re.search(r"(\d+)\), REPARTITION_BY_NUM", step.description) for step in steps if step.name == "Exchange")
+    return [int(match[1]) for match in found if match]
+
+
 def _items(sequence: object) -> list:
     return [sequence.apply(i) for i in range(sequence.size())]

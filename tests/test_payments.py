@@ -4,10 +4,12 @@ from datetime import date
 
 import pytest
 
+from loanloom.operators import sizing
 from loanloom.payments import ledger, losses, queries
 from loanloom.payments.reconciliation import cash_reconciliation
 from loanloom.payments.settlement import installment_settlement
 from tests.comparison import defined_rows
+from tests.plans import executed_steps, fixed_task_counts
 from tests.samples import bag, extract, facts_of, frame, loan, payment, positions_of
 
 
@@ -57,6 +59,20 @@ def test_only_movements_that_the_ledger_does_not_explain_are_listed(spark):
     }
 
 
+def test_balances_and_payments_are_summed_in_more_tasks_as_they_grow(spark, monkeypatch):
+    def tasks(loans: int) -> list[int]:
+        extracts = [extract(f"L{number}", day) for number in range(loans) for day in ("2024-01-31", "2024-02-29")]
+        paid = [payment(number, "POOL", "2024-02-10", "1") for number in range(3 * loans)]
+        with executed_steps(spark) as steps:
+            found = cash_reconciliation(positions_of(spark, extracts), payments_of(spark, paid))
+            assert bag(found, "loan_id", "unexplained") == {("POOL", -3 * loans): 1}
+        return fixed_task_counts(steps)
+
+    monkeypatch.setattr(sizing, "_TASK_BYTES", 4000)
+    few, many = tasks(50), tasks(250)
+    assert len(few) == len(many) == 2 and min(many) > max(few)
+
+
 def test_cash_covers_the_oldest_installments_first(spark):
     extracts = frame(spark, "loan_extracts", [extract("L1", "2024-06-30", disbursement_date="2024-01-31")])
     days = {"2024-01-02": "60", "2024-05-10": "110", "2024-07-01": "999"}
