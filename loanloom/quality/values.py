@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from loanloom.entities import ENTITIES, Entity
 from loanloom.functions.expressions import named
 from loanloom.operators.relational import require_columns, small_frame, union_by_name
+from loanloom.operators.sizing import spread, tasks_for
 from loanloom.plans.cleaning import RULES, cast_faults
 
+# A cell carries its column's position in this list, since two names would take more room than its value.
+_COLUMNS = [(entity.export, name) for entity in ENTITIES for name in entity.columns]
+
 
 def uncastable_values(raw_loans: DataFrame, raw_customers: DataFrame, raw_branches: DataFrame) -> DataFrame:
     """Every value that would fail a strict build, with its file, the reason and how often it occurs there."""
@@ -23,16 +27,15 @@ def uncastable_values(raw_loans: DataFrame, raw_customers: DataFrame, raw_branch
 def staging_column_profile(raw_loans: DataFrame, raw_customers: DataFrame, raw_branches: DataFrame) -> DataFrame:
     """For each staged column: its nulls, blanks and values lost in cleaning, and its distinct values before and after.
 
-    Values are counted first and cleaned afterwards, so each spelling is cleaned once however often it occurs.
+    Values are counted first and cleaned afterwards, so each spelling is cleaned once however often it occurs. Ids and
+    names hardly repeat, so before each count the rows are dealt out to tasks of bounded size.
     """
-    column = ("table_name", "column_name")
-    cells = union_by_name(map(_cells, ENTITIES, (raw_loans, raw_customers, raw_branches)))
-    # A null that occurs no times keeps the columns of an empty table in the report.
-    every_column = small_frame(
-        raw_loans.sparkSession,
-        [(entity.export, name, None, 0) for entity in ENTITIES for name in entity.columns],
-        "table_name string, column_name string, raw string, times long",
-    )
+    tables = (raw_loans, raw_customers, raw_branches)
+    cells = union_by_name(map(_cells, ENTITIES, tables))
+    spellings = cells.groupBy("column_no", "raw").agg(*named(times="count(*)")).withColumn("cleaned", _cleaned_cell())
+    # All lost values clean to null, and must not meet in one task for that.
+    spellings = spellings.select("*", *named(lost="IF(cleaned IS NULL, raw, NULL)"))
+    value = ("column_no", "cleaned", "lost")
     counts = {
         "row_count": "sum(times)",
         "null_rows": "sum(IF(raw IS NULL, times, 0))",
@@ -40,32 +43,32 @@ def staging_column_profile(raw_loans: DataFrame, raw_customers: DataFrame, raw_b
         "lost_rows": "sum(IF(trim(raw) != '' AND cleaned IS NULL, times, 0))",
         "distinct_raw": "count(raw)",
     }
-    return (
-        cells.groupBy(*column, "raw")
-        .agg(*named(times="count(*)"))
-        .union(every_column)
-        .withColumn("cleaned", _cleaned_cell())
-        .groupBy(*column, "cleaned")
-        .agg(*named(**counts))
-        .groupBy(*column)
-        .agg(*named(**{name: f"sum({name})" for name in counts}, distinct_clean="count(cleaned)"))
+    per_value = spread(spellings, sum(map(tasks_for, tables)), *value).groupBy(*value).agg(*named(**counts))
+    totals = named(**{name: f"sum({name})" for name in counts}, distinct_clean="count(cleaned)")
+    every_column = small_frame(
+        raw_loans.sparkSession,
+        [(number, *column) for number, column in enumerate(_COLUMNS)],
+        "column_no int, table_name string, column_name string",
     )
+    profile = every_column.join(per_value.groupBy("column_no").agg(*totals), "column_no", "left")
+    return profile.drop("column_no").fillna(0)
 
 
 def _cells(entity: Entity, raw: DataFrame) -> DataFrame:
     require_columns(raw, entity.columns, entity.name)
-    pairs = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in entity.columns)
-    cells = f"stack({len(entity.columns)}, {pairs}) AS (column_name, raw)"
-    return raw.selectExpr(f"'{entity.export}' AS table_name", cells)
+    texts = raw.select(*named(**{name: f"CAST({name} AS STRING)" for name in entity.columns}))
+    pairs = ", ".join(f"{_COLUMNS.index((entity.export, name))}, {name}" for name in entity.columns)
+    return spread(texts, tasks_for(raw)).selectExpr(f"stack({len(entity.columns)}, {pairs}) AS (column_no, raw)")
 
 
 @cache
 def _cleaned_cell() -> Column:
-    """The value `raw` after the rule of its `column_name`, as text."""
-    names_by_rule = {rule: [name for name in RULES if RULES[name] is rule] for rule in RULES.values()}
+    """The value `raw` after the rule of its `column_no`, as text."""
+    rules = [RULES[name] for _, name in _COLUMNS]
+    numbers_by_rule = {rule: [number for number, own in enumerate(rules) if own is rule] for rule in rules}
     return F.coalesce(
         *(
-            F.when(F.col("column_name").isin(names), rule.clean(F.col("raw")).cast("string"))
-            for rule, names in names_by_rule.items()
+            F.when(F.col("column_no").isin(numbers), rule.clean(F.col("raw")).cast("string"))
+            for rule, numbers in numbers_by_rule.items()
         )
     )
