@@ -1,5 +1,6 @@
 """The default scorecard: a logistic regression on what is known at disbursement, readable term by term."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from loanloom.functions.expressions import named
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.lineage import checkpoint, materialize
 from loanloom.operators.ordered import OrderedGroups, sum_before
+from loanloom.operators.sizing import spread
 from loanloom.scoring.features import CATEGORICAL_FEATURES
 from loanloom.scoring.logistic import fit_logistic
 from loanloom.sources.warehouse import Warehouse
@@ -25,6 +27,9 @@ INTERCEPT = "intercept"
 # These are centred on their training means, and 0 where they are null.
 NUMERIC_TERMS = {"interest_rate": "double(interest_rate) / 10", "log_amount": "ln(disbursed_amt)"}
 
+# A loan is an example of each of its models, and far larger as one than in Parquet, so its scan's tasks are too few.
+_EXAMPLES_PER_TASK = 200_000
+
 _FEATURES = (INTERCEPT, *NUMERIC_TERMS, *CATEGORICAL_FEATURES)
 # What each feature's coefficient is multiplied by, once `_with_terms` has given a loan its terms.
 _VALUES = {
@@ -97,7 +102,9 @@ def fit_scorecards(training: DataFrame) -> Scorecard:
     if len(positions):
         slots = ", ".join(f"coalesce({name}_term.position, {INTERCEPT}_term.position)" for name in _FEATURES)
         columns = named(label="target_default", terms=f"array({slots})", values=f"array({', '.join(_VALUES.values())})")
-        coefficients = fit_logistic(_with_terms(training, terms, "position").select(*columns), penalties, coefficients)
+        examples = _with_terms(training, terms, "position").select(*columns)
+        (count,) = terms.where(f"feature = '{INTERCEPT}'").selectExpr("sum(support)").first()
+        coefficients = fit_logistic(spread(examples, math.ceil(count / _EXAMPLES_PER_TASK)), penalties, coefficients)
     fitted = training.sparkSession.createDataFrame(pa.table({"position": positions, "coefficient": coefficients}))
     return Scorecard(materialize(terms.join(fitted, "position").drop("position", "model_rows")))
 

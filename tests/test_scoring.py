@@ -82,6 +82,19 @@ def test_the_optimum_is_also_reached_with_more_terms_than_the_fetched_hessian_co
     assert found == pytest.approx(plain.weights.to_dict(), abs=1e-5)
 
 
+def test_the_examples_of_several_models_are_fitted_in_tasks_of_bounded_size(spark, sets, monkeypatch):
+    def note_sizes(examples, penalties, start):
+        sizes.extend(bag(examples.selectExpr("spark_partition_id()")).values())
+        return start
+
+    sizes, loans = [], spark.createDataFrame(sets["training"]).coalesce(1)
+    per_task = len(sets["training"]) // 3
+    monkeypatch.setattr(scorecard, "fit_logistic", note_sizes)
+    monkeypatch.setattr(scorecard, "_EXAMPLES_PER_TASK", per_task)
+    scorecard.fit_scorecards(scorecard.once_per_model(loans, ["true"] * 4))
+    assert sum(sizes) == 4 * len(sets["training"]) and max(sizes) < 2 * per_task
+
+
 def test_new_loans_are_scored_by_the_stored_model_even_with_unseen_values(spark, warehouse, sets, plain, fitted):
     fitted.save(warehouse)
     loans = spark.createDataFrame(sets["inference"]).replace("Female", "never seen", subset="gender")
