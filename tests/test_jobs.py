@@ -179,6 +179,16 @@ def test_large_tables_are_joined_once_cut_by_partition_and_merged_without_a_shuf
     assert files < files_of(warehouse, tables)
 
 
+def test_a_build_widens_rows_after_their_last_shuffle_and_shuffles_no_data_set(spark, warehouse, tmp_path):
+    stage(warehouse, tmp_path, [loan("L1"), loan("L2", disbursement_date="2025-11-05")])
+    with executed_steps(spark) as steps:
+        tables = build_warehouse(warehouse, RUN_DATE)
+    assert [rows.count() for rows in tables.values()] == [1, 1, 2, 2, 1, 0, 1]
+    for late in (r"md5\(", r"/location/a\]", r"/analytics/a\]"):
+        found = [step for step in steps if re.search(late, step.description) and "Aggregate" not in "".join(step.above)]
+        assert found and not [step for step in found if "Exchange" in step.above]
+
+
 def test_a_database_load_fails_at_once_without_a_connection(spark):
     with pytest.raises(ValueError, match="no database connection"):
         load_database(spark, {})

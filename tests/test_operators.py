@@ -10,11 +10,13 @@ import pytest
 from loanloom.operators.calendar import levels_from_changes
 from loanloom.operators.components import connected_components
 from loanloom.operators.frequent import frequent_values
-from loanloom.operators.joins import dimension_join, lookup_join
+from loanloom.operators.joins import bucketed_join, dimension_join, lookup_join
 from loanloom.operators.near_text import one_edit_links
 from loanloom.operators.ordered import OrderedGroups, first_after, last_before, sum_before
 from loanloom.operators.quantiles import exact_quantiles
 from loanloom.operators.relational import filter_valid_key, small_frame
+from loanloom.sources.warehouse import Layout, Warehouse
+from tests.plans import executed_steps
 from tests.samples import bag
 
 
@@ -49,6 +51,18 @@ def test_dimension_join_gives_the_rows_of_a_plain_join_when_both_sides_have_hot_
     assert bag(dimension_join(skewed, dimension, "key")) == bag(skewed.join(dimension, "key"))
 
 
+def test_bucketed_join_gives_the_rows_of_a_plain_join_and_leaves_the_buckets_in_place(cluster_like, skewed, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path), publish=False)
+    dimension = cluster_like.range(160).selectExpr("nullif(id % 80, 0) AS key", "id AS found")
+    warehouse.replace("tests.dimension", dimension, Layout("key"))
+    with executed_steps(cluster_like) as steps:
+        joined = bag(bucketed_join(skewed, warehouse.read("tests.dimension", by_bucket=True), "key"))
+    assert joined == bag(skewed.join(dimension, "key"))
+    # The other scan is that of the hot keys, whose rows are copied to every salt.
+    (in_place,) = [step for step in steps if "/dimension/a]" in step.description and "Generate" not in step.above]
+    assert "Bucketed: true" in in_place.description and "Exchange" not in in_place.above
+
+
 def test_ordered_groups_agree_with_windows_when_keys_span_blocks(skewed):
     ordered = OrderedGroups.of(skewed, ["key"], ["id"])
     assert len(ordered.spanning_hashes) == 2
