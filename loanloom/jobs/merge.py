@@ -13,7 +13,7 @@ from loanloom.operators.joins import rows_with_keys
 from loanloom.operators.lineage import materialize
 from loanloom.operators.relational import union_by_name
 from loanloom.plans.datasets import OBSERVATION_MONTHS, data_sets, disbursed_between
-from loanloom.plans.mart import MART_TABLE, MONTH_RANK, month_rank, month_ranks, unranked_mart
+from loanloom.plans.mart import BORROWER_COLUMNS, MART_TABLE, MONTH_RANK, month_rank, month_ranks, unranked_mart
 from loanloom.plans.star import CUSTOMER_TABLE, FACT_TABLE, LOCATION_TABLE
 from loanloom.plans.updates import newest_per_key, unusable_updates, usable_customer_updates, usable_loan_updates
 from loanloom.session import run_together
@@ -24,6 +24,8 @@ UNUSABLE_LOAN_UPDATES = "quarantine.unusable_loan_updates"
 UNUSABLE_CUSTOMER_UPDATES = "quarantine.unusable_customer_updates"
 # The ids that have changed in the star, and may not have yet in the mart and the data sets.
 PENDING_TABLES = {"loan_id": "transformed.pending_loans", "customer_id": "transformed.pending_customers"}
+# These are most of a fact row's bytes, and the mart has none of them.
+_SURROGATE_KEYS = ("sur_loan_id", "sur_customer_id", "sur_branch_id")
 
 
 def merge_loan_updates(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -59,11 +61,13 @@ def refresh_mart(
     owners = warehouse.read(FACT_TABLE).select("loan_id", "customer_id")
     their_loans = rows_with_keys(owners, changed_customers, "customer_id").select("loan_id")
     stale = materialize(their_loans.union(changed_loans).distinct())
-    _patch_mart(warehouse, stale)
+    fresh = _join_again(warehouse, stale)
+    _patch_mart(warehouse, stale, fresh)
     mart = warehouse.read(MART_TABLE)
     run_date = run_date or date.today()
     stored = [table for table in data_sets(mart, run_date) if warehouse.label(table)]
-    run_together(warehouse.spark, (partial(_patch_data_set, warehouse, table, stale, run_date) for table in stored))
+    patches = (partial(_patch_data_set, warehouse, table, stale, fresh, run_date) for table in stored)
+    run_together(warehouse.spark, patches)
     warehouse.replace_together({table: ids.limit(0) for table, ids in pending.items()})
     return mart
 
@@ -77,16 +81,23 @@ def _merge_newest(table: KeyedTable, updates: DataFrame) -> None:
     newest = materialize(newest_per_key(updates.drop("received_at"), table.key))
     table.warehouse.append(PENDING_TABLES[table.key], newest.select(table.key))
     # Rows from the full export have no version and so lose to any update.
-    candidates = union_by_name([table.rows_of(newest), newest]).where("update_id IS NOT NULL")
-    table.replace_keys(newest, newest_per_key(candidates, table.key))
+    winners = newest
+    if "update_id" in table.warehouse.info(table.name).columns:
+        candidates = union_by_name([table.rows_of(newest), newest]).where("update_id IS NOT NULL")
+        winners = newest_per_key(candidates, table.key)
+    table.replace_keys(newest, winners.where("update_id IS NOT NULL"))
 
 
-def _patch_mart(warehouse: Warehouse, stale: DataFrame) -> None:
-    """Join the stale loans again. Others are touched only if a month has appeared or vanished before theirs."""
+def _join_again(warehouse: Warehouse, stale: DataFrame) -> DataFrame:
+    """The unranked mart rows of the stale loans, from the star as it is now."""
+    facts = materialize(KeyedTable(warehouse, FACT_TABLE, "loan_id").rows_of(stale).drop(*_SURROGATE_KEYS))
+    customers = KeyedTable(warehouse, CUSTOMER_TABLE, "customer_id").rows_of(facts).select(*BORROWER_COLUMNS)
+    return materialize(unranked_mart(facts, materialize(customers), warehouse.read(LOCATION_TABLE)))
+
+
+def _patch_mart(warehouse: Warehouse, stale: DataFrame, fresh: DataFrame) -> None:
+    """Replace the stale loans. Others are touched only if a month has appeared or vanished before theirs."""
     mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
-    facts = materialize(KeyedTable(warehouse, FACT_TABLE, "loan_id").rows_of(stale))
-    customers = materialize(KeyedTable(warehouse, CUSTOMER_TABLE, "customer_id").rows_of(facts))
-    fresh = materialize(unranked_mart(facts, customers, warehouse.read(LOCATION_TABLE)))
     kept_days = materialize(mart.rows_except(stale).select("disbursement_date", MONTH_RANK).distinct())
     ranks = month_ranks(union_by_name([kept_days, fresh]))
     moved = month_rank(kept_days.withColumnRenamed(MONTH_RANK, "stored"), ranks=ranks).where(f"stored != {MONTH_RANK}")
@@ -97,13 +108,15 @@ def _patch_mart(warehouse: Warehouse, stale: DataFrame) -> None:
     mart.replace_keys(stale, month_rank(fresh, ranks=ranks))
 
 
-def _patch_data_set(warehouse: Warehouse, table: str, stale: DataFrame, run_date: date) -> None:
-    """Cut the stale loans from the mart again, and those whose observation has ended since the set was last cut."""
+def _patch_data_set(warehouse: Warehouse, table: str, stale: DataFrame, fresh: DataFrame, run_date: date) -> None:
+    """Cut the stale loans from their `fresh` rows, and from the mart any whose observation ended since the last cut."""
     mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
     earlier, later = sorted([date.fromisoformat(warehouse.label(table)), run_date])
     if earlier < later:
         cutoffs = warehouse.spark.range(1).select(*(months_before(day, OBSERVATION_MONTHS) for day in (earlier, later)))
         crossing = data_sets(disbursed_between(mart.read(), *cutoffs.first()), later)[table]
-        stale = materialize(stale.union(crossing.select("loan_id")))
-    rows = data_sets(mart.rows_of(stale), run_date)[table]
+        if not crossing.isEmpty():
+            stale = materialize(stale.union(crossing.select("loan_id")))
+            fresh = mart.rows_of(stale)
+    rows = data_sets(fresh, run_date)[table]
     KeyedTable(warehouse, table, "loan_id").replace_keys(stale, rows, run_date.isoformat())

@@ -30,12 +30,17 @@ _KEYED_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.lev
 
 # A patched table: the rows last written in full whose key no patch has, and for each other key its last patch's rows.
 _PATCHED_ROWS = """
-    WITH finished AS (SELECT * FROM {patches} WHERE patch <= {count}),
-    latest AS (SELECT {to_buckets} replaced_key, max(patch) AS patch FROM finished GROUP BY replaced_key)
-    SELECT {hint} {columns} FROM {base} AS stored LEFT ANTI JOIN latest ON latest.replaced_key = stored.{key}
+    SELECT {hint} {columns} FROM {base} AS stored
+    LEFT ANTI JOIN (SELECT {to_buckets} replaced_key FROM {patches} WHERE patch <= {count} AND {key} IS NULL) AS later
+    ON later.replaced_key = stored.{key}
     UNION ALL
-    SELECT {hint} {columns} FROM finished
-    LEFT SEMI JOIN latest ON latest.replaced_key = finished.{key} AND latest.patch = finished.patch
+    SELECT {columns} FROM {patches} WHERE patch = {count} AND {key} IS NOT NULL
+"""
+_ROWS_OF_EARLIER_PATCHES = """
+    UNION ALL
+    SELECT {hint} {columns} FROM (SELECT * FROM {patches} WHERE patch < {count} AND {key} IS NOT NULL) AS earlier
+    LEFT ANTI JOIN (SELECT replaced_key, patch FROM {patches} WHERE patch BETWEEN 2 AND {count}) AS later
+    ON later.replaced_key = earlier.{key} AND later.patch > earlier.patch
 """
 
 log = logging.getLogger(__name__)
@@ -96,13 +101,14 @@ class TableInfo:
 
         The patched keys can be sent `by_bucket` to the base, where a hash join spares that a shuffle and a sort.
         """
-        return (_PATCHED_ROWS if self.patches else "SELECT {columns} FROM {base}").format(
+        patched = _PATCHED_ROWS + (_ROWS_OF_EARLIER_PATCHES if self.patches > 1 else "")
+        return (patched if self.patches else "SELECT {columns} FROM {base}").format(
             columns=", ".join(f"`{name}`" for name in self.columns),
             key=self.key,
             base=base,
             patches=patches,
             count=self.patches,
-            hint="/*+ SHUFFLE_HASH(latest) */" if by_bucket else "",
+            hint="/*+ SHUFFLE_HASH(later) */" if by_bucket else "",
             to_buckets=f"/*+ REPARTITION({self.buckets}, replaced_key) */" if by_bucket else "",
         )
 

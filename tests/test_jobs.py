@@ -189,6 +189,19 @@ def test_a_build_widens_rows_after_their_last_shuffle_and_shuffles_no_data_set(s
         assert found and not [step for step in found if "Exchange" in step.above]
 
 
+def test_a_first_refresh_reads_no_surrogate_key_and_joins_no_patched_row_to_read_it(spark, warehouse, tmp_path):
+    stage(warehouse, tmp_path, [loan("L1"), loan("L2")])
+    build_warehouse(warehouse, RUN_DATE)
+    loan_batch = frame(spark, "loan_updates", [update(loan("L1", loan_amount="7"), 1, changed=1)])
+    with executed_steps(spark) as steps:
+        mart = refresh_mart(warehouse, loan_batch, frame(spark, "customer_updates", []), RUN_DATE)
+        assert sorted(row.disbursed_amt for row in mart.collect()) == [7, 1000]
+    of_facts = [step for step in steps if step.name.startswith("Scan") and "/fact_tables/" in step.description]
+    assert of_facts and not [step for step in of_facts if "sur_loan_id" in step.description]
+    (of_patch,) = [step for step in steps if re.search(r"/analytics/a/_patches/rows\].*gender:", step.description)]
+    assert not re.search("Join|Exchange", " ".join(of_patch.above))
+
+
 def test_a_database_load_fails_at_once_without_a_connection(spark):
     with pytest.raises(ValueError, match="no database connection"):
         load_database(spark, {})
