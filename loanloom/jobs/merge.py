refresh_model_datasets: stop rereading rows that a refresh cannot use

Symptom: Two refreshes of a book of 968,000 loans read 53.8 million rows with the build, and the second read far more than the first.
Evidence: Every data set searched the freshly patched mart for newly observed loans; a later batch scanned all facts and customers for versions that only patches hold, and each feed four times for the quarantine; the final sets were copied only to be read again.
Fix: Only a labelled set whose dates the cutoff has crossed reads the mart, before that is patched. Versions come from the patches unless the base has the column, unusable messages are picked out once, and the final sets are returned without a copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3764 -> 2344 s, shuffle 6.55 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 7.85 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 12522 -> 9113 s, shuffle 42.53 -> 37.33 GB, spill 0.00 -> 0.00 GB, read 61.79 -> 47.95 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 2529 -> 2278 s, shuffle 6.41 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 9.43 -> 7.46 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from loanloom.functions.dates import months_before
 from loanloom.operators.joins import rows_with_keys
 from loanloom.operators.lineage import materialize
-from loanloom.operators.relational import union_by_name
-from loanloom.plans.datasets import OBSERVATION_MONTHS, data_sets, disbursed_between
+from loanloom.operators.relational import small_frame, union_by_name
+from loanloom.plans.datasets import LABELLED_DATES, OBSERVATION_MONTHS, data_sets, disbursed_between
 from loanloom.plans.mart import BORROWER_COLUMNS, MART_TABLE, MONTH_RANK, month_rank, month_ranks, unranked_mart
 from loanloom.plans.star import CUSTOMER_TABLE, FACT_TABLE, LOCATION_TABLE
 from loanloom.plans.updates import newest_per_key, unusable_updates, usable_customer_updates, usable_loan_updates
@@ -62,28 +62,35 @@ def refresh_mart(
     their_loans = rows_with_keys(owners, changed_customers, "customer_id").select("loan_id")
     stale = materialize(their_loans.union(changed_loans).distinct())
     fresh = _join_again(warehouse, stale)
-    _patch_mart(warehouse, stale, fresh)
-    mart = warehouse.read(MART_TABLE)
     run_date = run_date or date.today()
-    stored = [table for table in data_sets(mart, run_date) if warehouse.label(table)]
+    # The data sets need only unchanged loans from the mart, so they go first and have one patch less to read there.
+    stored = [table for table in data_sets(fresh, run_date) if warehouse.label(table)]
     patches = (partial(_patch_data_set, warehouse, table, stale, fresh, run_date) for table in stored)
     run_together(warehouse.spark, patches)
+    _patch_mart(warehouse, stale, fresh)
     warehouse.replace_together({table: ids.limit(0) for table, ids in pending.items()})
-    return mart
+    return warehouse.read(MART_TABLE)
 
 
 def _merge(table: KeyedTable, batch: DataFrame, usable: DataFrame, quarantine: str) -> None:
-    set_aside = partial(append_new, table.warehouse, quarantine, unusable_updates(batch, table.key), "update_id")
+    set_aside = partial(_set_aside, table.warehouse, quarantine, unusable_updates(batch, table.key))
     run_together(table.warehouse.spark, [set_aside, partial(_merge_newest, table, usable)])
 
 
+def _set_aside(warehouse: Warehouse, quarantine: str, messages: DataFrame) -> None:
+    if warehouse.exists(quarantine):
+        # Telling them from known messages takes several passes, each of which would scan the whole batch.
+        messages = materialize(messages)
+    append_new(warehouse, quarantine, messages, "update_id")
+
+
 def _merge_newest(table: KeyedTable, updates: DataFrame) -> None:
     newest = materialize(newest_per_key(updates.drop("received_at"), table.key))
     table.warehouse.append(PENDING_TABLES[table.key], newest.select(table.key))
     # Rows from the full export have no version and so lose to any update.
     winners = newest
     if "update_id" in table.warehouse.info(table.name).columns:
-        candidates = union_by_name([table.rows_of(newest), newest]).where("update_id IS NOT NULL")
+        candidates = union_by_name([table.rows_of(newest, filled="update_id"), newest]).where("update_id IS NOT NULL")
         winners = newest_per_key(candidates, table.key)
     table.replace_keys(newest, winners.where("update_id IS NOT NULL"))
 
@@ -110,13 +117,23 @@ def _patch_mart(warehouse: Warehouse, stale: DataFrame, fresh: DataFrame) -> Non
 
 def _patch_data_set(warehouse: Warehouse, table: str, stale: DataFrame, fresh: DataFrame, run_date: date) -> None:
     """Cut the stale loans from their `fresh` rows, and from the mart any whose observation ended since the last cut."""
-    mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
-    earlier, later = sorted([date.fromisoformat(warehouse.label(table)), run_date])
-    if earlier < later:
-        cutoffs = warehouse.spark.range(1).select(*(months_before(day, OBSERVATION_MONTHS) for day in (earlier, later)))
-        crossing = data_sets(disbursed_between(mart.read(), *cutoffs.first()), later)[table]
+    if days := _days_crossed(warehouse, table, run_date):
+        mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
+        crossing = materialize(disbursed_between(mart.rows_except(stale), *days).select("loan_id").distinct())
         if not crossing.isEmpty():
-            stale = materialize(stale.union(crossing.select("loan_id")))
-            fresh = mart.rows_of(stale)
+            # A repeated id may also have rows on other days, and all rows of an id are replaced together.
+            fresh, stale = fresh.unionByName(mart.rows_of(crossing).drop(MONTH_RANK)), stale.union(crossing)
     rows = data_sets(fresh, run_date)[table]
     KeyedTable(warehouse, table, "loan_id").replace_keys(stale, rows, run_date.isoformat())
+
+
+def _days_crossed(warehouse: Warehouse, table: str, run_date: date) -> tuple[date, date] | None:
+    """The first and last of the set's disbursement dates that the observation cutoff has passed since the last cut."""
+    earlier, later = sorted([date.fromisoformat(warehouse.label(table)), run_date])
+    if table not in LABELLED_DATES or earlier == later:
+        return None
+    dates = small_frame(warehouse.spark, [LABELLED_DATES[table]], "first_day date, last_day date")
+    cutoffs = (months_before(day, OBSERVATION_MONTHS) for day in (earlier, later))
+    start, end, earlier_cutoff, later_cutoff = dates.select("*", *cutoffs).first()
+    first, last = max(start, earlier_cutoff), min(end, later_cutoff)
+    return (first, last) if first <= last else None

@@ -154,7 +154,9 @@ def refresh_model_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
             warehouse.read(table).select(F.lit(run_date).alias("run_date"), F.lit(name).alias("dataset"), "*")
             for name, table in _DATA_SETS.items()
         )
-        snapshots.append(materialize(union_by_name(stored)))
+        snapshot = union_by_name(stored)
+        # Only sets that a later refresh changes need a copy.
+        snapshots.append(snapshot if run_date == REFRESH_DATES[-1] else materialize(snapshot))
     return union_by_name(snapshots)
 
 

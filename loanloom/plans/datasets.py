@@ -23,6 +23,8 @@ TRAINING_START, TRAINING_END = date(2022, 1, 1), date(2024, 12, 31)
 TESTING_START, TESTING_END = date(2025, 1, 1), date(2025, 10, 1)
 INFERENCE_START, INFERENCE_END = date(2025, 11, 1), date(2025, 11, 30)
 OBSERVATION_MONTHS = 6
+# The sets that depend on the run date, with their default dates.
+LABELLED_DATES = {TRAINING_TABLE: (TRAINING_START, TRAINING_END), TESTING_TABLE: (TESTING_START, TESTING_END)}
 
 _IDS = ("fact_customer_id", "dim_customer_id", "fact_branch_id", "dim_branch_id", "loan_id")
 _TERMS = ("loan_product", "disbursement_date", "disbursed_amt", "outstanding_bal", "interest_rate")

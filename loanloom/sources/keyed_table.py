@@ -25,11 +25,13 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name, by_bucket=True)
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        return self._join(keys, "left_semi")
+    def rows_of(self, keys: DataFrame, filled: str | None = None) -> DataFrame:
+        """The rows of `keys`, or only those of them that have a value in the column `filled`."""
+        stored = self.warehouse.read_filled(self.name, filled) if filled else self.read()
+        return self._join(stored, keys, "left_semi")
 
     def rows_except(self, keys: DataFrame) -> DataFrame:
-        return self._join(keys, "left_anti")
+        return self._join(self.read(), keys, "left_anti")
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the only rows of `keys`, which removes those keys that have none.
@@ -39,8 +41,8 @@ class KeyedTable:
         if not keys.isEmpty():
             self.warehouse.patch(self.name, self.key, keys, rows, label)
 
-    def _join(self, keys: DataFrame, how: str) -> DataFrame:
-        stored, wanted = self.read(), keys.select(self.key).distinct()
+    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        wanted = keys.select(self.key).distinct()
         if (buckets := self.warehouse.info(self.name).buckets) and not keys_fit_broadcast(wanted):
             wanted = wanted.repartition(buckets, self.key).hint("shuffle_hash")
         return project_rename(stored.join(wanted, self.key, how), stored.columns)

@@ -197,9 +197,16 @@ class Warehouse:
             base = self._scan(info.columns, self._location(table, info))
         if not info.patches:
             return project_rename(base, info.columns) if info.needs_view else base
-        patches = self._scan(info.patch_columns, self._patch_folder(table, info))
-        rows = info.rows("{base}", "{patches}", self._patched_by_bucket(table, info))
-        return self.spark.sql(rows, base=base, patches=patches)
+        return self._apply_patches(table, info, base)
+
+    def read_filled(self, table: str, column: str) -> DataFrame:
+        """The rows that have a value in `column`, by bucket. If patches brought that column, only they are scanned."""
+        info = self.info(table)
+        if column in self._load_info(self._info_file(table, replace(info, patches=0))).columns:
+            rows = self.read_prepared(table, info, by_bucket=True)
+        else:
+            rows = self._apply_patches(table, info, self._scan(info.columns, self._location(table, info)).limit(0))
+        return rows.where(f"{column} IS NOT NULL")
 
     def read_stream(self, table: str) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
@@ -254,8 +261,7 @@ class Warehouse:
 
     def commit(self, table: str, info: TableInfo) -> None:
         """Make what `info` describes the table's content, all at once."""
-        path = f"{self._data_folder(table, info)}/_info/{info.version:09}-{info.patches:06}.json"
-        hadoop.create_text(self.spark, path, json.dumps(asdict(info)))
+        hadoop.create_text(self.spark, self._info_file(table, info), json.dumps(asdict(info)))
         log.info("wrote %s", self.catalog_name(table))
         if self._publish:
             self.register(table, info)
@@ -308,6 +314,11 @@ class Warehouse:
     def _scan(self, columns: Mapping[str, str], path: str) -> DataFrame:
         return self.spark.read.schema(catalog.ddl(columns)).parquet(path)
 
+    def _apply_patches(self, table: str, info: TableInfo, base: DataFrame) -> DataFrame:
+        patches = self._scan(info.patch_columns, self._patch_folder(table, info))
+        rows = info.rows("{base}", "{patches}", self._patched_by_bucket(table, info))
+        return self.spark.sql(rows, base=base, patches=patches)
+
     def _patched_by_bucket(self, table: str, info: TableInfo) -> bool:
         """Whether the table has buckets, and more patched keys than can be broadcast."""
         if not (info.buckets and info.patches):
@@ -326,9 +337,15 @@ class Warehouse:
     def _patch_folder(self, table: str, info: TableInfo) -> str:
         return f"{self._data_folder(table, info)}/_patches/rows"
 
+    def _info_file(self, table: str, info: TableInfo) -> str:
+        return f"{self._data_folder(table, info)}/_info/{info.version:09}-{info.patches:06}.json"
+
+    def _load_info(self, file: str) -> TableInfo:
+        return TableInfo(**json.loads(hadoop.read_text(self.spark, file)))
+
     def _find_info(self, table: str) -> TableInfo | None:
         files = hadoop.find(self.spark, self.folder(table), _INFO_FILES)
-        return TableInfo(**json.loads(hadoop.read_text(self.spark, max(files, key=basename)))) if files else None
+        return self._load_info(max(files, key=basename)) if files else None
 
     def _next_version(self, table: str) -> int:
         info = self._find_info(table)

@@ -21,7 +21,9 @@ from loanloom.plans.mart import MART_TABLE, MONTH_RANK
 from loanloom.plans.star import FACT_TABLE
 from loanloom.sources.database import Database, key_ranges, read_jdbc
 from loanloom.sources.deliveries import open_delivery
+from loanloom.sources.exports import read_export
 from loanloom.sources.files import StoredFile
+from loanloom.sources.keyed_table import fold_patches
 from loanloom.sources.warehouse import Warehouse
 from tests import samples
 from tests.comparison import defined_table
@@ -40,6 +42,15 @@ def stage(warehouse, folder, loans) -> None:
     stage_exports(warehouse, samples.write_exports(folder / "exports", **tables))
 
 
+def scans_of(steps, folder) -> list:
+    return [step for step in steps if step.name.startswith("Scan") and folder in step.description]
+
+
+def assert_as_rebuilt(warehouse, run_date) -> None:
+    merged = {table: bag(warehouse.read(table)) for table in LAYERS["analytics"]}
+    assert merged == {table: bag(rows) for table, rows in build_warehouse(warehouse, run_date, ["analytics"]).items()}
+
+
 def test_a_load_replaces_staging_and_a_failed_one_leaves_it(warehouse, tmp_path):
     files = delivery_files("d1", [loan("L1")]) | {"d1/fact_db/more.csv": "Loan ID,Note\nL2,kept\nshort\n"}
     landing = write_files(tmp_path / "landing", files | {"d2/fact_db/loans.csv": "loan_id\nL3\n"})
@@ -202,6 +213,39 @@ def test_a_first_refresh_reads_no_surrogate_key_and_joins_no_patched_row_to_read
     assert not re.search("Join|Exchange", " ".join(of_patch.above))
 
 
+def test_only_a_set_that_the_cutoff_moves_in_reads_the_mart_and_repeated_ids_stay_whole(spark, warehouse, tmp_path):
+    repeated = [loan("L1", disbursement_date=day) for day in ("2024-01-01", "2025-02-01", "2025-07-01", None)]
+    changed = loan("L2", disbursement_date="2025-06-15")
+    stage(warehouse, tmp_path, [*repeated, repeated[2], changed, loan(None), loan("L3") | {"customer_id": None}])
+    build_warehouse(warehouse, RUN_DATE)
+    loan_batch = frame(spark, "loan_updates", [update(changed | {"loan_amount": "7"}, 1, changed=1)])
+    no_customers = frame(spark, "customer_updates", [])
+    with executed_steps(spark) as steps:
+        refresh_mart(warehouse, loan_batch, no_customers, date(2026, 1, 1))
+    assert bag(warehouse.read(TESTING_TABLE), "loan_id", "disbursed_amt") == {("L1", 1000): 3, ("L2", 7): 1}
+    by_date = [scan for scan in scans_of(steps, "/analytics/a") if "OrEqual(disbursement_date" in scan.description]
+    assert len(by_date) == 2
+    refresh_mart(warehouse, loan_batch.limit(0), no_customers, RUN_DATE)
+    assert bag(warehouse.read(TESTING_TABLE), "loan_id") == {("L1",): 1}
+    assert_as_rebuilt(warehouse, RUN_DATE)
+
+
+def test_a_later_batch_is_scanned_twice_and_meets_only_facts_that_may_have_a_version(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path / "warehouse"), publish=False)
+    warehouse.replace(FACT_TABLE, samples.facts_of(cluster_like, [loan("L1"), loan("L2"), loan("L2")]))
+    keyless = update(loan(None), 1, changed=1)
+    merge_loan_updates(warehouse, frame(cluster_like, "loan_updates", [keyless, update(loan("L1"), 2, changed=5)]))
+    later = [keyless, update(loan(" "), 3, changed=1), update(loan("L1"), 4, changed=4)]
+    batch = read_export(cluster_like, samples.write_exports(tmp_path / "feed", loan_updates=later * 2), "loan_updates")
+    with executed_steps(cluster_like) as steps:
+        merge_loan_updates(warehouse, batch)
+    assert len(scans_of(steps, "/loan_updates.parquet")) == 2 and not scans_of(steps, "/fact_tables/a]")
+    fold_patches(warehouse)
+    merge_loan_updates(warehouse, batch)
+    assert bag(warehouse.read(FACT_TABLE), "loan_id", "update_id") == {("L1", 2): 1, ("L2", None): 2}
+    assert bag(warehouse.read(UNUSABLE_LOAN_UPDATES), "update_id") == {(1,): 1, (3,): 1}
+
+
 def test_a_database_load_fails_at_once_without_a_connection(spark):
     with pytest.raises(ValueError, match="no database connection"):
         load_database(spark, {})
