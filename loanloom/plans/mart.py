@@ -9,7 +9,7 @@ from loanloom.functions.risk import default_status
 from loanloom.operators.calendar import number_periods
 from loanloom.operators.joins import bucketed_join, dimension_join, fits_broadcast
 from loanloom.operators.lineage import materialize
-from loanloom.operators.relational import project_rename
+from loanloom.operators.relational import project_rename, small_frame
 from loanloom.sources.warehouse import Layout, Warehouse, gather
 
 MART_TABLE = "analytics.analytics"
@@ -82,9 +82,13 @@ def store_mart(
         loans = join_branches(loans, branches, source=facts)
     else:
         loans, layout = gather(join_branches(loans, branches, source=facts), MART_LAYOUT)
-    info = warehouse.prepare(MART_TABLE, month_rank(_mart_columns(loans), ranks=month_ranks(facts)), layout)
+    months = month_ranks(facts).collect()
+    ranks = small_frame(facts.sparkSession, months, f"month_key int, {MONTH_RANK} bigint")
+    info = warehouse.prepare(MART_TABLE, month_rank(_mart_columns(loans), ranks=ranks), layout)
     written = warehouse.read_prepared(MART_TABLE, info)
-    if not written.selectExpr(f"size(collect_set({MONTH_RANK})) = coalesce(max({MONTH_RANK}), 0)").first()[0]:
+    # Each month that has kept a loan has a folder. Losing only the last months leaves no gap.
+    months_kept = warehouse.count_partitions(MART_TABLE, info)
+    if months_kept < len(months) and not written.where(f"{MONTH_RANK} > {months_kept}").isEmpty():
         return warehouse.replace(MART_TABLE, month_rank(materialize(written.drop(MONTH_RANK))), MART_LAYOUT)
     warehouse.commit(MART_TABLE, info)
     return written

@@ -208,6 +208,11 @@ class Warehouse:
             rows = self._apply_patches(table, info, self._scan(info.columns, self._location(table, info)).limit(0))
         return rows.where(f"{column} IS NOT NULL")
 
+    def count_partitions(self, table: str, info: TableInfo) -> int:
+        """The number of partitions into which `prepare` has written rows, from their folders. Runs no job."""
+        folders = "/".join(f"{column}=*" for column in info.partition_by)
+        return len(hadoop.find(self.spark, self._location(table, info), folders))
+
     def read_stream(self, table: str) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
         info = self.info(table)

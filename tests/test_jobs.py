@@ -8,7 +8,7 @@ import pytest
 
 from loanloom.entities import CUSTOMERS, ENTITIES, LOANS
 from loanloom.jobs import queries
-from loanloom.jobs.build import LAYERS, build_warehouse, stage_exports
+from loanloom.jobs.build import LAYERS, build_mart, build_warehouse, stage_exports
 from loanloom.jobs.database_load import column_totals, load_database, refresh_database
 from loanloom.jobs.load import LOAD_LOG, load_all_deliveries, load_delivery, load_staging
 from loanloom.jobs.merge import UNUSABLE_LOAN_UPDATES, merge_loan_updates, refresh_mart
@@ -200,6 +200,19 @@ def test_a_build_widens_rows_after_their_last_shuffle_and_shuffles_no_data_set(s
         assert found and not [step for step in found if "Exchange" in step.above]
 
 
+@pytest.mark.parametrize(
+    ("orphan_day", "month_is_lost"), [("2024-01-20", False), ("2024-02-01", True), ("2024-04-01", True), (None, True)]
+)
+def test_a_new_mart_is_read_only_if_the_join_has_lost_a_month(spark, warehouse, tmp_path, orphan_day, month_is_lost):
+    loans = [loan("L1", disbursement_date=day) for day in ("2024-01-01", "2024-03-01", "2024-03-01")]
+    stage(warehouse, tmp_path, [*loans, loan("L2", disbursement_date=orphan_day) | {"customer_id": None}])
+    build_warehouse(warehouse, layers=["transformed"])
+    with executed_steps(spark) as steps:
+        mart = build_mart(warehouse)
+    assert bag(mart, "disbursement_month", MONTH_RANK) == {(1, 1): 1, (3, 2): 2}
+    assert bool(scans_of(steps, "/analytics/a]")) == month_is_lost
+
+
 def test_a_first_refresh_reads_no_surrogate_key_and_joins_no_patched_row_to_read_it(spark, warehouse, tmp_path):
     stage(warehouse, tmp_path, [loan("L1"), loan("L2")])
     build_warehouse(warehouse, RUN_DATE)

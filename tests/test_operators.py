@@ -63,6 +63,24 @@ def test_bucketed_join_gives_the_rows_of_a_plain_join_and_leaves_the_buckets_in_
     assert "Bucketed: true" in in_place.description and "Exchange" not in in_place.above
 
 
+def test_bucketed_join_reads_only_the_bucket_of_a_hot_key_again(cluster_like, skewed, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path), publish=False)
+    as_text = r"'it\'s \\' || key AS key"
+    rows, dimension = skewed.selectExpr(as_text, "id"), cluster_like.range(80).toDF("key").selectExpr(as_text)
+    warehouse.replace("tests.dimension", dimension, Layout("key"))
+    with executed_steps(cluster_like) as steps:
+        joined = bag(bucketed_join(rows, warehouse.read("tests.dimension", by_bucket=True), "key"))
+    assert joined == bag(rows.join(dimension, "key"))
+    scans = [step for step in steps if "/dimension/a]" in step.description and "Union" in step.above]
+    (again,) = [scan for scan in scans if "Generate" in scan.above]
+    assert "SelectedBucketsCount: 1 out of 4" in again.description
+
+
+def test_bucketed_join_gives_the_rows_of_a_plain_join_when_both_sides_have_hot_keys(cluster_like, skewed):
+    dimension = cluster_like.range(0, 60, 1, 4).selectExpr("IF(id % 3 = 0, 9, IF(id % 5 = 0, 7, nullif(id, 1))) AS key")
+    assert bag(bucketed_join(skewed, dimension, "key")) == bag(skewed.join(dimension, "key"))
+
+
 def test_ordered_groups_agree_with_windows_when_keys_span_blocks(skewed):
     ordered = OrderedGroups.of(skewed, ["key"], ["id"])
     assert len(ordered.spanning_hashes) == 2
