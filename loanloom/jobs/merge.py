@@ -90,14 +90,15 @@ def _merge_newest(table: KeyedTable, updates: DataFrame) -> None:
     # Rows from the full export have no version and so lose to any update.
     winners = newest
     if "update_id" in table.warehouse.info(table.name).columns:
-        candidates = union_by_name([table.rows_of(newest, filled="update_id"), newest]).where("update_id IS NOT NULL")
+        versioned = table.rows_of(newest, filled="update_id", unique=True)
+        candidates = union_by_name([versioned, newest]).where("update_id IS NOT NULL")
         winners = newest_per_key(candidates, table.key)
-    table.replace_keys(newest, winners.where("update_id IS NOT NULL"))
+    table.replace_keys(newest, winners.where("update_id IS NOT NULL"), unique=True)
 
 
 def _join_again(warehouse: Warehouse, stale: DataFrame) -> DataFrame:
     """The unranked mart rows of the stale loans, from the star as it is now."""
-    facts = materialize(KeyedTable(warehouse, FACT_TABLE, "loan_id").rows_of(stale).drop(*_SURROGATE_KEYS))
+    facts = materialize(KeyedTable(warehouse, FACT_TABLE, "loan_id").rows_of(stale, unique=True).drop(*_SURROGATE_KEYS))
     customers = KeyedTable(warehouse, CUSTOMER_TABLE, "customer_id").rows_of(facts).select(*BORROWER_COLUMNS)
     return materialize(unranked_mart(facts, materialize(customers), warehouse.read(LOCATION_TABLE)))
 
@@ -105,26 +106,30 @@ def _join_again(warehouse: Warehouse, stale: DataFrame) -> DataFrame:
 def _patch_mart(warehouse: Warehouse, stale: DataFrame, fresh: DataFrame) -> None:
     """Replace the stale loans. Others are touched only if a month has appeared or vanished before theirs."""
     mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
-    kept_days = materialize(mart.rows_except(stale).select("disbursement_date", MONTH_RANK).distinct())
-    ranks = month_ranks(union_by_name([kept_days, fresh]))
-    moved = month_rank(kept_days.withColumnRenamed(MONTH_RANK, "stored"), ranks=ranks).where(f"stored != {MONTH_RANK}")
+    kept = mart.rows_except(stale, unique=True)
+    # The days of fresh rows have no stored rank, and so never count as moved.
+    days = materialize(union_by_name([kept, fresh]).select("disbursement_date", MONTH_RANK).distinct())
+    ranks = month_ranks(days)
+    moved = month_rank(days.withColumnRenamed(MONTH_RANK, "stored"), ranks=ranks).where(f"stored != {MONTH_RANK}")
     if moved_ranks := [row.stored for row in moved.select("stored").distinct().collect()]:
-        kept = mart.rows_except(stale)
-        renumbered = materialize(kept.where(kept[MONTH_RANK].isin(moved_ranks)).select("loan_id"))
-        fresh, stale = fresh.unionByName(mart.rows_of(renumbered).drop(MONTH_RANK)), stale.union(renumbered)
-    mart.replace_keys(stale, month_rank(fresh, ranks=ranks))
+        renumbered = materialize(kept.where(kept[MONTH_RANK].isin(moved_ranks)).select("loan_id")).distinct()
+        fresh = fresh.unionByName(mart.rows_of(renumbered, unique=True).drop(MONTH_RANK))
+        stale = stale.union(renumbered)
+    mart.replace_keys(stale, month_rank(fresh, ranks=ranks), unique=True)
 
 
 def _patch_data_set(warehouse: Warehouse, table: str, stale: DataFrame, fresh: DataFrame, run_date: date) -> None:
     """Cut the stale loans from their `fresh` rows, and from the mart any whose observation ended since the last cut."""
     if days := _days_crossed(warehouse, table, run_date):
         mart = KeyedTable(warehouse, MART_TABLE, "loan_id")
-        crossing = materialize(disbursed_between(mart.rows_except(stale), *days).select("loan_id").distinct())
+        kept = mart.rows_except(stale, unique=True)
+        crossing = materialize(disbursed_between(kept, *days).select("loan_id")).distinct()
         if not crossing.isEmpty():
             # A repeated id may also have rows on other days, and all rows of an id are replaced together.
-            fresh, stale = fresh.unionByName(mart.rows_of(crossing).drop(MONTH_RANK)), stale.union(crossing)
+            fresh = fresh.unionByName(mart.rows_of(crossing, unique=True).drop(MONTH_RANK))
+            stale = stale.union(crossing)
     rows = data_sets(fresh, run_date)[table]
-    KeyedTable(warehouse, table, "loan_id").replace_keys(stale, rows, run_date.isoformat())
+    KeyedTable(warehouse, table, "loan_id").replace_keys(stale, rows, run_date.isoformat(), unique=True)
 
 
 def _days_crossed(warehouse: Warehouse, table: str, run_date: date) -> tuple[date, date] | None:

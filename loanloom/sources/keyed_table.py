@@ -16,6 +16,8 @@ class KeyedTable:
     Changed keys are spread over all of a table's files, so rewriting the files concerned would rewrite the table. A
     change of any size is therefore written beside the table as a patch, which takes effect all at once. Readers apply
     the patches as they scan, bucket by bucket, until the table is next replaced or `fold_patches` is called.
+
+    The `keys` given to a method may repeat. Those that the caller knows to be `unique` are spared a shuffle.
     """
 
     warehouse: Warehouse
@@ -25,24 +27,27 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name, by_bucket=True)
 
-    def rows_of(self, keys: DataFrame, filled: str | None = None) -> DataFrame:
+    def rows_of(self, keys: DataFrame, filled: str | None = None, unique: bool = False) -> DataFrame:
         """The rows of `keys`, or only those of them that have a value in the column `filled`."""
         stored = self.warehouse.read_filled(self.name, filled) if filled else self.read()
-        return self._join(stored, keys, "left_semi")
+        return self._join(stored, self._once_each(keys, unique), "left_semi")
 
-    def rows_except(self, keys: DataFrame) -> DataFrame:
-        return self._join(self.read(), keys, "left_anti")
+    def rows_except(self, keys: DataFrame, unique: bool = False) -> DataFrame:
+        return self._join(self.read(), self._once_each(keys, unique), "left_anti")
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None, unique: bool = False) -> None:
         """Make `rows` the only rows of `keys`, which removes those keys that have none.
 
         The rows must all belong to these keys. They may bring new columns, which are null in the other rows.
         """
         if not keys.isEmpty():
-            self.warehouse.patch(self.name, self.key, keys, rows, label)
+            self.warehouse.patch(self.name, self.key, self._once_each(keys, unique), rows, label)
+
+    def _once_each(self, keys: DataFrame, unique: bool) -> DataFrame:
+        ids = keys.select(self.key)
+        return ids if unique else ids.distinct()
 
-    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select(self.key).distinct()
+    def _join(self, stored: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
         if (buckets := self.warehouse.info(self.name).buckets) and not keys_fit_broadcast(wanted):
             wanted = wanted.repartition(buckets, self.key).hint("shuffle_hash")
         return project_rename(stored.join(wanted, self.key, how), stored.columns)

@@ -294,7 +294,7 @@ class Warehouse:
         old = self.info(table)
         columns = old.columns | _columns(rows.schema)
         info = replace(old, columns=columns, key=key, patches=old.patches + 1, label=label or old.label)
-        change = union_by_name([rows, keys.selectExpr(f"{key} AS replaced_key").distinct()])
+        change = union_by_name([rows, keys.selectExpr(f"{key} AS replaced_key")])
         change.write.parquet(f"{self._patch_folder(table, info)}/patch={info.patches}", mode="overwrite")
         self.commit(table, info)
 

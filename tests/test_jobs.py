@@ -226,6 +226,25 @@ def test_a_first_refresh_reads_no_surrogate_key_and_joins_no_patched_row_to_read
     assert not re.search("Join|Exchange", " ".join(of_patch.above))
 
 
+def test_a_refresh_deduplicates_the_changed_loans_only_once_and_keeps_repeated_ids_whole(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path / "warehouse"), publish=False)
+    shared_id = [loan("L1"), loan("L1", disbursement_date="2024-02-01") | {"customer_id": "C2"}]
+    undated = [loan("L2", disbursement_date=day) for day in (None, None, "2024-01-01")]
+    stage(warehouse, tmp_path, [*shared_id, *undated, loan("L3") | {"customer_id": None}])
+    build_warehouse(warehouse, layers=["transformed"])
+    build_mart(warehouse)
+    changes = [update(customer("C2"), 1, changed=1), update(customer(None), 2, changed=1)]
+    batches = frame(cluster_like, "loan_updates", []), frame(cluster_like, "customer_updates", changes * 2)
+    with executed_steps(cluster_like) as steps:
+        mart = refresh_mart(warehouse, *batches, RUN_DATE)
+    assert bag(mart, "loan_id", MONTH_RANK) == {("L1", 1): 1, ("L1", 2): 1, ("L2", 1): 1, ("L2", 3): 2}
+    of_ids = [scan for scan in scans_of(steps, "/intermediate-") if "struct<loan_id:string>" in scan.description]
+    # The changed loans are the first ids to be joined; the renumbered ones come later and do repeat.
+    changed = next(scan for scan in of_ids if "Join" in " ".join(scan.above))
+    reads = scans_of(steps, re.search(r"/intermediate-\w+", changed.description)[0])
+    assert not [scan for scan in reads if "Aggregate" in " ".join(scan.above).partition("Exchange")[0]]
+
+
 def test_only_a_set_that_the_cutoff_moves_in_reads_the_mart_and_repeated_ids_stay_whole(spark, warehouse, tmp_path):
     repeated = [loan("L1", disbursement_date=day) for day in ("2024-01-01", "2025-02-01", "2025-07-01", None)]
     changed = loan("L2", disbursement_date="2025-06-15")
